@@ -155,7 +155,8 @@ def frequent_words(documents: DataFrame, min_share: float = 0.001) -> DataFrame:
             F.count("*").alias("total_words"),
         )
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row when there are no words; Spark cannot combine zero sketches.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("_sketch"), F.lit(tracked)).alias("_sketch"),
         F.sum("total_words").alias("total_words"),
     )
