@@ -56,14 +56,3 @@ def straight_km(point1: Column, point2: Column) -> Column:
 def grid_cell(point: Column, side_km: float, shift: float = 0.0) -> Column:
     """The cube of a grid that holds a point, after moving the point by ``shift`` sides along every axis."""
     return F.struct(*[F.floor(point[axis] / side_km + shift).alias(axis) for axis in AXES])
-
-
-def cells_around(cell: Column, first: int, last: int) -> Column:
-    """An array of the cells that lie ``first`` to ``last`` steps from a cell along each axis."""
-    width = last - first + 1
-
-    def moved(index: Column) -> Column:
-        steps = [F.floor(index / width**place) % width + first for place in range(len(AXES))]
-        return F.struct(*[(cell[axis] + step).alias(axis) for axis, step in zip(AXES, steps)])
-
-    return F.transform(F.sequence(F.lit(0), F.lit(width ** len(AXES) - 1)), moved)

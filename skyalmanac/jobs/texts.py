@@ -7,7 +7,7 @@ from skyalmanac.models import language as language_model
 from skyalmanac.operators import language, text
 from skyalmanac.sources.lexicon import ingest_lexicon
 from skyalmanac.sources.tables import read_table, write_tables
-from skyalmanac.sources.text import read_documents
+from skyalmanac.sources.text import read_documents, read_file_names
 
 
 def text_report(spark: SparkSession, source: str, target: str, top_n: int = 20) -> dict[str, DataFrame]:
@@ -22,7 +22,7 @@ def text_report(spark: SparkSession, source: str, target: str, top_n: int = 20)
     derived = {
         "top_chars": text.most_frequent(chars, "char_text", top_n, text.PER_FILE),
         "top_words": text.most_frequent(words, "word", top_n, text.PER_FILE),
-        "text_summary": text.text_summary(documents.select("file_name"), chars, words),
+        "text_summary": text.text_summary(read_file_names(spark, source, "text_files"), chars, words),
     }
     return frequencies | write_tables(derived, target)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyalmanac.operators.climate import PRCP, TMAX, TMIN, value_of
+from skyalmanac.operators.climate import PRCP, daily_temperature, value_of
 from skyalmanac.operators.sets import pair_with_each
 from skyalmanac.plans.lineage import checkpoint
 
@@ -14,28 +14,30 @@ def daily_quality_audit(obs: DataFrame, stations: DataFrame) -> DataFrame:
     ``surplus_rows`` repeat a date and element, ``conflicting_keys`` are the dates and elements with differing values,
     and on ``inverted_days`` the minimum temperature exceeds the maximum.
     """
-    keys = obs.groupBy("station_id", "obs_date", "element_code").agg(
-        F.count("*").alias("row_count"),
-        F.max("obs_value").alias("highest"),
-        (F.min("obs_value") < F.max("obs_value")).alias("is_conflict"),
-        F.count_if(value_of(PRCP) < 0).alias("negative_precip_rows"),
-    )
-    # With repeats folded, the calendar bounds a station's rows, and one shuffle serves both aggregations below.
-    days = (
-        keys.repartition("station_id")
-        .groupBy("station_id", "obs_date")
+    observed = (
+        obs.groupBy("station_id", "obs_date", "element_code")
+        .agg(
+            F.count("*").alias("_rows"),
+            (F.min("obs_value") < F.max("obs_value")).alias("_is_conflict"),
+            F.count_if(value_of(PRCP) < 0).alias("_negatives"),
+        )
+        .groupBy("station_id")
         .agg(
-            F.sum("row_count").alias("row_count"),
-            F.sum(F.col("row_count") - 1).alias("surplus_rows"),
-            F.count_if("is_conflict").alias("conflicting_keys"),
-            (F.max(value_of(TMIN, "highest")) > F.max(value_of(TMAX, "highest"))).cast("int").alias("inverted_days"),
-            F.sum("negative_precip_rows").alias("negative_precip_rows"),
+            F.sum("_rows").alias("row_count"),
+            F.sum(F.col("_rows") - 1).alias("surplus_rows"),
+            F.count_if("_is_conflict").alias("conflicting_keys"),
+            F.sum("_negatives").alias("negative_precip_rows"),
         )
     )
-    figures = days.columns[2:]
-    observed = days.groupBy("station_id").agg(*[F.sum(name).alias(name) for name in figures])
-    listed = stations.select("station_id", F.lit(True).alias("is_listed"))
-    return listed.join(observed, "station_id", "full").fillna({"is_listed": False} | dict.fromkeys(figures, 0))
+    inverted_days = daily_temperature(obs).where(F.col("tmin_c") > F.col("tmax_c"))
+    inverted = inverted_days.groupBy("station_id").agg(F.count("*").alias("inverted_days"))
+    figures = ["row_count", "surplus_rows", "conflicting_keys", "inverted_days", "negative_precip_rows"]
+    return (
+        stations.select("station_id", F.lit(True).alias("is_listed"))
+        .join(observed.join(inverted, "station_id", "left"), "station_id", "full")
+        .fillna({"is_listed": False} | dict.fromkeys(figures, 0))
+        .select("station_id", "is_listed", *figures)
+    )
 
 
 def inventory_audit(inventory: DataFrame, obs: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ one side of the direct way between them, and how much it wanders. Counting ends
 counting bends between two terminals gives the lanes.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 from typing import NamedTuple
@@ -12,10 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyalmanac.functions.geo import AXES, cells_around, grid_cell, point_in_space
+from skyalmanac.functions.geo import AXES, grid_cell, point_in_space
 from skyalmanac.operators.tracks import TRACK, points_on_earth
 from skyalmanac.operators.traffic import sent_at
 from skyalmanac.plans.columns import compute_once
+from skyalmanac.plans.grid import with_cells_around
 from skyalmanac.plans.joins import broadcast_if_small
 from skyalmanac.plans.lineage import checkpoint
 from skyalmanac.plans.sessions import session_slots
@@ -31,9 +33,9 @@ class CorridorRules:
 
     max_pause_s: int = 1800
     """A longer pause in a track begins a new flight."""
-    terminal_km: float = 30.0
+    terminal_km: float = 40.0
     """Ends of flights about this close to a busy spot belong to it."""
-    lane_km: float = 20.0
+    lane_km: float = 25.0
     """A corridor is its busiest lane of this width and the lane on either side."""
     min_flights: int = 3
     min_share: float = 0.005
@@ -74,12 +76,15 @@ def _flight_courses(points: DataFrame, max_pause_s: int) -> DataFrame:
     return flights.select(*FLIGHT, "point_count", "start", "end", bend.alias("bend_km"), wander.alias("wander_km"))
 
 
-def _nearest_peaks(counts: DataFrame, within: list[str], neighbours: Column) -> DataFrame:
-    """Map each ``bin`` beside a peak of a histogram to that ``peak``. A peak is a bin busier than its neighbours."""
+def _nearest_peaks(counts: DataFrame, within: list[str], with_near: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Map each ``bin`` beside a peak of a histogram to that ``peak``. A peak is a bin busier than its neighbours.
+
+    ``with_near`` repeats each row for every bin ``_near`` its own.
+    """
 
     def busiest_around(bins: DataFrame) -> DataFrame:
-        offers = bins.select(*within, F.struct("count", "bin").alias("_offer"), F.explode(neighbours).alias("_near"))
-        return offers.groupBy(*within, "_near").agg(F.max("_offer").alias("_best")).select(*within, "_near", "_best.*")
+        offers = with_near(bins.select(*within, "count", "bin"))
+        return offers.groupBy(*within, "_near").agg(F.max(F.struct("count", "bin")).alias("_best")).select(*within, "_near", "_best.*")
 
     peaks = busiest_around(counts).where(F.col("bin") == F.col("_near"))
     return busiest_around(peaks).select(*within, F.col("_near").alias("bin"), F.col("bin").alias("peak"))
@@ -89,7 +94,7 @@ def _with_routes(flights: DataFrame, rules: CorridorRules) -> DataFrame:
     """Add the two terminals and the lane, all seen in one fixed direction so that return flights agree."""
     cells = {end: grid_cell(F.col(end), rules.terminal_km) for end in ("start", "end")}
     counts = flights.select(F.explode(F.array(*cells.values())).alias("bin")).groupBy("bin").count()
-    terminals = broadcast_if_small(_nearest_peaks(counts, [], cells_around(F.col("bin"), -1, 1)))
+    terminals = broadcast_if_small(_nearest_peaks(counts, [], lambda bins: with_cells_around(bins, "_near", F.col("bin"), -1, 1)))
     for end, cell in cells.items():
         flights = flights.withColumn("bin", cell).join(terminals.toDF("bin", f"_at_{end}"), "bin", "left")
 
@@ -129,7 +134,8 @@ def flight_corridors(points: DataFrame, rules: CorridorRules = CorridorRules())
     courses = checkpoint(_flight_courses(points, rules.max_pause_s))
     routed = checkpoint(_with_routes(courses, rules))
     lane_counts = routed.dropna(subset="bin").groupBy(*_ROUTE, "bin").count()
-    lanes = _nearest_peaks(lane_counts, _ROUTE, F.sequence(F.col("bin") - 1, F.col("bin") + 1))
+    near_lanes = F.explode(F.sequence(F.col("bin") - 1, F.col("bin") + 1))
+    lanes = _nearest_peaks(lane_counts, _ROUTE, lambda bins: bins.withColumn("_near", near_lanes))
     flights = routed.join(broadcast_if_small(lanes), [*_ROUTE, "bin"], "left")
 
     corridor = [*_ROUTE, "peak"]

@@ -8,23 +8,23 @@ Stations are never paired. The regional median is an aggregation, and the test o
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from skyalmanac.functions.geo import cells_around, grid_cell, is_on_earth, point_in_space
+from skyalmanac.functions.geo import grid_cell, is_on_earth, point_in_space
 from skyalmanac.operators.climate import TENTHS, daily_tmax
+from skyalmanac.plans.batches import map_whole_groups
+from skyalmanac.plans.grid import with_cells_around
 from skyalmanac.plans.lineage import checkpoint
 
 # Air temperatures beyond these, in tenths of °C, have never been measured on Earth.
 PLAUSIBLE_TMAX = (-900, 600)
-_FITTED = (
-    "station_id string, month_start date, day_count bigint, tmax_c double, home struct<x:bigint,y:bigint,z:bigint>, "
-    "region struct<x:bigint,y:bigint,z:bigint>, region_stations bigint, anomaly_c double, adjustment_c double, "
-    "is_break boolean"
-)
+_FIT_COLUMNS = "anomaly_c double, adjustment_c double, is_break boolean"
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class BreakRules:
 
     min_days: int = 20
     """Days that a monthly mean needs."""
-    region_km: float = 500.0
+    region_km: float = 800.0
     """A station's region holds all stations within half this distance, and none much beyond twice as far."""
     min_stations: int = 3
     """Stations that a regional median needs. With two, nobody can tell which one shifted."""
@@ -88,32 +88,42 @@ def _find_steps(season: np.ndarray, difference: np.ndarray, rules: BreakRules) -
         steps.append(best + 1)
 
 
-def _fit_station(rules: BreakRules, months: pa.Table) -> pa.Table:
-    """Fit one station's seasonal cycle and breaks to its difference from the region; add what follows from them."""
-    months = months.sort_by("month_start")
-    tmax, regional = months["tmax_c"].to_numpy(), months["regional_c"].to_numpy()
-    angle = months["month_start"].to_numpy().astype("datetime64[M]").astype(int) * (2 * np.pi / 12)
-    season = np.column_stack([np.ones(len(months)), np.cos(angle), np.sin(angle)])
+def _fit_station(season: np.ndarray, tmax: np.ndarray, regional: np.ndarray, rules: BreakRules) -> tuple:
+    """Fit one station's seasonal cycle and breaks to its difference from the region.
 
-    used = np.flatnonzero(~np.isnan(regional))
+    Returns for each month the anomaly that is left, the adjustment, and whether a new level begins.
+    """
+    months = np.arange(len(tmax))
+    used = months[~np.isnan(regional)]
     difference = tmax - np.nan_to_num(regional)
-    breaks = np.array([], int)
+    breaks = months[:0]
     if len(used) >= 2 * rules.min_months:
-        cycle = season[used] @ np.linalg.lstsq(season[used], difference[used])[0]
+        cycle = season[used] @ np.linalg.lstsq(season[used], difference[used], rcond=None)[0]
         used = used[_is_typical(difference[used] - cycle)]
         breaks = used[_find_steps(season[used], difference[used], rules)]
     else:
-        used = np.arange(len(months))
+        used = months
 
-    is_before = np.arange(len(months))[:, None] < breaks
+    is_before = months[:, None] < breaks
     model = np.column_stack([season, is_before])
-    weights = np.linalg.lstsq(model[used], difference[used])[0]
-    return (
-        months.drop_columns("regional_c")
-        .append_column("anomaly_c", [tmax - model @ weights])
-        .append_column("adjustment_c", [0.0 - is_before @ weights[season.shape[1] :]])
-        .append_column("is_break", [np.isin(np.arange(len(months)), breaks)])
-    )
+    weights = np.linalg.lstsq(model[used], difference[used], rcond=None)[0]
+    return tmax - model @ weights, 0.0 - is_before @ weights[season.shape[1] :], (months[:, None] == breaks).any(axis=1)
+
+
+def _fit_stations(rules: BreakRules, months: pa.Table, firsts: np.ndarray) -> pa.Table:
+    angle = months["month_start"].to_numpy().astype("datetime64[M]").astype(int) * (2 * np.pi / 12)
+    season = np.column_stack([np.ones(len(months)), np.cos(angle), np.sin(angle)])
+    series = [np.split(values, firsts[1:]) for values in (season, months["tmax_c"].to_numpy(), months["regional_c"].to_numpy())]
+    fits = [_fit_station(*station, rules) for station in zip(*series)]
+    for name, values in zip(("anomaly_c", "adjustment_c", "is_break"), zip(*fits)):
+        months = months.append_column(name, [np.concatenate(values)])
+    return months
+
+
+def _fit(months: DataFrame, rules: BreakRules) -> DataFrame:
+    """Test every station against its ``regional_c``. The calendar bounds a station's months."""
+    schema = StructType([*months.schema, *StructType.fromDDL(_FIT_COLUMNS)])
+    return map_whole_groups(months, ["station_id"], "month_start", partial(_fit_stations, rules), schema)
 
 
 def _regional_medians(fitted: DataFrame, min_stations: int) -> DataFrame:
@@ -121,7 +131,7 @@ def _regional_medians(fitted: DataFrame, min_stations: int) -> DataFrame:
     tenths = F.rint(F.col("anomaly_c") * TENTHS).alias("tenths")
     counts = fitted.dropna(subset="home").groupBy("home", "month_start", tenths).count()
     # A region is the eight cubes around a corner of the grid, so each cube belongs to eight regions.
-    shared = counts.withColumn("region", F.explode(cells_around(F.col("home"), 0, 1)))
+    shared = with_cells_around(counts, "region", F.col("home"), 0, 1)
     median = F.percentile("tenths", 0.5, F.col("count")) / TENTHS
     return shared.groupBy("region", "month_start").agg(
         F.sum("count").alias("region_stations"), F.when(F.sum("count") >= min_stations, median).alias("regional_c")
@@ -142,15 +152,12 @@ def homogenize_tmax(obs: DataFrame, stations: DataFrame, rules: BreakRules = Bre
         grid_cell(point_in_space(lat, lon), rules.region_km, shift=0.5).alias("region"),
     )
     months = _monthly_means(obs, rules.min_days).join(places, "station_id", "left")
-
-    def fit(compared: DataFrame) -> DataFrame:
-        return compared.groupBy("station_id").applyInArrow(lambda months: _fit_station(rules, months), _FITTED)
-
-    fitted = fit(months.withColumns({"region_stations": F.lit(0).cast("long"), "regional_c": F.lit(None).cast("double")}))
-    for _ in range(rules.passes):
-        fitted = checkpoint(fitted)
+    # The first fit has no region to compare with; it only takes out each station's seasonal cycle.
+    fitted = _fit(months.withColumn("regional_c", F.lit(None).cast("double")), rules)
+    for _ in range(max(rules.passes, 1)):
+        fitted = checkpoint(fitted.select(*months.columns, "anomaly_c"))
         medians = _regional_medians(fitted, rules.min_stations)
-        fitted = fit(fitted.select(months.columns).join(medians, ["region", "month_start"], "left"))
+        fitted = _fit(fitted.drop("anomaly_c").join(medians, ["region", "month_start"], "left"), rules)
     return fitted.select(
         "station_id",
         "month_start",

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from skyalmanac.functions.geo import (
     AXES,
     box_gap_km,
-    cells_around,
     chord_km,
     great_circle_km,
     grid_cell,
@@ -26,11 +25,12 @@ from skyalmanac.operators.climate import TENTHS, daily_tmax
 from skyalmanac.operators.components import connected_components
 from skyalmanac.operators.frost import daily_max_temperature
 from skyalmanac.operators.sets import union_all
+from skyalmanac.plans.grid import with_cells_around
 from skyalmanac.plans.joins import broadcast_if_small
 from skyalmanac.plans.lineage import checkpoint
 from skyalmanac.plans.numbering import top_rows
 
-CELL_CAPACITY = 64
+CELL_CAPACITY = 128
 _CUTS_PER_SIDE = 4
 # Bounds are widened by this much so that floating-point error never hides a match; no cube is cut finer.
 _SLACK_KM = 1e-8
@@ -114,8 +114,8 @@ def nearest_station(
         raise ValueError("the reach must be positive")
     # With cubes twice as wide as the reach, the eight around the nearest grid corner hold everything in reach.
     side_km = 2 * chord_km(reach_km) + _SLACK_KM
-    cells = cells_around(grid_cell(F.col("point"), side_km, shift=0.5), -1, 0)
-    probes = _placed(stations).select(F.col("station_id").alias("search"), _origin(), F.explode(cells).alias("cell"))
+    searches = _placed(stations).select(F.col("station_id").alias("search"), _origin())
+    probes = with_cells_around(searches, "cell", grid_cell(F.col("origin.point"), side_km, shift=0.5), -1, 0)
     closest = _closest_sites(probes, _sites(others, side_km), reach_km, side_km, capacity)
     return stations.select("station_id").join(closest.toDF("station_id", "nearest_id", "distance_km"), "station_id", "left")
 
@@ -123,10 +123,10 @@ def nearest_station(
 def _linked_cells(sites: DataFrame, cells: DataFrame, link_km: float, side_km: float, capacity: int) -> DataFrame:
     """The pairs ``a``, ``b`` of cell nodes that have two sites within the link distance of each other."""
     reach = chord_km(link_km)
-    here = cells.select(F.struct("*").alias("here"), F.explode(cells_around(F.col("cell"), -2, 2)).alias("cell"))
+    here = with_cells_around(cells.select(F.struct("*").alias("here")), "cell", F.col("here.cell"), -2, 2)
     near = checkpoint(
         here.where(F.col("here.cell") < F.col("cell"))
-        .join(cells, "cell")
+        .join(broadcast_if_small(cells), "cell")
         .where(box_gap_km(F.col("here.low"), F.col("here.high"), F.col("low"), F.col("high")) <= reach)
         .select(
             F.struct(F.col("here.node").alias("a"), F.col("node").alias("b")).alias("search"),

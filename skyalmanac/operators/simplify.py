@@ -5,7 +5,6 @@ than the tolerance, splits the span there and goes on with both parts. Spans are
 too long for a task is split by an aggregation across the cluster; all others are finished inside tasks, many at a time.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyalmanac.operators.sets import union_all
 from skyalmanac.operators.tracks import TRACK, points_on_earth
-from skyalmanac.plans.batches import in_whole_groups
+from skyalmanac.plans.batches import map_whole_groups
 from skyalmanac.plans.joins import broadcast_if_small
 from skyalmanac.plans.lineage import checkpoint
 
@@ -60,11 +59,9 @@ def _kept(x: np.ndarray, y: np.ndarray, firsts: np.ndarray, tolerance: float) ->
     return keep
 
 
-def _thin_spans(tolerance: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for spans in in_whole_groups(batches, "_opens_span"):
-        firsts = np.flatnonzero(spans["_opens_span"].to_numpy())
-        keep = _kept(spans["lon"].to_numpy(), spans["lat"].to_numpy(), firsts, tolerance)
-        yield from spans.filter(keep).to_batches()
+def _thin_spans(tolerance: float, spans: pa.Table, firsts: np.ndarray) -> pa.Table:
+    keep = _kept(spans["lon"].to_numpy(), spans["lat"].to_numpy(), firsts, tolerance)
+    return spans.select(_COLUMNS).filter(keep & ~spans["_is_copy"].to_numpy())
 
 
 def _points_in(spans: DataFrame, points: DataFrame, block_lines: int) -> DataFrame:
@@ -98,8 +95,11 @@ def _split_long_spans(spans: DataFrame, points: DataFrame, tolerance: float, max
 
 
 def _in_bounded_spans(points: DataFrame, tolerance: float, max_points: int) -> DataFrame:
-    """Label points with a ``_span`` of at most ``max_points`` points. One that ends a span and opens the next is in both."""
-    whole_tracks = points.withColumns({"_span": F.lit(0).cast("long"), "_follows_span": F.lit(False)})
+    """Label points with a ``_span`` of at most ``max_points`` points.
+
+    A point that ends one span also opens the next, where it is marked ``_is_copy``.
+    """
+    whole_tracks = points.withColumns({"_span": F.lit(0).cast("long"), "_is_copy": F.lit(False)})
     if points.where(F.col("line_no") > max_points).isEmpty():
         return whole_tracks
     points = checkpoint(whole_tracks)
@@ -113,10 +113,11 @@ def _in_bounded_spans(points: DataFrame, tolerance: float, max_points: int) -> D
     spans = _split_long_spans(tracks, long_points, tolerance, max_points)
     follows = F.row_number().over(Window.partitionBy(*TRACK).orderBy("first.line_no")) > 1
     is_end = F.col("line_no").isin(F.col("first.line_no"), F.col("last.line_no"))
+    is_copy = F.col("_follows_span") & (F.col("line_no") == F.col("first.line_no"))
     in_spans = (
         _points_in(spans.withColumn("_follows_span", follows), long_points, max_points)
         .where(is_end | ~F.col("is_straight"))
-        .select(*_COLUMNS, F.col("first.line_no").alias("_span"), "_follows_span")
+        .select(*_COLUMNS, F.col("first.line_no").alias("_span"), is_copy.alias("_is_copy"))
     )
     return points.join(long_tracks, list(TRACK), "left_anti").unionByName(in_spans)
 
@@ -130,8 +131,6 @@ def simplify_tracks(points: DataFrame, tolerance: float = 0.01, max_points: int
     if tolerance < 0 or max_points < 2:
         raise ValueError("the tolerance cannot be negative, and a task must hold at least two points")
     units = float(np.rint(tolerance * _UNITS_PER_DEGREE))
-    spans = _in_bounded_spans(points_on_earth(points).select(_COLUMNS), units, max_points)
-    opens_span = F.row_number().over(Window.partitionBy(*TRACK, "_span").orderBy("line_no")) == 1
-    marked = spans.withColumn("_opens_span", opens_span).drop("_span")
-    kept = marked.mapInArrow(partial(_thin_spans, units), marked.schema)
-    return kept.where(~(F.col("_opens_span") & F.col("_follows_span"))).select(_COLUMNS)
+    points = points_on_earth(points).select(_COLUMNS)
+    spans = _in_bounded_spans(points, units, max_points)
+    return map_whole_groups(spans, [*TRACK, "_span"], "line_no", partial(_thin_spans, units), points.schema)

@@ -1,9 +1,14 @@
 """Regrouping the Arrow batches of one task, for helpers that are vectorised over many rows at once."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+_OPENS_GROUP = "_opens_group"
 
 
 def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
@@ -18,11 +23,11 @@ def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table
         yield held
 
 
-def in_whole_groups(batches: Iterable[pa.RecordBatch], opens_group: str) -> Iterator[pa.Table]:
-    """The rows of sorted batches as tables that never cut a group. A boolean column marks each group's first row."""
+def _in_whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of sorted batches as tables that never cut a group."""
     held = []
     for batch in batches:
-        starts = np.flatnonzero(batch[opens_group].to_numpy(zero_copy_only=False))
+        starts = np.flatnonzero(batch[_OPENS_GROUP].to_numpy(zero_copy_only=False))
         if len(starts):
             complete = pa.Table.from_batches([*held, batch.slice(0, starts[-1])])
             held = [batch.slice(starts[-1])]
@@ -32,3 +37,28 @@ def in_whole_groups(batches: Iterable[pa.RecordBatch], opens_group: str) -> Iter
             held.append(batch)
     if held:
         yield pa.Table.from_batches(held)
+
+
+def map_whole_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: str,
+    function: Callable[[pa.Table, np.ndarray], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """Apply a function to tables of whole, sorted groups laid end to end; it is also told where each group begins.
+
+    For many small groups this is several times faster than ``applyInArrow``, which pays a transfer per group. The
+    caller answers for the size of a group, since a task holds it in memory.
+    """
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups in _in_whole_groups(batches):
+            firsts = np.flatnonzero(groups[_OPENS_GROUP].to_numpy())
+            yield from function(groups.drop_columns(_OPENS_GROUP), firsts).to_batches()
+
+    spark = rows.sparkSession
+    # A stated number of tasks is not coalesced by bytes, which say little about the time spent in Python.
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    opens_group = F.row_number().over(Window.partitionBy(*keys).orderBy(order_by)) == 1
+    return rows.repartition(tasks, *keys).withColumn(_OPENS_GROUP, opens_group).mapInArrow(apply, schema)

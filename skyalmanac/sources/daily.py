@@ -132,18 +132,26 @@ class DailyObservations(LineFormat):
         if not 1 <= self.days <= DAY_SLOTS:
             raise ValueError(f"days must be 1 to {DAY_SLOTS}, not {self.days}")
 
+    def _year_and_month(self) -> dict[str, Column]:
+        return {name: blank_non_ascii(self.field(name)).try_cast("int") for name in ("obs_year", "obs_month")}
+
     def is_well_formed(self) -> Column:
         line, first_slot = F.col("line_text"), self.layout["slots"][0]
+        year_and_month = "".join(
+            f"(?=.{{{first - 1}}}{_integer_of_width(last - first + 1)})"
+            for first, last in (self.layout["obs_year"], self.layout["obs_month"])
+        )
         value = _integer_of_width(VALUE_WIDTH)
         # The flags of the last slot may be cut off.
-        has_values = line.rlike(rf"(?s)\A.{{{first_slot - 1}}}(?:{value}.{{{FLAG_WIDTH}}}){{{DAY_SLOTS - 1}}}{value}")
+        slots = f"(?:{value}{'.' * FLAG_WIDTH}){{{DAY_SLOTS - 1}}}{value}"
+        has_numbers = line.rlike(rf"(?s)\A{year_and_month}.{{{first_slot - 1}}}{slots}")
 
         def if_filled(day: int) -> Column:
             return F.when(F.substring(line, first_slot + SLOT_WIDTH * (day - 1), VALUE_WIDTH) != NO_VALUE, day)
 
         days_needed = F.coalesce(if_filled(31), if_filled(30), if_filled(29), F.lit(28))
-        first_day = month_start(parse_integer(self.field("obs_year")), parse_integer(self.field("obs_month")))
-        return has_values & F.coalesce(days_needed <= F.dayofmonth(F.last_day(first_day)), F.lit(False))
+        days_in_month = F.dayofmonth(F.last_day(month_start(*self._year_and_month().values())))
+        return has_numbers & F.coalesce(days_needed <= days_in_month, F.lit(False))
 
     def has_values(self) -> Column:
         """Whether a well-formed line holds a value for any day."""
@@ -152,8 +160,7 @@ class DailyObservations(LineFormat):
     def months(self, lines: DataFrame) -> DataFrame:
         """Add station, year, month and element to well-formed lines, leaving their days packed."""
         texts = {name: self.field(name) for name in (*STATION_LAYOUT, "element_code")}
-        numbers = {name: parse_integer(self.field(name)) for name in ("obs_year", "obs_month")}
-        return lines.withColumns(texts | numbers)
+        return lines.withColumns(texts | self._year_and_month())
 
     def convert(self, lines: DataFrame) -> DataFrame:
         # As bytes, a slot is found by its offset; as text, by walking over all characters before it.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyalmanac.functions.strings import characters, is_blank
+from skyalmanac.plans.columns import compute_once
 from skyalmanac.sources.schemas import column_names
 from skyalmanac.sources.text import UTF8, read_lines
 
@@ -53,7 +54,8 @@ class LineFormat(ABC):
 
     def accepted(self, lines: DataFrame) -> DataFrame:
         """The well-formed data lines, still as text."""
-        return lines.where(~self.is_header() & self.is_well_formed())
+        judged = compute_once(lines.where(~self.is_header()), _is_well_formed=self.is_well_formed())
+        return judged.where("_is_well_formed").drop("_is_well_formed")
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """The rows of all well-formed lines, with ``file_name`` and ``line_no`` still attached."""

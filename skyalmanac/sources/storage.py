@@ -24,6 +24,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def size_in_bytes(spark: SparkSession, uri: str) -> int:
+    """The size of a file that a scan reports among its inputs."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).getLen()
+
+
 def entry_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in a folder that match a glob pattern; none if the folder does not exist."""
     system, location = _locate(spark, folder)

@@ -6,14 +6,19 @@ spares a cluster the listing and opening of millions of small files. Files go by
 unique within one source.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyalmanac.plans.columns import small_frame
 from skyalmanac.sources import storage
 from skyalmanac.sources.schemas import LINES, SCHEMAS
 from skyalmanac.sources.tables import table_path
 
 UTF8 = "UTF-8"
+_ARCHIVE_BYTES_PER_TASK = 200_000
+_WORTHWHILE_SPEEDUP = 2
 _SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 
 
@@ -25,6 +30,20 @@ def find_archive(spark: SparkSession, source: str, name: str) -> str | None:
     return path if storage.is_folder(spark, source) and storage.exists(spark, path) else None
 
 
+def _read_archive(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of an archive, dealt out to more tasks if its scan would leave most cores idle.
+
+    Spark sizes splits by stored bytes, but a megabyte of compressed lines is seconds of parsing. Only an archive of a
+    few splits is ever shuffled here.
+    """
+    rows = spark.read.schema(schema).parquet(path)
+    cores, splits = spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    if splits * _WORTHWHILE_SPEEDUP > cores:
+        return rows
+    tasks = min(cores, sum(storage.size_in_bytes(spark, file) for file in rows.inputFiles()) // _ARCHIVE_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks >= max(splits, 1) * _WORTHWHILE_SPEEDUP else rows
+
+
 def file_options(spark: SparkSession, path: str, files: str) -> dict[str, str]:
     """Reader options that search a folder for names like ``files``. A file or glob is read as it is given."""
     return {"pathGlobFilter": files, "recursiveFileLookup": "true"} if storage.is_folder(spark, path) else {}
@@ -96,7 +115,7 @@ def read_lines(spark: SparkSession, source: str, archive: str, files: str = "*",
     path = find_archive(spark, source, archive)
     if path is None:
         return scan_lines(spark, source, files, encoding)
-    lines = spark.read.schema(LINES).parquet(path)
+    lines = _read_archive(spark, path, LINES)
     return lines if files == "*" else lines.where(named_like(files))
 
 
@@ -124,8 +143,11 @@ def read_documents(spark: SparkSession, source: str, encoding: str = UTF8) -> Da
 
 
 def read_file_names(spark: SparkSession, source: str, archive: str, files: str = "*") -> DataFrame:
-    """The distinct ``file_name`` of a source's files, found without reading their text."""
-    if find_archive(spark, source, archive):
-        return read_lines(spark, source, archive, files).select("file_name").distinct()
-    listing = spark.read.format("binaryFile").options(**file_options(spark, source, files)).load(source)
-    return listing.select(base_name()).distinct()
+    """The distinct ``file_name`` of a source's files, found without reading their text.
+
+    For text files this is the listing that Spark makes before any scan, which also has the files of no bytes.
+    """
+    if path := find_archive(spark, source, archive):
+        return spark.read.schema("file_name string").parquet(path).where(named_like(files)).distinct()
+    listing = spark.read.options(**file_options(spark, source, files)).text(source).inputFiles()
+    return small_frame(spark, {(unquote(uri.rpartition("/")[2]),) for uri in listing}, "file_name string")

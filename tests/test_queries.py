@@ -1,22 +1,17 @@
 """Every ready-made query against its SQL, on the sample tables, on tables of edge cases and on empty tables."""
 
 import importlib
-import inspect
 
 import pytest
 
+from skyalmanac.queries.catalog import all_queries
 from tests.helpers import assert_matches_sql, physical_plan
 
-AREAS = ("climate", "deliveries", "flights", "frost", "numbers", "stations", "texts")
-
 
 def _queries():
-    for area in AREAS:
-        module = importlib.import_module(f"skyalmanac.queries.{area}")
-        statements = importlib.import_module(f"skyalmanac.queries.{area}_sql")
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == module.__name__ and not name.startswith("_"):
-                yield pytest.param(query, getattr(statements, name.upper(), None), id=name)
+    for name, query in all_queries().items():
+        statements = importlib.import_module(f"{query.__module__}_sql")
+        yield pytest.param(query, getattr(statements, name.upper(), None), id=name)
 
 
 @pytest.mark.parametrize("tables", ["sample_root", "odd_root", "empty_root"])
