@@ -21,7 +21,7 @@ def _multiply(powers: Iterable[tuple[str, int]]) -> str:
     while len(factors) > 1:
         odd_one = factors[len(factors) // 2 * 2 :]
         factors = [*map(exact.multiply, factors[::2], factors[1::2]), *odd_one]
-    return format(factors[0], "f")
+    return format(factors[0], "f") if factors[0] else "0"
 
 
 @F.pandas_udf(StringType())

@@ -69,7 +69,7 @@ def pair_with_each(rows: DataFrame, values: DataFrame, max_values: int = 10_000)
     The list is counted first, and one of more than ``max_values`` rows is refused: the pairs of two large tables are
     no job for any cluster. The list then travels to the tasks as one array, and ``rows`` is not shuffled.
     """
-    first_values = values.limit(max_values + 1).agg(F.collect_list(F.struct(*values.columns)).alias("_values"))
-    too_long = F.raise_error(F.lit(f"cannot pair rows with more than {max_values} values"))
-    checked = first_values.select(F.when(F.size("_values") <= max_values, F.col("_values")).otherwise(too_long))
-    return rows.withColumn("_values", checked.scalar()).select(*rows.columns, F.inline("_values"))
+    if values.limit(max_values + 1).count() > max_values:
+        raise ValueError(f"cannot pair rows with more than {max_values} values")
+    listed = values.agg(F.collect_list(F.struct(*values.columns))).scalar()
+    return rows.withColumn("_values", listed).select(*rows.columns, F.inline("_values"))

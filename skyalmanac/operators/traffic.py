@@ -104,7 +104,10 @@ def latest_positions(messages: DataFrame) -> DataFrame:
 
 
 def hourly_sketches(messages: DataFrame, precision: int = 14) -> DataFrame:
-    """A HyperLogLog ``sketch`` of each hour's aircraft: at most 8 KB, with a standard error of 0.8%, by default."""
+    """A HyperLogLog ``sketch`` of each hour's aircraft.
+
+    It has ``2 ** precision`` registers of a byte each; the default takes 16 KB and has a standard error of 0.8%.
+    """
     sketch = F.hll_sketch_agg("aircraft", precision).alias("sketch")
     return hourly_sightings(messages).groupBy("hour_start").agg(sketch)
 

@@ -9,6 +9,10 @@ from skyalmanac.plans.columns import small_frame
 from skyalmanac.sources.schemas import LINES
 
 
+class Stop(Exception):
+    """Stands in for a job being killed."""
+
+
 def rows(frame, *columns) -> list[tuple]:
     """The rows of a frame as tuples, in the frame's order."""
     return [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
