@@ -14,7 +14,7 @@ from skyalmanac.sources.daily import DailyObservations, DailyStations
 from skyalmanac.sources.formats import LineFormat
 from skyalmanac.sources.hourly import HourlyReadings, HourlyStations
 from skyalmanac.sources.lexicon import ingest_lexicon
-from skyalmanac.sources.schemas import SCHEMAS
+from skyalmanac.sources.schemas import ARCHIVES, SCHEMAS
 from skyalmanac.sources.tables import read_table, write_tables
 from skyalmanac.sources.text import UTF8
 from skyalmanac.streaming import flights as live_flights
@@ -36,7 +36,13 @@ MERGES = {
 
 def _adjusted(line_format: LineFormat, args: Arguments) -> LineFormat:
     """The format with the encoding and file names given on the command line."""
-    return replace(line_format, encoding=args.encoding, files=dict(args.files).get(line_format.table, line_format.files))
+    files = dict(args.files).get(line_format.table, line_format.files)
+    return replace(line_format, files=files, encoding=args.encoding)
+
+
+def archive(spark: SparkSession, args: Arguments) -> Output:
+    """Keep raw text files as one Parquet table, from which every job can read them."""
+    return imports.archive_files(spark, args.source, args.target, args.name, args.encoding).groupBy("file_name").count()
 
 
 def import_daily(spark: SparkSession, args: Arguments) -> Output:
@@ -69,7 +75,9 @@ def import_listed(spark: SparkSession, args: Arguments) -> Output:
 def import_sorted(spark: SparkSession, args: Arguments) -> Output:
     """Append the files of the target's known stations to a table, sorted by station, element and date."""
     known, line_format = read_table(spark, args.target, "daily_stations"), _adjusted(DailyObservations(), args)
-    return appends.import_stations_sorted(spark, args.source, args.target, known, args.table, args.on_error, line_format)
+    return appends.import_stations_sorted(
+        spark, args.source, args.target, known, args.table, args.on_error, line_format
+    )
 
 
 def merge(spark: SparkSession, args: Arguments) -> Output:
@@ -164,6 +172,10 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(path)
         return added
 
+    added = command(archive, "source", "target")
+    added.add_argument("--name", choices=ARCHIVES, required=True)
+    added.add_argument("--encoding", default=UTF8)
+
     for run in (import_daily, import_hourly, import_whole_files):
         command(run, "source", "target", is_delivery=True)
     command(import_listed, "source", "target", is_delivery=True).add_argument("--batch-size", type=int, default=30)

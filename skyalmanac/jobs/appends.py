@@ -62,13 +62,16 @@ def import_listed_stations(
     def append_missing_batches() -> None:
         pending = batches.join(table.read().select("batch_no").distinct(), "batch_no", "left_anti")
         commit_no = F.floor(F.col("batch_no") / batches_per_commit)
-        for number, first, last in sorted(pending.groupBy(commit_no).agg(F.min("file_name"), F.max("file_name")).collect()):
-            chosen = lines.where(F.col("file_name").between(first, last)).join(pending.where(commit_no == number), "file_name")
+        commits = pending.groupBy(commit_no).agg(F.min("file_name"), F.max("file_name"))
+        for number, first_file, last_file in sorted(commits.collect()):
+            in_range = lines.where(F.col("file_name").between(first_file, last_file))
+            chosen = in_range.join(pending.where(commit_no == number), "file_name")
             # Lines are brought together before they are unpacked into thirty times as many rows.
             table.overwrite_partitions(line_format.convert(line_format.accepted(chosen).repartition("batch_no")))
 
     listed_lines = lines.join(batches, "file_name", "left_semi")
-    load_checked(listed_lines, line_format, quarantine_path(target, line_format.table), on_error, append_missing_batches)
+    rejects = quarantine_path(target, line_format.table)
+    load_checked(listed_lines, line_format, rejects, on_error, append_missing_batches)
     records = table.read().groupBy("file_name").agg(F.count("*").alias("record_count"))
     imported = batches.join(records, "file_name", "left").fillna(0, "record_count")
     return listed.join(imported, "file_name", "left").drop("file_name")

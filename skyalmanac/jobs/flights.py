@@ -18,7 +18,7 @@ def count_aircraft(spark: SparkSession, source: str, granularity: str = "hour")
 
 
 def estimate_aircraft(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Store a small sketch per hour as ``aircraft_sketches``, and estimate hours, days and the total from that table."""
+    """Store a small sketch per hour as ``aircraft_sketches``; estimate hours, days and the total from those."""
     stored = write_tables({"aircraft_sketches": traffic.hourly_sketches(ingest_messages(spark, source))}, target)
     return traffic.estimate_aircraft(stored["aircraft_sketches"])
 

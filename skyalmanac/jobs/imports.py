@@ -1,5 +1,6 @@
 """Importing weather deliveries into typed tables. Each import replaces its tables, so it can simply be run again."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -9,14 +10,16 @@ from pyspark.sql import functions as F
 
 from skyalmanac.jobs.quarantine import LineCounts, OnError, load_checked, quarantine_path
 from skyalmanac.operators.stations import max_latitude, station_coordinates
-from skyalmanac.operators.statistics import first_rows, row_count
-from skyalmanac.operators.sets import union_all
+from skyalmanac.operators.statistics import first_rows
+from skyalmanac.plans.columns import small_frame
 from skyalmanac.plans.parallel import run_together
 from skyalmanac.sources.daily import Countries, DailyObservations, DailyStations, Inventory
 from skyalmanac.sources.formats import LineFormat
 from skyalmanac.sources.hourly import HourlyReadings, HourlyStations
 from skyalmanac.sources.tables import table_path, write_table, write_tables
-from skyalmanac.sources.text import read_whole_files
+from skyalmanac.sources.text import UTF8, read_whole_files, scan_documents, scan_lines
+
+logger = logging.getLogger(__name__)
 
 DAILY_FORMATS = (Countries(), DailyStations(), Inventory(), DailyObservations())
 PREVIEW_ROWS = 5
@@ -27,6 +30,7 @@ _DAILY_PARTS = {"daily_stations": "stations", "daily_obs": "observations"}
 class Imported(NamedTuple):
     table: DataFrame
     counts: LineCounts
+    rows_written: int
 
 
 def import_lines(lines: DataFrame, target: str, line_format: LineFormat, on_error: OnError = "quarantine") -> Imported:
@@ -34,7 +38,9 @@ def import_lines(lines: DataFrame, target: str, line_format: LineFormat, on_erro
     load = partial(write_table, line_format.records(lines), table_path(target, line_format.table))
     counts, table = load_checked(lines, line_format, quarantine_path(target, line_format.table), on_error, load)
     table.createOrReplaceTempView(line_format.table)
-    return Imported(table, counts)
+    imported = Imported(table, counts, table.count())
+    logger.info("wrote %d rows to %s from %s", imported.rows_written, line_format.table, counts)
+    return imported
 
 
 def import_table(
@@ -59,15 +65,11 @@ def import_daily_archive(
 ) -> DataFrame:
     """Import countries, stations, inventory and observations, and account for the lines and rows of each table."""
     imports = _import_tables(spark, source, target, formats, on_error)
-    return union_all(
-        *[
-            table.agg(
-                F.lit(_DAILY_PARTS.get(line_format.table, line_format.table)).alias("table_name"),
-                *[F.lit(count).cast("long").alias(name) for name, count in counts._asdict().items()],
-                F.count("*").alias("rows_written"),
-            )
-            for line_format, (table, counts) in zip(formats, imports)
-        ]
+    names = [_DAILY_PARTS.get(each.table, each.table) for each in formats]
+    return small_frame(
+        spark,
+        [(name, *imported.counts, imported.rows_written) for name, imported in zip(names, imports)],
+        "table_name string, lines_read bigint, blank_lines bigint, rejected_lines bigint, rows_written bigint",
     )
 
 
@@ -84,8 +86,8 @@ def import_hourly_archive(
     """
     stations, readings = _import_tables(spark, source, target, formats, on_error)
     checks = max_latitude(stations.table).select(
-        row_count(stations.table).scalar().alias("station_count"),
-        row_count(readings.table).scalar().alias("reading_count"),
+        F.lit(stations.rows_written).cast("long").alias("station_count"),
+        F.lit(readings.rows_written).cast("long").alias("reading_count"),
         "max_lat",
         F.lit(stations.counts.rejected_lines + readings.counts.rejected_lines).cast("long").alias("rejected_lines"),
     )
@@ -98,15 +100,15 @@ def import_hourly_archive(
     return write_tables(report, target)
 
 
-def archive_profile(pieces: DataFrame, records: DataFrame) -> DataFrame:
-    """Count files, characters, lines and records, from the pieces of whole files between their line feeds."""
+def archive_profile(pieces: DataFrame) -> DataFrame:
+    """Count files, characters and lines, from the pieces of whole files between their line feeds."""
     files, lines = F.count_if(F.col("line_no") == 1), F.count("*")
     line_feeds = lines - files
     return pieces.agg(
         files.alias("file_count"),
         (F.zeroifnull(F.sum(F.length("line_text"))) + line_feeds).alias("char_count"),
         lines.alias("line_count"),
-    ).withColumn("record_count", row_count(records).scalar())
+    )
 
 
 def import_daily_whole_files(
@@ -121,4 +123,11 @@ def import_daily_whole_files(
     A file must fit into one row. :func:`import_table` writes the same table without that limit.
     """
     pieces = read_whole_files(spark, source, line_format.archive, line_format.files, line_format.encoding)
-    return archive_profile(pieces, import_lines(pieces, target, line_format, on_error).table)
+    imported = import_lines(pieces, target, line_format, on_error)
+    return archive_profile(pieces).withColumn("record_count", F.lit(imported.rows_written).cast("long"))
+
+
+def archive_files(spark: SparkSession, source: str, target: str, archive: str, encoding: str = UTF8) -> DataFrame:
+    """Keep raw text files as the archive of that name under ``target``, which every job can then take as its source."""
+    scan = scan_documents if archive == "text_files" else scan_lines
+    return write_table(scan(spark, source, encoding=encoding), table_path(target, archive))

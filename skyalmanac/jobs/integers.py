@@ -34,7 +34,12 @@ def integer_set_report(
     # Sorted once; the filters below keep that order.
     members = checkpoint(members.orderBy("x"))
     side = F.col("membership")
-    sets = {"intersection": side == "both", "union": F.lit(True), "a_only": side == "a_only", "b_only": side == "b_only"}
+    sets = {
+        "intersection": side == "both",
+        "union": F.lit(True),
+        "a_only": side == "a_only",
+        "b_only": side == "b_only",
+    }
     report = {
         "members": members,
         **{name: members.where(belongs).select("x") for name, belongs in sets.items()},

@@ -5,8 +5,9 @@ merge rewrites only the partitions that its delivery touches, survives a stop, a
 tables keep the columns of imported ones, so every report runs on them as well.
 """
 
-import uuid
+import time
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +25,12 @@ from skyalmanac.sources.tables import table_path
 
 def _table(spark: SparkSession, target: str, name: str, more_columns: str, partition_by: str) -> PartitionedTable:
     """A declared table plus what each merge notes in the rows that it writes, under its own ``merge_id``."""
-    schema = f"{SCHEMAS[name]}, {more_columns}, merge_id string"
+    schema = f"{SCHEMAS[name]}, {more_columns}, merge_id bigint"
     return PartitionedTable(spark, table_path(target, name), schema, partition_by)
 
 
-def _unmerged(rows: DataFrame, note: str) -> DataFrame:
-    return rows.withColumns(dict.fromkeys((note, "merge_id"), F.lit(None).cast("string")))
+def _unmerged(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("merge_id", F.lit(None).cast("long"))
 
 
 def _merge(
@@ -40,7 +41,7 @@ def _merge(
     if_untouched: str,
 ) -> DataFrame:
     """Merge and return the whole table. In partitions that were not rewritten, ``note`` reads ``if_untouched``."""
-    merge_id = uuid.uuid4().hex
+    merge_id = time.time_ns()
     table.merge(changes, lambda stored, new: combine(stored, new).withColumn("merge_id", F.lit(merge_id)))
     return table.read().withColumn(note, F.when(F.col("merge_id") == merge_id, F.col(note)).otherwise(if_untouched))
 
@@ -53,24 +54,21 @@ def _apply_delivery(
     on_error: OnError,
     apply: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Quarantine a delivery's malformed lines and hand the rows of the others to ``apply``."""
+    """Quarantine a delivery's malformed lines and hand all its lines to ``apply``."""
     lines = line_format.read(spark, source)
     rejects = quarantine_path(target, line_format.table)
-    return load_checked(lines, line_format, rejects, on_error, lambda: apply(line_format.parse(lines)))[1]
+    return load_checked(lines, line_format, rejects, on_error, lambda: apply(lines))[1]
 
 
 def _daily_obs(spark: SparkSession, target: str) -> PartitionedTable:
-    return _table(spark, target, "daily_obs", "change_kind string", "obs_year")
-
-
-def _whole_observations(obs: DataFrame) -> DataFrame:
-    return merges.with_date_parts(merges.with_station_codes(obs))
+    """Observations are shuffled and staged as packed months."""
+    table = _table(spark, target, "daily_obs", "change_kind string", "obs_year")
+    return replace(table, unpack=merges.merged_observations)
 
 
 def store_daily_obs(obs: DataFrame, target: str) -> None:
     """Write observations as the table ``daily_obs``, partitioned by year, with one row per key."""
-    rows = _whole_observations(merges.unique_observations(obs))
-    _daily_obs(obs.sparkSession, target).replace(_unmerged(rows, "change_kind"))
+    _daily_obs(obs.sparkSession, target).replace(_unmerged(merges.pair_months(obs)))
 
 
 def merge_daily_delivery(
@@ -82,15 +80,9 @@ def merge_daily_delivery(
 ) -> DataFrame:
     """Upsert station files into ``daily_obs`` and return that table, with each row's ``change_kind``."""
 
-    def upsert(delivered: DataFrame) -> DataFrame:
-        latest = merges.last_delivered(delivered, merges.OBSERVATION_KEY, ["obs_value", "obs_year"])
-        return _merge(
-            _daily_obs(spark, target),
-            latest,
-            lambda stored, new: _whole_observations(merges.merge_observations(stored, new)),
-            "change_kind",
-            if_untouched="unchanged",
-        )
+    def upsert(lines: DataFrame) -> DataFrame:
+        months = merges.last_delivered_months(line_format.months(line_format.accepted(lines)))
+        return _merge(_daily_obs(spark, target), months, merges.pair_months, "change_kind", if_untouched="unchanged")
 
     return _apply_delivery(spark, source, target, line_format, on_error, upsert)
 
@@ -106,7 +98,8 @@ def _whole_stations(stations: DataFrame) -> DataFrame:
 def store_daily_stations(stations: DataFrame, target: str) -> None:
     """Write stations, one row per id, as the table ``daily_stations``, with names trimmed like delivered ones."""
     rows = _whole_stations(stations.withColumn("station_name", strip(F.col("station_name"))))
-    _daily_stations(stations.sparkSession, target).replace(_unmerged(rows, "change_kind"))
+    rows = rows.withColumn("change_kind", F.lit("not_delivered"))
+    _daily_stations(stations.sparkSession, target).replace(_unmerged(rows))
 
 
 def merge_station_list(
@@ -118,11 +111,11 @@ def merge_station_list(
 ) -> DataFrame:
     """Upsert station lists into ``daily_stations`` and return that table, with each row's ``change_kind``."""
 
-    def upsert(delivered: DataFrame) -> DataFrame:
-        latest = _whole_stations(merges.last_delivered(delivered, ["station_id"], merges.STATION_DETAILS))
+    def upsert(lines: DataFrame) -> DataFrame:
+        latest = merges.last_delivered(line_format.parse(lines), ["station_id"], merges.STATION_DETAILS)
         return _merge(
             _daily_stations(spark, target),
-            latest,
+            _whole_stations(latest),
             lambda stored, new: _whole_stations(merges.merge_stations(stored, new)),
             "change_kind",
             if_untouched="not_delivered",
@@ -137,7 +130,7 @@ def _hourly_obs(spark: SparkSession, target: str) -> PartitionedTable:
 
 def store_hourly_obs(readings: DataFrame, target: str) -> None:
     """Write readings as the table ``hourly_obs``, partitioned by year, with the best reading of each hour."""
-    _hourly_obs(readings.sparkSession, target).replace(_unmerged(merges.best_readings(readings), "origin"))
+    _hourly_obs(readings.sparkSession, target).replace(_unmerged(merges.best_readings(readings)))
 
 
 def merge_hourly_delivery(
@@ -149,8 +142,8 @@ def merge_hourly_delivery(
 ) -> DataFrame:
     """Merge reading files into ``hourly_obs`` and return that table, with each reading's ``origin``."""
 
-    def upsert(delivered: DataFrame) -> DataFrame:
-        readings = delivered.drop("file_name", "line_no")
+    def upsert(lines: DataFrame) -> DataFrame:
+        readings = line_format.records(lines)
         return _merge(_hourly_obs(spark, target), readings, merges.best_readings, "origin", if_untouched="stored")
 
     return _apply_delivery(spark, source, target, line_format, on_error, upsert)
@@ -183,10 +176,11 @@ def refresh_frost_days(
 
     def unite(stored: DataFrame, new: DataFrame) -> DataFrame:
         both = stored.unionByName(new, allowMissingColumns=True)
-        return frost.with_day_counts(frost.combine_calendars(both, F.max("frost_days_before").alias("frost_days_before")))
+        united = frost.combine_calendars(both, F.max("frost_days_before").alias("frost_days_before"))
+        return frost.with_day_counts(united)
 
-    def update(delivered: DataFrame) -> DataFrame:
-        table.merge(frost.frost_calendars(delivered), unite)
+    def update(lines: DataFrame) -> DataFrame:
+        table.merge(frost.frost_calendars(line_format.records(lines)), unite)
         return table.read()
 
     return _apply_delivery(spark, source, target, line_format, on_error, update)

@@ -13,6 +13,7 @@ from skyalmanac.sources.tables import table_path, write_table
 
 OnError = Literal["quarantine", "fail"]
 Loaded = TypeVar("Loaded")
+_FILES_PER_CORE = 4
 
 
 class MalformedLinesError(ValueError):
@@ -40,7 +41,9 @@ def quarantine(lines: DataFrame, line_format: LineFormat, path: str) -> LineCoun
         F.count_if("_is_blank").alias("blank_lines"),
         F.count_if("_is_bad").alias("rejected_lines"),
     )
-    write_table(observed.where("_is_bad").select("file_name", "line_no", "line_text"), path)
+    rejected = observed.where("_is_bad").select("file_name", "line_no", "line_text")
+    # Fewer files by coalescing, not by a shuffle: only a job's last stage is counted exactly once when tasks are rerun.
+    write_table(rejected.coalesce(_FILES_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism), path)
     return LineCounts(**counts.get)
 
 

@@ -31,7 +31,8 @@ def detect_languages(spark: SparkSession, source: str, lexicon: str, target: str
     """Write the ``detected_languages`` of a folder of texts by a word list, and the ``docs_per_language``."""
     detected = language.detect_language(read_documents(spark, source), ingest_lexicon(spark, lexicon))
     report = write_tables({"detected_languages": detected}, target)
-    return report | write_tables({"docs_per_language": language.docs_per_language(report["detected_languages"])}, target)
+    counts = language.docs_per_language(report["detected_languages"])
+    return report | write_tables({"docs_per_language": counts}, target)
 
 
 def learn_language(spark: SparkSession, root: str, target: str) -> dict[str, DataFrame]:

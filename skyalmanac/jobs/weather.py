@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyalmanac.models import frost_risk, missing_tmin
 from skyalmanac.models.climate_zones import climate_zones
@@ -41,13 +40,14 @@ def climate_report(
     }
     report = write_tables(report, target)
     wanted = small_frame(spark, zip(dict.fromkeys(names)), "station_name string")
-    return report | write_tables({"names_without_data": wanted.join(report["yearly_climate"], place, "left_anti")}, target)
+    missing = wanted.join(report["yearly_climate"], place, "left_anti")
+    return report | write_tables({"names_without_data": missing}, target)
 
 
 def frost_report(
     spark: SparkSession, root: str, target: str, year: int, fragments: Sequence[str]
 ) -> dict[str, DataFrame]:
-    """Write station maps, the histogram of one year, the elevation correlation and the series of stations found by name.
+    """Write station maps, one year's histogram, the elevation correlation and the series of stations found by name.
 
     The readings are read once, into ``yearly_frost``; everything else about frost comes from that table.
     """
@@ -79,7 +79,8 @@ def learn_climate_zones(spark: SparkSession, root: str, target: str, zones: int
 
 def learn_frost_risk(spark: SparkSession, root: str, target: str) -> dict[str, DataFrame]:
     """Fit the frost risk model; write its ``frost_risk`` for the held-out years and its ``frost_risk_errors``."""
-    examples = frost_risk.frost_examples(read_table(spark, root, "hourly_obs"), read_table(spark, root, "hourly_stations"))
+    readings, listed = read_table(spark, root, "hourly_obs"), read_table(spark, root, "hourly_stations")
+    examples = frost_risk.frost_examples(readings, listed)
     model = frost_risk.fit_frost_risk(examples.where(~frost_risk.is_held_out()))
     predicted = model.predict(examples.where(frost_risk.is_held_out())).drop(*frost_risk.SITE_RANGES)
     report = write_tables({"frost_risk": predicted}, target)
@@ -89,6 +90,7 @@ def learn_frost_risk(spark: SparkSession, root: str, target: str) -> dict[str, D
 def learn_missing_tmin(spark: SparkSession, root: str, target: str) -> dict[str, DataFrame]:
     """Fit the daily range model; write ``estimated_tmin`` for every day that did not train it, and its errors."""
     days = climate.daily_temperature(read_table(spark, root, "daily_obs")).dropna(subset="tmax_c").drop("day_of_year")
-    model = missing_tmin.fit_range_model(days.where(missing_tmin.is_training_day()), read_table(spark, root, "daily_stations"))
+    training_days = days.where(missing_tmin.is_training_day())
+    model = missing_tmin.fit_range_model(training_days, read_table(spark, root, "daily_stations"))
     report = write_tables({"estimated_tmin": model.predict(days.where(~missing_tmin.is_training_day()))}, target)
     return report | write_tables({"estimated_tmin_errors": model.errors(report["estimated_tmin"])}, target)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from skyalmanac.functions.dates import in_year
 from skyalmanac.functions.measures import correlation
+from skyalmanac.plans.months import pack_months, unpack_months
 
 TMAX, TMIN, PRCP = "TMAX", "TMIN", "PRCP"
 TENTHS = 10
@@ -42,7 +43,7 @@ def _year() -> Column:
 
 def daily_tmax(obs: DataFrame, by: Sequence[str] = PER_STATION) -> DataFrame:
     """Each date's maximum temperature, as ``tmax`` in tenths of °C."""
-    return only(obs, TMAX).groupBy(*by, "obs_date").agg(F.max("obs_value").alias("tmax"))
+    return unpack_months(pack_months(only(obs, TMAX), by)).select(*by, "obs_date", F.col("obs_value").alias("tmax"))
 
 
 def daily_temperature(obs: DataFrame, year: int | None = None, by: Sequence[str] = PER_STATION) -> DataFrame:

@@ -57,7 +57,8 @@ def _flight_courses(points: DataFrame, max_pause_s: int) -> DataFrame:
     terms |= {one + other: point[one] * point[other] for one, other in _AXIS_PAIRS}
     in_order = F.struct("sent_at", "line_no", "point")
     ends = [F.min(in_order).alias("start"), F.max(in_order).alias("end")]
-    slots = session_slots(timed, TRACK, "sent_at", max_pause_s, *ends, *[F.sum(term).alias(name) for name, term in terms.items()])
+    sums = [F.sum(term).alias(name) for name, term in terms.items()]
+    slots = session_slots(timed, TRACK, "sent_at", max_pause_s, *ends, *sums)
     flights = slots.groupBy(*TRACK, F.col("session_no").alias("flight_no")).agg(
         F.min("start")["point"].alias("start"),
         F.max("end")["point"].alias("end"),
@@ -84,7 +85,8 @@ def _nearest_peaks(counts: DataFrame, within: list[str], with_near: Callable[[Da
 
     def busiest_around(bins: DataFrame) -> DataFrame:
         offers = with_near(bins.select(*within, "count", "bin"))
-        return offers.groupBy(*within, "_near").agg(F.max(F.struct("count", "bin")).alias("_best")).select(*within, "_near", "_best.*")
+        best = offers.groupBy(*within, "_near").agg(F.max(F.struct("count", "bin")).alias("_best"))
+        return best.select(*within, "_near", "_best.*")
 
     peaks = busiest_around(counts).where(F.col("bin") == F.col("_near"))
     return busiest_around(peaks).select(*within, F.col("_near").alias("bin"), F.col("bin").alias("peak"))
@@ -94,7 +96,8 @@ def _with_routes(flights: DataFrame, rules: CorridorRules) -> DataFrame:
     """Add the two terminals and the lane, all seen in one fixed direction so that return flights agree."""
     cells = {end: grid_cell(F.col(end), rules.terminal_km) for end in ("start", "end")}
     counts = flights.select(F.explode(F.array(*cells.values())).alias("bin")).groupBy("bin").count()
-    terminals = broadcast_if_small(_nearest_peaks(counts, [], lambda bins: with_cells_around(bins, "_near", F.col("bin"), -1, 1)))
+    peaks = _nearest_peaks(counts, [], lambda bins: with_cells_around(bins, "_near", F.col("bin"), -1, 1))
+    terminals = broadcast_if_small(peaks)
     for end, cell in cells.items():
         flights = flights.withColumn("bin", cell).join(terminals.toDF("bin", f"_at_{end}"), "bin", "left")
 
@@ -142,7 +145,12 @@ def flight_corridors(points: DataFrame, rules: CorridorRules = CorridorRules())
     busy = (
         flights.dropna(subset="peak")
         .groupBy(corridor)
-        .agg(F.count("*").alias("flight_count"), *_mean_position("a"), *_mean_position("b"), F.avg("bend_km").alias("bend_km"))
+        .agg(
+            F.count("*").alias("flight_count"),
+            *_mean_position("a"),
+            *_mean_position("b"),
+            F.avg("bend_km").alias("bend_km"),
+        )
         .where(F.col("flight_count") >= max(rules.min_flights, rules.min_share * courses.count()))
     )
     # At most 1 / min_share corridors are left: few enough for a single window and a broadcast.

@@ -11,7 +11,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyalmanac.functions.dates import at_hour, epoch_second
+from skyalmanac.functions.dates import at_hour
 from skyalmanac.functions.measures import correlation, measured
 
 STATION_YEAR = ("station_id", "obs_year")
@@ -110,19 +110,24 @@ def frost_spells(readings: DataFrame) -> DataFrame:
 def hourly_gaps(readings: DataFrame, longer_than_hours: int = 24) -> DataFrame:
     """The outages between successive temperatures of a station.
 
-    Outages are a day or longer, so each date's first and last hour is all that needs to be shuffled.
+    No outage fits inside a slot of ``longer_than_hours``, so only each slot's first and last hour are shuffled.
     """
-    if longer_than_hours < 23:
-        raise ValueError("outages within one date are not found; give 23 hours or more")
-    day = F.col("obs_date")
-    days = (
+    if longer_than_hours < 1:
+        raise ValueError("an outage is longer than one hour at least")
+    hour = F.unix_date("obs_date").cast("long") * 24 + F.col("obs_hour")
+    slots = (
         readings.where(measured(F.col("temp_c")).isNotNull())
-        .groupBy("station_id", day)
-        .agg(at_hour(day, F.min("obs_hour")).alias("first_after"), at_hour(day, F.max("obs_hour")).alias("_last"))
+        .groupBy("station_id", F.floor(hour / longer_than_hours))
+        .agg(F.min(hour).alias("_first"), F.max(hour).alias("_last"))
+    )
+    steps = slots.withColumn("_before", F.lag("_last").over(Window.partitionBy("station_id").orderBy("_first")))
+    epoch = F.date_from_unix_date(F.lit(0))
+    gaps = steps.select(
+        "station_id",
+        at_hour(epoch, F.col("_before")).alias("last_before"),
+        at_hour(epoch, F.col("_first")).alias("first_after"),
+        (F.col("_first") - F.col("_before")).alias("gap_hours"),
     )
-    last_before = F.lag("_last").over(Window.partitionBy("station_id").orderBy(day)).alias("last_before")
-    hours = F.floor((epoch_second(F.col("first_after")) - epoch_second(F.col("last_before"))) / 3600)
-    gaps = days.select("station_id", last_before, "first_after").withColumn("gap_hours", hours)
     return gaps.where(F.col("gap_hours") > longer_than_hours)
 
 

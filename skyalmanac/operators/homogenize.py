@@ -113,7 +113,8 @@ def _fit_station(season: np.ndarray, tmax: np.ndarray, regional: np.ndarray, rul
 def _fit_stations(rules: BreakRules, months: pa.Table, firsts: np.ndarray) -> pa.Table:
     angle = months["month_start"].to_numpy().astype("datetime64[M]").astype(int) * (2 * np.pi / 12)
     season = np.column_stack([np.ones(len(months)), np.cos(angle), np.sin(angle)])
-    series = [np.split(values, firsts[1:]) for values in (season, months["tmax_c"].to_numpy(), months["regional_c"].to_numpy())]
+    tmax, regional = months["tmax_c"].to_numpy(), months["regional_c"].to_numpy()
+    series = [np.split(values, firsts[1:]) for values in (season, tmax, regional)]
     fits = [_fit_station(*station, rules) for station in zip(*series)]
     for name, values in zip(("anomaly_c", "adjustment_c", "is_break"), zip(*fits)):
         months = months.append_column(name, [np.concatenate(values)])

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from skyalmanac.functions.measures import measured
 from skyalmanac.functions.strings import characters
+from skyalmanac.plans.months import for_each_day, pack_months, unpack_months
 from skyalmanac.plans.numbering import top_rows
 from skyalmanac.sources.daily import STATION_LAYOUT
 
 OBSERVATION_KEY = ["station_id", "obs_date", "element_code"]
 READING_KEY = ["station_id", "obs_date", "obs_hour"]
 STATION_DETAILS = ["lat", "lon", "elevation", "station_name"]
+_MONTH_KEY = ["station_id", "element_code", "month_start"]
 
 
 def last_delivered(delivered: DataFrame, key: list[str], values: list[str]) -> DataFrame:
@@ -27,17 +29,6 @@ def with_station_codes(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_date_parts(rows: DataFrame) -> DataFrame:
-    """Add year, month and day of ``obs_date``."""
-    parts = {"obs_year": F.year, "obs_month": F.month, "obs_day": F.dayofmonth}
-    return rows.withColumns({name: part("obs_date") for name, part in parts.items()})
-
-
-def unique_observations(obs: DataFrame) -> DataFrame:
-    """One row per station, date and element, with the highest of its values."""
-    return obs.groupBy(OBSERVATION_KEY).agg(F.max("obs_value").alias("obs_value"))
-
-
 def _change_kind(stored: Column, delivered: Column, if_not_delivered: str) -> Column:
     return (
         F.when(delivered.isNull(), if_not_delivered)
@@ -48,18 +39,29 @@ def _change_kind(stored: Column, delivered: Column, if_not_delivered: str) -> Co
     )
 
 
-def merge_observations(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Delivered values replace stored ones; ``change_kind`` is inserted, updated or unchanged.
+def last_delivered_months(months: DataFrame) -> DataFrame:
+    """One packed row per station, element and month. Each day has the value of the last line that gives it one."""
+    last = "max(if(get(day_values, {day} - 1) IS NULL, null, (file_name, line_no, get(day_values, {day} - 1) AS v))).v"
+    return months.groupBy(*_MONTH_KEY, "obs_year").agg(for_each_day(last).alias("day_values"))
 
-    Both sides have one row per key.
-    """
-    old = stored.select(*OBSERVATION_KEY, F.col("obs_value").alias("_old"))
-    new = delivered.select(*OBSERVATION_KEY, F.col("obs_value").alias("_new"))
-    return old.join(new, OBSERVATION_KEY, "full").select(
-        *OBSERVATION_KEY,
-        F.coalesce("_new", "_old").alias("obs_value"),
-        _change_kind(F.col("_old"), F.col("_new"), "unchanged"),
-    )
+
+def pair_months(stored: DataFrame, delivered: DataFrame | None = None) -> DataFrame:
+    """Pack stored observations, keeping the highest of repeated values, and set the delivered months beside them."""
+    pairs = pack_months(stored, ["station_id", "element_code"]).withColumnRenamed("day_values", "old")
+    if delivered is None:
+        pairs = pairs.withColumn("new", F.lit(None).cast("array<int>"))
+    else:
+        pairs = pairs.join(delivered.select(*_MONTH_KEY, F.col("day_values").alias("new")), _MONTH_KEY, "full")
+    return pairs.withColumn("obs_year", F.year("month_start"))
+
+
+def merged_observations(pairs: DataFrame) -> DataFrame:
+    """Unpack paired months. Delivered values replace stored ones; ``change_kind`` is inserted, updated or unchanged."""
+    both = F.arrays_zip(*[F.coalesce(side, F.array()).alias(side) for side in ("old", "new")])
+    months = with_station_codes(pairs).withColumns({"obs_month": F.month("month_start"), "day_values": both})
+    old, new = F.col("obs_value.old"), F.col("obs_value.new")
+    merged = {"change_kind": _change_kind(old, new, "unchanged"), "obs_value": F.coalesce(new, old)}
+    return unpack_months(months.drop("old", "new")).withColumns(merged).dropna(subset="obs_value")
 
 
 def merge_stations(stored: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ def _multiply(powers: Iterable[tuple[str, int]]) -> str:
 
 @F.pandas_udf(StringType())
 def _product_of_powers(bases: pd.Series, exponents: pd.Series) -> pd.Series:
-    return pd.Series([_multiply(zip(base, exponent.tolist())) for base, exponent in zip(bases, exponents)], dtype=object)
+    products = [_multiply(zip(base, exponent.tolist())) for base, exponent in zip(bases, exponents)]
+    return pd.Series(products, dtype=object)
 
 
 def _multiply_groups(powers: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -45,19 +45,24 @@ def _placed(stations: DataFrame) -> DataFrame:
 
 
 def _sites(stations: DataFrame, side_km: float) -> DataFrame:
-    """One row per position, under the smallest id of its stations, with its ``point`` and ``cell``."""
-    sites = _placed(stations).groupBy("lat", "lon").agg(F.min("station_id").alias("site"))
+    """One row per position, under the smallest id of its stations, with their ``count``, its ``point`` and ``cell``."""
+    sites = _placed(stations).groupBy("lat", "lon").agg(F.min("station_id").alias("site"), F.count("*").alias("count"))
     point = point_in_space(F.col("lat"), F.col("lon"))
     return sites.withColumns({"point": point, "cell": grid_cell(point, side_km)})
 
 
 def _boxes(sites: DataFrame, *cell: str) -> DataFrame:
-    """Per cell, the corners ``low`` and ``high`` of the box around its sites, and one ``sample`` of their points."""
+    """Per cell, the corners ``low`` and ``high`` of the box around its sites, and one ``sample`` of their points.
+
+    ``site`` and ``count`` are the smallest id and the number of all the cell's stations.
+    """
     point = F.col("point")
     return sites.groupBy(*cell).agg(
         F.struct(*[F.min(point[axis]).alias(axis) for axis in AXES]).alias("low"),
         F.struct(*[F.max(point[axis]).alias(axis) for axis in AXES]).alias("high"),
         F.min(point).alias("sample"),
+        F.min("site").alias("site"),
+        F.sum("count").alias("count"),
     )
 
 
@@ -67,7 +72,7 @@ def _promising_probes(probes: DataFrame, boxes: DataFrame, reach_km: float) -> D
     gap = box_gap_km(origin, origin, F.col("low"), F.col("high")) - _SLACK_KM
     visits = probes.withColumnRenamed("cell", "parent").join(boxes, "parent").where(gap <= chord_km(reach_km))
     bounds = visits.groupBy("search").agg(F.min(straight_km(origin, F.col("sample"))).alias("_bound"))
-    return visits.join(bounds, "search").where(gap <= F.col("_bound")).select(*probes.columns)
+    return visits.join(broadcast_if_small(bounds), "search").where(gap <= F.col("_bound")).select(*probes.columns)
 
 
 def _closest_sites(probes: DataFrame, sites: DataFrame, reach_km: float, side_km: float, capacity: int) -> DataFrame:
@@ -117,7 +122,8 @@ def nearest_station(
     searches = _placed(stations).select(F.col("station_id").alias("search"), _origin())
     probes = with_cells_around(searches, "cell", grid_cell(F.col("origin.point"), side_km, shift=0.5), -1, 0)
     closest = _closest_sites(probes, _sites(others, side_km), reach_km, side_km, capacity)
-    return stations.select("station_id").join(closest.toDF("station_id", "nearest_id", "distance_km"), "station_id", "left")
+    found = closest.toDF("station_id", "nearest_id", "distance_km")
+    return stations.select("station_id").join(found, "station_id", "left")
 
 
 def _linked_cells(sites: DataFrame, cells: DataFrame, link_km: float, side_km: float, capacity: int) -> DataFrame:
@@ -155,15 +161,15 @@ def station_clusters(stations: DataFrame, link_km: float = 10.0, capacity: int =
     cells = checkpoint(_boxes(sites, "cell").withColumn("node", F.monotonically_increasing_id()))
     roots = connected_components(_linked_cells(sites, cells, link_km, side_km, capacity))
 
+    cell_roots = cells.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    clusters = cell_roots.groupBy("root").agg(F.min("site").alias("cluster_id"), F.sum("count").alias("cluster_size"))
+    # The surface of the Earth bounds the cells of a cluster, however many stations they hold.
+    cell_clusters = cell_roots.join(clusters, "root").select("cell", "cluster_id", "cluster_size")
+
     members = _placed(stations).select("station_id", grid_cell(F.col("point"), side_km).alias("cell"))
-    cell_roots = cells.join(roots, "node", "left").select("cell", F.coalesce("root", "node").alias("root"))
-    rooted = members.join(cell_roots, "cell")
-    clusters = rooted.groupBy("root").agg(F.min("station_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    return stations.join(rooted.join(clusters, "root"), "station_id", "left").select(
-        "station_id",
-        F.coalesce("cluster_id", "station_id").alias("cluster_id"),
-        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
-    )
+    unplaced = stations.where(~is_on_earth(F.col("lat"), F.col("lon")).eqNullSafe(True))
+    alone = unplaced.select("station_id", F.col("station_id").alias("cluster_id"), F.lit(1).alias("cluster_size"))
+    return members.join(cell_clusters, "cell").drop("cell").unionByName(alone)
 
 
 def pair_networks(hourly_stations: DataFrame, daily_stations: DataFrame, reach_km: float = 25.0) -> DataFrame:
@@ -179,8 +185,9 @@ def compare_networks(pairs: DataFrame, readings: DataFrame, obs: DataFrame) -> D
     """
     pair = ["hourly_station_id", "daily_station_id"]
     partners = broadcast_if_small(pairs.select(pair).dropna())
-    partnered = obs.join(partners.select(F.col("daily_station_id").alias("station_id")), "station_id", "left_semi")
-    daily = daily_tmax(partnered).withColumnRenamed("station_id", "daily_station_id")
+    # Where the partners are broadcast, Spark moves this filter in front of the aggregation.
+    daily = daily_tmax(obs).withColumnRenamed("station_id", "daily_station_id")
+    daily = daily.join(partners, "daily_station_id", "left_semi")
     hourly = daily_max_temperature(readings).withColumnRenamed("station_id", "hourly_station_id")
     difference = F.col("max_temp_c") - F.col("tmax") / TENTHS
     return (

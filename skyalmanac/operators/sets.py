@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COPIES_PER_RUN = 10_000
+COPIES_PER_RUN = 100_000
 
 
 def range_source(spark: SparkSession, first: int, last: int) -> DataFrame:

@@ -67,7 +67,8 @@ def _thin_spans(tolerance: float, spans: pa.Table, firsts: np.ndarray) -> pa.Tab
 def _points_in(spans: DataFrame, points: DataFrame, block_lines: int) -> DataFrame:
     """Each point with every span that holds it. Joining by block of lines keeps a point from meeting all spans."""
     first, last = F.col("first.line_no"), F.col("last.line_no")
-    blocks = spans.withColumn("_block", F.explode(F.sequence(F.floor(first / block_lines), F.floor(last / block_lines))))
+    covered = F.sequence(F.floor(first / block_lines), F.floor(last / block_lines))
+    blocks = spans.withColumn("_block", F.explode(covered))
     blocked = points.withColumn("_block", F.floor(F.col("line_no") / block_lines))
     return blocked.join(broadcast_if_small(blocks), [*TRACK, "_block"]).where(F.col("line_no").between(first, last))
 
@@ -87,7 +88,11 @@ def _split_long_spans(spans: DataFrame, points: DataFrame, tolerance: float, max
             _points_in(spans, points, max_points)
             .withColumn("_offset", offset)
             .groupBy(*TRACK, "first", "last")
-            .agg(F.count("*").alias("size"), farthest.alias("farthest"), (F.max("_offset") <= tolerance).alias("is_straight"))
+            .agg(
+                F.count("*").alias("size"),
+                farthest.alias("farthest"),
+                (F.max("_offset") <= tolerance).alias("is_straight"),
+            )
         )
         final.append(measured.where(is_final))
         spans = measured.where(~is_final).select(*TRACK, F.inline(halves))

@@ -44,7 +44,11 @@ def reciprocal_sum(rows: DataFrame, column: str, by: Sequence[str] = ()) -> Data
     return (
         with_reciprocal(rows, column)
         .groupBy(*by)
-        .agg(count.alias("value_count"), total.alias("reciprocal_sum"), F.try_divide(count, total).alias("harmonic_mean"))
+        .agg(
+            count.alias("value_count"),
+            total.alias("reciprocal_sum"),
+            F.try_divide(count, total).alias("harmonic_mean"),
+        )
     )
 
 

@@ -7,7 +7,7 @@ from skyalmanac.functions.geo import AXES
 
 
 def with_cells_around(rows: DataFrame, name: str, cell: Column, first: int, last: int) -> DataFrame:
-    """Repeat each row for every cell, in column ``name``, that lies ``first`` to ``last`` steps from ``cell`` per axis."""
+    """Repeat each row for every cell ``first`` to ``last`` steps from ``cell`` along each axis, as ``name``."""
     steps = {axis: f"_step_{axis}" for axis in AXES}
     for step in steps.values():
         rows = rows.withColumn(step, F.explode(F.sequence(F.lit(first), F.lit(last))))

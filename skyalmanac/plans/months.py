@@ -1,0 +1,37 @@
+"""Daily values packed by month.
+
+A packed row has ``month_start`` and ``day_values``, an array with a place for each day that is null where the day
+has no value. Archives keep a station's days together, so packing before a shuffle sends a thirtieth of the rows.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_DAYS = 31
+
+
+def for_each_day(expression: str) -> Column:
+    """An array of a SQL expression for ``{day}`` from 1 to 31. One text is quicker to build than 31 columns."""
+    return F.expr(f"array({', '.join(expression.format(day=day) for day in range(1, MAX_DAYS + 1))})")
+
+
+def pack_months(obs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Pack ``obs_value`` by ``obs_date``. Where a date has several values, the highest stands for it."""
+    return (
+        obs.withColumn("_day", F.dayofmonth("obs_date"))
+        .groupBy(*by, F.date_sub("obs_date", F.col("_day") - 1).alias("month_start"))
+        .agg(for_each_day("max(if(_day = {day}, obs_value, null))").alias("day_values"))
+    )
+
+
+def unpack_months(months: DataFrame) -> DataFrame:
+    """A row with ``obs_day``, ``obs_date`` and ``obs_value`` for every day that has a value."""
+    # The outer variant keeps Spark from computing the array a second time just to see whether it is empty.
+    days = months.select("*", F.posexplode_outer("day_values").alias("_days_before", "obs_value"))
+    return (
+        days.where(F.col("obs_value").isNotNull())
+        .withColumns({"obs_day": F.col("_days_before") + 1, "obs_date": F.date_add("month_start", "_days_before")})
+        .drop("month_start", "day_values", "_days_before")
+    )

@@ -1,5 +1,5 @@
 """Ready-made questions. Each is a function of a session and a folder of tables that returns a DataFrame.
 
 A query that runs a job gives it a fresh target inside ``spark.checkpoint.dir``; the folder of tables is only read.
-Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL, and the tests hold the two against each other.
+Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL. The tests compare the two.
 """

@@ -48,7 +48,9 @@ WITH years AS (
     FROM ({_POOLED_EXTREMES})
     GROUP BY 1, 2
 )
-SELECT * FROM years LEFT JOIN trends USING (station_name, obs_year) LEFT JOIN correlations USING (station_name, obs_year)
+SELECT * FROM years
+LEFT JOIN trends USING (station_name, obs_year)
+LEFT JOIN correlations USING (station_name, obs_year)
 """
 
 YEARLY_PRECIPITATION = f"""

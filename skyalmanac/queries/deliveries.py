@@ -109,14 +109,16 @@ def merge_hourly_delivery(spark: SparkSession, root: str) -> DataFrame:
     """Store the hourly readings, merge the delivery, and return the best reading of every hour."""
     target = work_folder(spark, "hourly-merge")
     merges.store_hourly_obs(read_table(spark, root, "hourly_obs"), target)
-    return merges.merge_hourly_delivery(spark, root, target).select(*READING_KEY, "quality", "temp_c", "humidity", "origin")
+    merged = merges.merge_hourly_delivery(spark, root, target)
+    return merged.select(*READING_KEY, "quality", "temp_c", "humidity", "origin")
 
 
 def refresh_frost_days(spark: SparkSession, root: str) -> DataFrame:
     """Store the yearly frost days, add the delivery, and return the counts before and after."""
     target = work_folder(spark, "frost-refresh")
     merges.store_frost_days(read_table(spark, root, "hourly_obs"), target)
-    return merges.refresh_frost_days(spark, root, target).select("station_id", "obs_year", "frost_days_before", "frost_days")
+    refreshed = merges.refresh_frost_days(spark, root, target)
+    return refreshed.select("station_id", "obs_year", "frost_days_before", "frost_days")
 
 
 def stream_daily_import(spark: SparkSession, root: str) -> DataFrame:

@@ -106,7 +106,7 @@ def stream_aircraft_per_hour(spark: SparkSession, root: str) -> DataFrame:
     """The live table of aircraft per hour once all messages have arrived."""
     target = work_folder(spark, "live-aircraft")
     wait_for(live.stream_aircraft_per_hour(spark, Feed(root), target))
-    return live.hourly_counts_table(spark, target).read().drop("sent_year")
+    return live.hourly_counts_table(spark, target).read().select("hour_start", "aircraft_count")
 
 
 def stream_latest_position(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,8 @@ GROUP BY ALL
 """
 
 SMALLEST_VALUES = """
-SELECT (row_number() OVER (ORDER BY obs_value, station_id, obs_date))::INTEGER AS list_no, station_id, obs_date, obs_value
+SELECT (row_number() OVER (ORDER BY obs_value, station_id, obs_date))::INTEGER AS list_no,
+    station_id, obs_date, obs_value
 FROM daily_obs
 WHERE element_code = 'TMIN'
 QUALIFY list_no <= 22

@@ -70,4 +70,5 @@ def nearest_daily_station(spark: SparkSession, root: str) -> DataFrame:
 def compare_networks(spark: SparkSession, root: str) -> DataFrame:
     """How each hourly station's daily maxima differ from those of its nearest daily station."""
     pairs = nearest_daily_station(spark, root)
-    return proximity.compare_networks(pairs, read_table(spark, root, "hourly_obs"), read_table(spark, root, "daily_obs"))
+    readings, obs = read_table(spark, root, "hourly_obs"), read_table(spark, root, "daily_obs")
+    return proximity.compare_networks(pairs, readings, obs)

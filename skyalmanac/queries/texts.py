@@ -105,7 +105,8 @@ def lexicon_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def learn_language(spark: SparkSession, root: str) -> DataFrame:
     """Every file's language according to a model learned from the labelled files."""
-    return texts.learn_language(spark, root, work_folder(spark, "language-model"))["predicted_languages"].drop("lang_label")
+    report = texts.learn_language(spark, root, work_folder(spark, "language-model"))
+    return report["predicted_languages"].drop("lang_label")
 
 
 def stream_docs_per_language(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,9 @@ _CHARS = r"SELECT file_name, unnest(regexp_extract_all(full_text, '[^\r\n]')) AS
 def _pieces(separator: str) -> str:
     return f"""
     SELECT file_name, lower(piece) AS word
-    FROM (SELECT file_name, unnest(regexp_split_to_array(full_text, '[[:punct:]]|{separator}')) AS piece FROM text_files)
+    FROM (
+        SELECT file_name, unnest(regexp_split_to_array(full_text, '[[:punct:]]|{separator}')) AS piece FROM text_files
+    )
     WHERE {trimmed("piece")} <> ''
     """
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from skyalmanac.functions.dates import month_start
 from skyalmanac.functions.strings import SPACE, WHITE_SPACE, blank_non_ascii, parse_decimal, parse_integer, strip
+from skyalmanac.plans.columns import compute_once
+from skyalmanac.plans.months import unpack_months
 from skyalmanac.sources.formats import LineFormat
 
 # A station id begins with the codes of its country and its network.
@@ -158,26 +160,22 @@ class DailyObservations(LineFormat):
         return ~self.field("slots").rlike(rf"(?s)\A(?:{NO_VALUE}.{{{FLAG_WIDTH}}}){{{self.days - 1}}}{NO_VALUE}")
 
     def months(self, lines: DataFrame) -> DataFrame:
-        """Add station, year, month and element to well-formed lines, leaving their days packed."""
+        """Turn well-formed lines into packed months, with station, element, year and month."""
+        # As bytes, a slot is found by its offset; as text, by walking over all characters before it.
+        slots = compute_once(lines, _slots=blank_non_ascii(self.field("slots")).cast("binary"))
+
+        def value_at(position: Column) -> Column:
+            value = F.substring("_slots", position, VALUE_WIDTH).cast("string")
+            return F.when(value != NO_VALUE, value.try_cast("int"))
+
+        positions = F.sequence(F.lit(1), F.lit(self.days * SLOT_WIDTH), F.lit(SLOT_WIDTH))
         texts = {name: self.field(name) for name in (*STATION_LAYOUT, "element_code")}
-        return lines.withColumns(texts | self._year_and_month())
+        numbers = self._year_and_month()
+        packed = {"month_start": month_start(*numbers.values()), "day_values": F.transform(positions, value_at)}
+        return slots.withColumns(texts | numbers | packed).drop("_slots")
 
     def convert(self, lines: DataFrame) -> DataFrame:
-        # As bytes, a slot is found by its offset; as text, by walking over all characters before it.
-        months = self.months(lines).withColumns(
-            {
-                "_slots": blank_non_ascii(self.field("slots")).cast("binary"),
-                "_first_day": month_start(F.col("obs_year"), F.col("obs_month")),
-            }
-        )
-        days = months.withColumn("obs_day", F.explode(F.sequence(F.lit(1), F.lit(self.days))))
-        days_before = F.col("obs_day") - 1
-        value = F.substring("_slots", days_before * SLOT_WIDTH + 1, VALUE_WIDTH).cast("string")
-        return (
-            days.where(value != NO_VALUE)
-            .withColumns({"obs_date": F.date_add("_first_day", days_before), "obs_value": value.try_cast("int")})
-            .drop("_slots", "_first_day")
-        )
+        return unpack_months(self.months(lines))
 
 
 def station_file(station_id: Column) -> Column:

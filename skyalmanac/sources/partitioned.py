@@ -1,5 +1,6 @@
 """Merging changes into a partitioned Parquet table without putting its rows at risk."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,7 @@ from skyalmanac.sources import storage
 from skyalmanac.sources.tables import write_table
 
 _BUCKETS = 8
+_PIECES_PER_CORE = 8
 _STAGED = "_staged"
 _COMPLETE = "_SUCCESS"
 _PUBLISHED = "_PUBLISHED"
@@ -29,12 +31,15 @@ class PartitionedTable:
     A merge rewrites only the partitions that its changes touch. Spark's overwrite removes a partition before it
     moves the new one in, so the merged rows are first staged in full. If the job stops while they are being
     published, the next merge publishes them again before it does anything else.
+
+    Rows may be given in a compact form, which ``unpack`` turns into the table's rows only as they are written.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: str
+    unpack: Callable[[DataFrame], DataFrame] | None = None
 
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions; none if they have not been written yet."""
@@ -46,13 +51,13 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        write_table(self._arranged(rows), self.path, [self.partition_by])
+        write_table(self._unpacked(self._arranged(rows)), self.path, [self.partition_by])
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Write rows, without a shuffle, as the whole content of their partitions. Other partitions stay."""
         if storage.entry_names(self.spark, self.path, "part-*"):
             raise ValueError(f"{self.path} holds a table that is not partitioned by {self.partition_by}")
-        writer = rows.select(*self._columns()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = self._unpacked(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.partition_by).parquet(self.path)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -61,12 +66,15 @@ class PartitionedTable:
         changes.persist()
         try:
             touched = [value for (value,) in changes.select(self.partition_by).distinct().collect()]
-            merged = self._arranged(combine(self.read(touched), changes))
+            if not touched:
+                return
+            ways = math.ceil(_PIECES_PER_CORE * self.spark.sparkContext.defaultParallelism / len(touched))
+            merged = self._arranged(combine(self.read(touched), changes), ways)
             if self._existing(self._folders(touched)):
                 with storage.staging_folder(self.spark, f"{self.path}/{_STAGED}") as stage:
                     merged.write.parquet(stage)
-                    self.overwrite_partitions(self.spark.read.schema(self.schema).parquet(stage))
-            elif touched:
+                    self.overwrite_partitions(self.spark.read.schema(merged.schema).parquet(stage))
+            else:
                 self.overwrite_partitions(merged)
         finally:
             changes.unpersist()
@@ -81,7 +89,7 @@ class PartitionedTable:
             stage = f"{self.path}/{_STAGED}/{name}"
             marks = storage.entry_names(self.spark, stage, "_*")
             if _COMPLETE in marks and _PUBLISHED not in marks:
-                self.overwrite_partitions(self.spark.read.schema(self.schema).parquet(stage))
+                self.overwrite_partitions(self.spark.read.parquet(stage))
                 storage.touch(self.spark, f"{stage}/{_PUBLISHED}")
 
     def _columns(self) -> list[str]:
@@ -93,6 +101,13 @@ class PartitionedTable:
     def _existing(self, folders: Sequence[str]) -> list[str]:
         return [folder for folder in folders if storage.exists(self.spark, folder)]
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together in files of even size; a large partition gets many tasks."""
-        return rows.select(*self._columns()).hint("rebalance", self.partition_by)
+    def _arranged(self, rows: DataFrame, ways: int = 1) -> DataFrame:
+        """Bring each partition's rows together, in ``ways`` pieces by their first column, which should be a key.
+
+        Spark joins small pieces into one task and splits large ones among many.
+        """
+        pieces = rows.withColumn("_piece", F.pmod(F.xxhash64(rows.columns[0]), F.lit(ways)))
+        return pieces.hint("rebalance", self.partition_by, "_piece").drop("_piece")
+
+    def _unpacked(self, rows: DataFrame) -> DataFrame:
+        return (self.unpack(rows) if self.unpack else rows).select(*self._columns())

@@ -3,8 +3,8 @@
 LINES = "file_name string, line_no bigint, line_text string"
 _STATION = "station_id string, country_code string, network_code string"
 
-SCHEMAS = {
-    # Raw files kept as tables, one row per line or per file.
+# Raw files kept as tables, one row per line or per file.
+ARCHIVES = {
     "country_lines": LINES,
     "catalog_lines": LINES,
     "daily_lines": LINES,
@@ -13,7 +13,10 @@ SCHEMAS = {
     "track_lines": LINES,
     "lexicon_lines": LINES,
     "text_files": "file_name string, full_text string, lang_label string",
-    # Typed tables.
+}
+
+SCHEMAS = {
+    **ARCHIVES,
     "countries": "country_code string, country_name string",
     "daily_stations": f"{_STATION}, lat double, lon double, elevation double, station_name string",
     "inventory": f"{_STATION}, lat double, lon double, element_code string, first_year int, last_year int",

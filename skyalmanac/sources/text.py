@@ -19,6 +19,7 @@ from skyalmanac.sources.tables import table_path
 UTF8 = "UTF-8"
 _ARCHIVE_BYTES_PER_TASK = 200_000
 _WORTHWHILE_SPEEDUP = 2
+_BROADCAST_SPLITS = 2_000_000
 _SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 
 
@@ -74,21 +75,24 @@ def scan_lines(spark: SparkSession, path: str, files: str = "*", encoding: str =
     if spark.conf.get(_SPLIT_COUNT_SETTING, None) is None:
         # Left unset, split sizes follow the number of live executors and could differ between the two scans.
         spark.conf.set(_SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
-    split = ["_path", "_start"]
+    split = ["_file", "_start"]
     scan = spark.read.options(**file_options(spark, path, files)).text(path)
     lines = scan.select(
         base_name(),
         decoded(encoding).alias("line_text"),
-        F.col("_metadata.file_path").alias("_path"),
+        F.xxhash64("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_position"),
     )
     sizes = lines.groupBy(*split).agg(F.count("*").alias("_size"), F.min("_position").alias("_first"))
-    lines_so_far = F.sum("_size").over(Window.partitionBy("_path").orderBy("_start"))
+    lines_so_far = F.sum("_size").over(Window.partitionBy("_file").orderBy("_start"))
     splits = sizes.withColumn("_before", lines_so_far - F.col("_size"))
+    # A split either fills a task or is the end of its file.
+    if scan.rdd.getNumPartitions() + len(scan.inputFiles()) <= _BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
 
     index = F.col("_position") - F.col("_first")
-    changed = F.raise_error(F.concat(F.col("_path"), F.lit(" changed while it was being read")))
+    changed = F.raise_error(F.concat("file_name", F.lit(" changed while it was being read")))
     line_no = F.when((index >= 0) & (index < F.col("_size")), F.col("_before") + index + 1).otherwise(changed)
     return lines.join(splits, split, "left").select("file_name", line_no.alias("line_no"), "line_text")
 

@@ -1,12 +1,12 @@
 """Reading arriving files as a stream, and starting the queries that consume them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from skyalmanac.sources import storage
-from skyalmanac.sources.partitioned import PartitionedTable
 from skyalmanac.sources.schemas import SCHEMAS
 from skyalmanac.sources.text import UTF8, base_name, decoded, file_options, find_archive, named_like, split_documents
 
@@ -19,7 +19,8 @@ class Feed:
     """Where files arrive and how they are taken up.
 
     ``source`` is a folder into which finished text files are moved, or an archive that gains Parquet files. With an
-    interval such as ``every="1 minute"`` a job runs until it is stopped; without, it works off what has arrived and ends.
+    interval such as ``every="1 minute"`` a job runs until it is stopped; without one, it works off what has arrived
+    and ends.
     """
 
     source: str
@@ -43,15 +44,15 @@ class Feed:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return writer.option("checkpointLocation", f"{target}/_progress/{name}").trigger(**trigger).start()
 
-    def keep_up_to_date(self, totals: DataFrame, table: PartitionedTable, keys: list[str]) -> StreamingQuery:
-        """Upsert the rows of a running aggregate into a table whenever they change.
+    def for_each_batch(
+        self, rows: DataFrame, take_batch: Callable[[DataFrame, int], None], target: str, name: str
+    ) -> StreamingQuery:
+        """Hand each batch's new or changed rows to ``take_batch``, which must bear a batch being replayed.
 
-        The rows hold totals, not increments, so a batch that is replayed after a stop does no harm. State never expires,
-        so it is kept in RocksDB, off the heap, unless the session names another store.
+        State never expires, so it is kept in RocksDB, off the heap, unless the session names another store.
         """
-        writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed, keys))
-        target, _, name = table.path.removesuffix(".parquet").rpartition("/")
-        settings = totals.sparkSession.conf
+        writer = rows.writeStream.outputMode("update").foreachBatch(take_batch)
+        settings = rows.sparkSession.conf
         if settings.get(_STATE_STORE_SETTING, None):
             return self.start(writer, target, name)
         settings.set(_STATE_STORE_SETTING, _ROCKSDB)

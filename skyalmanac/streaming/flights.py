@@ -1,6 +1,6 @@
 """Live tables from arriving receiver logs."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,24 +8,37 @@ from skyalmanac.operators.traffic import hourly_sightings, latest_positions
 from skyalmanac.sources.aircraft import parse_messages
 from skyalmanac.sources.partitioned import PartitionedTable, bucket_of
 from skyalmanac.sources.tables import table_path
+from skyalmanac.streaming.counts import add_counts
 from skyalmanac.streaming.feeds import Feed
 
 
 def hourly_counts_table(spark: SparkSession, target: str) -> PartitionedTable:
     """The table that :func:`stream_aircraft_per_hour` keeps."""
-    schema = "hour_start timestamp_ntz, aircraft_count bigint, sent_year int"
+    schema = "hour_start timestamp_ntz, aircraft_count bigint, batch_id bigint, sent_year int"
     return PartitionedTable(spark, table_path(target, "aircraft_per_hour"), schema, "sent_year")
 
 
 def stream_aircraft_per_hour(spark: SparkSession, feed: Feed, target: str) -> StreamingQuery:
     """Keep the exact number of different aircraft per hour up to date.
 
-    The state has one entry per hour and aircraft, and a message counts in the hour in which it was sent.
+    A message counts in the hour in which it was sent. The state has one entry per hour and aircraft. It is kept by an
+    aggregation, which folds an aircraft's messages before the shuffle, as ``dropDuplicates`` would not.
     """
-    first_sightings = hourly_sightings(parse_messages(feed.lines(spark, "message_lines"))).dropDuplicates()
-    counts = first_sightings.groupBy("hour_start").agg(F.count("*").alias("aircraft_count"))
-    rows = counts.withColumn("sent_year", F.year("hour_start"))
-    return feed.keep_up_to_date(rows, hourly_counts_table(spark, target), ["hour_start"])
+    seen = (
+        hourly_sightings(parse_messages(feed.lines(spark, "message_lines")))
+        # In a stream, the current timestamp is that of the batch, also when the batch is replayed.
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("hour_start", "aircraft")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    )
+    table = hourly_counts_table(spark, target)
+
+    def take_batch(changed: DataFrame, batch_id: int) -> None:
+        increments = changed.where("is_new").groupBy("hour_start").agg(F.count("*").alias("aircraft_count"))
+        increments = increments.withColumn("sent_year", F.year("hour_start"))
+        add_counts(table, increments, "hour_start", "aircraft_count", batch_id)
+
+    return feed.for_each_batch(seen, take_batch, target, "aircraft_per_hour")
 
 
 def latest_positions_table(spark: SparkSession, target: str) -> PartitionedTable:
@@ -37,5 +50,5 @@ def latest_positions_table(spark: SparkSession, target: str) -> PartitionedTable
 def stream_latest_position(spark: SparkSession, feed: Feed, target: str) -> StreamingQuery:
     """Keep every aircraft's last known position up to date. A late message never replaces a newer one."""
     latest = latest_positions(parse_messages(feed.lines(spark, "message_lines")))
-    rows = latest.withColumn("bucket", bucket_of("aircraft"))
-    return feed.keep_up_to_date(rows, latest_positions_table(spark, target), ["aircraft"])
+    rows, table = latest.withColumn("bucket", bucket_of("aircraft")), latest_positions_table(spark, target)
+    return feed.for_each_batch(rows, lambda changed, _: table.upsert(changed, ["aircraft"]), target, "latest_positions")

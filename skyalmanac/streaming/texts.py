@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyalmanac.operators.language import detect_language
 from skyalmanac.sources.partitioned import PartitionedTable, bucket_of
 from skyalmanac.sources.tables import table_path
+from skyalmanac.streaming.counts import add_counts
 from skyalmanac.streaming.feeds import Feed
 
 
@@ -22,16 +23,6 @@ def language_counts_table(spark: SparkSession, target: str) -> PartitionedTable:
     return PartitionedTable(spark, table_path(target, "live_docs_per_language"), schema, "bucket")
 
 
-def _add_counts_once(totals: DataFrame, increments: DataFrame) -> DataFrame:
-    """Add a batch's counts to the totals, except to those that have this batch already because it is being replayed."""
-    new = increments.join(totals, ["lang", "batch_id"], "left_anti")
-    return (
-        totals.unionByName(new)
-        .groupBy("lang", "bucket")
-        .agg(F.sum("file_count").alias("file_count"), F.max("batch_id").alias("batch_id"))
-    )
-
-
 def stream_docs_per_language(spark: SparkSession, feed: Feed, lexicon: DataFrame, target: str) -> StreamingQuery:
     """Append the language of every arriving text to a table, and keep the counts per language up to date.
 
@@ -41,7 +32,7 @@ def stream_docs_per_language(spark: SparkSession, feed: Feed, lexicon: DataFrame
 
     def take_batch(documents: DataFrame, batch_id: int) -> None:
         detected.overwrite_partitions(detect_language(documents, lexicon).withColumn("batch_id", F.lit(batch_id)))
-        increments = detected.read([batch_id]).groupBy("lang", "batch_id").agg(F.count("*").alias("file_count"))
-        counts.merge(increments.withColumn("bucket", bucket_of("lang")), _add_counts_once)
+        increments = detected.read([batch_id]).groupBy("lang").agg(F.count("*").alias("file_count"))
+        add_counts(counts, increments.withColumn("bucket", bucket_of("lang")), "lang", "file_count", batch_id)
 
-    return feed.start(feed.documents(spark).writeStream.foreachBatch(take_batch), target, "docs_per_language")
+    return feed.for_each_batch(feed.documents(spark), take_batch, target, "docs_per_language")

@@ -45,4 +45,5 @@ def stream_frost_days(
     """
     readings = line_format.records(feed.lines(spark, line_format.archive, line_format.files, line_format.encoding))
     counts = with_day_counts(frost_calendars(readings)).select(*STATION_YEAR, "observed_days", "frost_days")
-    return feed.keep_up_to_date(counts, frost_days_table(spark, target), list(STATION_YEAR))
+    table = frost_days_table(spark, target)
+    return feed.for_each_batch(counts, lambda changed, _: table.upsert(changed, STATION_YEAR), target, "frost_days")

@@ -138,8 +138,14 @@ HOURLY_FILES = {
 MESSAGE_FILES = {
     "rx1.txt": [
         *[message_line("A1", time) for time in ("01:59:59.999", "02:29:59", "03:00:00", "7:10:00", "07:10:00")],
-        *[message_line("B2", time) for time in ("0730", "7", "24:10:00", "", "7 :10:00", "07:60:00", "007:00:00", "+7:00:00")],
-        *[message_line("C3", day=day) for day in ("2024/3/1", "2024/02/30", "24/03/01", "2024-03-01", "0000/01/01", "")],
+        *[
+            message_line("B2", time)
+            for time in ("0730", "7", "24:10:00", "", "7 :10:00", "07:60:00", "007:00:00", "+7:00:00")
+        ],
+        *[
+            message_line("C3", day=day)
+            for day in ("2024/3/1", "2024/02/30", "24/03/01", "2024-03-01", "0000/01/01", "")
+        ],
         *[message_line("D4", kind=kind) for kind in ("2", " 3\t", "03", "4", "")],
         *[message_line(aircraft) for aircraft in ("", " ", "a1", f"{NO_BREAK}A1 ", "E 5", "🌦", "\uffee")],
         message_line("F6", "23:59:59", lat="-0.01", lon="-180"),
@@ -254,7 +260,10 @@ HOURLY_OBS = [
     ],
     *[reading(1, date(2023, 12, 30) + timedelta(days), 0, -1.0 - days) for days in (0, 1, 2, 3, 5)],
     *[reading(1, date(2024, 1, 2), 0, temp_c, quality) for temp_c, quality in ((-9.0, None), (-999.0, 7), (NAN, 7))],
-    *[reading(2, date(2024, 2, day), 1, temp_c, humidity=NAN) for day, temp_c in enumerate((0.0, -0.0, -999.0, NAN, None), 1)],
+    *[
+        reading(2, date(2024, 2, day), 1, temp_c, humidity=NAN)
+        for day, temp_c in enumerate((0.0, -0.0, -999.0, NAN, None), 1)
+    ],
     *[reading(3, date(2024, 3, day), hour, -1.0) for day, hour in ((29, 2), (30, 2), (31, 3))],
     reading(9, date(1990, 6, 1), 12, 20.0),
 ]
@@ -274,7 +283,9 @@ TABLES = {
     "hourly_obs": HOURLY_OBS,
 }
 
-_ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(), "date": pa.date32()}
+_ARROW_TYPES = {
+    "string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(), "date": pa.date32()
+}
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:

@@ -37,8 +37,12 @@ def test_from_a_daily_delivery_to_the_climate_report(run, delivery, tmp_path):
 
 
 def test_from_an_hourly_delivery_to_the_frost_report(run, tmp_path):
-    run("import-hourly", write_files(tmp_path / "delivery", odd_tables.HOURLY_FILES), tmp_path / "tables")
-    assert "|1|Kempten|2024|1|1.0|1.0|" in run("frost-report", tmp_path / "tables", tmp_path / "report", "--year", 2024, "--fragments", "kemp")
+    delivery = write_files(tmp_path / "delivery", odd_tables.HOURLY_FILES)
+    assert "|produkt_b.txt|2|" in run("archive", delivery, tmp_path / "raw", "--name", "hourly_lines")
+    run("import-hourly", tmp_path / "raw", tmp_path / "tables")
+    assert "|1|Kempten|2024|1|1.0|1.0|" in run(
+        "frost-report", tmp_path / "tables", tmp_path / "report", "--year", 2024, "--fragments", "kemp"
+    )
 
 
 def test_malformed_lines_end_the_command_with_a_message(run, delivery, tmp_path):

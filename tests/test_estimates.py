@@ -32,18 +32,28 @@ def test_aircraft_estimates(spark, root):
 
 def test_sketches_stay_small_and_combine_without_counting_twice(spark):
     messages = spark.range(300_000).selectExpr(
-        "'3' AS msg_type", "hex(id % 200000) AS aircraft", "'2024/3/31' AS date_text", "concat(id div 100000, ':') AS time_text"
+        "'3' AS msg_type",
+        "hex(id % 200000) AS aircraft",
+        "'2024/3/31' AS date_text",
+        "concat(id div 100000, ':') AS time_text",
     )
     sketches = traffic.hourly_sketches(messages)
     registers, header = 2**14, 40
     assert max(len(sketch) for (sketch,) in rows(sketches, "sketch")) == registers + header
-    estimates = {(grain, start): count for grain, start, count in rows(traffic.estimate_aircraft(sketches.union(sketches)))}
+    estimates = {
+        (grain, start): count for grain, start, count in rows(traffic.estimate_aircraft(sketches.union(sketches)))
+    }
     hours = {("hour", datetime(2024, 3, 31, hour)): 100_000 for hour in range(3)}
-    assert estimates == pytest.approx(hours | {(grain, datetime(2024, 3, 31)): 200_000 for grain in ("day", "all")}, rel=0.05)
+    assert estimates == pytest.approx(
+        hours | {(grain, datetime(2024, 3, 31)): 200_000 for grain in ("day", "all")}, rel=0.05
+    )
 
 
 def test_temperature_quantiles(spark, root):
-    sql = "SELECT country_code, month(obs_date), list(obs_value ORDER BY obs_value) FROM daily_obs WHERE element_code = 'TMAX' GROUP BY ALL"
+    sql = """
+        SELECT country_code, month(obs_date), list(obs_value ORDER BY obs_value)
+        FROM daily_obs WHERE element_code = 'TMAX' GROUP BY ALL
+    """
     groups = {(country, month): values for country, month, values in run_sql(root, sql)[1]}
     estimates = rows(climate.approx_temperature_quantiles(spark, root))
     assert sorted(row[:3] for row in estimates) == sorted((*key, len(values)) for key, values in groups.items())
@@ -51,7 +61,8 @@ def test_temperature_quantiles(spark, root):
         values = groups[country, month]
         for share, quantile in zip((0.05, 0.5, 0.95), quantiles):
             assert quantile in values
-            assert bisect_left(values, quantile) / count - 0.01 <= share <= bisect_right(values, quantile) / count + 0.01
+            assert bisect_left(values, quantile) / count <= share + 0.01
+            assert bisect_right(values, quantile) / count >= share - 0.01
 
 
 def assert_frequent_words(reported: list[tuple], exact: dict[str, int], share: float) -> None:
@@ -70,7 +81,8 @@ def test_frequent_words(spark, root):
 def test_frequent_words_among_far_more_words_than_a_sketch_holds(spark):
     common = F.floor(F.pow(F.lit(400), F.pmod(F.xxhash64("id"), F.lit(10_000)) / 10_000))
     documents = spark.range(200_000, numPartitions=5).select(
-        F.col("id").cast("string").alias("file_name"), F.format_string("rare%d common%d", "id", common).alias("full_text")
+        F.col("id").cast("string").alias("file_name"),
+        F.format_string("rare%d common%d", "id", common).alias("full_text"),
     )
     reported = rows(text.frequent_words(documents, min_share=0.005))
     assert len(reported) > 10

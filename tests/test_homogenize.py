@@ -11,7 +11,6 @@ from skyalmanac.operators.homogenize import homogenize_tmax
 from skyalmanac.plans.columns import small_frame
 from skyalmanac.sources.schemas import SCHEMAS
 from skyalmanac.sources.tables import read_table
-from tests.helpers import rows
 from tests.odd_tables import observation
 
 MONTHS = [date(year, month, 1) for year in range(2000, 2012) for month in range(1, 13)]
@@ -39,7 +38,9 @@ def series(spark):
             if (station, month) == ("GM4", date(2004, 7, 1)):
                 values = [0] * 25
             obs += [observation(station, month.replace(day=day), "TMAX", value) for day, value in enumerate(values, 1)]
-    stations = small_frame(spark, [(name, *place) for name, place in places.items()], "station_id string, lat double, lon double")
+    stations = small_frame(
+        spark, [(name, *place) for name, place in places.items()], "station_id string, lat double, lon double"
+    )
     return homogenize_tmax(small_frame(spark, obs + obs[:500], SCHEMAS["daily_obs"]), stations).toPandas()
 
 
@@ -50,7 +51,11 @@ def test_exactly_the_planted_breaks_are_found(series):
 
 def test_earlier_months_are_moved_to_the_latest_level(series):
     for month in series.itertuples():
-        later = [shift for (station, start), shift in SHIFTS.items() if station == month.station_id and month.month_start < start]
+        later = [
+            shift
+            for (station, start), shift in SHIFTS.items()
+            if station == month.station_id and month.month_start < start
+        ]
         assert month.adjustment_c == (pytest.approx(sum(later), abs=0.2) if later else 0)
         assert month.homogenized_tmax_c == month.tmax_c + month.adjustment_c
 

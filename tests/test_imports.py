@@ -54,7 +54,9 @@ def test_a_layout_can_be_overridden(spark):
 
 def test_the_daily_archive_is_imported_from_files_and_can_be_imported_again(spark, daily_source, target, odd_root):
     for _ in range(2):
-        assert_matches_sql(imports.import_daily_archive(spark, daily_source, target), odd_root, sql.IMPORT_DAILY_ARCHIVE)
+        assert_matches_sql(
+            imports.import_daily_archive(spark, daily_source, target), odd_root, sql.IMPORT_DAILY_ARCHIVE
+        )
     assert_matches_sql(spark.table("countries"), odd_root, sql.IMPORT_COUNTRIES)
     assert_matches_sql(spark.table("daily_stations"), odd_root, sql.IMPORT_DAILY_STATIONS)
     assert_matches_sql(spark.table("inventory"), odd_root, sql.IMPORT_INVENTORY)
@@ -64,16 +66,22 @@ def test_the_daily_archive_is_imported_from_files_and_can_be_imported_again(spar
 
 
 def test_whole_files_give_the_same_table(spark, daily_source, target, odd_root):
-    assert_matches_sql(imports.import_daily_whole_files(spark, daily_source, target), odd_root, sql.IMPORT_DAILY_WHOLE_FILES)
+    assert_matches_sql(
+        imports.import_daily_whole_files(spark, daily_source, target), odd_root, sql.IMPORT_DAILY_WHOLE_FILES
+    )
     assert_matches_sql(read_table(spark, target, "daily_obs"), odd_root, sql.IMPORT_DAILY_OBS)
 
 
 def test_the_hourly_archive_is_imported_from_files(spark, tmp_path, target, odd_root):
-    report = imports.import_hourly_archive(spark, write_files(tmp_path / "source", odd_tables.HOURLY_FILES, "\r\n"), target)
+    report = imports.import_hourly_archive(
+        spark, write_files(tmp_path / "source", odd_tables.HOURLY_FILES, "\r\n"), target
+    )
     assert_matches_sql(report["hourly_checks"], odd_root, sql.IMPORT_HOURLY_ARCHIVE)
     assert_matches_sql(spark.table("hourly_stations"), odd_root, sql.IMPORT_HOURLY_STATIONS)
     assert_matches_sql(spark.table("hourly_obs"), odd_root, sql.IMPORT_HOURLY_OBS)
-    assert [report[name].count() for name in ("hourly_stations_preview", "hourly_obs_preview", "station_coordinates")] == [5] * 3
+    assert [
+        report[name].count() for name in ("hourly_stations_preview", "hourly_obs_preview", "station_coordinates")
+    ] == [5] * 3
 
 
 def test_stopping_on_a_malformed_line_leaves_the_old_table(spark, target):
@@ -111,7 +119,9 @@ def test_a_batched_import_resumes_without_doubling_a_batch(spark, tmp_path, targ
     assert len(before_stop) == 2
 
     for _ in range(2):
-        assert sorted(rows(run())) == [*[(ids[number], number // 2, number) for number in range(7)], (ids[8], None, None)]
+        assert sorted(rows(run())) == [
+            *[(ids[number], number // 2, number) for number in range(7)], (ids[8], None, None)
+        ]
     stored = sorted(Path(target).glob("daily_obs.parquet/*/part-*"))
     assert [file.parent.name for file in stored] == [f"batch_no={number}" for number in range(4)]
     assert stored[:2] == before_stop
@@ -123,17 +133,24 @@ def test_a_batched_import_resumes_without_doubling_a_batch(spark, tmp_path, targ
 def test_a_sorted_import_orders_its_files_and_spreads_a_large_station(spark, tmp_path, target, many_partitions):
     small, absent = "AU000000001", "ZZ000000001"
     files = {
-        f"{KEMPTEN}.dly": [month_line(KEMPTEN, 2024, 1, "TMIN", [7])] * 200 + [month_line(KEMPTEN, 2024, 3, "PRCP", [2, 1])],
+        f"{KEMPTEN}.dly": [month_line(KEMPTEN, 2024, 1, "TMIN", [7])] * 200 + [
+            month_line(KEMPTEN, 2024, 3, "PRCP", [2, 1])
+        ],
         f"{small}.dly": [month_line(small, year, 1, "TMAX", [3]) for year in (2024, 2023)],
     }
     source, known = write_files(tmp_path / "source", files), _station_list(spark, [KEMPTEN, small, absent])
     report = appends.import_stations_sorted(spark, source, target, known, "by_station")
 
-    parts = [pq.read_table(file, columns=appends.STATION_ORDER) for file in sorted(Path(target).glob("by_station.parquet/part-*"))]
+    parts = [
+        pq.read_table(file, columns=appends.STATION_ORDER)
+        for file in sorted(Path(target).glob("by_station.parquet/part-*"))
+    ]
     stored = [tuple(row.values()) for part in parts for row in part.to_pylist()]
     assert stored == sorted(stored) == rows(report["appended"].orderBy("station_id", "seq_no"), *appends.STATION_ORDER)
     assert max(map(len, parts)) < 100
-    assert sorted(rows(report["appended"], "station_id", "seq_no")) == [(small, 1), (small, 2), *[(KEMPTEN, n) for n in range(1, 203)]]
+    assert sorted(rows(report["appended"], "station_id", "seq_no")) == [
+        (small, 1), (small, 2), *[(KEMPTEN, n) for n in range(1, 203)]
+    ]
     assert sorted(rows(report["records_per_station"])) == [(small, 2), (KEMPTEN, 202)]
     assert rows(report["stations_without_files"]) == [(absent, f"{absent}.dly")]
 

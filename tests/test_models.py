@@ -42,7 +42,9 @@ def test_frost_risk(spark, sample_root, tmp_path, altered):
     errors = report["frost_risk_errors"].first()
     assert errors.example_count > 1000 and errors.model_error < 0.8 * errors.constant_error
 
-    root = altered(["hourly_obs", "hourly_stations"], "temp_c", "if(obs_year % 5 = 0 AND temp_c <> -999, -temp_c, temp_c)")
+    root = altered(
+        ["hourly_obs", "hourly_stations"], "temp_c", "if(obs_year % 5 = 0 AND temp_c <> -999, -temp_c, temp_c)"
+    )
     again = weather.learn_frost_risk(spark, root, str(tmp_path / "second"))
     assert sorted(rows(again["frost_risk"].drop("is_frost"))) == sorted(rows(report["frost_risk"].drop("is_frost")))
 
@@ -50,7 +52,9 @@ def test_frost_risk(spark, sample_root, tmp_path, altered):
 @pytest.mark.parametrize(("outcomes", "chance"), [([], 0.5), ([0, 0], 0.0), ([1], 1.0), ([0, 1], 0.5)])
 def test_frost_risk_without_anything_to_learn(spark, outcomes, chance):
     schema = "obs_date date, is_frost int, elevation double, lat double, lon double"
-    model = frost_risk.fit_frost_risk(small_frame(spark, [(date(2001, 1, 1), each, 9.0, 50.0, 9.0) for each in outcomes], schema))
+    model = frost_risk.fit_frost_risk(
+        small_frame(spark, [(date(2001, 1, 1), each, 9.0, 50.0, 9.0) for each in outcomes], schema)
+    )
     predicted = model.predict(small_frame(spark, [(date(2000, 6, 1), 0, float("inf"), 1e9, 0.0)], schema))
     assert rows(predicted, "frost_probability") == [(pytest.approx(chance),)]
 
@@ -61,11 +65,15 @@ def test_missing_tmin(spark, sample_root, tmp_path, altered):
         SELECT station_id, obs_date, tmax_c, tmin_c FROM ({DAILY_TEMPERATURES})
         WHERE tmax_c IS NOT NULL AND (tmin_c IS NULL OR day(obs_date) % 10 = 0)
     """
-    assert_matches_sql(report["estimated_tmin"].dropna(subset="predicted_tmin_c").drop("predicted_tmin_c"), sample_root, untrained)
+    assert_matches_sql(
+        report["estimated_tmin"].dropna(subset="predicted_tmin_c").drop("predicted_tmin_c"), sample_root, untrained
+    )
     errors = report["estimated_tmin_errors"].first()
     assert errors.day_count > 1000 and errors.model_error_c < 0.8 * errors.baseline_error_c
 
-    root = altered(["daily_obs", "daily_stations"], "obs_value", "if(element_code = 'TMIN' AND obs_day % 10 = 0, 0, obs_value)")
+    root = altered(
+        ["daily_obs", "daily_stations"], "obs_value", "if(element_code = 'TMIN' AND obs_day % 10 = 0, 0, obs_value)"
+    )
     again = weather.learn_missing_tmin(spark, root, str(tmp_path / "second"))
     assert_same_rows(rows(again["estimated_tmin"].drop("tmin_c")), rows(report["estimated_tmin"].drop("tmin_c")))
 
@@ -73,10 +81,16 @@ def test_missing_tmin(spark, sample_root, tmp_path, altered):
 def test_a_station_without_minima_borrows_from_its_belt(spark):
     schema = "station_id string, obs_date date, tmax_c double, tmin_c double"
     stations = small_frame(spark, [("north", 50.0), ("south", -50.0), ("new", 51.0)], "station_id string, lat double")
-    days = [(name, date(year, 7, 1), 20.0, tmin) for name, tmin in (("north", 8.0), ("south", 16.0)) for year in range(1800, 2000)]
+    days = [
+        (name, date(year, 7, 1), 20.0, tmin)
+        for name, tmin in (("north", 8.0), ("south", 16.0))
+        for year in range(1800, 2000)
+    ]
     model = missing_tmin.fit_range_model(small_frame(spark, days, schema), stations)
     asked = small_frame(spark, [(name, date(2024, 7, 10), 30.0, None) for name in ("new", "unlisted")], schema)
-    assert dict(rows(model.predict(asked), "station_id", "predicted_tmin_c")) == pytest.approx({"new": 18, "unlisted": 22}, abs=0.3)
+    assert dict(rows(model.predict(asked), "station_id", "predicted_tmin_c")) == pytest.approx(
+        {"new": 18, "unlisted": 22}, abs=0.3
+    )
 
 
 def test_language(spark, sample_root, tmp_path, altered):
@@ -91,7 +105,9 @@ def test_language(spark, sample_root, tmp_path, altered):
 
     root = altered(["text_files"], "lang_label", "if(length(full_text) % 5 = 0, concat(lang_label, '?'), lang_label)")
     again = texts.learn_language(spark, root, str(tmp_path / "second"))
-    assert sorted(rows(again["predicted_languages"].drop("lang_label"))) == sorted(rows(report["predicted_languages"].drop("lang_label")))
+    assert sorted(rows(again["predicted_languages"].drop("lang_label"))) == sorted(
+        rows(report["predicted_languages"].drop("lang_label"))
+    )
 
 
 def test_a_text_of_no_known_word_gets_the_commonest_language(spark):

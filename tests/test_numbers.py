@@ -28,7 +28,9 @@ def digits(number: int) -> str:
 
 def test_report_on_two_ranges(spark, tmp_path):
     report = integer_set_report(spark, (1, 100), (50, 150), str(tmp_path))
-    expected = {"intersection": range(50, 101), "union": range(1, 151), "a_only": range(1, 50), "b_only": range(101, 151)}
+    expected = {
+        "intersection": range(50, 101), "union": range(1, 151), "a_only": range(1, 50), "b_only": range(101, 151)
+    }
     for name, members in expected.items():
         assert run_sql(str(tmp_path), f'SELECT x FROM "{name}"')[1] == list(zip(members))
     assert report["set_sizes"].first().asDict() == {name: len(members) for name, members in expected.items()}
@@ -71,7 +73,16 @@ def test_summaries(spark):
 
 @pytest.mark.parametrize(
     "factors",
-    [[], [None], [5, 0, -3], [-1, -1, -1], [10] * 50, list(range(50, 151)), [2**63 - 1, -(2**63)], list(range(1, 9000))],
+    [
+        [],
+        [None],
+        [5, 0, -3],
+        [-1, -1, -1],
+        [10] * 50,
+        list(range(50, 151)),
+        [2**63 - 1, -(2**63)],
+        list(range(1, 9000)),
+    ],
     ids=lambda factors: f"{len(factors)} factors",
 )
 def test_products_are_exact(spark, factors):
@@ -86,7 +97,8 @@ def test_approximate_product(spark):
 @pytest.mark.parametrize("tables", ["sample_root", "odd_root"])
 def test_precipitation_products(spark, request, tables):
     root, factors = request.getfixturevalue(tables), defaultdict(list)
-    for *key, value in run_sql(root, "SELECT station_id, year(obs_date), obs_value FROM daily_obs WHERE element_code = 'PRCP'")[1]:
+    sql = "SELECT station_id, year(obs_date), obs_value FROM daily_obs WHERE element_code = 'PRCP'"
+    for *key, value in run_sql(root, sql)[1]:
         factors[tuple(key)] += [value] if value else []
     expected = [(*key, len(group), digits(math.prod(group))) for key, group in factors.items()]
     assert sorted(rows(exact_product(spark, root))) == sorted(expected)

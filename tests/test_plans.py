@@ -79,7 +79,9 @@ def full_scan_details(spark):
     ],
 )
 def test_filters_and_columns_reach_the_scan(spark, sample_root, full_scan_details, query, pushed, unread):
-    filters, columns = re.search(r"PushedFilters: (.*), ReadSchema: (.*obs_date.*)", physical_plan(query(spark, sample_root))).groups()
+    filters, columns = re.search(
+        r"PushedFilters: (.*), ReadSchema: (.*obs_date.*)", physical_plan(query(spark, sample_root))
+    ).groups()
     assert all(part in filters for part in pushed)
     assert unread not in columns
 
@@ -99,7 +101,13 @@ def test_top_lists_are_cut_before_they_are_gathered(spark, sample_root, query, s
 
 @pytest.mark.parametrize(
     "query",
-    [frost.frost_moving_averages, frost.frost_spells, frost.hourly_gaps, climate.station_warming_rate, flights.aircraft_visits],
+    [
+        frost.frost_moving_averages,
+        frost.frost_spells,
+        frost.hourly_gaps,
+        climate.station_warming_rate,
+        flights.aircraft_visits,
+    ],
 )
 def test_rows_are_aggregated_before_their_first_shuffle(spark, sample_root, query):
     plan = physical_plan(query(spark, sample_root))

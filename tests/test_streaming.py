@@ -45,7 +45,7 @@ def feed_in_two_runs(tmp_path, target):
 
 def test_aircraft_per_hour(spark, target, odd_root, feed_in_two_runs):
     feed_in_two_runs(odd_tables.MESSAGE_FILES, lambda feed: [flights.stream_aircraft_per_hour(spark, feed, target)])
-    counts = flights.hourly_counts_table(spark, target).read().drop("sent_year")
+    counts = flights.hourly_counts_table(spark, target).read().select("hour_start", "aircraft_count")
     assert_matches_sql(counts, odd_root, flights_sql.STREAM_AIRCRAFT_PER_HOUR)
 
 

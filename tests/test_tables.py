@@ -13,7 +13,9 @@ SCHEMA = "key string, year int, value int"
 def test_writing_replaces_a_table(spark, tmp_path):
     path = table_path(str(tmp_path), "values")
     write_table(small_frame(spark, [("a", 2000, 1)], SCHEMA), path, partition_by=["year"])
-    assert rows(write_table(small_frame(spark, [("b", 2001, 2)], SCHEMA), path, partition_by=["year"])) == [("b", 2001, 2)]
+    assert rows(
+        write_table(small_frame(spark, [("b", 2001, 2)], SCHEMA), path, partition_by=["year"])
+    ) == [("b", 2001, 2)]
 
 
 @pytest.mark.parametrize("target", ["", "delivery.txt"])

@@ -15,7 +15,7 @@ from tests.helpers import rows
 
 WHITE_SPACE = [chr(code) for code in range(0x3001) if chr(code).isspace()]
 AWKWARD_TEXTS = st.lists(
-    st.text(st.sampled_from([*"aAbΣσΑİßЖ19é́¿—🌦​\x00" * 3, *string.punctuation, *WHITE_SPACE]), max_size=60),
+    st.text(st.sampled_from([*"aAbΣσΑİßЖ19é\u0301¿—🌦\u200b\x00" * 3, *string.punctuation, *WHITE_SPACE]), max_size=60),
     min_size=30,
     max_size=60,
 )
@@ -24,7 +24,9 @@ NO_PUNCTUATION = str.maketrans(dict.fromkeys(string.punctuation, " "))
 
 
 def documents(spark, texts):
-    return small_frame(spark, [(str(number), each) for number, each in enumerate(texts)], "file_name string, full_text string")
+    return small_frame(
+        spark, [(str(number), each) for number, each in enumerate(texts)], "file_name string, full_text string"
+    )
 
 
 def per_file(texts, pieces) -> dict:
@@ -37,7 +39,7 @@ def as_counts(frame) -> dict:
 
 @few_examples
 @given(texts=AWKWARD_TEXTS)
-@example(texts=["Don't stop_now", "¿qué?", "a b", "ΟΔΟΣ.Α ΟΔΟΣ", "", "x" * 200])
+@example(texts=["Don't stop_now", "¿qué?", "a\u00a0b", "ΟΔΟΣ.Α ΟΔΟΣ", "", "x" * 200])
 def test_counts_are_the_same_for_whole_texts_and_for_passages(spark, texts):
     frame, long_text_bytes = documents(spark, texts), 40
 
@@ -45,7 +47,9 @@ def test_counts_are_the_same_for_whole_texts_and_for_passages(spark, texts):
     assert as_counts(chars) == per_file(texts, lambda each: [char for char in each if char not in "\r\n"])
 
     words = text.word_frequency(frame, text.PER_FILE, long_text_bytes)
-    assert as_counts(words) == per_file(texts, lambda each: [word.lower() for word in each.translate(NO_PUNCTUATION).split()])
+    assert as_counts(words) == per_file(
+        texts, lambda each: [word.lower() for word in each.translate(NO_PUNCTUATION).split()]
+    )
 
     def vocabulary(each):
         return {word.lower() for word in re.split("[ \t\r\n]", each.translate(NO_PUNCTUATION)) if word.strip()}
@@ -54,11 +58,17 @@ def test_counts_are_the_same_for_whole_texts_and_for_passages(spark, texts):
 
 
 @few_examples
-@given(texts=st.lists(st.text(st.sampled_from([*",,,,a1é🌦" * 5, *WHITE_SPACE]), max_size=12), min_size=100, max_size=200))
+@given(
+    texts=st.lists(st.text(st.sampled_from([*",,,,a1é🌦" * 5, *WHITE_SPACE]), max_size=12), min_size=100, max_size=200)
+)
 def test_trimming_and_splitting_agree_with_python(spark, texts):
     line = F.col("full_text")
     parsed = rows(
-        documents(spark, texts), strings.strip(line), strings.is_blank(line), strings.split_at_commas(line), strings.comma_field(line, 2)
+        documents(spark, texts),
+        strings.strip(line),
+        strings.is_blank(line),
+        strings.split_at_commas(line),
+        strings.comma_field(line, 2),
     )
     for each, found in zip(texts, parsed):
         fields = [field.strip() for field in each.split(",")]
@@ -66,7 +76,7 @@ def test_trimming_and_splitting_agree_with_python(spark, texts):
 
 
 def test_only_plain_numbers_are_numbers(spark):
-    numbers = {" +7\t": (7, 7.0), "-000000012": (-12, -12.0), " 1.50": (None, 1.5)}
+    numbers = {" +7\t": (7, 7.0), "-000000012": (-12, -12.0), "\u20031.50": (None, 1.5)}
     others = ["", "-", "1.", ".5", "1e3", "NaN", "Infinity", "1,5", "1 2", "١", "1234567890", "1d"]
     line = F.col("full_text")
     parsed = rows(documents(spark, [*numbers, *others]), strings.parse_integer(line), strings.parse_decimal(line))

@@ -42,7 +42,9 @@ def test_a_source_may_be_a_folder_a_glob_or_a_file(spark, tmp_path):
     write_files(tmp_path / "more", {"b.dly": ["b"]})
 
     def texts(source):
-        return sorted(line for (line,) in rows(text.read_lines(spark, str(source), "daily_lines", "*.dly"), "line_text"))
+        return sorted(
+            line for (line,) in rows(text.read_lines(spark, str(source), "daily_lines", "*.dly"), "line_text")
+        )
 
     assert texts(tmp_path) == ["a", "b"]
     assert texts(tmp_path / "a.*") == ["a", "old"]

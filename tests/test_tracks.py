@@ -68,14 +68,20 @@ def test_awkward_tracks_are_thinned_exactly_however_they_are_split(spark, tiny_a
         "pair": [(1.0, 1.0), (1.0, 1.0)],
         "parked": [(2.0, 2.0)] * 60,
         "straight": [(step / 100, step / 50) for step in range(80)],
-        "loop": [(round(math.cos(step * math.pi / 45), 4), round(math.sin(step * math.pi / 45), 4)) for step in range(91)],
+        "loop": [
+            (round(math.cos(step * math.pi / 45), 4), round(math.sin(step * math.pi / 45), 4)) for step in range(91)
+        ],
         "ties": [(step / 10, 48.1 + step % 2 / 10) for step in range(7)],
         "at tolerance": [(0.0, 48.1), (0.5, 48.11), (1.0, 48.1)],
         "overshoot": [(0.0, 0.0), (2.0, 0.0), (0.5, 999.0), (1.0, 0.0)],
         "noisy": [(step / 50, round(math.sin(step / 15) + rng.gauss(0, 0.01), 4)) for step in range(150)],
     }
-    arrivals = sorted((step, aircraft, *position) for aircraft, shape in shapes.items() for step, position in enumerate(shape))
-    points = [("f", line_no, aircraft, lon, round(lat, 4)) for line_no, (_, aircraft, lon, lat) in enumerate(arrivals, 1)]
+    arrivals = sorted(
+        (step, aircraft, *position) for aircraft, shape in shapes.items() for step, position in enumerate(shape)
+    )
+    points = [
+        ("f", line_no, aircraft, lon, round(lat, 4)) for line_no, (_, aircraft, lon, lat) in enumerate(arrivals, 1)
+    ]
     kept = simplify_tracks(small_frame(spark, points, POINTS), max_points=max_points)
     assert sorted(rows(kept)) == thinned_exactly(points)
 
@@ -86,7 +92,9 @@ def flight(aircraft: str, start: tuple, end: tuple, bow: float, hour: int = 8, z
     for minute in range(21):
         done = minute / 20
         lat = start[0] + done * (end[0] - start[0]) + (bow + zigzag * (-1) ** minute) * math.sin(math.pi * done)
-        lines.append(f"{aircraft},2024/03/31,{hour}:{minute:02d}:00,0,{lat:.4f},{start[1] + done * (end[1] - start[1]):.4f}")
+        lines.append(
+            f"{aircraft},2024/03/31,{hour}:{minute:02d}:00,0,{lat:.4f},{start[1] + done * (end[1] - start[1]):.4f}"
+        )
     return lines
 
 
@@ -105,19 +113,26 @@ def test_corridors_are_found_and_strays_are_marked(spark):
         ends = [near(west), near(east)][:: (-1) ** number]
         lines += flight(f"north{number}", *ends, bow=rng.gauss(2.5, 0.05))
     for number in range(5):
-        lines += [f"pacific{number},2024/03/31,9:0{step}:00,0,{lat},{lon}" for step, (lat, lon) in enumerate([south, across])]
+        lines += [
+            f"pacific{number},2024/03/31,9:0{step}:00,0,{lat},{lon}" for step, (lat, lon) in enumerate([south, across])
+        ]
     lines += flight("detour", west, east, bow=-4) + flight("zigzag", west, east, bow=0, zigzag=2)
     lines += flight("elsewhere", (10, 10), (15, 20), bow=0) + flight("circuit", west, west, bow=1)
     lines += flight("direct0", east, (40, 14), bow=0, hour=15) + ["untimed,,,0,50,2"]
     rng.shuffle(lines)
 
     found = flight_corridors(parse_track_points(lines_frame(spark, lines)))
-    followed = {(aircraft, leg): corridor for aircraft, leg, corridor in rows(found.flights, "aircraft", "flight_no", "corridor_no")}
+    followed = {
+        (aircraft, leg): corridor
+        for aircraft, leg, corridor in rows(found.flights, "aircraft", "flight_no", "corridor_no")
+    }
     assert followed == {
         **{(f"direct{number}", 1): 1 for number in range(12)},
         **{(f"north{number}", 1): 2 for number in range(8)},
         **{(f"pacific{number}", 1): 3 for number in range(5)},
-        **dict.fromkeys([("detour", 1), ("zigzag", 1), ("elsewhere", 1), ("circuit", 1), ("direct0", 2), ("untimed", 0)]),
+        **dict.fromkeys(
+            [("detour", 1), ("zigzag", 1), ("elsewhere", 1), ("circuit", 1), ("direct0", 2), ("untimed", 0)]
+        ),
     }
     busiest = found.corridors.where("corridor_no = 1").first()
     assert busiest.flight_count == 12
