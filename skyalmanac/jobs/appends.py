@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyalmanac.jobs.quarantine import OnError, load_checked, quarantine_path
+from skyalmanac.jobs.quarantine import Delivery, OnError, load_checked, quarantine_path
 from skyalmanac.operators.sets import membership, tally
 from skyalmanac.operators.stations import stations_without_files
 from skyalmanac.plans.joins import broadcast_if_small
@@ -70,8 +70,8 @@ def import_listed_stations(
             table.overwrite_partitions(line_format.convert(line_format.accepted(chosen).repartition("batch_no")))
 
     listed_lines = lines.join(batches, "file_name", "left_semi")
-    rejects = quarantine_path(target, line_format.table)
-    load_checked(listed_lines, line_format, rejects, on_error, append_missing_batches)
+    delivery = Delivery(listed_lines, line_format, quarantine_path(target, line_format.table))
+    load_checked(delivery, on_error, append_missing_batches)
     records = table.read().groupBy("file_name").agg(F.count("*").alias("record_count"))
     imported = batches.join(records, "file_name", "left").fillna(0, "record_count")
     return listed.join(imported, "file_name", "left").drop("file_name")
@@ -105,13 +105,8 @@ def import_stations_sorted(
     files = broadcast_if_small(stations.select(station_file(F.col("station_id")).alias("file_name")))
     lines = line_format.read(spark, source).join(files, "file_name", "left_semi")
     obs = line_format.parse(lines).where(station_file(F.col("station_id")) == F.col("file_name")).drop("file_name")
-    _, appended = load_checked(
-        lines,
-        line_format,
-        quarantine_path(target, table),
-        on_error,
-        lambda: append_sorted_by_station(obs, table_path(target, table)),
-    )
+    delivery = Delivery(lines, line_format, quarantine_path(target, table))
+    appended = load_checked(delivery, on_error, lambda: append_sorted_by_station(obs, table_path(target, table)))
     file_names = read_file_names(spark, source, line_format.archive, line_format.files)
     report = {
         "records_per_station": appended.groupBy("station_id").agg(F.count("*").alias("record_count")),

@@ -1,14 +1,14 @@
 """Importing weather deliveries into typed tables. Each import replaces its tables, so it can simply be run again."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyalmanac.jobs.quarantine import LineCounts, OnError, load_checked, quarantine_path
+from skyalmanac.jobs.quarantine import Delivery, LineCounts, OnError, load_all_checked, quarantine_path
 from skyalmanac.operators.stations import max_latitude, station_coordinates
 from skyalmanac.operators.statistics import first_rows
 from skyalmanac.plans.columns import small_frame
@@ -33,27 +33,30 @@ class Imported(NamedTuple):
     rows_written: int
 
 
-def import_lines(lines: DataFrame, target: str, line_format: LineFormat, on_error: OnError = "quarantine") -> Imported:
-    """Replace the format's table under ``target`` by the rows of the lines, and register it as a SQL view."""
-    load = partial(write_table, line_format.records(lines), table_path(target, line_format.table))
-    counts, table = load_checked(lines, line_format, quarantine_path(target, line_format.table), on_error, load)
+def _replace_table(lines: DataFrame, line_format: LineFormat, target: str) -> tuple[DataFrame, int]:
+    table = write_table(line_format.records(lines), table_path(target, line_format.table))
     table.createOrReplaceTempView(line_format.table)
-    imported = Imported(table, counts, table.count())
-    logger.info("wrote %d rows to %s from %s", imported.rows_written, line_format.table, counts)
-    return imported
+    rows_written = table.count()
+    logger.info("wrote %d rows to %s", rows_written, line_format.table)
+    return table, rows_written
 
 
-def import_table(
-    spark: SparkSession, source: str, target: str, line_format: LineFormat, on_error: OnError = "quarantine"
-) -> Imported:
-    """Read one kind of file from a source and import its lines."""
-    return import_lines(line_format.read(spark, source), target, line_format, on_error)
+def import_lines(
+    lines: Mapping[LineFormat, DataFrame], target: str, on_error: OnError = "quarantine"
+) -> list[Imported]:
+    """Replace each format's table under ``target`` by the rows of its lines, and register it as a SQL view."""
+    deliveries = [Delivery(rows, each, quarantine_path(target, each.table)) for each, rows in lines.items()]
+    writes = [partial(_replace_table, rows, each, target) for each, rows in lines.items()]
+    spark = deliveries[0].lines.sparkSession
+    counts, written = load_all_checked(deliveries, on_error, lambda: run_together(spark, writes))
+    return [Imported(table, line_counts, rows) for line_counts, (table, rows) in zip(counts, written)]
 
 
-def _import_tables(
-    spark: SparkSession, source: str, target: str, formats: Sequence[LineFormat], on_error: OnError
+def import_tables(
+    spark: SparkSession, source: str, target: str, formats: Sequence[LineFormat], on_error: OnError = "quarantine"
 ) -> list[Imported]:
-    return run_together(spark, [partial(import_table, spark, source, target, each, on_error) for each in formats])
+    """Read each kind of file from a source and import its lines."""
+    return import_lines({each: each.read(spark, source) for each in formats}, target, on_error)
 
 
 def import_daily_archive(
@@ -64,7 +67,7 @@ def import_daily_archive(
     formats: Sequence[LineFormat] = DAILY_FORMATS,
 ) -> DataFrame:
     """Import countries, stations, inventory and observations, and account for the lines and rows of each table."""
-    imports = _import_tables(spark, source, target, formats, on_error)
+    imports = import_tables(spark, source, target, formats, on_error)
     names = [_DAILY_PARTS.get(each.table, each.table) for each in formats]
     return small_frame(
         spark,
@@ -84,7 +87,7 @@ def import_hourly_archive(
 
     Those tables are ``hourly_checks`` (one row of figures), a preview of each table and ``station_coordinates``.
     """
-    stations, readings = _import_tables(spark, source, target, formats, on_error)
+    stations, readings = import_tables(spark, source, target, formats, on_error)
     checks = max_latitude(stations.table).select(
         F.lit(stations.rows_written).cast("long").alias("station_count"),
         F.lit(readings.rows_written).cast("long").alias("reading_count"),
@@ -120,10 +123,10 @@ def import_daily_whole_files(
 ) -> DataFrame:
     """Import the observations by reading each station file whole, and return the profile of the files.
 
-    A file must fit into one row. :func:`import_table` writes the same table without that limit.
+    A file must fit into one row. :func:`import_tables` writes the same table without that limit.
     """
     pieces = read_whole_files(spark, source, line_format.archive, line_format.files, line_format.encoding)
-    imported = import_lines(pieces, target, line_format, on_error)
+    (imported,) = import_lines({line_format: pieces}, target, on_error)
     return archive_profile(pieces).withColumn("record_count", F.lit(imported.rows_written).cast("long"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyalmanac.functions.strings import strip
-from skyalmanac.jobs.quarantine import OnError, load_checked, quarantine_path
+from skyalmanac.jobs.quarantine import Delivery, OnError, load_checked, quarantine_path
 from skyalmanac.operators import frost, merges
 from skyalmanac.sources.daily import DailyObservations, DailyStations
 from skyalmanac.sources.formats import LineFormat
@@ -56,8 +56,8 @@ def _apply_delivery(
 ) -> DataFrame:
     """Quarantine a delivery's malformed lines and hand all its lines to ``apply``."""
     lines = line_format.read(spark, source)
-    rejects = quarantine_path(target, line_format.table)
-    return load_checked(lines, line_format, rejects, on_error, lambda: apply(lines))[1]
+    delivery = Delivery(lines, line_format, quarantine_path(target, line_format.table))
+    return load_checked(delivery, on_error, lambda: apply(lines))
 
 
 def _daily_obs(spark: SparkSession, target: str) -> PartitionedTable:

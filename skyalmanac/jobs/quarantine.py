@@ -1,6 +1,8 @@
 """Accounting for every line of a delivery, and setting aside those that cannot be read."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Literal, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, Observation
@@ -11,6 +13,8 @@ from skyalmanac.plans.parallel import run_together
 from skyalmanac.sources.formats import LineFormat
 from skyalmanac.sources.tables import table_path, write_table
 
+logger = logging.getLogger(__name__)
+
 OnError = Literal["quarantine", "fail"]
 Loaded = TypeVar("Loaded")
 _FILES_PER_CORE = 4
@@ -20,6 +24,14 @@ class MalformedLinesError(ValueError):
     """A delivery has malformed lines and the job was asked to stop on them."""
 
 
+class Delivery(NamedTuple):
+    """Raw lines, the format they should have, and where those that do not are to go."""
+
+    lines: DataFrame
+    line_format: LineFormat
+    quarantine_path: str
+
+
 class LineCounts(NamedTuple):
     lines_read: int = 0
     blank_lines: int = 0
@@ -33,10 +45,10 @@ def quarantine_path(target: str, table: str) -> str:
 
 def quarantine(lines: DataFrame, line_format: LineFormat, path: str) -> LineCounts:
     """Write the malformed lines to a table, and count all lines in the same pass."""
-    counts = Observation()
+    observation = Observation()
     judged = lines.withColumns({"_is_blank": is_blank(F.col("line_text")), "_is_bad": line_format.is_malformed()})
     observed = judged.observe(
-        counts,
+        observation,
         F.count("*").alias("lines_read"),
         F.count_if("_is_blank").alias("blank_lines"),
         F.count_if("_is_bad").alias("rejected_lines"),
@@ -44,21 +56,36 @@ def quarantine(lines: DataFrame, line_format: LineFormat, path: str) -> LineCoun
     rejected = observed.where("_is_bad").select("file_name", "line_no", "line_text")
     # Fewer files by coalescing, not by a shuffle: only a job's last stage is counted exactly once when tasks are rerun.
     write_table(rejected.coalesce(_FILES_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism), path)
-    return LineCounts(**counts.get)
+    counts = LineCounts(**observation.get)
+    if counts.rejected_lines:
+        logger.info("set %d of %d lines aside in %s", counts.rejected_lines, counts.lines_read, path)
+    return counts
 
 
-def load_checked(
-    lines: DataFrame, line_format: LineFormat, path: str, on_error: OnError, load: Callable[[], Loaded]
-) -> tuple[LineCounts, Loaded]:
-    """Quarantine the malformed lines at ``path`` and run ``load``.
+def require_well_formed(lines: DataFrame, line_format: LineFormat, path: str) -> LineCounts:
+    """Like :func:`quarantine`, but raise if there was anything to quarantine."""
+    counts = quarantine(lines, line_format, path)
+    if counts.rejected_lines:
+        raise MalformedLinesError(f"{counts.rejected_lines} of {counts.lines_read} lines are malformed; see {path}")
+    return counts
+
+
+def load_all_checked(
+    deliveries: Sequence[Delivery], on_error: OnError, load: Callable[[], Loaded]
+) -> tuple[list[LineCounts], Loaded]:
+    """Quarantine the malformed lines of each delivery and run ``load``.
 
     With ``on_error="fail"`` a malformed line stops the job before ``load`` has touched any table.
     """
-    if on_error == "quarantine":
-        return tuple(run_together(lines.sparkSession, [lambda: quarantine(lines, line_format, path), load]))
-    if on_error != "fail":
+    spark = deliveries[0].lines.sparkSession
+    if on_error == "fail":
+        return run_together(spark, [partial(require_well_formed, *each) for each in deliveries]), load()
+    if on_error != "quarantine":
         raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
-    counts = quarantine(lines, line_format, path)
-    if counts.rejected_lines:
-        raise MalformedLinesError(f"{counts.rejected_lines} of {counts.lines_read} lines are malformed; see {path}")
-    return counts, load()
+    loaded, *counts = run_together(spark, [load, *[partial(quarantine, *each) for each in deliveries]])
+    return counts, loaded
+
+
+def load_checked(delivery: Delivery, on_error: OnError, load: Callable[[], Loaded]) -> Loaded:
+    """The same for one delivery, where only the outcome of ``load`` is wanted."""
+    return load_all_checked([delivery], on_error, load)[1]

@@ -80,7 +80,8 @@ def _find_steps(season: np.ndarray, difference: np.ndarray, rules: BreakRules) -
         residual = difference - basis @ (basis.T @ difference)
         leverage = np.maximum(places - (np.cumsum(basis, axis=0) ** 2).sum(axis=1), 1e-9)
         shift = np.cumsum(residual) / leverage
-        gain = np.where(is_free, shift * shift * leverage, -1)
+        # Where the stretches before and after cover different seasons, a step cannot be told from the cycle.
+        gain = np.where(is_free & (leverage >= 1), shift * shift * leverage, -1)
         best = int(gain.argmax())
         noise = (residual @ residual - gain[best]) / max(count - basis.shape[1] - 1, 1)
         if abs(shift[best]) < rules.min_shift_c or gain[best] < rules.min_t_value**2 * noise:
@@ -113,7 +114,7 @@ def _fit_station(season: np.ndarray, tmax: np.ndarray, regional: np.ndarray, rul
 def _fit_stations(rules: BreakRules, months: pa.Table, firsts: np.ndarray) -> pa.Table:
     angle = months["month_start"].to_numpy().astype("datetime64[M]").astype(int) * (2 * np.pi / 12)
     season = np.column_stack([np.ones(len(months)), np.cos(angle), np.sin(angle)])
-    tmax, regional = months["tmax_c"].to_numpy(), months["regional_c"].to_numpy()
+    tmax, regional = months["detrended_c"].to_numpy(), months["regional_c"].to_numpy()
     series = [np.split(values, firsts[1:]) for values in (season, tmax, regional)]
     fits = [_fit_station(*station, rules) for station in zip(*series)]
     for name, values in zip(("anomaly_c", "adjustment_c", "is_break"), zip(*fits)):
@@ -127,6 +128,21 @@ def _fit(months: DataFrame, rules: BreakRules) -> DataFrame:
     return map_whole_groups(months, ["station_id"], "month_start", partial(_fit_stations, rules), schema)
 
 
+def _detrended(months: DataFrame) -> DataFrame:
+    """Add ``detrended_c``, the temperature less the linear trend of the whole network.
+
+    Otherwise a short recent record would take the warm present for normal. Its long-running neighbours would then
+    seem to jump upwards when it begins, and correcting them would remove real warming.
+    """
+    year = F.year("month_start")
+    within = months.groupBy("station_id", F.month("month_start")).agg(
+        F.regr_sxy("tmax_c", year).alias("_sxy"), F.regr_sxx("tmax_c", year).alias("_sxx")
+    )
+    # Cut to a few digits, the slope does not depend on the order of addition.
+    slope = within.select(F.zeroifnull(F.try_divide(F.sum("_sxy"), F.sum("_sxx"))).cast("decimal(9,4)")).first()[0]
+    return months.withColumn("detrended_c", F.col("tmax_c") - float(slope) * year)
+
+
 def _regional_medians(fitted: DataFrame, min_stations: int) -> DataFrame:
     """Per region and month, the median anomaly, taken from a histogram in tenths of a degree."""
     tenths = F.rint(F.col("anomaly_c") * TENTHS).alias("tenths")
@@ -152,7 +168,7 @@ def homogenize_tmax(obs: DataFrame, stations: DataFrame, rules: BreakRules = Bre
         grid_cell(point_in_space(lat, lon), rules.region_km).alias("home"),
         grid_cell(point_in_space(lat, lon), rules.region_km, shift=0.5).alias("region"),
     )
-    months = _monthly_means(obs, rules.min_days).join(places, "station_id", "left")
+    months = _detrended(checkpoint(_monthly_means(obs, rules.min_days).join(places, "station_id", "left")))
     # The first fit has no region to compare with; it only takes out each station's seasonal cycle.
     fitted = _fit(months.withColumn("regional_c", F.lit(None).cast("double")), rules)
     for _ in range(max(rules.passes, 1)):

@@ -17,7 +17,8 @@ from skyalmanac.streaming.feeds import Feed, wait_for
 
 
 def _import(spark: SparkSession, root: str, line_format: LineFormat) -> DataFrame:
-    return imports.import_table(spark, root, work_folder(spark, "import"), line_format).table
+    (imported,) = imports.import_tables(spark, root, work_folder(spark, "import"), [line_format])
+    return imported.table
 
 
 def import_countries(spark: SparkSession, root: str) -> DataFrame:

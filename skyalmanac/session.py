@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Iterative jobs write a checkpoint per pass; Spark drops each one once nothing points to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Their passes repeat more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from skyalmanac.sources import storage
@@ -27,17 +28,26 @@ class Feed:
     every: str | None = None
     files_per_batch: int | None = None
 
-    def lines(self, spark: SparkSession, archive: str, files: str = "*", encoding: str = UTF8) -> DataFrame:
-        """The arriving lines. A text file is read whole, since that is what numbers its lines in a stream."""
+    def lines(
+        self, spark: SparkSession, archive: str, files: str = "*", encoding: str = UTF8, numbered: bool = True
+    ) -> DataFrame:
+        """The arriving lines.
+
+        A stream can number the lines of a text file only by reading it whole. Unless ``numbered``, text files are read
+        in splits, whatever their size, and ``line_no`` is null.
+        """
         if path := find_archive(spark, self.source, archive):
             return self._archive(spark, path, archive).where(named_like(files))
-        return split_documents(self._text_files(spark, files, encoding), line_end="\r\n?|\n")
+        texts = self._text_files(spark, files, encoding, whole=numbered)
+        if numbered:
+            return split_documents(texts, line_end="\r\n?|\n")
+        return texts.toDF("file_name", "line_text").withColumn("line_no", F.lit(None).cast("long"))
 
     def documents(self, spark: SparkSession, encoding: str = UTF8) -> DataFrame:
         """The arriving documents."""
         if path := find_archive(spark, self.source, "text_files"):
             return self._archive(spark, path, "text_files").select("file_name", "full_text")
-        return self._text_files(spark, "*", encoding)
+        return self._text_files(spark, "*", encoding, whole=True)
 
     def start(self, writer: DataStreamWriter, target: str, name: str) -> StreamingQuery:
         """Start a query that keeps its progress under ``target``."""
@@ -71,8 +81,8 @@ class Feed:
             path = path.removesuffix("parquet") + "{parquet}"
         return self._reader(spark).schema(SCHEMAS[name]).parquet(path)
 
-    def _text_files(self, spark: SparkSession, files: str, encoding: str) -> DataFrame:
-        scan = self._reader(spark).options(**file_options(spark, self.source, files)).text(self.source, wholetext=True)
+    def _text_files(self, spark: SparkSession, files: str, encoding: str, whole: bool) -> DataFrame:
+        scan = self._reader(spark).options(**file_options(spark, self.source, files)).text(self.source, wholetext=whole)
         return scan.select(base_name(), decoded(encoding).alias("full_text"))
 
 

@@ -25,7 +25,7 @@ def stream_aircraft_per_hour(spark: SparkSession, feed: Feed, target: str) -> St
     aggregation, which folds an aircraft's messages before the shuffle, as ``dropDuplicates`` would not.
     """
     seen = (
-        hourly_sightings(parse_messages(feed.lines(spark, "message_lines")))
+        hourly_sightings(parse_messages(feed.lines(spark, "message_lines", numbered=False)))
         # In a stream, the current timestamp is that of the batch, also when the batch is replayed.
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("hour_start", "aircraft")

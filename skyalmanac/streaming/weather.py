@@ -20,12 +20,14 @@ def stream_daily_import(
     Spark's file sink logs the files of every finished batch, and Spark readers see no others.
     """
     lines = feed.lines(spark, line_format.archive, line_format.files, line_format.encoding)
+    # A batch may be one large file, so its lines are dealt out before each is unpacked into a month of rows.
+    obs = line_format.records(lines.hint("rebalance"))
 
     def append(rows: DataFrame, path: str, name: str) -> StreamingQuery:
         return feed.start(rows.writeStream.format("parquet").option("path", path), target, name)
 
     return (
-        append(line_format.records(lines), table_path(target, line_format.table), "observations"),
+        append(obs, table_path(target, line_format.table), "observations"),
         append(lines.where(line_format.is_malformed()), quarantine_path(target, line_format.table), "rejected_lines"),
     )
 
@@ -43,7 +45,8 @@ def stream_frost_days(
 
     The state is one frost calendar of fixed size per station and year.
     """
-    readings = line_format.records(feed.lines(spark, line_format.archive, line_format.files, line_format.encoding))
+    lines = feed.lines(spark, line_format.archive, line_format.files, line_format.encoding, numbered=False)
+    readings = line_format.records(lines)
     counts = with_day_counts(frost_calendars(readings)).select(*STATION_YEAR, "observed_days", "frost_days")
     table = frost_days_table(spark, target)
     return feed.for_each_batch(counts, lambda changed, _: table.upsert(changed, STATION_YEAR), target, "frost_days")

@@ -13,6 +13,8 @@ from tests import odd_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         # Clocks in this zone skip an hour inside the test data, which must change no result.
         "spark.sql.session.timeZone": "Europe/Berlin",

@@ -15,6 +15,7 @@ from tests.odd_tables import observation
 
 MONTHS = [date(year, month, 1) for year in range(2000, 2012) for month in range(1, 13)]
 SHIFTS = {("GM0", date(2006, 3, 1)): 2.0, ("GM1", date(2003, 7, 1)): -1.5, ("GM1", date(2009, 1, 1)): 2.5}
+STATIONS = "station_id string, lat double, lon double"
 REMOTE, UNLISTED = "AU0", "ZZ0"
 
 
@@ -38,9 +39,7 @@ def series(spark):
             if (station, month) == ("GM4", date(2004, 7, 1)):
                 values = [0] * 25
             obs += [observation(station, month.replace(day=day), "TMAX", value) for day, value in enumerate(values, 1)]
-    stations = small_frame(
-        spark, [(name, *place) for name, place in places.items()], "station_id string, lat double, lon double"
-    )
+    stations = small_frame(spark, [(name, *place) for name, place in places.items()], STATIONS)
     return homogenize_tmax(small_frame(spark, obs + obs[:500], SCHEMAS["daily_obs"]), stations).toPandas()
 
 
@@ -66,6 +65,20 @@ def test_stations_without_neighbours_are_kept_as_they_are(series):
     assert (alone.region_stations < 3).all()
 
 
+def test_steady_warming_is_no_break_when_many_short_records_begin(spark):
+    rng = random.Random(9)
+    first_years = {f"GM{number}": 1985 if number < 3 else 2022 for number in range(15)}
+    obs = [
+        observation(station, date(year, month, day), "TMAX", round(rng.gauss(100 + year - 1985, 10)))
+        for station, first_year in first_years.items()
+        for year in range(first_year, 2025)
+        for month in range(1, 13)
+        for day in range(1, 21)
+    ]
+    stations = small_frame(spark, [(station, 50.0, 10.0) for station in first_years], STATIONS)
+    assert homogenize_tmax(small_frame(spark, obs, SCHEMAS["daily_obs"]), stations).where("is_break").isEmpty()
+
+
 def test_a_shift_added_to_the_sample_tables_is_taken_out_again(spark, data_dir):
     obs, stations = (read_table(spark, str(data_dir / "sf0.1"), name) for name in ("daily_obs", "daily_stations"))
     original = homogenize_tmax(obs, stations).toPandas().set_index(["station_id", "month_start"]).sort_index()

@@ -10,7 +10,7 @@ from skyalmanac.jobs import appends, imports
 from skyalmanac.jobs.quarantine import MalformedLinesError, quarantine_path
 from skyalmanac.plans.columns import small_frame
 from skyalmanac.queries import deliveries_sql as sql
-from skyalmanac.sources.daily import DailyObservations
+from skyalmanac.sources.daily import Countries, DailyObservations
 from skyalmanac.sources.hourly import HourlyReadings, HourlyStations
 from skyalmanac.sources.partitioned import PartitionedTable
 from skyalmanac.sources.tables import read_table
@@ -84,14 +84,33 @@ def test_the_hourly_archive_is_imported_from_files(spark, tmp_path, target, odd_
     ] == [5] * 3
 
 
-def test_stopping_on_a_malformed_line_leaves_the_old_table(spark, target):
+def test_stopping_on_a_malformed_line_leaves_all_old_tables(spark, target):
+    def run(countries, readings, on_error="fail"):
+        lines = {Countries(): lines_frame(spark, countries), HourlyReadings(): lines_frame(spark, readings)}
+        return imports.import_lines(lines, target, on_error)
+
     good = reading_line(1, 2024010100, "1.5")
-    imports.import_lines(lines_frame(spark, [good, ""]), target, HourlyReadings(), on_error="fail")
+    assert [(each.counts, each.rows_written) for each in run(["GM"], [good, ""])] == [((1, 0, 0), 1), ((2, 1, 0), 1)]
     with pytest.raises(MalformedLinesError, match="1 of 3 lines"):
-        imports.import_lines(lines_frame(spark, [good, good, "cut;"]), target, HourlyReadings(), on_error="fail")
-    assert read_table(spark, target, "hourly_obs").count() == 1
+        run(["GM", "AU"], [good, good, "cut;"])
+    assert [read_table(spark, target, name).count() for name in ("countries", "hourly_obs")] == [1, 1]
     with pytest.raises(ValueError, match="on_error"):
-        imports.import_lines(lines_frame(spark, [good]), target, HourlyReadings(), on_error="ignore")
+        run(["GM"], [good], on_error="ignore")
+
+
+def test_a_rerun_completes_an_import_that_stopped(spark, odd_root, target, monkeypatch):
+    write_table = imports.write_table
+
+    def stop_inside_observations(records, path):
+        if path.endswith("daily_obs.parquet"):
+            records.limit(3).write.parquet(f"{path}/_temporary/0/task_0")
+            raise Stop
+        return write_table(records, path)
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(imports, "write_table", stop_inside_observations)
+        imports.import_daily_archive(spark, odd_root, target)
+    assert_matches_sql(imports.import_daily_archive(spark, odd_root, target), odd_root, sql.IMPORT_DAILY_ARCHIVE)
 
 
 def _station_list(spark, ids):
