@@ -32,6 +32,12 @@ MERGES = {
     "hourly_obs": (merges.store_hourly_obs, merges.merge_hourly_delivery, HourlyReadings()),
     "frost_days": (merges.store_frost_days, merges.refresh_frost_days, HourlyReadings()),
 }
+MODELS = {
+    "climate-zones": weather.learn_climate_zones,
+    "frost-risk": weather.learn_frost_risk,
+    "missing-tmin": weather.learn_missing_tmin,
+    "language": texts.learn_language,
+}
 
 
 def _adjusted(line_format: LineFormat, args: Arguments) -> LineFormat:
@@ -103,6 +109,11 @@ def count_aircraft(spark: SparkSession, args: Arguments) -> Output:
     return flights.count_aircraft(spark, args.source, args.per)
 
 
+def estimate_aircraft(spark: SparkSession, args: Arguments) -> Output:
+    """Store hourly sketches of receiver logs and estimate the different aircraft from them."""
+    return flights.estimate_aircraft(spark, args.source, args.target)
+
+
 def tracks(spark: SparkSession, args: Arguments) -> Output:
     """Assemble flight tracks from position files."""
     return flights.assemble_tracks(spark, args.source, args.target)
@@ -118,6 +129,11 @@ def detect_languages(spark: SparkSession, args: Arguments) -> Output:
     return texts.detect_languages(spark, args.source, args.lexicon, args.target)
 
 
+def learn(spark: SparkSession, args: Arguments) -> Output:
+    """Fit a model to the stored tables and write what it predicts and how well."""
+    return MODELS[args.model](spark, args.root, args.target)
+
+
 def integer_sets(spark: SparkSession, args: Arguments) -> Output:
     """Compare two ranges of integers."""
     return integers.integer_set_report(spark, tuple(args.a), tuple(args.b), args.target)
@@ -195,9 +211,11 @@ def build_parser() -> argparse.ArgumentParser:
     added.add_argument("--fragments", nargs="*", default=[])
 
     command(count_aircraft, "source").add_argument("--per", choices=flights.GRANULARITIES, default="hour")
+    command(estimate_aircraft, "source", "target")
     command(tracks, "source", "target")
     command(text_report, "source", "target").add_argument("--top", type=int, default=20)
     command(detect_languages, "source", "lexicon", "target")
+    command(learn, "root", "target").add_argument("--model", choices=MODELS, required=True)
 
     added = command(integer_sets, "target")
     for side in ("-a", "-b"):

@@ -14,14 +14,14 @@ def text_report(spark: SparkSession, source: str, target: str, top_n: int = 20)
     """Write each file's character and word frequencies, its ``top_n`` of both, and a one-row summary of it."""
     documents = read_documents(spark, source)
     frequencies = {
-        "char_frequency": text.char_frequency(documents, text.PER_FILE),
-        "word_frequency": text.word_frequency(documents, text.PER_FILE),
+        "char_frequency": text.char_frequency(documents, per_file=True),
+        "word_frequency": text.word_frequency(documents, per_file=True),
     }
     frequencies = write_tables(frequencies, target)
     chars, words = frequencies.values()
     derived = {
-        "top_chars": text.most_frequent(chars, "char_text", top_n, text.PER_FILE),
-        "top_words": text.most_frequent(words, "word", top_n, text.PER_FILE),
+        "top_chars": text.most_frequent(chars, "char_text", top_n, per_file=True),
+        "top_words": text.most_frequent(words, "word", top_n, per_file=True),
         "text_summary": text.text_summary(read_file_names(spark, source, "text_files"), chars, words),
     }
     return frequencies | write_tables(derived, target)

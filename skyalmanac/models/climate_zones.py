@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyalmanac.operators.climate import TENTHS, TMAX, TMIN, only, value_of
+from skyalmanac.operators.climate import TENTHS, daily_extremes
 from skyalmanac.plans.lineage import checkpoint
 
 PROFILE = ["avg_tmax_c", "avg_tmin_c", "sd_tmax_c"]
@@ -26,12 +26,7 @@ def temperature_profiles(obs: DataFrame, min_days: int = 30) -> DataFrame:
 
     The figures come from integer sums, so stations with equal records get exactly equal profiles.
     """
-    days = (
-        only(obs, TMAX, TMIN)
-        .groupBy("station_id", "obs_date")
-        .agg(F.max(value_of(TMAX)).alias("tmax"), F.max(value_of(TMIN)).alias("tmin"))
-        .dropna()
-    )
+    days = daily_extremes(obs).dropna()
     count, tmax = F.count("*"), F.col("tmax").cast("long")
     mean_tmax = F.sum(tmax) / count
     variance = F.sum((tmax * tmax).cast("double")) / count - mean_tmax * mean_tmax

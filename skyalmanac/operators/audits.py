@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyalmanac.operators.climate import PRCP, daily_temperature, value_of
 from skyalmanac.operators.sets import pair_with_each
+from skyalmanac.plans.days import aggregate_per_day
 from skyalmanac.plans.lineage import checkpoint
 
 
@@ -14,20 +15,20 @@ def daily_quality_audit(obs: DataFrame, stations: DataFrame) -> DataFrame:
     ``surplus_rows`` repeat a date and element, ``conflicting_keys`` are the dates and elements with differing values,
     and on ``inverted_days`` the minimum temperature exceeds the maximum.
     """
-    observed = (
-        obs.groupBy("station_id", "obs_date", "element_code")
-        .agg(
-            F.count("*").alias("_rows"),
-            (F.min("obs_value") < F.max("obs_value")).alias("_is_conflict"),
-            F.count_if(value_of(PRCP) < 0).alias("_negatives"),
-        )
-        .groupBy("station_id")
-        .agg(
-            F.sum("_rows").alias("row_count"),
-            F.sum(F.col("_rows") - 1).alias("surplus_rows"),
-            F.count_if("_is_conflict").alias("conflicting_keys"),
-            F.sum("_negatives").alias("negative_precip_rows"),
-        )
+    value = F.col("obs_value")
+    keys = aggregate_per_day(
+        obs,
+        ["station_id", "element_code"],
+        copies=("sum", F.lit(1)),
+        lowest=("min", value),
+        highest=("max", value),
+        negatives=("sum", F.when(value_of(PRCP) < 0, 1)),
+    )
+    observed = keys.groupBy("station_id").agg(
+        F.sum("copies").alias("row_count"),
+        F.sum(F.col("copies") - 1).alias("surplus_rows"),
+        F.count_if(F.col("lowest") < F.col("highest")).alias("conflicting_keys"),
+        F.sum("negatives").alias("negative_precip_rows"),
     )
     inverted_days = daily_temperature(obs).where(F.col("tmin_c") > F.col("tmax_c"))
     inverted = inverted_days.groupBy("station_id").agg(F.count("*").alias("inverted_days"))

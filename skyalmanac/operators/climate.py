@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skyalmanac.functions.dates import in_year
 from skyalmanac.functions.measures import correlation
-from skyalmanac.plans.months import pack_months, unpack_months
+from skyalmanac.plans.days import aggregate_per_day
 
 TMAX, TMIN, PRCP = "TMAX", "TMIN", "PRCP"
 TENTHS = 10
@@ -32,9 +32,9 @@ def only(obs: DataFrame, *elements: str) -> DataFrame:
     return obs.where(F.col("element_code").isin(*elements))
 
 
-def value_of(element: str, value: str = "obs_value") -> Column:
+def value_of(element: str) -> Column:
     """The value in rows of one element, null in all others."""
-    return F.when(F.col("element_code") == element, F.col(value))
+    return F.when(F.col("element_code") == element, F.col("obs_value"))
 
 
 def _year() -> Column:
@@ -43,21 +43,24 @@ def _year() -> Column:
 
 def daily_tmax(obs: DataFrame, by: Sequence[str] = PER_STATION) -> DataFrame:
     """Each date's maximum temperature, as ``tmax`` in tenths of °C."""
-    return unpack_months(pack_months(only(obs, TMAX), by)).select(*by, "obs_date", F.col("obs_value").alias("tmax"))
+    return aggregate_per_day(only(obs, TMAX), by, tmax=("max", F.col("obs_value")))
+
+
+def daily_extremes(obs: DataFrame, by: Sequence[str] = PER_STATION) -> DataFrame:
+    """Each date's ``tmax`` and ``tmin`` in tenths of °C, null where one is missing."""
+    return aggregate_per_day(only(obs, TMAX, TMIN), by, tmax=("max", value_of(TMAX)), tmin=("max", value_of(TMIN)))
 
 
 def daily_temperature(obs: DataFrame, year: int | None = None, by: Sequence[str] = PER_STATION) -> DataFrame:
     """Each date's maximum and minimum temperature side by side, null where one is missing."""
     if year is not None:
         obs = obs.where(in_year(F.col("obs_date"), year))
-    return (
-        only(obs, TMAX, TMIN)
-        .groupBy(*by, "obs_date")
-        .agg(
-            F.dayofyear("obs_date").alias("day_of_year"),
-            (F.max(value_of(TMAX)) / TENTHS).alias("tmax_c"),
-            (F.max(value_of(TMIN)) / TENTHS).alias("tmin_c"),
-        )
+    return daily_extremes(obs, by).select(
+        *by,
+        "obs_date",
+        F.dayofyear("obs_date").alias("day_of_year"),
+        (F.col("tmax") / TENTHS).alias("tmax_c"),
+        (F.col("tmin") / TENTHS).alias("tmin_c"),
     )
 
 

@@ -5,9 +5,6 @@ only missing temperatures is observed but has no frost. Every operator first red
 station and date or year, so its windows are bounded by the calendar however often a station was appended.
 """
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +13,9 @@ from skyalmanac.functions.measures import correlation, measured
 
 STATION_YEAR = ("station_id", "obs_year")
 MOVING_AVERAGE_YEARS = (5, 20)
+# A set of days of one year is 366 bits in six words.
+_WORD_BITS = 64
+_WORDS = range(6)
 
 
 def daily_max_temperature(readings: DataFrame) -> DataFrame:
@@ -30,21 +30,47 @@ def flag_frost_days(daily_max: DataFrame) -> DataFrame:
     return daily_max.withColumn("is_frost", F.when(F.col("max_temp_c") < 0, 1).otherwise(0))
 
 
-def count_frost_days(flags: DataFrame) -> DataFrame:
-    """Add up daily flags per station and year."""
-    return flags.groupBy(*STATION_YEAR).agg(F.sum("is_frost").alias("frost_days"))
+def _day_bits(readings: DataFrame) -> DataFrame:
+    """Each reading's day as one ``_bit`` in one ``_word`` of its year, and whether the reading ``_is_cold``."""
+    index = F.dayofyear("obs_date") - 1
+    return readings.select(
+        "station_id",
+        F.year("obs_date").alias("obs_year"),
+        (measured(F.col("temp_c")) < 0).alias("_is_cold"),
+        F.floor(index / _WORD_BITS).alias("_word"),
+        F.call_function("shiftleft", F.lit(1).cast("long"), index % _WORD_BITS).alias("_bit"),
+    )
+
+
+def _days_with(condition: Column) -> Column:
+    """Aggregate: the bits of the days on which some reading meets the condition."""
+    return F.bit_or(F.when(condition, F.col("_bit")).otherwise(0))
+
+
+def _count_frost(cold_days: Column, warm_days: Column) -> Column:
+    return F.bit_count(cold_days.bitwiseAND(F.bitwise_not(warm_days)))
 
 
 def yearly_frost_days(readings: DataFrame) -> DataFrame:
-    """Frost days per station and year. An observed year without frost gives 0."""
-    return count_frost_days(flag_frost_days(daily_max_temperature(readings)))
+    """Frost days per station and year. An observed year without frost gives 0.
+
+    This is the sum of the daily flags, counted as the days with a cold reading and no warm one. Those sets of days
+    are shuffled as bits, at most six rows for a year.
+    """
+    is_cold = F.col("_is_cold")
+    return (
+        _day_bits(readings)
+        .groupBy(*STATION_YEAR, "_word")
+        .agg(_count_frost(_days_with(is_cold), _days_with(~is_cold)).alias("frost_days"))
+        .groupBy(*STATION_YEAR)
+        .agg(F.sum("frost_days").alias("frost_days"))
+    )
 
 
 def register_frost_views(readings: DataFrame) -> DataFrame:
     """Register the SQL views ``daily_max``, ``daily_frost`` and ``yearly_frost``, and return the last."""
     daily_max = daily_max_temperature(readings)
-    flags = flag_frost_days(daily_max)
-    yearly = count_frost_days(flags)
+    flags, yearly = flag_frost_days(daily_max), yearly_frost_days(readings)
     for name, view in {"daily_max": daily_max, "daily_frost": flags, "yearly_frost": yearly}.items():
         view.createOrReplaceTempView(name)
     return yearly
@@ -131,32 +157,21 @@ def hourly_gaps(readings: DataFrame, longer_than_hours: int = 24) -> DataFrame:
     return gaps.where(F.col("gap_hours") > longer_than_hours)
 
 
-# A frost calendar keeps three sets of days per station and year, each as 366 bits in six words: the days with any
-# reading, with one below 0 °C and with one of 0 °C or more. Calendars combine by bitwise OR, so readings may come in
-# any order and any number of times, and a late warm reading withdraws a frost day without a look at history.
-_WORD_BITS = 64
-_WORDS = range(6)
+# A frost calendar keeps three sets of days per station and year: those with any reading, with one below 0 °C and with
+# one of 0 °C or more. Calendars combine by bitwise OR, so readings may come in any order and any number of times, and a
+# late warm reading withdraws a frost day without a look at history.
 CALENDAR_COLUMNS = [f"{kind}_{word}" for kind in ("seen", "cold", "warm") for word in _WORDS]
 
 
 def frost_calendars(readings: DataFrame) -> DataFrame:
     """The frost calendar of every station and year. It is a single aggregation, so it also works on a stream."""
-    index = F.dayofyear("obs_date") - 1
-    days = readings.select(
-        "station_id",
-        F.year("obs_date").alias("obs_year"),
-        (measured(F.col("temp_c")) < 0).alias("_is_cold"),
-        F.floor(index / _WORD_BITS).alias("_word"),
-        F.call_function("shiftleft", F.lit(1).cast("long"), index % _WORD_BITS).alias("_bit"),
-    )
     kinds = {"seen": F.lit(True), "cold": F.col("_is_cold"), "warm": ~F.col("_is_cold")}
-    return days.groupBy(*STATION_YEAR).agg(
-        *[
-            F.bit_or(F.when(is_kind & (F.col("_word") == word), F.col("_bit")).otherwise(0)).alias(f"{kind}_{word}")
-            for kind, is_kind in kinds.items()
-            for word in _WORDS
-        ]
-    )
+    words = [
+        _days_with(is_kind & (F.col("_word") == word)).alias(f"{kind}_{word}")
+        for kind, is_kind in kinds.items()
+        for word in _WORDS
+    ]
+    return _day_bits(readings).groupBy(*STATION_YEAR).agg(*words)
 
 
 def combine_calendars(calendars: DataFrame, *aggregates: Column) -> DataFrame:
@@ -167,10 +182,6 @@ def combine_calendars(calendars: DataFrame, *aggregates: Column) -> DataFrame:
 
 def with_day_counts(calendars: DataFrame) -> DataFrame:
     """Add ``observed_days`` and ``frost_days`` to calendars."""
-
-    def days_in(words: list[Column]) -> Column:
-        return reduce(add, map(F.bit_count, words)).cast("long")
-
-    seen = [F.col(f"seen_{word}") for word in _WORDS]
-    frost = [F.col(f"cold_{word}").bitwiseAND(F.bitwise_not(f"warm_{word}")) for word in _WORDS]
-    return calendars.withColumns({"observed_days": days_in(seen), "frost_days": days_in(frost)})
+    observed = sum(F.bit_count(f"seen_{word}") for word in _WORDS)
+    frost = sum(_count_frost(F.col(f"cold_{word}"), F.col(f"warm_{word}")) for word in _WORDS)
+    return calendars.withColumns({"observed_days": observed.cast("long"), "frost_days": frost.cast("long")})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyalmanac.functions.measures import measured
 from skyalmanac.functions.strings import characters
-from skyalmanac.plans.months import for_each_day, pack_months, unpack_months
+from skyalmanac.plans.days import for_each_day, pack_months, unpack_months
 from skyalmanac.plans.numbering import top_rows
 from skyalmanac.sources.daily import STATION_LAYOUT
 

@@ -185,7 +185,6 @@ def compare_networks(pairs: DataFrame, readings: DataFrame, obs: DataFrame) -> D
     """
     pair = ["hourly_station_id", "daily_station_id"]
     partners = broadcast_if_small(pairs.select(pair).dropna())
-    # Where the partners are broadcast, Spark moves this filter in front of the aggregation.
     daily = daily_tmax(obs).withColumnRenamed("station_id", "daily_station_id")
     daily = daily.join(partners, "daily_station_id", "left_semi")
     hourly = daily_max_temperature(readings).withColumnRenamed("station_id", "hourly_station_id")

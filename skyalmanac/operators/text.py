@@ -1,22 +1,22 @@
 """Character and word statistics of documents, which have a unique ``file_name`` and a ``full_text``.
 
-A character is a Unicode code point other than CR and LF; case matters and nothing is normalised. Counts are made per
-``by``: over the whole collection by default, or per file for ``PER_FILE``.
+A character is a Unicode code point other than CR and LF; case matters and nothing is normalised. Counts are made over
+the whole collection, or ``per_file``.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyalmanac.functions.strings import is_blank
 from skyalmanac.functions.words import PLAIN_SEPARATORS, running_words, vocabulary_words
+from skyalmanac.plans.columns import compute_once
 from skyalmanac.plans.numbering import top_rows
 
-PER_FILE = ("file_name",)
 LONG_TEXT_BYTES = 1_000_000
 _PASSAGES_PER_LONG_TEXT = 10
 
@@ -47,18 +47,30 @@ def _count_code_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             alphabet, letters = np.unique(code_points, return_inverse=True)
             texts = np.repeat(np.arange(len(tallies)), [len(found) for found, _ in tallies])
             chars = pa.array(map(chr, alphabet), pa.string()).take(letters)
-            yield pa.record_batch([batch["file_name"].take(texts), chars, counts], ["file_name", "char_text", "count"])
+            files = batch["file_name"].take(texts)
+            yield pa.record_batch({"file_name": files, "char_text": chars, "occurrences": counts})
 
 
-def char_frequency(documents: DataFrame, by: Sequence[str] = (), long_text_bytes: int = LONG_TEXT_BYTES) -> DataFrame:
+def _add_up(
+    count: Callable[[DataFrame], DataFrame], documents: DataFrame, item: str, long_text_bytes: int
+) -> DataFrame:
+    """Per-file counts from a function that counts within each text. Only those of long texts need a shuffle."""
+    short_texts, passages = _short_texts_and_passages(documents, long_text_bytes)
+    totals = count(passages).groupBy("file_name", item).agg(F.sum("occurrences").alias("occurrences"))
+    return count(short_texts).unionByName(totals)
+
+
+def _chars_of_each(texts: DataFrame) -> DataFrame:
+    counts = texts.mapInArrow(_count_code_points, "file_name string, char_text string, occurrences bigint")
+    return counts.where(~F.col("char_text").isin("\r", "\n"))
+
+
+def char_frequency(documents: DataFrame, per_file: bool = False, long_text_bytes: int = LONG_TEXT_BYTES) -> DataFrame:
     """The ``occurrences`` of every character, ``char_text``."""
-    return (
-        _passages(documents, long_text_bytes)
-        .mapInArrow(_count_code_points, "file_name string, char_text string, count bigint")
-        .where(~F.col("char_text").isin("\r", "\n"))
-        .groupBy(*by, "char_text")
-        .agg(F.sum("count").alias("occurrences"))
-    )
+    if per_file:
+        return _add_up(_chars_of_each, documents, "char_text", long_text_bytes)
+    counts = _chars_of_each(_passages(documents, long_text_bytes))
+    return counts.groupBy("char_text").agg(F.sum("occurrences").alias("occurrences"))
 
 
 def total_chars(documents: DataFrame) -> DataFrame:
@@ -77,24 +89,40 @@ def _words(documents: DataFrame, long_text_bytes: int) -> DataFrame:
     return _passages(documents, long_text_bytes).select("file_name", words).where(F.col("word") != "")
 
 
-def word_frequency(documents: DataFrame, by: Sequence[str] = (), long_text_bytes: int = LONG_TEXT_BYTES) -> DataFrame:
+def _words_of_each(texts: DataFrame) -> DataFrame:
+    """Count each text's words within its row, as the runs of its sorted words."""
+    words = compute_once(texts, _words=F.sort_array(running_words(F.col("full_text"))))
+    places = F.sequence(F.lit(0), F.size("_words"))
+    borders = F.filter(places, lambda place: ~F.get("_words", place).eqNullSafe(F.get("_words", place - 1)))
+
+    def run(first: Column, index: Column) -> Column:
+        length = (F.get("_borders", index + 1) - first).cast("long")
+        return F.struct(F.get("_words", first).alias("word"), length.alias("occurrences"))
+
+    runs = compute_once(words, _borders=borders).select("file_name", F.inline(F.transform("_borders", run)))
+    return runs.where(F.col("word") != "")
+
+
+def word_frequency(documents: DataFrame, per_file: bool = False, long_text_bytes: int = LONG_TEXT_BYTES) -> DataFrame:
     """The ``occurrences`` of every lower-case ``word`` between ASCII punctuation and white space."""
-    return _words(documents, long_text_bytes).groupBy(*by, "word").agg(F.count("*").alias("occurrences"))
+    if per_file:
+        return _add_up(_words_of_each, documents, "word", long_text_bytes)
+    return _words(documents, long_text_bytes).groupBy("word").agg(F.count("*").alias("occurrences"))
 
 
-def most_frequent(frequencies: DataFrame, item: str, n: int, by: Sequence[str] = ()) -> DataFrame:
+def most_frequent(frequencies: DataFrame, item: str, n: int, per_file: bool = False) -> DataFrame:
     """The first ``n`` rows of a frequency table. Ties go to the smaller ``item`` in code point order."""
-    return top_rows(frequencies, [F.desc("occurrences"), item], n, by)
+    return top_rows(frequencies, [F.desc("occurrences"), item], n, ["file_name"] if per_file else [])
 
 
-def top_chars(documents: DataFrame, n: int = 20, by: Sequence[str] = ()) -> DataFrame:
+def top_chars(documents: DataFrame, n: int = 20, per_file: bool = False) -> DataFrame:
     """The ``n`` most frequent characters."""
-    return most_frequent(char_frequency(documents, by), "char_text", n, by)
+    return most_frequent(char_frequency(documents, per_file), "char_text", n, per_file)
 
 
-def top_words(documents: DataFrame, n: int = 20, by: Sequence[str] = ()) -> DataFrame:
+def top_words(documents: DataFrame, n: int = 20, per_file: bool = False) -> DataFrame:
     """The ``n`` most frequent words."""
-    return most_frequent(word_frequency(documents, by), "word", n, by)
+    return most_frequent(word_frequency(documents, per_file), "word", n, per_file)
 
 
 def text_summary(file_names: DataFrame, chars: DataFrame, words: DataFrame) -> DataFrame:

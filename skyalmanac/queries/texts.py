@@ -49,12 +49,12 @@ def top_words(spark: SparkSession, root: str) -> DataFrame:
 
 def top_chars_per_file(spark: SparkSession, root: str) -> DataFrame:
     """The 20 most frequent characters of each file."""
-    return text.top_chars(read_documents(spark, root), by=text.PER_FILE)
+    return text.top_chars(read_documents(spark, root), per_file=True)
 
 
 def top_words_per_file(spark: SparkSession, root: str) -> DataFrame:
     """The 20 most frequent words of each file."""
-    return text.top_words(read_documents(spark, root), by=text.PER_FILE)
+    return text.top_words(read_documents(spark, root), per_file=True)
 
 
 def approx_frequent_words(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyalmanac.functions.dates import month_start
 from skyalmanac.functions.strings import SPACE, WHITE_SPACE, blank_non_ascii, parse_decimal, parse_integer, strip
 from skyalmanac.plans.columns import compute_once
-from skyalmanac.plans.months import unpack_months
+from skyalmanac.plans.days import unpack_months
 from skyalmanac.sources.formats import LineFormat
 
 # A station id begins with the codes of its country and its network.

@@ -15,7 +15,7 @@ from skyalmanac.sources.tables import write_table
 _BUCKETS = 8
 _PIECES_PER_CORE = 8
 _STAGED = "_staged"
-_COMPLETE = "_SUCCESS"
+_READY = "_READY_"
 _PUBLISHED = "_PUBLISHED"
 
 
@@ -71,9 +71,7 @@ class PartitionedTable:
             ways = math.ceil(_PIECES_PER_CORE * self.spark.sparkContext.defaultParallelism / len(touched))
             merged = self._arranged(combine(self.read(touched), changes), ways)
             if self._existing(self._folders(touched)):
-                with storage.staging_folder(self.spark, f"{self.path}/{_STAGED}") as stage:
-                    merged.write.parquet(stage)
-                    self.overwrite_partitions(self.spark.read.schema(merged.schema).parquet(stage))
+                self._stage_and_publish(merged)
             else:
                 self.overwrite_partitions(merged)
         finally:
@@ -87,11 +85,19 @@ class PartitionedTable:
         """Finish a merge that stopped after staging its rows. What it staged is marked as published and stays."""
         for name in storage.entry_names(self.spark, f"{self.path}/{_STAGED}"):
             stage = f"{self.path}/{_STAGED}/{name}"
-            marks = storage.entry_names(self.spark, stage, "_*")
-            if _COMPLETE in marks and _PUBLISHED not in marks:
+            is_ready = storage.entry_names(self.spark, stage, f"{_READY}*")
+            if is_ready and not storage.exists(self.spark, f"{stage}/{_PUBLISHED}"):
                 self.overwrite_partitions(self.spark.read.parquet(stage))
                 storage.touch(self.spark, f"{stage}/{_PUBLISHED}")
 
+    def _stage_and_publish(self, rows: DataFrame) -> None:
+        with storage.new_path(self.spark, f"{self.path}/{_STAGED}/") as stage:
+            rows.write.parquet(stage)
+            # The mark comes after the rows and goes before them, so a stage that has it is always whole.
+            with storage.new_path(self.spark, f"{stage}/{_READY}") as mark:
+                storage.touch(self.spark, mark)
+                self.overwrite_partitions(self.spark.read.schema(rows.schema).parquet(stage))
+
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 

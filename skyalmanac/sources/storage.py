@@ -46,9 +46,12 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 @contextmanager
-def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder under ``parent``. It is removed if the block succeeds and left for recovery if it fails."""
-    path = f"{parent}/{uuid.uuid4().hex}"
+def new_path(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A path that nothing has yet: the prefix and a random ending.
+
+    What the block puts there is removed if the block succeeds, and left for recovery if it fails.
+    """
+    path = prefix + uuid.uuid4().hex
     yield path
     system, location = _locate(spark, path)
     system.delete(location, True)

@@ -143,7 +143,7 @@ def read_documents(spark: SparkSession, source: str, encoding: str = UTF8) -> Da
     path = find_archive(spark, source, "text_files")
     if path is None:
         return scan_documents(spark, source, encoding=encoding)
-    return spark.read.schema(SCHEMAS["text_files"]).parquet(path).select("file_name", "full_text")
+    return _read_archive(spark, path, SCHEMAS["text_files"]).select("file_name", "full_text")
 
 
 def read_file_names(spark: SparkSession, source: str, archive: str, files: str = "*") -> DataFrame:

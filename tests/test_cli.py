@@ -53,6 +53,8 @@ def test_malformed_lines_end_the_command_with_a_message(run, delivery, tmp_path)
 def test_other_commands(run, odd_root, tmp_path):
     assert f"|{KEMPTEN}|0|" in run("import-listed", odd_root, tmp_path / "listed")
     assert "|2024-03-01|1|" in run("count-aircraft", odd_root, "--per", "day")
+    assert "|all|2024-03-0100:00:00|" in run("--show", 50, "estimate-aircraft", odd_root, tmp_path)
+    assert "|file_count|accuracy|" in run("learn", odd_root, tmp_path, "--model", "language")
     assert "|tracks3.txt|" in run("tracks", odd_root, tmp_path)
     assert "|plain.txt|1|the|3|" in run("text-report", odd_root, tmp_path, "--top", 1)
     assert "|1|english|3|" in run("detect-languages", odd_root, odd_root, tmp_path)

@@ -70,6 +70,12 @@ def test_a_stop_while_a_partition_is_swapped_loses_no_row(spark, tmp_path, table
     assert sorted(rows(table.read())) == [("a", 2000, 1), ("b", 2001, 20), ("c", 2001, 3), ("e", 2001, 5)]
 
 
+def test_a_half_removed_stage_is_not_published(spark, tmp_path, table):
+    small_frame(spark, [("b", 2001, 2)], SCHEMA).write.parquet(str(tmp_path / "_staged" / "leftover"))
+    table.recover()
+    assert table.read().count() == 3
+
+
 def test_an_unpartitioned_table_is_not_merged_into(spark, tmp_path):
     stored = write_table(small_frame(spark, [("a", 2000, 1)], SCHEMA), str(tmp_path))
     with pytest.raises(ValueError, match="not partitioned"):

@@ -43,10 +43,10 @@ def as_counts(frame) -> dict:
 def test_counts_are_the_same_for_whole_texts_and_for_passages(spark, texts):
     frame, long_text_bytes = documents(spark, texts), 40
 
-    chars = text.char_frequency(frame, text.PER_FILE, long_text_bytes)
+    chars = text.char_frequency(frame, per_file=True, long_text_bytes=long_text_bytes)
     assert as_counts(chars) == per_file(texts, lambda each: [char for char in each if char not in "\r\n"])
 
-    words = text.word_frequency(frame, text.PER_FILE, long_text_bytes)
+    words = text.word_frequency(frame, per_file=True, long_text_bytes=long_text_bytes)
     assert as_counts(words) == per_file(
         texts, lambda each: [word.lower() for word in each.translate(NO_PUNCTUATION).split()]
     )
