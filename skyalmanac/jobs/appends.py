@@ -8,6 +8,7 @@ from skyalmanac.operators.sets import membership, tally
 from skyalmanac.operators.stations import stations_without_files
 from skyalmanac.plans.joins import broadcast_if_small
 from skyalmanac.plans.numbering import number_pieces, number_rows, sort_into_pieces
+from skyalmanac.plans.parallel import task_count
 from skyalmanac.sources import storage
 from skyalmanac.sources.daily import DailyObservations, station_file
 from skyalmanac.sources.partitioned import PartitionedTable
@@ -67,7 +68,8 @@ def import_listed_stations(
             in_range = lines.where(F.col("file_name").between(first_file, last_file))
             chosen = in_range.join(pending.where(commit_no == number), "file_name")
             # Lines are brought together before they are unpacked into thirty times as many rows.
-            table.overwrite_partitions(line_format.convert(line_format.accepted(chosen).repartition("batch_no")))
+            by_batch = line_format.accepted(chosen).repartition(task_count(spark), "batch_no")
+            table.overwrite_partitions(line_format.convert(by_batch))
 
     listed_lines = lines.join(batches, "file_name", "left_semi")
     delivery = Delivery(listed_lines, line_format, quarantine_path(target, line_format.table))

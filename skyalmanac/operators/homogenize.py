@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyalmanac.functions.geo import grid_cell, is_on_earth, point_in_space
-from skyalmanac.operators.climate import TENTHS, daily_tmax
+from skyalmanac.operators.climate import TENTHS, daily_tmax, warming_rate
 from skyalmanac.plans.batches import map_whole_groups
 from skyalmanac.plans.grid import with_cells_around
 from skyalmanac.plans.lineage import checkpoint
@@ -185,3 +185,15 @@ def homogenize_tmax(obs: DataFrame, stations: DataFrame, rules: BreakRules = Bre
         "is_break",
         F.zeroifnull("region_stations").alias("region_stations"),
     )
+
+
+def homogenized_warming_rate(series: DataFrame, min_years: int = 10) -> DataFrame:
+    """Each station's trend in °C per decade, from the outcome of :func:`homogenize_tmax`."""
+    months = series.select(
+        "station_id",
+        F.year("month_start").alias("obs_year"),
+        F.month("month_start").alias("obs_month"),
+        F.col("day_count").alias("days"),
+        F.col("homogenized_tmax_c").alias("mean_c"),
+    )
+    return warming_rate(months, min_years)

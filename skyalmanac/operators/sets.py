@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyalmanac.plans.parallel import task_count
+
 COPIES_PER_RUN = 100_000
 
 
@@ -47,7 +49,7 @@ def _repeat(rows: DataFrame, copies: Column, *columns: Column | str) -> DataFram
     """``columns`` of each row, ``copies`` times. The copies of a very frequent row are made by many tasks."""
     starts = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_RUN))).alias("_start")
     runs = rows.select(*columns, copies.alias("_copies"), starts)
-    spread = runs.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    spread = runs.repartition(task_count(rows.sparkSession))
     run_length = F.least(F.col("_copies") - F.col("_start"), F.lit(COPIES_PER_RUN))
     return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), run_length))).drop("_copies", "_start", "_copy")
 

@@ -16,6 +16,7 @@ from skyalmanac.functions.strings import is_blank
 from skyalmanac.functions.words import PLAIN_SEPARATORS, running_words, vocabulary_words
 from skyalmanac.plans.columns import compute_once
 from skyalmanac.plans.numbering import top_rows
+from skyalmanac.plans.parallel import task_count
 
 LONG_TEXT_BYTES = 1_000_000
 _PASSAGES_PER_LONG_TEXT = 10
@@ -27,7 +28,7 @@ def _short_texts_and_passages(documents: DataFrame, long_text_bytes: int) -> tup
     passage = f"(?s).{{1,{math.ceil(long_text_bytes / _PASSAGES_PER_LONG_TEXT)}}}+[^{PLAIN_SEPARATORS}]*+"
     passages = F.explode(F.regexp_extract_all("full_text", F.lit(passage), 0))
     cut = documents.where(is_long).withColumn("full_text", passages)
-    return documents.where(~is_long), cut.repartition(documents.sparkSession.sparkContext.defaultParallelism)
+    return documents.where(~is_long), cut.repartition(task_count(documents.sparkSession))
 
 
 def _passages(documents: DataFrame, long_text_bytes: int) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyalmanac.plans.parallel import task_count
+
 _OPENS_GROUP = "_opens_group"
 
 
@@ -57,8 +59,7 @@ def map_whole_groups(
             firsts = np.flatnonzero(groups[_OPENS_GROUP].to_numpy())
             yield from function(groups.drop_columns(_OPENS_GROUP), firsts).to_batches()
 
-    spark = rows.sparkSession
     # A stated number of tasks is not coalesced by bytes, which say little about the time spent in Python.
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = task_count(rows.sparkSession)
     opens_group = F.row_number().over(Window.partitionBy(*keys).orderBy(order_by)) == 1
     return rows.repartition(tasks, *keys).withColumn(_OPENS_GROUP, opens_group).mapInArrow(apply, schema)

@@ -1,4 +1,4 @@
-"""Submitting independent Spark actions side by side, so that small ones do not leave the cluster idle."""
+"""Keeping all cores busy: numbers of tasks, and independent actions submitted side by side."""
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -6,6 +6,22 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks for a shuffle that must not be sized by its bytes: the session's, but one per core at least.
+
+    On a single machine, Spark's default of 200 is ignored.
+    """
+    default = "1" if is_single_machine(spark) else spark.conf.get(SHUFFLE_PARTITIONS)
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS, default)))
+
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
     """Run the actions at once, under the caller's job group, and return their results in order."""

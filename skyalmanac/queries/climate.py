@@ -1,11 +1,9 @@
 """Questions about the daily observations."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyalmanac.jobs import weather
-from skyalmanac.operators import audits, climate, stations
-from skyalmanac.operators.homogenize import homogenize_tmax
+from skyalmanac.operators import audits, climate, homogenize, stations
 from skyalmanac.plans.lineage import work_folder
 from skyalmanac.sources.tables import read_table
 
@@ -88,19 +86,12 @@ def daily_quality_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def homogenize_tmax_series(spark: SparkSession, root: str) -> DataFrame:
     """Monthly maximum temperatures with the level shifts of moves and new instruments removed."""
-    return homogenize_tmax(_obs(spark, root), read_table(spark, root, "daily_stations"))
+    return homogenize.homogenize_tmax(_obs(spark, root), read_table(spark, root, "daily_stations"))
 
 
 def homogenized_warming_rate(spark: SparkSession, root: str) -> DataFrame:
     """The long-term warming of every station with at least ten years, after removing level shifts."""
-    months = homogenize_tmax_series(spark, root).select(
-        "station_id",
-        F.year("month_start").alias("obs_year"),
-        F.month("month_start").alias("obs_month"),
-        F.col("day_count").alias("days"),
-        F.col("homogenized_tmax_c").alias("mean_c"),
-    )
-    return climate.warming_rate(months)
+    return homogenize.homogenized_warming_rate(homogenize_tmax_series(spark, root))
 
 
 def climate_zones(spark: SparkSession, root: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Reading arriving files as a stream, and starting the queries that consume them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from skyalmanac.plans.parallel import SHUFFLE_PARTITIONS, task_count
 from skyalmanac.sources import storage
 from skyalmanac.sources.schemas import SCHEMAS
 from skyalmanac.sources.text import UTF8, base_name, decoded, file_options, find_archive, named_like, split_documents
@@ -15,6 +17,19 @@ _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Fill in settings that the session leaves open, for as long as it takes a starting query to copy them."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 @dataclass(frozen=True)
 class Feed:
     """Where files arrive and how they are taken up.
@@ -61,15 +76,9 @@ class Feed:
 
         State never expires, so it is kept in RocksDB, off the heap, unless the session names another store.
         """
-        writer = rows.writeStream.outputMode("update").foreachBatch(take_batch)
-        settings = rows.sparkSession.conf
-        if settings.get(_STATE_STORE_SETTING, None):
-            return self.start(writer, target, name)
-        settings.set(_STATE_STORE_SETTING, _ROCKSDB)
-        try:
-            return self.start(writer, target, name)
-        finally:
-            settings.unset(_STATE_STORE_SETTING)
+        spark = rows.sparkSession
+        with _unless_set(spark, {_STATE_STORE_SETTING: _ROCKSDB, SHUFFLE_PARTITIONS: str(task_count(spark))}):
+            return self.start(rows.writeStream.outputMode("update").foreachBatch(take_batch), target, name)
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         reader = spark.readStream

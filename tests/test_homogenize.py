@@ -7,10 +7,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from skyalmanac.operators.homogenize import homogenize_tmax
+from skyalmanac.operators.homogenize import homogenize_tmax, homogenized_warming_rate
 from skyalmanac.plans.columns import small_frame
 from skyalmanac.sources.schemas import SCHEMAS
 from skyalmanac.sources.tables import read_table
+from tests.helpers import rows
 from tests.odd_tables import observation
 
 MONTHS = [date(year, month, 1) for year in range(2000, 2012) for month in range(1, 13)]
@@ -20,7 +21,7 @@ REMOTE, UNLISTED = "AU0", "ZZ0"
 
 
 @pytest.fixture(scope="module")
-def series(spark):
+def homogenized(spark):
     rng = random.Random(7)
     # The whole region warms abruptly in 2005, which is weather and no break.
     weather = {month: rng.gauss(0, 1.5) + 2 * (month.year >= 2005) for month in MONTHS}
@@ -40,7 +41,12 @@ def series(spark):
                 values = [0] * 25
             obs += [observation(station, month.replace(day=day), "TMAX", value) for day, value in enumerate(values, 1)]
     stations = small_frame(spark, [(name, *place) for name, place in places.items()], STATIONS)
-    return homogenize_tmax(small_frame(spark, obs + obs[:500], SCHEMAS["daily_obs"]), stations).toPandas()
+    return homogenize_tmax(small_frame(spark, obs + obs[:500], SCHEMAS["daily_obs"]), stations)
+
+
+@pytest.fixture(scope="module")
+def series(homogenized):
+    return homogenized.toPandas()
 
 
 def test_exactly_the_planted_breaks_are_found(series):
@@ -59,6 +65,11 @@ def test_earlier_months_are_moved_to_the_latest_level(series):
         assert month.homogenized_tmax_c == month.tmax_c + month.adjustment_c
 
 
+def test_shifted_stations_end_with_the_trend_of_their_neighbours(homogenized):
+    rates = dict(rows(homogenized_warming_rate(homogenized), "station_id", "warming_c_per_decade"))
+    assert [rates["GM0"], rates["GM1"]] == pytest.approx([rates["GM5"]] * 2, abs=0.2)
+
+
 def test_stations_without_neighbours_are_kept_as_they_are(series):
     alone = series[series.station_id.isin([REMOTE, UNLISTED])]
     assert len(alone) == 2 * len(MONTHS)
