@@ -1,6 +1,7 @@
 """The command line: ``python -m skyalmanac <command> …``."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -237,6 +238,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("skyalmanac").setLevel(logging.INFO)
     try:
         output = args.run(SparkSession.getActiveSession() or build_session(args.master), args)
     except (MalformedLinesError, FileExistsError) as error:

@@ -61,7 +61,13 @@ def split_at_commas(text: Column) -> Column:
     return F.split(F.when(text.rlike(r"\A[!-~]*+\z"), text).otherwise(unpadded), ",")
 
 
+def split_at_white_space(text: Column) -> Column:
+    """The pieces of the text between runs of white space. Plain ASCII is split without a regular expression."""
+    at_any = F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+"), 0)
+    return F.when(text.rlike(r"\A[ -~]*+\z"), F.array_remove(F.split(text, " "), "")).otherwise(at_any)
+
+
 def comma_field(text: Column, number: int) -> Column:
-    """Field ``number`` (from 1) of comma-separated text, trimmed; empty if there are fewer fields."""
-    field = f"{SPACE}*+((?:[^,]*[^,{WHITE_SPACE}])?)"
-    return F.regexp_extract(text, rf"\A(?:[^,]*+,){{{number - 1}}}{field}", 1)
+    """Field ``number`` (from 1) of comma-separated text, not trimmed; empty if there are fewer fields."""
+    long_enough = F.concat(text, F.lit("," * number))
+    return F.substring_index(F.substring_index(long_enough, ",", number), ",", -1)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyalmanac.functions.strings import WHITE_SPACE, comma_field, parse_decimal, split_at_commas
+from skyalmanac.functions.strings import comma_field, parse_decimal, split_at_commas, split_at_white_space, strip
 from skyalmanac.plans.columns import compute_once
 from skyalmanac.sources.text import read_lines
 
@@ -28,7 +28,7 @@ def parse_messages(lines: DataFrame) -> DataFrame:
     return split.where(F.size("_fields") == REQUIRED_MESSAGE_FIELDS).select(
         "file_name",
         "line_no",
-        comma_field(line, MESSAGE_FIELDS["msg_type"]).alias("msg_type"),
+        strip(comma_field(line, MESSAGE_FIELDS["msg_type"])).alias("msg_type"),
         *[F.get("_fields", MESSAGE_FIELDS[name] - 1).alias(name) for name in _TEXTS],
         *[parse_decimal(comma_field(line, MESSAGE_FIELDS[name])).alias(name) for name in _POSITION],
     )
@@ -37,8 +37,8 @@ def parse_messages(lines: DataFrame) -> DataFrame:
 def parse_track_points(lines: DataFrame) -> DataFrame:
     """One row per line with a decimal position. A line splits at commas if it has one, else at white space."""
     line = F.col("line_text")
-    at_spaces = F.regexp_extract_all(line, F.lit(f"[^{WHITE_SPACE}]+"), 0)
-    split = compute_once(lines, _fields=F.when(line.contains(","), split_at_commas(line)).otherwise(at_spaces))
+    pieces = F.when(line.contains(","), split_at_commas(line)).otherwise(split_at_white_space(line))
+    split = compute_once(lines, _fields=pieces)
     fields = {name: F.get("_fields", number - 1) for name, number in TRACK_FIELDS.items()}
     located = compute_once(split, **{name: parse_decimal(fields[name]) for name in _POSITION})
     return located.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(

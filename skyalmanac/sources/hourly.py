@@ -5,18 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyalmanac.functions.dates import DATE_DIGITS, date_from_digits, parse_compact_date
+from skyalmanac.functions.dates import DATE_DIGITS, date_from_digits, month_start, parse_compact_date
 from skyalmanac.functions.measures import MISSING_READING
-from skyalmanac.functions.strings import (
-    DECIMAL,
-    INTEGER,
-    blank_non_ascii,
-    characters,
-    padded,
-    parse_decimal,
-    parse_integer,
-    strip,
-)
+from skyalmanac.functions.strings import DECIMAL, INTEGER, blank_non_ascii, padded, parse_decimal, parse_integer, strip
 from skyalmanac.plans.columns import compute_once
 from skyalmanac.sources.formats import LineFormat
 
@@ -84,17 +75,20 @@ class HourlyReadings(LineFormat):
 
     def convert(self, lines: DataFrame) -> DataFrame:
         split = compute_once(lines, _fields=F.split(blank_non_ascii(F.col("line_text")), ";", 6))
-        station_id, padded_stamp, quality, temperature, humidity = (F.get("_fields", index) for index in range(5))
-        stamp = F.regexp_extract(padded_stamp, "[0-9]+", 0)
+        station_id, stamp, quality, temperature, humidity = (F.get("_fields", index) for index in range(5))
+        year, month, day, hour = (
+            (F.floor(stamp.try_cast("long") / 10**digits_after) % 10**digits).cast("int")
+            for digits, digits_after in ((4, 6), (2, 4), (2, 2), (2, 0))
+        )
         missing = F.lit(self.missing).cast("double")
         return split.withColumns(
             {
                 "station_id": station_id.try_cast("long"),
-                "obs_date": date_from_digits(characters(stamp, 1, 8)),
-                "obs_hour": characters(stamp, 9, 10).try_cast("int"),
+                "obs_date": F.date_add(month_start(year, month), day - 1),
+                "obs_hour": hour,
                 "quality": quality.try_cast("int"),
                 "temp_c": F.nullif(temperature.try_cast("double"), missing),
                 "humidity": F.nullif(humidity.try_cast("double"), missing),
-                "obs_year": characters(stamp, 1, 4).try_cast("int"),
+                "obs_year": year,
             }
         ).drop("_fields")

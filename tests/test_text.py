@@ -61,6 +61,7 @@ def test_counts_are_the_same_for_whole_texts_and_for_passages(spark, texts):
 @given(
     texts=st.lists(st.text(st.sampled_from([*",,,,a1é🌦" * 5, *WHITE_SPACE]), max_size=12), min_size=100, max_size=200)
 )
+@example(texts=["", " ", " a  b ", "a,b", "a, b ,"])
 def test_trimming_and_splitting_agree_with_python(spark, texts):
     line = F.col("full_text")
     parsed = rows(
@@ -68,11 +69,12 @@ def test_trimming_and_splitting_agree_with_python(spark, texts):
         strings.strip(line),
         strings.is_blank(line),
         strings.split_at_commas(line),
+        strings.split_at_white_space(line),
         strings.comma_field(line, 2),
     )
     for each, found in zip(texts, parsed):
         fields = [field.strip() for field in each.split(",")]
-        assert found == (each.strip(), not each.strip(), fields, [*fields, ""][1])
+        assert found == (each.strip(), not each.strip(), fields, each.split(), [*each.split(","), ""][1])
 
 
 def test_only_plain_numbers_are_numbers(spark):
