@@ -41,10 +41,14 @@ def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CHUNK) -
     """
     merges = []
     edges = checkpoint(edges.select("a", "b").where(F.col("a") != F.col("b")).distinct())
-    while not merges or not edges.isEmpty():
-        offers = edges.mapInArrow(partial(_local_roots, chunk_edges), "node bigint, root bigint, rank bigint")
+    while (remaining := edges.count()) or not merges:
+        # The fuller a chunk, the more of the graph it contracts.
+        chunks = edges.coalesce(remaining // chunk_edges + 1)
+        offers = chunks.mapInArrow(partial(_local_roots, chunk_edges), "node bigint, root bigint, rank bigint")
         roots = checkpoint(offers.groupBy("node").agg(F.min_by("root", "rank").alias("root")))
         merges.append(roots)
+        if remaining < chunk_edges:
+            break
         for end in ("a", "b"):
             edges = edges.join(roots.toDF(end, "root"), end).drop(end).withColumnRenamed("root", end)
         between_roots = edges.where(F.col("a") != F.col("b"))

@@ -1,6 +1,6 @@
 """Control over how often a column is computed, and frames of parameters."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +19,19 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, even where the body uses it inside a loop over an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a helper column that no column of ``rows`` has."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few parameters or figures as a frame whose size Spark knows and that needs no Python worker."""
     struct = StructType.fromDDL(schema)

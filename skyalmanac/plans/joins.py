@@ -1,9 +1,10 @@
-"""Joins that broadcast one side only after counting it, and shuffle otherwise."""
+"""Joins that broadcast one side only after counting it, and joins that spread a hot key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyalmanac.plans.lineage import checkpoint
+from skyalmanac.plans.parallel import task_count
 
 BROADCAST_ROWS = 200_000
 PUSHED_KEYS = 200
@@ -27,3 +28,13 @@ def join_selection(facts: DataFrame, selection: DataFrame, key: str, max_keys: i
     if len(keys) > max_keys:
         return facts.join(selection, key)
     return facts.where(F.col(key).isin(keys)).join(F.broadcast(selection), key)
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, key: str, salt: Column | str, how: str = "inner") -> DataFrame:
+    """Join rows to a table with one row per key, dealing each key's rows out over the tasks by ``salt``.
+
+    A row of ``lookup`` is copied only for the salts that occur with its key. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), F.lit(task_count(rows.sparkSession))))
+    copies = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")

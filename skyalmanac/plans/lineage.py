@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyalmanac.plans.parallel import is_single_machine
+from skyalmanac.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -32,3 +35,29 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, so that later steps never redo them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    # Small row groups keep the writers' buffers small and let many tasks read one file.
+    rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table: compressed, and readable column by column."""
+    return _write_and_read(rows, work_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def stored_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows as a stored table that is removed again when the block succeeds."""
+    with storage.new_path(rows.sparkSession, f"{shared_folder(rows.sparkSession)}/rows-") as path:
+        yield _write_and_read(rows, path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk that finished shuffles hold, before the next large one begins.
+
+    Spark drops a shuffle's files once its plan is garbage, but by default looks for that only every half hour.
+    """
+    spark._jvm.System.gc()

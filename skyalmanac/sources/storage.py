@@ -30,6 +30,12 @@ def size_in_bytes(spark: SparkSession, uri: str) -> int:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).getLen()
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def entry_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in a folder that match a glob pattern; none if the folder does not exist."""
     system, location = _locate(spark, folder)
