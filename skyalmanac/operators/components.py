@@ -15,6 +15,16 @@ from skyalmanac.plans.lineage import checkpoint
 EDGES_PER_CHUNK = 1_000_000
 
 
+def lowest_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes 0, 1, 2 and so on, the lowest node that the edges ``a``-``b`` connect it to."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _local_roots(chunk_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node of a chunk of edges, the node of lowest rank that it reaches inside the chunk.
 
@@ -23,12 +33,7 @@ def _local_roots(chunk_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterato
     for edges in in_chunks(batches, chunk_edges):
         ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
         ranks, first, index = np.unique(pd.util.hash_array(ends).view(np.int64), return_index=True, return_inverse=True)
-        a, b = np.split(index, 2)
-        root = np.arange(len(ranks))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
+        root = lowest_reachable(*np.split(index, 2), len(ranks))
         yield pa.record_batch([ends[first], ends[first[root]], ranks[root]], ["node", "root", "rank"])
 
 
