@@ -42,6 +42,13 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_border)
 
 
+def recurring(keys: np.ndarray) -> np.ndarray:
+    """The places of the keys that occur more than once."""
+    order = np.argsort(keys)
+    sizes = np.diff(run_offsets(keys[order]))
+    return order[np.repeat(sizes > 1, sizes)]
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of 64-bit integers: the finaliser of SplitMix64."""
     values = values.view(np.uint64)
@@ -60,6 +67,16 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """A view that has, at each position, the eight bytes from there on as a little-endian integer."""
+    return np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
+
+
+def lower_ascii(data: np.ndarray) -> np.ndarray:
+    """The bytes with A to Z in lower case."""
+    return np.frombuffer(data.tobytes().lower(), np.uint8)
+
+
 def binaries(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of the items between each two offsets."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64) * items.itemsize), pa.py_buffer(items.view(np.uint8))]
@@ -95,7 +112,8 @@ def split_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -
 
 
 def chunk_slices(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Slices that cover an array of texts or lists, each of one row or of at most ``size`` bytes or items."""
+    """Slices that cover texts, lists or structs that begin with one: each is one row, or at most ``size`` long."""
+    values = values.field(0) if pa.types.is_struct(values.type) else values
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     offsets, start = offsets_of(measure(values).to_numpy()), 0
     while start < len(values):

@@ -1,10 +1,11 @@
 """The corpus operators with their production settings, applied to the ``documents`` table of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyalmanac.llm import exact_dedup, mixing, pieces, token_files
-from skyalmanac.llm.corpus import read_corpus
+from skyalmanac.llm import exact_dedup, licenses, mixing, near_dedup, pieces, pii, substring_dedup, token_files, toxicity
+from skyalmanac.llm.corpus import read_corpus, whole_text
+from skyalmanac.llm.toxicity_model import ToxicityModel
 from skyalmanac.llm.vocabularies import vocabulary_path
 from skyalmanac.plans.lineage import work_folder
 from skyalmanac.sources.tables import read_table
@@ -28,6 +29,37 @@ def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def _listed(spans: str) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's count of strict matches by kind, their digest, and all its spans as ``kind:start:end``."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("strict_spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return pii.find_personal_data(read_corpus(spark, sf_dir)).select(
+        "doc_id",
+        *map(count, pii.STRICT_KINDS),
+        F.sha2(_listed("strict_spans"), 256).alias("base_sha256"),
+        _listed("spans").alias("spans"),
+    )
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """The classifier learned from the folder's ``labels``, without those that are held out."""
+    labels = read_table(spark, sf_dir, "labels").where(~toxicity.is_held_out())
+    return toxicity.train(read_table(spark, sf_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was kept from the classifier."""
+    scored = toxicity.score(read_corpus(spark, sf_dir), toxicity_model(spark, sf_dir))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", toxicity.is_held_out().alias("held_out"), "score", predicted)
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document, using none more than twice."""
     measured = mixing.measure(read_corpus(spark, sf_dir))
@@ -37,6 +69,23 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counted.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.75 between sets of five-word shingles."""
+    groups = near_dedup.near_duplicate_groups(read_corpus(spark, sf_dir))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies under 50-byte strings of earlier ones, and the digest of what is left."""
+    return substring_dedup.remove_repeats(read_corpus(spark, sf_dir)).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, the one with the same text that stays: that with the largest id.
 
@@ -59,3 +108,14 @@ def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, sf_dir, "documents"), folder, encoder, END_ID)
     written = token_files.read_token_files(spark, folder, packed=True)
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's best-covered license notice, if any, with its place, and all the licenses that it names."""
+    best = F.get("notices", (F.array_position("notices.coverage", F.array_max("notices.coverage")) - 1).cast("int"))
+    return licenses.scan_licenses(read_corpus(spark, sf_dir)).select(
+        "doc_id",
+        F.size("notices").cast("long").alias("n_notices"),
+        *[best[field].alias(field) for field in ("license", "coverage", "start", "end")],
+        F.array_join(F.array_sort(F.array_distinct("notices.license")), ",").alias("licenses"),
+    )
