@@ -58,6 +58,13 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
             yield number, message[position - size : position]
 
 
+def _decoded(raw: bytes) -> str:
+    try:
+        return raw.decode()
+    except UnicodeDecodeError:
+        return raw.decode(errors="surrogateescape").translate(_REPLACE_STRAY_BYTES)
+
+
 def _require_supported(model: bytes) -> None:
     parts = list(_fields(model))
     trainer, normalizer = (dict(_fields(dict(parts).get(part, b""))) for part in (_TRAINER, _NORMALIZER))
@@ -157,13 +164,14 @@ class PieceModel:
         data, offsets = flat_bytes(self._surfaces.take(ids))
         borders = offsets[first_ids]
         first_visible = np.searchsorted(offsets, borders, "right") - 1
+        # The bytes on the two sides of a control id never form one character.
+        controls = np.flatnonzero(np.diff(offsets) == 0)
+        breaks = np.split(offsets[controls], np.searchsorted(controls, first_ids[1:]))
         texts = []
-        for start, end, first in zip(borders, borders[1:], first_visible):
-            raw = data[start + (start < end and ids[first] in self._opens_word) : end].tobytes()
-            try:
-                texts.append(raw.decode())
-            except UnicodeDecodeError:
-                texts.append(raw.decode(errors="surrogateescape").translate(_REPLACE_STRAY_BYTES))
+        for start, end, first, own_breaks in zip(borders, borders[1:], first_visible, breaks):
+            start += start < end and ids[first] in self._opens_word
+            cuts = [start, *own_breaks[own_breaks > start], end]
+            texts.append("".join(_decoded(data[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])))
         return pa.array(texts, pa.string())
 
 
