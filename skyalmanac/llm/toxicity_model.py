@@ -17,19 +17,21 @@ import pyarrow.compute as pc
 
 from skyalmanac.llm import arrays, recurrent
 
-WINDOW_WORDS = 32
-WINDOW_STRIDE = 24
-_GRAM_BYTES = (4, 5, 6)
+WINDOW_WORDS = 96
+WINDOW_STRIDE = 80
+_GRAM_BYTES = (4, 6, 8)
 _WORD_BYTES = arrays.byte_class(b"abcdefghijklmnopqrstuvwxyz0123456789*@$" + bytes(range(128, 256)))
 _WIDTH = 4
 _HIDDEN = 8
 _MOST_FEATURES = 100_000
 _FOLDS = 10
 _PRIOR_COUNT = 20
-_ROUNDS, _STEPS_PER_ROUND = 4, 75
+_ROUNDS, _STEPS_PER_ROUND = 3, 70
 _TOXIC_PER_STEP, _CLEAN_PER_STEP = 24, 72
-_NETWORK_RATE, _VECTOR_RATE = 0.02, 0.05
-_WINDOWS_AT_ONCE = 1024
+_NETWORK_RATE, _VECTOR_RATE = 0.02, 0.02
+# Noise on the inputs keeps the network from knowing its few toxic windows by heart.
+_INPUT_NOISE = 0.2
+_WINDOWS_AT_ONCE = 512
 
 
 class _Words(NamedTuple):
@@ -119,7 +121,7 @@ class _Input:
         """How much likelier each feature is in toxic texts, shrunk towards no difference where it is rare."""
         shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
         clean, toxic = np.log(counts / shares + _PRIOR_COUNT)
-        return np.append((toxic - clean)[:-1], 0).astype(np.float32)
+        return np.append(np.maximum(toxic - clean, 0)[:-1], 0).astype(np.float32)
 
     def table(self) -> np.ndarray:
         """The finished vectors of all features."""
@@ -173,7 +175,9 @@ class _Training:
         learned, lines = [part.learned(words) for part in self._inputs], []
         for part, (vectors, _) in zip(self._inputs, learned):
             lines += [part.evidence_by_fold[self._folds[texts], windows.T], *vectors[:, places]]
-        logits, backward = recurrent.forward(self._weights, np.stack(lines, axis=1), learn=True)
+        inputs = np.stack(lines, axis=1)
+        inputs += _INPUT_NOISE * self._random.standard_normal(inputs.shape, np.float32)
+        logits, backward = recurrent.forward(self._weights, inputs, learn=True)
         gradients, d_inputs = backward((recurrent.sigmoid(logits) - self._toxic[texts]) / len(texts))
         self._optimiser.step(gradients, rate)
         for (_, descend), d_lines in zip(learned, np.split(d_inputs.swapaxes(0, 1), len(learned))):
