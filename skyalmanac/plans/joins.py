@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyalmanac.plans.columns import small_frame
 from skyalmanac.plans.lineage import checkpoint
 from skyalmanac.plans.parallel import task_count
 
 BROADCAST_ROWS = 200_000
 PUSHED_KEYS = 200
+# Salts are hashed to tasks, so it takes several for each to spread a key evenly.
+_SALTS_PER_TASK = 3
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -24,17 +27,27 @@ def join_selection(facts: DataFrame, selection: DataFrame, key: str, max_keys: i
 
     A short selection also becomes a filter on the scan, so that Parquet skips the row groups of all other keys.
     """
-    keys = [row[key] for row in selection.select(key).limit(max_keys + 1).collect()]
-    if len(keys) > max_keys:
+    found = selection.limit(max_keys + 1).collect()
+    if len(found) > max_keys:
         return facts.join(selection, key)
-    return facts.where(F.col(key).isin(keys)).join(F.broadcast(selection), key)
+    known = small_frame(facts.sparkSession, found, selection.schema.toDDL())
+    return facts.where(F.col(key).isin([row[key] for row in found])).join(F.broadcast(known), key)
 
 
 def join_salted(rows: DataFrame, lookup: DataFrame, key: str, salt: Column | str, how: str = "inner") -> DataFrame:
-    """Join rows to a table with one row per key, dealing each key's rows out over the tasks by ``salt``.
+    """Join rows to a table with few rows per key, dealing each key's rows out over the tasks by ``salt``.
 
     A row of ``lookup`` is copied only for the salts that occur with its key. ``rows`` is read twice.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), F.lit(task_count(rows.sparkSession))))
+    salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), F.lit(salts)))
     copies = salted.select(key, "_salt").distinct().join(lookup, key)
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, salt: Column | str, how: str = "inner") -> DataFrame:
+    """Broadcast a narrow table with few rows per key if it is counted small, and otherwise :func:`join_salted` it."""
+    lookup = checkpoint(lookup)
+    if lookup.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, how)
+    return join_salted(rows, lookup, key, salt, how)

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from skyalmanac.plans.parallel import is_single_machine
+from skyalmanac.session import unless_set
 from skyalmanac.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -61,3 +62,13 @@ def release_shuffles(spark: SparkSession) -> None:
     Spark drops a shuffle's files once its plan is garbage, but by default looks for that only every half hour.
     """
     spark._jvm.System.gc()
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Within the block, free the disk that a query's shuffles hold as soon as it ends.
+
+    By default they stay until the plan is collected as garbage, which may take half an hour.
+    """
+    with unless_set(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        yield

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyalmanac.plans.joins import broadcast_if_small
-from skyalmanac.plans.lineage import checkpoint
+from skyalmanac.plans.lineage import checkpoint, stored
 
 Ordering = Sequence[Column | str]
 
@@ -48,13 +48,13 @@ def number_by_position(
     """Number each group's rows from 1 by an integer that is unique in the group, such as a line number.
 
     Rows are ranked in blocks of ``block_size`` positions and then shifted by the sizes of the earlier blocks.
-    The grouping columns must not be null.
+    The ranks are stored, so ``rows`` is computed once. The grouping columns must not be null.
     """
     block = [*within, "_block"]
     rows = rows.withColumn("_block", F.floor(F.col(position) / block_size))
-    sizes = rows.groupBy(*block).agg(F.count("*").alias("_size"))
+    ranked = stored(rows.withColumn(name, F.row_number().over(Window.partitionBy(*block).orderBy(position))))
+    sizes = ranked.groupBy(*block).agg(F.count("*").alias("_size"))
     shifts = sizes.select(*block, _rows_before(within, "_block").alias("_shift")).where(F.col("_shift") > 0)
-    ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*block).orderBy(position)))
     number = F.col(name) + F.coalesce("_shift", F.lit(0))
     return ranked.join(shifts, block, "left").withColumn(name, number).drop("_block", "_shift")
 

@@ -24,10 +24,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def size_in_bytes(spark: SparkSession, uri: str) -> int:
-    """The size of a file that a scan reports among its inputs."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).getLen()
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file of exactly this name."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
@@ -45,6 +45,24 @@ def entry_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[st
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def any_entry(spark: SparkSession, folder: str, prefix: str) -> str | None:
+    """One name in a folder that begins with the prefix, found without listing the others."""
+    system, location = _locate(spark, folder)
+    if system.exists(location):
+        entries = system.listStatusIterator(location)
+        while entries.hasNext():
+            if (name := entries.next().getPath().getName()).startswith(prefix):
+                return name
+    return None
+
+
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Give a file a new path on the same storage."""
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, destination)[1]):
+        raise OSError(f"cannot move {path} to {destination}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it exists."""
     system, location = _locate(spark, path)
