@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from skyalmanac.jobs import appends, flights, imports, integers, merges, texts, weather
-from skyalmanac.jobs.quarantine import MalformedLinesError
+from skyalmanac.jobs.quarantine import DeliveryError
 from skyalmanac.queries.catalog import all_queries
 from skyalmanac.session import build_session
 from skyalmanac.sources.daily import DailyObservations, DailyStations
@@ -71,11 +71,18 @@ def import_whole_files(spark: SparkSession, args: Arguments) -> Output:
 
 
 def import_listed(spark: SparkSession, args: Arguments) -> Output:
-    """Append the files of the delivery's listed stations in batches; run it again to resume."""
+    """Append the files of the delivery's listed stations in batches; the same delivery again only resumes."""
     listed = _adjusted(DailyStations(), args).ingest(spark, args.source)
     line_format = _adjusted(DailyObservations(), args)
     return appends.import_listed_stations(
-        spark, args.source, args.target, listed, args.on_error, args.batch_size, line_format=line_format
+        spark,
+        args.source,
+        args.target,
+        listed,
+        args.on_error,
+        args.batch_size,
+        args.files_per_batch,
+        line_format=line_format,
     )
 
 
@@ -144,7 +151,7 @@ def stream(spark: SparkSession, args: Arguments) -> Output:
     """Take up arriving files and keep a table up to date; run it again to resume."""
     feed = Feed(args.source, args.every, args.files_per_batch)
     if args.job == "daily-import":
-        wait_for(*live_weather.stream_daily_import(spark, feed, args.target))
+        wait_for(live_weather.stream_daily_import(spark, feed, args.target))
     elif args.job == "frost-days":
         wait_for(live_weather.stream_frost_days(spark, feed, args.target))
     elif args.job == "aircraft-per-hour":
@@ -195,7 +202,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     for run in (import_daily, import_hourly, import_whole_files):
         command(run, "source", "target", is_delivery=True)
-    command(import_listed, "source", "target", is_delivery=True).add_argument("--batch-size", type=int, default=30)
+    added = command(import_listed, "source", "target", is_delivery=True)
+    added.add_argument("--batch-size", type=int, default=30)
+    added.add_argument("--files-per-batch", type=int, default=1)
     command(import_sorted, "source", "target", is_delivery=True).add_argument("--table", required=True)
 
     added = command(merge, "source", "target", is_delivery=True)
@@ -242,7 +251,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("skyalmanac").setLevel(logging.INFO)
     try:
         output = args.run(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (MalformedLinesError, FileExistsError) as error:
+    except (DeliveryError, FileExistsError) as error:
         raise SystemExit(f"skyalmanac: {error}") from error
     for name, table in ({"result": output} if isinstance(output, DataFrame) else output or {}).items():
         print(name)

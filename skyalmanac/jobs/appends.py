@@ -3,20 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyalmanac.jobs.quarantine import Delivery, OnError, load_checked, quarantine_path
+from skyalmanac.jobs.quarantine import OnError, checked, quarantine_path
 from skyalmanac.operators.sets import membership, tally
 from skyalmanac.operators.stations import stations_without_files
-from skyalmanac.plans.joins import broadcast_if_small
+from skyalmanac.plans.joins import join_lookup
 from skyalmanac.plans.numbering import number_pieces, number_rows, sort_into_pieces
 from skyalmanac.plans.parallel import task_count
 from skyalmanac.sources import storage
 from skyalmanac.sources.daily import DailyObservations, station_file
-from skyalmanac.sources.partitioned import PartitionedTable
-from skyalmanac.sources.schemas import SCHEMAS, column_names
-from skyalmanac.sources.tables import append_table, table_path, write_table, write_tables
+from skyalmanac.sources.schemas import column_names
+from skyalmanac.sources.tables import append_once, append_table, table_path, write_table, write_tables
 from skyalmanac.sources.text import read_file_names
 
 STATION_ORDER = ["station_id", "element_code", "obs_date", "obs_value"]
+_OUTPUT_FILE = ["batch_no", "file_no"]
+
+
+def _delivery_id(lines: DataFrame) -> str:
+    """A name that follows from the names and the content of a delivery's files, wherever they lie."""
+    checksum = F.sum(F.xxhash64("file_name", "line_text").cast("decimal(38, 0)"))
+    return f"{int(lines.agg(checksum).first()[0] or 0) % 2**64:016x}"
 
 
 def _recorded_batches(batches: DataFrame, path: str) -> DataFrame:
@@ -26,7 +32,7 @@ def _recorded_batches(batches: DataFrame, path: str) -> DataFrame:
         return write_table(batches, path)
     recorded = spark.read.schema(batches.schema).parquet(path)
     if not tally(recorded, batches).where(membership() != "both").isEmpty():
-        raise ValueError(f"{path} records an import of other stations or batches; give this one a target of its own")
+        raise ValueError(f"{path} records an import of this delivery with other stations or batches")
     return recorded
 
 
@@ -37,46 +43,44 @@ def import_listed_stations(
     stations: DataFrame,
     on_error: OnError = "quarantine",
     batch_size: int = 30,
+    files_per_batch: int = 1,
     batches_per_commit: int = 10_000,
     line_format: DailyObservations = DailyObservations(),
 ) -> DataFrame:
-    """Append the files of the listed stations to ``daily_obs``, as one Parquet file per batch of stations.
+    """Append the files of the listed stations to ``daily_obs``, as at most ``files_per_batch`` files per batch.
 
     Returns ``batch_no`` and ``record_count`` of every listed station; both are null if it has no file.
 
-    Each batch is a partition of the table, so the table itself says which batches are done, and a job that is started
-    again after a stop does only the others. Batches are written in parallel and committed ``batches_per_commit`` at a
-    time, which is the most that a stop can cost.
+    A delivery is known by its content. One that differs in any line is appended to the earlier ones, and one that is
+    offered again, as after a stop, adds only the batches that are missing. Batches are written in parallel and
+    committed ``batches_per_commit`` at a time, which is the most that a stop can cost.
     """
-    if batch_size < 1 or batches_per_commit < 1:
-        raise ValueError("batch_size and batches_per_commit must be positive")
+    if min(batch_size, files_per_batch, batches_per_commit) < 1:
+        raise ValueError("batch_size, files_per_batch and batches_per_commit must be positive")
+    path, lines = table_path(target, line_format.table), line_format.read(spark, source)
+    delivery = _delivery_id(lines)
     listed = stations.select("station_id").distinct().withColumn("file_name", station_file(F.col("station_id")))
     present = listed.join(read_file_names(spark, source, line_format.archive, line_format.files), "file_name")
-    batch_no = F.floor((F.col("list_no") - 1) / batch_size).cast("int").alias("batch_no")
-    planned = number_rows(present, ["station_id"]).select("station_id", "file_name", batch_no)
-    batches = _recorded_batches(planned, table_path(target, "daily_obs_batches")).drop("station_id")
-
-    schema = f"{SCHEMAS[line_format.table]}, file_name string, batch_no int"
-    table = PartitionedTable(spark, table_path(target, line_format.table), schema, "batch_no")
-    lines = line_format.read(spark, source)
-
-    def append_missing_batches() -> None:
-        pending = batches.join(table.read().select("batch_no").distinct(), "batch_no", "left_anti")
-        commit_no = F.floor(F.col("batch_no") / batches_per_commit)
-        commits = pending.groupBy(commit_no).agg(F.min("file_name"), F.max("file_name"))
-        for number, first_file, last_file in sorted(commits.collect()):
-            in_range = lines.where(F.col("file_name").between(first_file, last_file))
-            chosen = in_range.join(pending.where(commit_no == number), "file_name")
+    batch_no = F.floor((F.col("list_no") - 1) / batch_size).cast("int")
+    numbers = {"batch_no": batch_no, "commit_no": F.floor(batch_no / batches_per_commit)}
+    planned = number_rows(present, ["station_id"]).withColumns(numbers).select("file_name", *numbers)
+    batches = _recorded_batches(planned, f"{path}/_deliveries/{delivery}")
+    commits = batches.agg(F.max("commit_no") + 1).first()[0] or 0
+
+    listed_lines = join_lookup(lines, batches, "file_name", salt="line_no")
+    with checked(listed_lines, line_format, quarantine_path(target, line_format.table), on_error) as outcome:
+        accepted = outcome.accepted.withColumn("file_no", F.pmod(F.xxhash64("line_text"), F.lit(files_per_batch)))
+        for commit_no in range(commits):
             # Lines are brought together before they are unpacked into thirty times as many rows.
-            by_batch = line_format.accepted(chosen).repartition(task_count(spark), "batch_no")
-            table.overwrite_partitions(line_format.convert(by_batch))
+            chosen = accepted.where(F.col("commit_no") == commit_no)
+            obs = line_format.convert(chosen.repartition(task_count(spark), *_OUTPUT_FILE))
+            columns = [*column_names(line_format.table), "file_name", *_OUTPUT_FILE]
+            append_once(obs.select(columns), path, f"{delivery}-{commit_no}", file_per=_OUTPUT_FILE)
 
-    listed_lines = lines.join(batches, "file_name", "left_semi")
-    delivery = Delivery(listed_lines, line_format, quarantine_path(target, line_format.table))
-    load_checked(delivery, on_error, append_missing_batches)
-    records = table.read().groupBy("file_name").agg(F.count("*").alias("record_count"))
+    appended = spark.read.schema("file_name string").option("pathGlobFilter", f"part-{delivery}-*").parquet(path)
+    records = appended.groupBy("file_name").agg(F.count("*").alias("record_count"))
     imported = batches.join(records, "file_name", "left").fillna(0, "record_count")
-    return listed.join(imported, "file_name", "left").drop("file_name")
+    return listed.join(imported, "file_name", "left").select("station_id", "batch_no", "record_count")
 
 
 def append_sorted_by_station(obs: DataFrame, path: str) -> DataFrame:
@@ -104,11 +108,11 @@ def import_stations_sorted(
 
     Returns the ``appended`` rows, and writes and returns ``records_per_station`` and ``stations_without_files``.
     """
-    files = broadcast_if_small(stations.select(station_file(F.col("station_id")).alias("file_name")))
-    lines = line_format.read(spark, source).join(files, "file_name", "left_semi")
-    obs = line_format.parse(lines).where(station_file(F.col("station_id")) == F.col("file_name")).drop("file_name")
-    delivery = Delivery(lines, line_format, quarantine_path(target, table))
-    appended = load_checked(delivery, on_error, lambda: append_sorted_by_station(obs, table_path(target, table)))
+    files = stations.select(station_file(F.col("station_id")).alias("file_name")).distinct()
+    lines = join_lookup(line_format.read(spark, source), files, "file_name", salt="line_no")
+    with checked(lines, line_format, quarantine_path(target, table), on_error) as outcome:
+        obs = line_format.convert(outcome.accepted).where(station_file(F.col("station_id")) == F.col("file_name"))
+        appended = append_sorted_by_station(obs.drop("file_name", "line_text"), table_path(target, table))
     file_names = read_file_names(spark, source, line_format.archive, line_format.files)
     report = {
         "records_per_station": appended.groupBy("station_id").agg(F.count("*").alias("record_count")),

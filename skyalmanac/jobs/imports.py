@@ -2,22 +2,24 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyalmanac.jobs.quarantine import Delivery, LineCounts, OnError, load_all_checked, quarantine_path
+from skyalmanac.jobs.quarantine import JudgedLines, LineCounts, OnError, checked, quarantine_path
 from skyalmanac.operators.stations import max_latitude, station_coordinates
 from skyalmanac.operators.statistics import first_rows
 from skyalmanac.plans.columns import small_frame
 from skyalmanac.plans.parallel import run_together
+from skyalmanac.sources import storage
 from skyalmanac.sources.daily import Countries, DailyObservations, DailyStations, Inventory
 from skyalmanac.sources.formats import LineFormat
 from skyalmanac.sources.hourly import HourlyReadings, HourlyStations
 from skyalmanac.sources.tables import table_path, write_table, write_tables
-from skyalmanac.sources.text import UTF8, read_whole_files, scan_documents, scan_lines
+from skyalmanac.sources.text import UTF8, find_archive, read_whole_files, scan_documents, scan_lines
 
 logger = logging.getLogger(__name__)
 
@@ -33,30 +35,35 @@ class Imported(NamedTuple):
     rows_written: int
 
 
-def _replace_table(lines: DataFrame, line_format: LineFormat, target: str) -> tuple[DataFrame, int]:
-    table = write_table(line_format.records(lines), table_path(target, line_format.table))
+def _replace_table(lines: JudgedLines, line_format: LineFormat, target: str) -> Imported:
+    table = write_table(line_format.table_rows(lines.accepted), table_path(target, line_format.table))
     table.createOrReplaceTempView(line_format.table)
     rows_written = table.count()
     logger.info("wrote %d rows to %s", rows_written, line_format.table)
-    return table, rows_written
+    return Imported(table, lines.counts, rows_written)
 
 
 def import_lines(
     lines: Mapping[LineFormat, DataFrame], target: str, on_error: OnError = "quarantine"
 ) -> list[Imported]:
-    """Replace each format's table under ``target`` by the rows of its lines, and register it as a SQL view."""
-    deliveries = [Delivery(rows, each, quarantine_path(target, each.table)) for each, rows in lines.items()]
-    writes = [partial(_replace_table, rows, each, target) for each, rows in lines.items()]
-    spark = deliveries[0].lines.sparkSession
-    counts, written = load_all_checked(deliveries, on_error, lambda: run_together(spark, writes))
-    return [Imported(table, line_counts, rows) for line_counts, (table, rows) in zip(counts, written)]
+    """Replace each format's table under ``target`` by the rows of its lines, and register it as a SQL view.
+
+    All lines are checked before any table is touched.
+    """
+    spark = next(iter(lines.values())).sparkSession
+    checks = [checked(rows, each, quarantine_path(target, each.table), on_error) for each, rows in lines.items()]
+    with ExitStack() as stack:
+        outcomes = run_together(spark, [partial(stack.enter_context, check) for check in checks])
+        return run_together(spark, [partial(_replace_table, *pair, target) for pair in zip(outcomes, lines)])
 
 
 def import_tables(
     spark: SparkSession, source: str, target: str, formats: Sequence[LineFormat], on_error: OnError = "quarantine"
 ) -> list[Imported]:
     """Read each kind of file from a source and import its lines."""
-    return import_lines({each: each.read(spark, source) for each in formats}, target, on_error)
+    if len(formats) > 1 and storage.is_file(spark, source) and not find_archive(spark, source, formats[0].archive):
+        raise ValueError(f"{source} is one file, but this import reads several kinds; give a folder or a glob")
+    return import_lines({each: each.read(spark, source, numbered=False) for each in formats}, target, on_error)
 
 
 def import_daily_archive(

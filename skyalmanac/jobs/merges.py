@@ -1,8 +1,8 @@
 """Keeping stored tables up to date as deliveries arrive.
 
-A ``store_…`` job turns existing rows into a table that can be merged into; a merge into an empty target needs none. A
-merge rewrites only the partitions that its delivery touches, survives a stop, and can be repeated without harm. Merged
-tables keep the columns of imported ones, so every report runs on them as well.
+A ``store_…`` job turns existing rows into a table that can be merged into, cut by station and period to suit its size;
+a merge into an empty target needs none. A merge rewrites only the partitions that its delivery touches, survives a
+stop, and can be repeated without harm. Merged tables keep the columns of imported ones, so every report runs on them.
 """
 
 import time
@@ -13,24 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyalmanac.functions.strings import strip
-from skyalmanac.jobs.quarantine import Delivery, OnError, load_checked, quarantine_path
+from skyalmanac.jobs.quarantine import OnError, checked, quarantine_path
 from skyalmanac.operators import frost, merges
 from skyalmanac.sources.daily import DailyObservations, DailyStations
 from skyalmanac.sources.formats import LineFormat
 from skyalmanac.sources.hourly import HourlyReadings
-from skyalmanac.sources.partitioned import PartitionedTable, bucket_of
+from skyalmanac.sources.partitioned import PartitionedTable
 from skyalmanac.sources.schemas import SCHEMAS
+from skyalmanac.sources.shards import SHARD, Sharding
 from skyalmanac.sources.tables import table_path
 
 
-def _table(spark: SparkSession, target: str, name: str, more_columns: str, partition_by: str) -> PartitionedTable:
+def _table(spark: SparkSession, target: str, name: str, note: str) -> PartitionedTable:
     """A declared table plus what each merge notes in the rows that it writes, under its own ``merge_id``."""
-    schema = f"{SCHEMAS[name]}, {more_columns}, merge_id bigint"
-    return PartitionedTable(spark, table_path(target, name), schema, partition_by)
+    schema = f"{SCHEMAS[name]}, {note} string, merge_id bigint, {SHARD} string"
+    return PartitionedTable(spark, table_path(target, name), schema, SHARD)
 
 
-def _unmerged(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("merge_id", F.lit(None).cast("long"))
+def _placed(rows: DataFrame, sharding: Sharding, merge_id: int | None = None) -> DataFrame:
+    shard = sharding.shard("station_id", "obs_year" if "obs_year" in rows.columns else None)
+    return rows.withColumns({"merge_id": F.lit(merge_id).cast("long"), SHARD: shard})
 
 
 def _merge(
@@ -41,8 +43,8 @@ def _merge(
     if_untouched: str,
 ) -> DataFrame:
     """Merge and return the whole table. In partitions that were not rewritten, ``note`` reads ``if_untouched``."""
-    merge_id = time.time_ns()
-    table.merge(changes, lambda stored, new: combine(stored, new).withColumn("merge_id", F.lit(merge_id)))
+    merge_id, sharding = time.time_ns(), table.sharding()
+    table.merge(_placed(changes, sharding), lambda stored, new: _placed(combine(stored, new), sharding, merge_id))
     return table.read().withColumn(note, F.when(F.col("merge_id") == merge_id, F.col(note)).otherwise(if_untouched))
 
 
@@ -54,21 +56,22 @@ def _apply_delivery(
     on_error: OnError,
     apply: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Quarantine a delivery's malformed lines and hand all its lines to ``apply``."""
-    lines = line_format.read(spark, source)
-    delivery = Delivery(lines, line_format, quarantine_path(target, line_format.table))
-    return load_checked(delivery, on_error, lambda: apply(lines))
+    """Quarantine a delivery's malformed lines and hand the well-formed ones to ``apply``."""
+    lines = line_format.read(spark, source, numbered=False)
+    with checked(lines, line_format, quarantine_path(target, line_format.table), on_error) as outcome:
+        return apply(outcome.accepted)
 
 
 def _daily_obs(spark: SparkSession, target: str) -> PartitionedTable:
     """Observations are shuffled and staged as packed months."""
-    table = _table(spark, target, "daily_obs", "change_kind string", "obs_year")
+    table = _table(spark, target, "daily_obs", "change_kind")
     return replace(table, unpack=merges.merged_observations)
 
 
-def store_daily_obs(obs: DataFrame, target: str) -> None:
-    """Write observations as the table ``daily_obs``, partitioned by year, with one row per key."""
-    _daily_obs(obs.sparkSession, target).replace(_unmerged(merges.pair_months(obs)))
+def store_daily_obs(obs: DataFrame, target: str, sharding: Sharding | None = None) -> None:
+    """Write observations as the table ``daily_obs``, with one row per key."""
+    months = _placed(merges.pair_months(obs), sharding or Sharding.for_rows(obs.count()))
+    _daily_obs(obs.sparkSession, target).replace(months)
 
 
 def merge_daily_delivery(
@@ -81,25 +84,21 @@ def merge_daily_delivery(
     """Upsert station files into ``daily_obs`` and return that table, with each row's ``change_kind``."""
 
     def upsert(lines: DataFrame) -> DataFrame:
-        months = merges.last_delivered_months(line_format.months(line_format.accepted(lines)))
+        months = merges.last_delivered_months(line_format.months(lines))
         return _merge(_daily_obs(spark, target), months, merges.pair_months, "change_kind", if_untouched="unchanged")
 
     return _apply_delivery(spark, source, target, line_format, on_error, upsert)
 
 
 def _daily_stations(spark: SparkSession, target: str) -> PartitionedTable:
-    return _table(spark, target, "daily_stations", "bucket int, change_kind string", "bucket")
-
-
-def _whole_stations(stations: DataFrame) -> DataFrame:
-    return merges.with_station_codes(stations).withColumn("bucket", bucket_of("station_id"))
+    return _table(spark, target, "daily_stations", "change_kind")
 
 
 def store_daily_stations(stations: DataFrame, target: str) -> None:
     """Write stations, one row per id, as the table ``daily_stations``, with names trimmed like delivered ones."""
-    rows = _whole_stations(stations.withColumn("station_name", strip(F.col("station_name"))))
+    rows = merges.with_station_codes(stations.withColumn("station_name", strip(F.col("station_name"))))
     rows = rows.withColumn("change_kind", F.lit("not_delivered"))
-    _daily_stations(stations.sparkSession, target).replace(_unmerged(rows))
+    _daily_stations(stations.sparkSession, target).replace(_placed(rows, Sharding()))
 
 
 def merge_station_list(
@@ -112,11 +111,11 @@ def merge_station_list(
     """Upsert station lists into ``daily_stations`` and return that table, with each row's ``change_kind``."""
 
     def upsert(lines: DataFrame) -> DataFrame:
-        latest = merges.last_delivered(line_format.parse(lines), ["station_id"], merges.STATION_DETAILS)
+        latest = merges.last_delivered(line_format.convert(lines), ["station_id"], merges.STATION_DETAILS)
         return _merge(
             _daily_stations(spark, target),
-            _whole_stations(latest),
-            lambda stored, new: _whole_stations(merges.merge_stations(stored, new)),
+            latest,
+            lambda stored, new: merges.with_station_codes(merges.merge_stations(stored, new)),
             "change_kind",
             if_untouched="not_delivered",
         )
@@ -125,12 +124,13 @@ def merge_station_list(
 
 
 def _hourly_obs(spark: SparkSession, target: str) -> PartitionedTable:
-    return _table(spark, target, "hourly_obs", "origin string", "obs_year")
+    return _table(spark, target, "hourly_obs", "origin")
 
 
-def store_hourly_obs(readings: DataFrame, target: str) -> None:
-    """Write readings as the table ``hourly_obs``, partitioned by year, with the best reading of each hour."""
-    _hourly_obs(readings.sparkSession, target).replace(_unmerged(merges.best_readings(readings)))
+def store_hourly_obs(readings: DataFrame, target: str, sharding: Sharding | None = None) -> None:
+    """Write readings as the table ``hourly_obs``, with the best reading of each hour."""
+    best = _placed(merges.best_readings(readings), sharding or Sharding.for_rows(readings.count()))
+    _hourly_obs(readings.sparkSession, target).replace(best)
 
 
 def merge_hourly_delivery(
@@ -143,7 +143,7 @@ def merge_hourly_delivery(
     """Merge reading files into ``hourly_obs`` and return that table, with each reading's ``origin``."""
 
     def upsert(lines: DataFrame) -> DataFrame:
-        readings = line_format.records(lines)
+        readings = line_format.table_rows(lines)
         return _merge(_hourly_obs(spark, target), readings, merges.best_readings, "origin", if_untouched="stored")
 
     return _apply_delivery(spark, source, target, line_format, on_error, upsert)
@@ -180,7 +180,7 @@ def refresh_frost_days(
         return frost.with_day_counts(united)
 
     def update(lines: DataFrame) -> DataFrame:
-        table.merge(frost.frost_calendars(line_format.records(lines)), unite)
+        table.merge(frost.frost_calendars(line_format.table_rows(lines)), unite)
         return table.read()
 
     return _apply_delivery(spark, source, target, line_format, on_error, update)

@@ -1,35 +1,34 @@
 """Accounting for every line of a delivery, and setting aside those that cannot be read."""
 
 import logging
-from collections.abc import Callable, Sequence
-from functools import partial
-from typing import Literal, NamedTuple, TypeVar
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Literal, NamedTuple, get_args
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from skyalmanac.functions.strings import is_blank
-from skyalmanac.plans.parallel import run_together
+from skyalmanac.plans.joins import BROADCAST_ROWS
+from skyalmanac.plans.lineage import stored_meanwhile
 from skyalmanac.sources.formats import LineFormat
 from skyalmanac.sources.tables import table_path, write_table
+from skyalmanac.sources.text import SPLIT, number_lines
 
 logger = logging.getLogger(__name__)
 
 OnError = Literal["quarantine", "fail"]
-Loaded = TypeVar("Loaded")
-_FILES_PER_CORE = 4
 
 
-class MalformedLinesError(ValueError):
-    """A delivery has malformed lines and the job was asked to stop on them."""
+class DeliveryError(ValueError):
+    """A delivery is faulty and the job was asked to stop on that."""
 
 
-class Delivery(NamedTuple):
-    """Raw lines, the format they should have, and where those that do not are to go."""
+class MalformedLinesError(DeliveryError):
+    """A delivery has malformed lines."""
 
-    lines: DataFrame
-    line_format: LineFormat
-    quarantine_path: str
+
+class MissingInputError(DeliveryError):
+    """A delivery lacks a kind of file that it should have."""
 
 
 class LineCounts(NamedTuple):
@@ -38,54 +37,62 @@ class LineCounts(NamedTuple):
     rejected_lines: int = 0
 
 
+class JudgedLines(NamedTuple):
+    """The well-formed and the malformed lines of a delivery, both numbered, and the counts of all its lines."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+    counts: LineCounts
+
+
 def quarantine_path(target: str, table: str) -> str:
     """Where the malformed lines of the latest delivery to a table lie, with their file name and line number."""
     return table_path(target, f"{table}_rejected")
 
 
-def quarantine(lines: DataFrame, line_format: LineFormat, path: str) -> LineCounts:
-    """Write the malformed lines to a table, and count all lines in the same pass."""
-    observation = Observation()
-    judged = lines.withColumns({"_is_blank": is_blank(F.col("line_text")), "_is_bad": line_format.is_malformed()})
-    observed = judged.observe(
+@contextmanager
+def judged(lines: DataFrame, line_format: LineFormat) -> Iterator[JudgedLines]:
+    """Read, validate and count all lines in one pass, at the parallelism of their scan.
+
+    The pass leaves accepted and rejected texts as two columns of a table in the shared folder, which lasts for the
+    block, so reading one kind costs nothing for the other. It is the last stage of its job, and Spark counts such a
+    stage exactly once when tasks are rerun. Lines without numbers get them from that table, if they are used at all.
+    """
+    observation, verdict = Observation(), F.col("_verdict")
+    counted = lines.withColumn("_verdict", line_format.verdict()).observe(
         observation,
         F.count("*").alias("lines_read"),
-        F.count_if("_is_blank").alias("blank_lines"),
-        F.count_if("_is_bad").alias("rejected_lines"),
+        F.count_if(verdict == "blank").alias("blank_lines"),
+        F.count_if(verdict == "rejected").alias("rejected_lines"),
     )
-    rejected = observed.where("_is_bad").select("file_name", "line_no", "line_text")
-    # Fewer files by coalescing, not by a shuffle: only a job's last stage is counted exactly once when tasks are rerun.
-    write_table(rejected.coalesce(_FILES_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism), path)
-    counts = LineCounts(**observation.get)
-    if counts.rejected_lines:
-        logger.info("set %d of %d lines aside in %s", counts.rejected_lines, counts.lines_read, path)
-    return counts
-
-
-def require_well_formed(lines: DataFrame, line_format: LineFormat, path: str) -> LineCounts:
-    """Like :func:`quarantine`, but raise if there was anything to quarantine."""
-    counts = quarantine(lines, line_format, path)
-    if counts.rejected_lines:
-        raise MalformedLinesError(f"{counts.rejected_lines} of {counts.lines_read} lines are malformed; see {path}")
-    return counts
+    kinds = {kind: F.when(verdict == kind, F.coalesce("line_text", F.lit(""))) for kind in ("accepted", "rejected")}
+    with stored_meanwhile(counted.withColumns(kinds).drop("_verdict", "line_text")) as staged:
+        is_unnumbered = "line_no" not in staged.columns
+        are_splits_few = is_unnumbered and staged.select(SPLIT).distinct().count() <= BROADCAST_ROWS
+        numbered = number_lines(staged, are_splits_few)
+        parts = [numbered.withColumn("line_text", F.col(kind)).dropna(subset=kind).drop(*kinds) for kind in kinds]
+        yield JudgedLines(*parts, LineCounts(**observation.get))
 
 
-def load_all_checked(
-    deliveries: Sequence[Delivery], on_error: OnError, load: Callable[[], Loaded]
-) -> tuple[list[LineCounts], Loaded]:
-    """Quarantine the malformed lines of each delivery and run ``load``.
+@contextmanager
+def checked(lines: DataFrame, line_format: LineFormat, path: str, on_error: OnError) -> Iterator[JudgedLines]:
+    """Judge a delivery's lines, write the malformed ones to ``path``, and warn if it has no lines at all.
 
-    With ``on_error="fail"`` a malformed line stops the job before ``load`` has touched any table.
+    With ``on_error="fail"`` either fault raises before the block has touched any table.
     """
-    spark = deliveries[0].lines.sparkSession
-    if on_error == "fail":
-        return run_together(spark, [partial(require_well_formed, *each) for each in deliveries]), load()
-    if on_error != "quarantine":
+    if on_error not in get_args(OnError):
         raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
-    loaded, *counts = run_together(spark, [load, *[partial(quarantine, *each) for each in deliveries]])
-    return counts, loaded
-
-
-def load_checked(delivery: Delivery, on_error: OnError, load: Callable[[], Loaded]) -> Loaded:
-    """The same for one delivery, where only the outcome of ``load`` is wanted."""
-    return load_all_checked([delivery], on_error, load)[1]
+    with judged(lines, line_format) as outcome:
+        write_table(outcome.rejected.select("file_name", "line_no", "line_text").hint("rebalance"), path)
+        read, _, rejected = outcome.counts
+        fault = None
+        if not read:
+            fault = MissingInputError(f"no lines for {line_format.table} in files named {line_format.files}")
+        elif rejected:
+            fault = MalformedLinesError(f"{rejected} of {read} lines are malformed; see {path}")
+        if fault:
+            logger.log(logging.INFO if read else logging.WARNING, "%s", fault)
+        if not fault or on_error == "quarantine":
+            yield outcome
+            return
+    raise fault

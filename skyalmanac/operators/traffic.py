@@ -89,18 +89,20 @@ def airspace_density(messages: DataFrame, cells_per_degree: int = 4) -> DataFram
     )
 
 
-def latest_positions(messages: DataFrame) -> DataFrame:
-    """Each aircraft's last sent position and its number of located messages. Also works on a stream.
+def latest_positions(messages: DataFrame, logged: Column) -> DataFrame:
+    """Each aircraft's last sent position and its number of located messages.
 
-    Among messages of the same second, the last one logged wins.
+    Among messages of the same second, the last one by ``logged`` wins.
     """
-    latest = F.max(F.struct("sent_at", "file_name", "line_no", "lat", "lon"))
-    return (
-        _located(_timed(messages, "sent_at", sent_at()))
-        .groupBy("aircraft")
-        .agg(latest.alias("_latest"), F.count("*").alias("message_count"))
-        .select("aircraft", "_latest.sent_at", "_latest.lat", "_latest.lon", "message_count")
-    )
+    located = _located(_timed(messages, "sent_at", sent_at()))
+    return combine_positions(located.withColumns({"logged": logged, "message_count": F.lit(1)}))
+
+
+def combine_positions(positions: DataFrame, *aggregates: Column) -> DataFrame:
+    """Unite several outcomes of :func:`latest_positions`; ``aggregates`` say what becomes of further columns."""
+    latest = F.max(F.struct("sent_at", "logged", "lat", "lon")).alias("_latest")
+    united = positions.groupBy("aircraft").agg(latest, F.sum("message_count").alias("message_count"), *aggregates)
+    return united.select("*", "_latest.*").drop("_latest")
 
 
 def hourly_sketches(messages: DataFrame, precision: int = 14) -> DataFrame:

@@ -125,7 +125,7 @@ def refresh_frost_days(spark: SparkSession, root: str) -> DataFrame:
 def stream_daily_import(spark: SparkSession, root: str) -> DataFrame:
     """Import the station files as a stream, and summarise the table per station and element."""
     target = work_folder(spark, "live-import")
-    wait_for(*live.stream_daily_import(spark, Feed(root), target))
+    wait_for(live.stream_daily_import(spark, Feed(root), target))
     return (
         read_table(spark, target, "daily_obs")
         .groupBy("station_id", "element_code")

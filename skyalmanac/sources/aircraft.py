@@ -26,8 +26,7 @@ def parse_messages(lines: DataFrame) -> DataFrame:
     # The type is cut out on its own, so that a filter on it runs before the line is split.
     split = compute_once(lines, _fields=split_at_commas(F.substring_index(line, ",", REQUIRED_MESSAGE_FIELDS)))
     return split.where(F.size("_fields") == REQUIRED_MESSAGE_FIELDS).select(
-        "file_name",
-        "line_no",
+        *[name for name in lines.columns if name != "line_text"],
         strip(comma_field(line, MESSAGE_FIELDS["msg_type"])).alias("msg_type"),
         *[F.get("_fields", MESSAGE_FIELDS[name] - 1).alias(name) for name in _TEXTS],
         *[parse_decimal(comma_field(line, MESSAGE_FIELDS[name])).alias(name) for name in _POSITION],

@@ -24,6 +24,7 @@ class LineFormat(ABC):
     table: ClassVar[str]
     archive: ClassVar[str]
     layout: ClassVar[dict[str, tuple[int, int | None]]] = {}
+    header_lines: ClassVar[int] = 0
 
     files: str = "*"
     encoding: str = UTF8
@@ -38,32 +39,33 @@ class LineFormat(ABC):
 
     def is_header(self) -> Column:
         """Whether a line describes the file and holds no data."""
-        return F.lit(False)
+        return F.col("line_no") <= self.header_lines if self.header_lines else F.lit(False)
 
-    def is_malformed(self) -> Column:
-        """Whether a line should hold data but cannot be read."""
-        return ~self.is_header() & ~self.is_well_formed() & ~is_blank(F.col("line_text"))
+    def verdict(self) -> Column:
+        """What a line is: ``header``, ``accepted``, ``blank`` or, if it cannot be read, ``rejected``."""
+        data = F.when(self.is_header(), "header").when(self.is_well_formed(), "accepted")
+        return data.when(is_blank(F.col("line_text")), "blank").otherwise("rejected")
 
     def field(self, name: str) -> Column:
         """The characters of a fixed-width field."""
         return characters(F.col("line_text"), *self.layout[name])
 
-    def read(self, spark: SparkSession, source: str) -> DataFrame:
+    def read(self, spark: SparkSession, source: str, numbered: bool = True) -> DataFrame:
         """The raw lines of this format in a file, glob, folder or archive."""
-        return read_lines(spark, source, self.archive, self.files, self.encoding)
+        return read_lines(spark, source, self.archive, self.files, self.encoding, numbered or self.header_lines > 0)
 
     def accepted(self, lines: DataFrame) -> DataFrame:
         """The well-formed data lines, still as text."""
         judged = compute_once(lines.where(~self.is_header()), _is_well_formed=self.is_well_formed())
         return judged.where("_is_well_formed").drop("_is_well_formed")
 
-    def parse(self, lines: DataFrame) -> DataFrame:
-        """The rows of all well-formed lines, with ``file_name`` and ``line_no`` still attached."""
-        return self.convert(self.accepted(lines)).drop("line_text")
+    def table_rows(self, accepted: DataFrame) -> DataFrame:
+        """The rows of well-formed lines, with exactly the table's columns."""
+        return self.convert(accepted).select(*column_names(self.table))
 
     def records(self, lines: DataFrame) -> DataFrame:
-        """The rows of all well-formed lines, with exactly the table's columns."""
-        return self.parse(lines).select(*column_names(self.table))
+        """The same from any lines, passing over those that are not well-formed."""
+        return self.table_rows(self.accepted(lines))
 
     def ingest(self, spark: SparkSession, source: str) -> DataFrame:
         """Read a source straight into typed rows, passing over every line that is not well-formed."""

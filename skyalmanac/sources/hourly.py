@@ -11,7 +11,6 @@ from skyalmanac.functions.strings import DECIMAL, INTEGER, blank_non_ascii, padd
 from skyalmanac.plans.columns import compute_once
 from skyalmanac.sources.formats import LineFormat
 
-STATION_HEADER_LINES = 2
 # The header of a reading file: station, stamp, quality level, temperature, humidity and an end mark.
 READING_HEADER = "STATIONS_ID;MESS_DATUM;QN_9;TT_TU;RF_TU;eor"
 
@@ -22,6 +21,7 @@ class HourlyStations(LineFormat):
 
     table = "hourly_stations"
     archive = "hourly_lines"
+    header_lines = 2
     layout = {
         "station_id": (1, 6),
         "from_date": (7, 15),
@@ -39,9 +39,6 @@ class HourlyStations(LineFormat):
         decimals = {name: parse_decimal(self.field(name)) for name in ("elevation", "lat", "lon")}
         return {"station_id": parse_integer(self.field("station_id")).cast("long"), **decimals}
 
-    def is_header(self) -> Column:
-        return F.col("line_no") <= STATION_HEADER_LINES
-
     def is_well_formed(self) -> Column:
         station_id, elevation, lat, lon = (number.isNotNull() for number in self._numbers().values())
         return station_id & elevation & lat & lon

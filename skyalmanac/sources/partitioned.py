@@ -4,29 +4,24 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyalmanac.plans.columns import small_frame
 from skyalmanac.sources import storage
+from skyalmanac.sources.shards import SHARD, Sharding
 from skyalmanac.sources.tables import write_table
 
-_BUCKETS = 8
 _PIECES_PER_CORE = 8
 _STAGED = "_staged"
 _READY = "_READY_"
 _PUBLISHED = "_PUBLISHED"
 
 
-def bucket_of(key: str) -> Column:
-    """A partition value for tables that have no natural one: a fixed hash bucket of the key."""
-    return F.pmod(F.xxhash64(key), F.lit(_BUCKETS)).cast("int")
-
-
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A Parquet table, partitioned by an integer of few values such as the year, with one writer at a time.
+    """A Parquet table, partitioned by one column such as the year or the shard, with one writer at a time.
 
     A merge rewrites only the partitions that its changes touch. Spark's overwrite removes a partition before it
     moves the new one in, so the merged rows are first staged in full. If the job stops while they are being
@@ -41,7 +36,7 @@ class PartitionedTable:
     partition_by: str
     unpack: Callable[[DataFrame], DataFrame] | None = None
 
-    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
+    def read(self, partitions: Sequence[int | str] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions; none if they have not been written yet."""
         folders = self._existing([self.path] if partitions is None else self._folders(partitions))
         if not folders:
@@ -49,13 +44,20 @@ class PartitionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self._columns())
 
+    def sharding(self, if_new: Sharding = Sharding()) -> Sharding:
+        """The rule by which a table partitioned by ``shard`` is cut."""
+        self.recover()
+        folder = storage.any_entry(self.spark, self.path, f"{SHARD}=")
+        return Sharding.named(folder.partition("=")[2]) if folder else if_new
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         write_table(self._unpacked(self._arranged(rows)), self.path, [self.partition_by])
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Write rows, without a shuffle, as the whole content of their partitions. Other partitions stay."""
-        if storage.entry_names(self.spark, self.path, "part-*"):
+        is_laid_out = storage.any_entry(self.spark, self.path, f"{self.partition_by}=")
+        if storage.entry_names(self.spark, self.path, "part-*" if is_laid_out else "{part-*,*=*}"):
             raise ValueError(f"{self.path} holds a table that is not partitioned by {self.partition_by}")
         writer = self._unpacked(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.partition_by).parquet(self.path)
@@ -101,7 +103,7 @@ class PartitionedTable:
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _folders(self, partitions: Sequence[int]) -> list[str]:
+    def _folders(self, partitions: Sequence[int | str]) -> list[str]:
         return [f"{self.path}/{self.partition_by}={value}" for value in partitions]
 
     def _existing(self, folders: Sequence[str]) -> list[str]:

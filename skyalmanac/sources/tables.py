@@ -12,6 +12,8 @@ from skyalmanac.sources.schemas import SCHEMAS
 
 # What Spark leaves in a table's folder: data files, partition folders and hidden bookkeeping.
 _TABLE_ENTRY = re.compile(r"part-.*\.parquet|\w+=.*|[._].*")
+_APPENDS = "_appends"
+_WRITTEN = "_WRITTEN"
 
 
 def table_path(root: str, name: str) -> str:
@@ -56,3 +58,27 @@ def write_tables(tables: Mapping[str, DataFrame], root: str) -> dict[str, DataFr
 def append_table(rows: DataFrame, path: str, files: int | None = None) -> None:
     """Append rows to a table, as at most ``files`` new files if that is given."""
     (rows.repartition(files) if files else rows).write.mode("append").parquet(path)
+
+
+def append_once(rows: DataFrame, path: str, key: str, file_per: Sequence[str] = ()) -> None:
+    """Append rows to an unpartitioned table, unless rows have been appended to it under this key already.
+
+    The files are first written in full to a hidden folder named by the key, and then moved into the table as
+    ``part-<key>-…``. The folder stays as the record, so a call after a stop moves what is left and writes nothing twice.
+    Each task writes a file per value of the ``file_per`` columns, which go into its name instead of its rows.
+    """
+    spark, stage = rows.sparkSession, f"{path}/{_APPENDS}/{key}"
+    if storage.entry_names(spark, path, "{*=*,_spark_metadata}"):
+        raise FileExistsError(f"{path} is partitioned or belongs to a file sink, so readers would miss appended rows")
+    if not storage.exists(spark, f"{stage}/{_WRITTEN}"):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*file_per).parquet(stage)
+        storage.touch(spark, f"{stage}/{_WRITTEN}")
+
+    def publish(folder: str, prefix: str) -> None:
+        for name in storage.entry_names(spark, folder, "{*=*,part-*}"):
+            if "=" in name:
+                publish(f"{folder}/{name}", f"{prefix}-{name.partition('=')[2]}")
+            else:
+                storage.move(spark, f"{folder}/{name}", f"{path}/{name.replace('part', prefix, 1)}")
+
+    publish(stage, f"part-{key}")

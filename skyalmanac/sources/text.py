@@ -2,24 +2,23 @@
 
 Lines have the columns ``file_name``, ``line_no`` (from 1 in each file) and ``line_text``; documents have
 ``file_name`` and ``full_text``. Both come from text files or from an *archive*, a Parquet table of such rows, which
-spares a cluster the listing and opening of millions of small files. Files go by their base name, so names must be
-unique within one source.
+spares a cluster the listing and opening of millions of small files. Files go by their base name, so a source with two
+files of one name is refused.
 """
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyalmanac.plans.columns import small_frame
 from skyalmanac.sources import storage
 from skyalmanac.sources.schemas import LINES, SCHEMAS
 from skyalmanac.sources.tables import table_path
 
 UTF8 = "UTF-8"
+SPLIT = ["file_name", "split_start"]
 _ARCHIVE_BYTES_PER_TASK = 200_000
 _WORTHWHILE_SPEEDUP = 2
 _BROADCAST_SPLITS = 2_000_000
+_NAMES_PER_TASK = 20_000
 _SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 
 
@@ -41,18 +40,22 @@ def _read_archive(spark: SparkSession, path: str, schema: str) -> DataFrame:
     cores, splits = spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
     if splits * _WORTHWHILE_SPEEDUP > cores:
         return rows
-    tasks = min(cores, sum(storage.size_in_bytes(spark, file) for file in rows.inputFiles()) // _ARCHIVE_BYTES_PER_TASK)
+    tasks = min(cores, storage.total_bytes(spark, path) // _ARCHIVE_BYTES_PER_TASK)
     return rows.repartition(tasks) if tasks >= max(splits, 1) * _WORTHWHILE_SPEEDUP else rows
 
 
 def file_options(spark: SparkSession, path: str, files: str) -> dict[str, str]:
-    """Reader options that search a folder for names like ``files``. A file or glob is read as it is given."""
-    return {"pathGlobFilter": files, "recursiveFileLookup": "true"} if storage.is_folder(spark, path) else {}
+    """Reader options that search a folder or a glob for names like ``files``. A single file may have any name."""
+    return {} if storage.is_file(spark, path) else {"pathGlobFilter": files, "recursiveFileLookup": "true"}
+
+
+def _unquoted(name: Column) -> Column:
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def base_name() -> Column:
     """The name of the file that a scan is reading. Spark reports it percent-encoded."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+    return _unquoted(F.col("_metadata.file_name"))
 
 
 def decoded(encoding: str) -> Column:
@@ -66,41 +69,95 @@ def named_like(files: str) -> Column:
     return F.col("file_name").isNull() | F.col("file_name").like(pattern)
 
 
-def scan_lines(spark: SparkSession, path: str, files: str = "*", encoding: str = UTF8) -> DataFrame:
-    """The numbered lines of a text file, a glob, or the files in a folder that are named like ``files``.
+def require_unique_names(files: DataFrame) -> int:
+    """Refuse a table of files in which two share a ``file_name``, and return the number of files."""
+    names = files.groupBy("file_name").count()
+    total, doubled = names.agg(F.count("*"), F.min(F.when(F.col("count") > 1, F.col("file_name")))).first()
+    if doubled is not None:
+        raise ValueError(f"several files are named {doubled}; read their folders one at a time")
+    return total
+
+
+def _listing(scan: DataFrame) -> DataFrame:
+    """The ``file_name`` of every file of a scan, also of those that have no bytes and so give no row.
+
+    The index that Spark has built for the scan is handed to tasks inside the JVM; no name passes through Python.
+    """
+    spark, scala = scan.sparkSession, scan.sparkSession._jvm.scala
+    paths = scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    tasks = paths.size() // _NAMES_PER_TASK + 1
+    shares = spark._jsc.parallelize(scala.collection.JavaConverters.seqAsJavaList(paths), tasks)
+    listed = spark._jsparkSession.createDataset(shares.rdd(), spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(_unquoted(F.substring_index("value", "/", -1)))
+
+
+def with_places(lines: DataFrame) -> DataFrame:
+    """Add to lines, straight from a scan of text files, a ``place`` that rises through each split."""
+    return lines.withColumn("place", F.monotonically_increasing_id()) if "split_start" in lines.columns else lines
+
+
+def split_lines(scan: DataFrame, encoding: str) -> DataFrame:
+    """``file_name``, ``line_text`` and the ``split_start`` in bytes of the lines that a text scan reads."""
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    return scan.select(base_name(), decoded(encoding).alias("line_text"), split_start)
 
-    Large files are read in parallel splits. A first scan counts the lines of each split, which tells the second
-    where its splits begin. Spark drops the first scan from any query that does not use ``line_no``.
+
+def number_lines(lines: DataFrame, are_splits_few: bool = False) -> DataFrame:
+    """Turn the ``split_start`` and ``place`` of all lines of some files into ``line_no``, unless they have one.
+
+    A first pass counts the lines of each split, which tells the second where its splits begin. Spark drops the first
+    pass from any query that does not use ``line_no``.
     """
-    if spark.conf.get(_SPLIT_COUNT_SETTING, None) is None:
-        # Left unset, split sizes follow the number of live executors and could differ between the two scans.
-        spark.conf.set(_SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
-    split = ["_file", "_start"]
-    scan = spark.read.options(**file_options(spark, path, files)).text(path)
-    lines = scan.select(
-        base_name(),
-        decoded(encoding).alias("line_text"),
-        F.xxhash64("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_position"),
-    )
-    sizes = lines.groupBy(*split).agg(F.count("*").alias("_size"), F.min("_position").alias("_first"))
-    lines_so_far = F.sum("_size").over(Window.partitionBy("_file").orderBy("_start"))
+    if "place" not in lines.columns:
+        return lines
+    sizes = lines.groupBy(*SPLIT).agg(F.count("*").alias("_size"), F.min("place").alias("_first"))
+    lines_so_far = F.sum("_size").over(Window.partitionBy("file_name").orderBy("split_start"))
     splits = sizes.withColumn("_before", lines_so_far - F.col("_size"))
-    # A split either fills a task or is the end of its file.
-    if scan.rdd.getNumPartitions() + len(scan.inputFiles()) <= _BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
 
-    index = F.col("_position") - F.col("_first")
+    index = F.col("place") - F.col("_first")
     changed = F.raise_error(F.concat("file_name", F.lit(" changed while it was being read")))
     line_no = F.when((index >= 0) & (index < F.col("_size")), F.col("_before") + index + 1).otherwise(changed)
-    return lines.join(splits, split, "left").select("file_name", line_no.alias("line_no"), "line_text")
+    others = [name for name in lines.columns if name not in (*SPLIT, "place")]
+    placed = lines.join(F.broadcast(splits) if are_splits_few else splits, SPLIT, "left")
+    return placed.select("file_name", line_no.alias("line_no"), *others)
+
+
+def _scan_in_fixed_splits(spark: SparkSession, path: str, files: str) -> DataFrame:
+    """A text scan that is cut into the same splits every time, however many executors are alive then.
+
+    A scan is split by the settings of the session that made it, so a copy of the caller's session makes this one.
+    """
+    copy, cores = spark._jsparkSession.cloneSession(), str(spark.sparkContext.defaultParallelism)
+    copy.conf().set(_SPLIT_COUNT_SETTING, spark.conf.get(_SPLIT_COUNT_SETTING, None) or cores)
+    scan = copy.read().options(file_options(spark, path, files)).text(path)
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(spark._jsparkSession, scan.logicalPlan()), spark)
+
+
+def scan_lines(
+    spark: SparkSession, path: str, files: str = "*", encoding: str = UTF8, numbered: bool = True
+) -> DataFrame:
+    """The lines of a text file, or of the files in a folder or glob that are named like ``files``.
+
+    Large files are read in parallel splits. Unless ``numbered``, :func:`number_lines` is left to the caller.
+    """
+    scan = _scan_in_fixed_splits(spark, path, files)
+    # A split either fills a task or is the end of its file.
+    splits = require_unique_names(_listing(scan)) + scan.rdd.getNumPartitions()
+    lines = with_places(split_lines(scan, encoding))
+    return number_lines(lines, splits <= _BROADCAST_SPLITS) if numbered else lines
 
 
 def scan_documents(spark: SparkSession, path: str, files: str = "*", encoding: str = UTF8) -> DataFrame:
-    """One row per text file, with all of its text. Spark's scans pass over files of no bytes."""
-    scan = spark.read.options(**file_options(spark, path, files)).text(path, wholetext=True)
-    return scan.select(base_name(), decoded(encoding).alias("full_text"))
+    """One row per text file, with all of its text, be it empty."""
+    options = file_options(spark, path, files)
+    scan = spark.read.options(**options).text(path, wholetext=True)
+    listed = _listing(scan)
+    require_unique_names(listed)
+    # This scan opens no file, but like any other it passes over those of no bytes.
+    filled = spark.read.options(**options).format("binaryFile").load(path).select(base_name())
+    empty = listed.join(filled, "file_name", "left_anti").withColumn("full_text", F.lit(""))
+    return scan.select(base_name(), decoded(encoding).alias("full_text")).union(empty)
 
 
 def skip_header(lines: DataFrame, n: int) -> DataFrame:
@@ -108,17 +165,19 @@ def skip_header(lines: DataFrame, n: int) -> DataFrame:
     return lines.where(F.col("line_no") > n)
 
 
-def split_documents(documents: DataFrame, line_end: str = "\n") -> DataFrame:
-    """The pieces of each document between line ends, as lines. The empty piece after a final line end counts."""
-    pieces = documents.select("file_name", F.posexplode(F.split("full_text", line_end)).alias("_index", "line_text"))
+def split_documents(documents: DataFrame) -> DataFrame:
+    """The pieces of each document between line feeds, as lines. The empty piece after a final one counts."""
+    pieces = documents.select("file_name", F.posexplode(F.split("full_text", "\n")).alias("_index", "line_text"))
     return pieces.select("file_name", (F.col("_index") + 1).cast("long").alias("line_no"), "line_text")
 
 
-def read_lines(spark: SparkSession, source: str, archive: str, files: str = "*", encoding: str = UTF8) -> DataFrame:
+def read_lines(
+    spark: SparkSession, source: str, archive: str, files: str = "*", encoding: str = UTF8, numbered: bool = True
+) -> DataFrame:
     """The lines of the files named like ``files``, from the source's archive if it has one, else from its files."""
     path = find_archive(spark, source, archive)
     if path is None:
-        return scan_lines(spark, source, files, encoding)
+        return scan_lines(spark, source, files, encoding, numbered)
     lines = _read_archive(spark, path, LINES)
     return lines if files == "*" else lines.where(named_like(files))
 
@@ -147,11 +206,7 @@ def read_documents(spark: SparkSession, source: str, encoding: str = UTF8) -> Da
 
 
 def read_file_names(spark: SparkSession, source: str, archive: str, files: str = "*") -> DataFrame:
-    """The distinct ``file_name`` of a source's files, found without reading their text.
-
-    For text files this is the listing that Spark makes before any scan, which also has the files of no bytes.
-    """
+    """The distinct ``file_name`` of a source's files, empty ones too, found without reading their text."""
     if path := find_archive(spark, source, archive):
         return spark.read.schema("file_name string").parquet(path).where(named_like(files)).distinct()
-    listing = spark.read.options(**file_options(spark, source, files)).text(source).inputFiles()
-    return small_frame(spark, {(unquote(uri.rpartition("/")[2]),) for uri in listing}, "file_name string")
+    return _listing(spark.read.options(**file_options(spark, source, files)).text(source)).distinct()

@@ -1,35 +1,21 @@
 """Reading arriving files as a stream, and starting the queries that consume them."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from skyalmanac.plans.parallel import SHUFFLE_PARTITIONS, task_count
+from skyalmanac.session import unless_set
 from skyalmanac.sources import storage
 from skyalmanac.sources.schemas import SCHEMAS
-from skyalmanac.sources.text import UTF8, base_name, decoded, file_options, find_archive, named_like, split_documents
+from skyalmanac.sources.text import UTF8, base_name, decoded, file_options, find_archive, named_like, split_lines
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open, for as long as it takes a starting query to copy them."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 @dataclass(frozen=True)
 class Feed:
     """Where files arrive and how they are taken up.
@@ -43,31 +29,21 @@ class Feed:
     every: str | None = None
     files_per_batch: int | None = None
 
-    def lines(
-        self, spark: SparkSession, archive: str, files: str = "*", encoding: str = UTF8, numbered: bool = True
-    ) -> DataFrame:
-        """The arriving lines.
+    def lines(self, spark: SparkSession, archive: str, files: str = "*", encoding: str = UTF8) -> DataFrame:
+        """The arriving lines. Text files are read in splits, whatever their size.
 
-        A stream can number the lines of a text file only by reading it whole. Unless ``numbered``, text files are read
-        in splits, whatever their size, and ``line_no`` is null.
+        Their lines therefore come with a ``split_start`` and no ``line_no``. A file lies wholly in one batch, where
+        :func:`~skyalmanac.sources.text.with_places` gives its lines their order.
         """
         if path := find_archive(spark, self.source, archive):
             return self._archive(spark, path, archive).where(named_like(files))
-        texts = self._text_files(spark, files, encoding, whole=numbered)
-        if numbered:
-            return split_documents(texts, line_end="\r\n?|\n")
-        return texts.toDF("file_name", "line_text").withColumn("line_no", F.lit(None).cast("long"))
+        return split_lines(self._text_files(spark, files, whole=False), encoding)
 
     def documents(self, spark: SparkSession, encoding: str = UTF8) -> DataFrame:
         """The arriving documents."""
         if path := find_archive(spark, self.source, "text_files"):
             return self._archive(spark, path, "text_files").select("file_name", "full_text")
-        return self._text_files(spark, "*", encoding, whole=True)
-
-    def start(self, writer: DataStreamWriter, target: str, name: str) -> StreamingQuery:
-        """Start a query that keeps its progress under ``target``."""
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{target}/_progress/{name}").trigger(**trigger).start()
+        return self._text_files(spark, "*", whole=True).select(base_name(), decoded(encoding).alias("full_text"))
 
     def for_each_batch(
         self, rows: DataFrame, take_batch: Callable[[DataFrame, int], None], target: str, name: str
@@ -77,8 +53,10 @@ class Feed:
         State never expires, so it is kept in RocksDB, off the heap, unless the session names another store.
         """
         spark = rows.sparkSession
-        with _unless_set(spark, {_STATE_STORE_SETTING: _ROCKSDB, SHUFFLE_PARTITIONS: str(task_count(spark))}):
-            return self.start(rows.writeStream.outputMode("update").foreachBatch(take_batch), target, name)
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = rows.writeStream.outputMode("update").foreachBatch(take_batch).trigger(**trigger)
+        with unless_set(spark, {_STATE_STORE_SETTING: _ROCKSDB, SHUFFLE_PARTITIONS: str(task_count(spark))}):
+            return writer.option("checkpointLocation", f"{target}/_progress/{name}").start()
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         reader = spark.readStream
@@ -90,9 +68,8 @@ class Feed:
             path = path.removesuffix("parquet") + "{parquet}"
         return self._reader(spark).schema(SCHEMAS[name]).parquet(path)
 
-    def _text_files(self, spark: SparkSession, files: str, encoding: str, whole: bool) -> DataFrame:
-        scan = self._reader(spark).options(**file_options(spark, self.source, files)).text(self.source, wholetext=whole)
-        return scan.select(base_name(), decoded(encoding).alias("full_text"))
+    def _text_files(self, spark: SparkSession, files: str, whole: bool) -> DataFrame:
+        return self._reader(spark).options(**file_options(spark, self.source, files)).text(self.source, wholetext=whole)
 
 
 def wait_for(*queries: StreamingQuery) -> None:

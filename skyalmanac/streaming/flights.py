@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyalmanac.operators.traffic import hourly_sightings, latest_positions
+from skyalmanac.operators.traffic import combine_positions, hourly_sightings, latest_positions
+from skyalmanac.plans.parallel import task_count
 from skyalmanac.sources.aircraft import parse_messages
-from skyalmanac.sources.partitioned import PartitionedTable, bucket_of
+from skyalmanac.sources.partitioned import PartitionedTable
+from skyalmanac.sources.shards import SHARD, Sharding
 from skyalmanac.sources.tables import table_path
+from skyalmanac.sources.text import with_places
 from skyalmanac.streaming.counts import add_counts
 from skyalmanac.streaming.feeds import Feed
 
@@ -25,7 +28,7 @@ def stream_aircraft_per_hour(spark: SparkSession, feed: Feed, target: str) -> St
     aggregation, which folds an aircraft's messages before the shuffle, as ``dropDuplicates`` would not.
     """
     seen = (
-        hourly_sightings(parse_messages(feed.lines(spark, "message_lines", numbered=False)))
+        hourly_sightings(parse_messages(feed.lines(spark, "message_lines")))
         # In a stream, the current timestamp is that of the batch, also when the batch is replayed.
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("hour_start", "aircraft")
@@ -43,12 +46,29 @@ def stream_aircraft_per_hour(spark: SparkSession, feed: Feed, target: str) -> St
 
 def latest_positions_table(spark: SparkSession, target: str) -> PartitionedTable:
     """The table that :func:`stream_latest_position` keeps."""
-    schema = "aircraft string, sent_at timestamp_ntz, lat double, lon double, message_count bigint, bucket int"
-    return PartitionedTable(spark, table_path(target, "latest_positions"), schema, "bucket")
+    schema = (
+        "aircraft string, sent_at timestamp_ntz, lat double, lon double, message_count bigint, "
+        f"logged struct<file_name: string, line: array<bigint>>, batch_id bigint, {SHARD} string"
+    )
+    return PartitionedTable(spark, table_path(target, "latest_positions"), schema, SHARD)
+
+
+def stream_latest_position(spark: SparkSession, feed: Feed, target: str, buckets: int | None = None) -> StreamingQuery:
+    """Keep every aircraft's last known position up to date. A late message never replaces a newer one.
+
+    A batch rewrites the buckets of its aircraft. A new table gets ``buckets`` of them, by default one per task. Each
+    row notes the last batch that it counts, so a replayed batch changes nothing.
+    """
+    table = latest_positions_table(spark, target)
+    shard = table.sharding(if_new=Sharding(buckets or task_count(spark))).shard("aircraft")
+
+    def unite(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        both = stored.unionByName(batch.join(stored, ["aircraft", "batch_id"], "left_anti"))
+        return combine_positions(both, F.max("batch_id").alias("batch_id")).withColumn(SHARD, shard)
 
+    def take_batch(lines: DataFrame, batch_id: int) -> None:
+        line = F.array("line_no") if "line_no" in lines.columns else F.array("split_start", "place")
+        latest = latest_positions(parse_messages(with_places(lines)), F.struct("file_name", line.alias("line")))
+        table.merge(latest.withColumns({"batch_id": F.lit(batch_id).cast("long"), SHARD: shard}), unite)
 
-def stream_latest_position(spark: SparkSession, feed: Feed, target: str) -> StreamingQuery:
-    """Keep every aircraft's last known position up to date. A late message never replaces a newer one."""
-    latest = latest_positions(parse_messages(feed.lines(spark, "message_lines")))
-    rows, table = latest.withColumn("bucket", bucket_of("aircraft")), latest_positions_table(spark, target)
-    return feed.for_each_batch(rows, lambda changed, _: table.upsert(changed, ["aircraft"]), target, "latest_positions")
+    return feed.for_each_batch(feed.lines(spark, "message_lines"), take_batch, target, "latest_positions")

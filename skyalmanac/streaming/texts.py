@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyalmanac.operators.language import detect_language
-from skyalmanac.sources.partitioned import PartitionedTable, bucket_of
+from skyalmanac.sources.partitioned import PartitionedTable
+from skyalmanac.sources.shards import SHARD, Sharding
 from skyalmanac.sources.tables import table_path
+from skyalmanac.sources.text import require_unique_names
 from skyalmanac.streaming.counts import add_counts
 from skyalmanac.streaming.feeds import Feed
 
@@ -19,8 +21,8 @@ def detected_languages_table(spark: SparkSession, target: str) -> PartitionedTab
 
 def language_counts_table(spark: SparkSession, target: str) -> PartitionedTable:
     """The number of files per language, with the last batch that is counted in it."""
-    schema = "lang string, file_count bigint, batch_id bigint, bucket int"
-    return PartitionedTable(spark, table_path(target, "live_docs_per_language"), schema, "bucket")
+    schema = f"lang string, file_count bigint, batch_id bigint, {SHARD} string"
+    return PartitionedTable(spark, table_path(target, "live_docs_per_language"), schema, SHARD)
 
 
 def stream_docs_per_language(spark: SparkSession, feed: Feed, lexicon: DataFrame, target: str) -> StreamingQuery:
@@ -31,8 +33,9 @@ def stream_docs_per_language(spark: SparkSession, feed: Feed, lexicon: DataFrame
     detected, counts = detected_languages_table(spark, target), language_counts_table(spark, target)
 
     def take_batch(documents: DataFrame, batch_id: int) -> None:
+        require_unique_names(documents)
         detected.overwrite_partitions(detect_language(documents, lexicon).withColumn("batch_id", F.lit(batch_id)))
         increments = detected.read([batch_id]).groupBy("lang").agg(F.count("*").alias("file_count"))
-        add_counts(counts, increments.withColumn("bucket", bucket_of("lang")), "lang", "file_count", batch_id)
+        add_counts(counts, increments.withColumn(SHARD, Sharding(1).shard("lang")), "lang", "file_count", batch_id)
 
     return feed.for_each_batch(feed.documents(spark), take_batch, target, "docs_per_language")

@@ -3,33 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skyalmanac.jobs.quarantine import quarantine_path
+from skyalmanac.jobs.quarantine import judged, quarantine_path
 from skyalmanac.operators.frost import STATION_YEAR, frost_calendars, with_day_counts
 from skyalmanac.sources.daily import DailyObservations
 from skyalmanac.sources.hourly import HourlyReadings
 from skyalmanac.sources.partitioned import PartitionedTable
-from skyalmanac.sources.tables import table_path
+from skyalmanac.sources.tables import append_once, table_path
+from skyalmanac.sources.text import with_places
 from skyalmanac.streaming.feeds import Feed
 
+_QUERY_ID_PROPERTY = "sql.streaming.queryId"
+
 
 def stream_daily_import(
     spark: SparkSession, feed: Feed, target: str, line_format: DailyObservations = DailyObservations()
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> StreamingQuery:
     """Append arriving observations to ``daily_obs`` and malformed lines to its quarantine, each exactly once.
 
-    Spark's file sink logs the files of every finished batch, and Spark readers see no others.
+    Both stay plain Parquet tables, so the stream may carry on a table that an import has begun.
     """
-    lines = feed.lines(spark, line_format.archive, line_format.files, line_format.encoding)
-    # A batch may be one large file, so its lines are dealt out before each is unpacked into a month of rows.
-    obs = line_format.records(lines.hint("rebalance"))
 
-    def append(rows: DataFrame, path: str, name: str) -> StreamingQuery:
-        return feed.start(rows.writeStream.format("parquet").option("path", path), target, name)
+    def take_batch(lines: DataFrame, batch_id: int) -> None:
+        key = f"{spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)}-{batch_id}"
+        with judged(with_places(lines), line_format) as outcome:
+            append_once(line_format.table_rows(outcome.accepted), table_path(target, line_format.table), key)
+            append_once(outcome.rejected.hint("rebalance"), quarantine_path(target, line_format.table), key)
 
-    return (
-        append(obs, table_path(target, line_format.table), "observations"),
-        append(lines.where(line_format.is_malformed()), quarantine_path(target, line_format.table), "rejected_lines"),
-    )
+    lines = feed.lines(spark, line_format.archive, line_format.files, line_format.encoding)
+    return feed.for_each_batch(lines, take_batch, target, "daily_import")
 
 
 def frost_days_table(spark: SparkSession, target: str) -> PartitionedTable:
@@ -45,7 +46,7 @@ def stream_frost_days(
 
     The state is one frost calendar of fixed size per station and year.
     """
-    lines = feed.lines(spark, line_format.archive, line_format.files, line_format.encoding, numbered=False)
+    lines = feed.lines(spark, line_format.archive, line_format.files, line_format.encoding)
     readings = line_format.records(lines)
     counts = with_day_counts(frost_calendars(readings)).select(*STATION_YEAR, "observed_days", "frost_days")
     table = frost_days_table(spark, target)

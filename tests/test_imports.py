@@ -5,14 +5,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from skyalmanac.jobs import appends, imports
-from skyalmanac.jobs.quarantine import MalformedLinesError, quarantine_path
+from skyalmanac.jobs.quarantine import MalformedLinesError, MissingInputError, judged, quarantine_path
 from skyalmanac.plans.columns import small_frame
 from skyalmanac.queries import deliveries_sql as sql
+from skyalmanac.sources import storage
 from skyalmanac.sources.daily import Countries, DailyObservations
 from skyalmanac.sources.hourly import HourlyReadings, HourlyStations
-from skyalmanac.sources.partitioned import PartitionedTable
 from skyalmanac.sources.tables import read_table
 from tests import odd_tables
 from tests.helpers import Stop, assert_matches_sql, lines_frame, rows, write_files
@@ -121,29 +122,29 @@ def test_a_batched_import_resumes_without_doubling_a_batch(spark, tmp_path, targ
     ids = [f"GM{number:09d}" for number in range(9)]
     files = {f"{each}.dly": [month_line(each, 2024, 1, "TMAX", range(days))] for days, each in enumerate(ids[:8])}
     source, listed = write_files(tmp_path / "source", files), _station_list(spark, [*ids[:7], ids[0], ids[8]])
-    overwrite, commits = PartitionedTable.overwrite_partitions, []
+    move, moved = storage.move, []
 
-    def stop_at_second_commit(table, batches):
-        if commits:
+    def stop_inside_second_commit(*arguments):
+        if len(moved) == 3:
             raise Stop
-        commits.append(overwrite(table, batches))
+        moved.append(move(*arguments))
 
     def run(stations=listed):
         return appends.import_listed_stations(spark, source, target, stations, batch_size=2, batches_per_commit=2)
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(PartitionedTable, "overwrite_partitions", stop_at_second_commit)
+        patch.setattr(storage, "move", stop_inside_second_commit)
         run()
-    before_stop = sorted(Path(target).glob("daily_obs.parquet/*/part-*"))
-    assert len(before_stop) == 2
+    before_stop = sorted(Path(target).glob("daily_obs.parquet/part-*"))
+    assert len(before_stop) == 3
 
     for _ in range(2):
         assert sorted(rows(run())) == [
             *[(ids[number], number // 2, number) for number in range(7)], (ids[8], None, None)
         ]
-    stored = sorted(Path(target).glob("daily_obs.parquet/*/part-*"))
-    assert [file.parent.name for file in stored] == [f"batch_no={number}" for number in range(4)]
-    assert stored[:2] == before_stop
+    stored = sorted(Path(target).glob("daily_obs.parquet/part-*"))
+    assert [pq.read_metadata(file).num_rows for file in stored] == [0 + 1, 2 + 3, 4 + 5, 6]
+    assert stored[:3] == before_stop
     assert read_table(spark, target, "daily_obs").count() == sum(range(7))
     with pytest.raises(ValueError, match="other stations"):
         run(_station_list(spark, ids[1:]))
@@ -175,3 +176,56 @@ def test_a_sorted_import_orders_its_files_and_spreads_a_large_station(spark, tmp
 
     appends.import_stations_sorted(spark, source, target, known, "by_station")
     assert read_table(spark, target, "by_station").count() == 2 * len(stored)
+
+
+def test_a_further_delivery_of_the_same_stations_is_appended_once(spark, tmp_path, target):
+    def deliver(name, value):
+        lines = [month_line(KEMPTEN, 2024, month, "TMAX", [value]) for month in range(1, 13)]
+        source = write_files(tmp_path / name, {f"{KEMPTEN}.dly": lines})
+        return rows(appends.import_listed_stations(spark, source, target, listed, files_per_batch=2))
+
+    listed = _station_list(spark, [KEMPTEN])
+    imports.import_lines({DailyObservations(): lines_frame(spark, [month_line(KEMPTEN, 2000, 1, "TMAX", [9])])}, target)
+    files_before = len(list(Path(target).glob("daily_obs.parquet/part-*")))
+    for name, value in (("first", 1), ("same sizes", 2), ("copy of first", 1)):
+        assert deliver(name, value) == [(KEMPTEN, 0, 12)]
+    assert dict(rows(read_table(spark, target, "daily_obs").groupBy("obs_value").count())) == {9: 1, 1: 12, 2: 12}
+    assert len(list(Path(target).glob("daily_obs.parquet/part-*"))) == files_before + 4
+
+
+def test_a_glob_gives_each_table_only_its_own_files(spark, daily_source, target, odd_root):
+    summary = imports.import_daily_archive(spark, f"{daily_source}/*", target)
+    assert_matches_sql(summary, odd_root, sql.IMPORT_DAILY_ARCHIVE)
+    with pytest.raises(ValueError, match="several kinds"):
+        imports.import_daily_archive(spark, f"{daily_source}/countries.txt", target)
+
+
+def test_absent_files_are_warned_of_or_stop_a_strict_import(spark, tmp_path, target, caplog):
+    imports.import_lines({Countries(): lines_frame(spark, ["GM Germany"])}, target)
+    source = write_files(tmp_path / "source", {"nations.txt": ["GM Germany"]})
+    with pytest.raises(MissingInputError, match="countries"):
+        imports.import_tables(spark, source, target, [Countries()], on_error="fail")
+    assert read_table(spark, target, "countries").count() == 1
+    caplog.clear()
+    assert imports.import_tables(spark, source, target, [Countries()])[0].counts == (0, 0, 0)
+    assert [record.message for record in caplog.records if record.levelname == "WARNING"] == [
+        "no lines for countries in files named *countries*"
+    ]
+
+
+def test_an_import_reads_each_line_once_with_all_tasks_of_its_scan(spark, target):
+    tasks, seen = 5 * spark.sparkContext.defaultParallelism, spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    line = F.when(F.col("id") % 10 == 0, "?").otherwise("GM Germany").alias("line_text")
+    numbers = spark.range(1, 401, numPartitions=tasks)
+    lines = numbers.select(F.lit("a").alias("file_name"), F.col("id").alias("line_no"), line)
+    (imported,) = imports.import_lines({Countries(): lines.mapInArrow(count, lines.schema)}, target)
+    assert (seen.value, imported.counts, imported.rows_written) == (400, (400, 0, 40), 360)
+    assert len(list(Path(quarantine_path(target, "countries")).glob("part-*"))) == 1
+    with judged(lines, Countries()) as outcome:
+        assert outcome.accepted.select(F.input_file_name()).distinct().count() == tasks

@@ -7,10 +7,13 @@ import pytest
 from skyalmanac.jobs import merges
 from skyalmanac.operators.climate import yearly_temperature
 from skyalmanac.queries import deliveries_sql as sql
+from skyalmanac.sources.daily import DailyObservations
+from skyalmanac.sources.hourly import HourlyReadings
+from skyalmanac.sources.shards import Sharding
 from skyalmanac.sources.tables import read_table
 from tests import odd_tables
-from tests.helpers import assert_matches_sql, assert_same_rows, rows, write_files
-from tests.odd_tables import KEMPTEN, month_line
+from tests.helpers import assert_matches_sql, assert_same_rows, lines_frame, rows, write_files
+from tests.odd_tables import KEMPTEN, month_line, reading_line
 
 
 @pytest.mark.parametrize(
@@ -57,3 +60,43 @@ def test_frost_days_come_out_the_same_from_repeated_pieces(spark, odd_root, tmp_
     assert_matches_sql(counts, odd_root, sql.REFRESH_FROST_DAYS)
     assert rows(counts.where("station_id = 1 AND obs_year = 2024")) == [(1, 2024, 3, 2)]
     assert list(target.glob("frost_days.parquet/obs_year=2000/part-*")) == untouched
+
+
+@pytest.mark.parametrize(
+    ("line_format", "store", "merge", "line", "sharding"),
+    [
+        (
+            DailyObservations(),
+            merges.store_daily_obs,
+            merges.merge_daily_delivery,
+            lambda station, year, value: month_line(f"GM{station:09d}", year, 1, "TMAX", [value]),
+            None,
+        ),
+        (
+            HourlyReadings(),
+            merges.store_hourly_obs,
+            merges.merge_hourly_delivery,
+            lambda station, year, value: reading_line(station, f"{year}010100", str(value)),
+            Sharding(buckets=5, years=20),
+        ),
+    ],
+    ids=["daily", "hourly"],
+)
+def test_one_stations_history_rewrites_one_bucket(spark, tmp_path, line_format, store, merge, line, sharding):
+    target, years = tmp_path / "target", range(1980, 2025)
+    history = lines_frame(spark, [line(station, year, 1) for station in range(40) for year in years])
+    store(line_format.records(history), str(target), sharding)
+    before = set(target.glob("*/shard=*/part-*"))
+    assert len(before) <= 40
+
+    source = write_files(tmp_path / "source", {"produkt.dly": [line(7, year, 2) for year in years]})
+    merged = merge(spark, source, str(target))
+    rewritten = before ^ set(target.glob("*/shard=*/part-*"))
+    assert len({file.parent.name.partition("_")[0] for file in rewritten}) == 1
+    value = "obs_value" if "obs_value" in merged.columns else "temp_c"
+    assert dict(rows(merged.groupBy(value).count())) == {1: 39 * 45, 2: 45}
+
+
+def test_buckets_grow_with_the_table():
+    assert Sharding.for_rows(10**5) == Sharding(8, 10)
+    assert Sharding.for_rows(10**12) == Sharding.named("b17of10000_y1999for1") == Sharding(10_000, 1)

@@ -4,15 +4,17 @@ from pathlib import Path
 
 import pytest
 
+from skyalmanac.jobs.imports import import_lines
 from skyalmanac.jobs.quarantine import quarantine_path
 from skyalmanac.queries import deliveries_sql, flights_sql, texts_sql
+from skyalmanac.sources.daily import DailyObservations
 from skyalmanac.sources.lexicon import ingest_lexicon
 from skyalmanac.sources.tables import read_table
 from skyalmanac.streaming import flights, texts, weather
 from skyalmanac.streaming.feeds import Feed, wait_for
 from tests import odd_tables
-from tests.helpers import assert_matches_sql, rows, write_files
-from tests.odd_tables import message_line, reading_line
+from tests.helpers import assert_matches_sql, lines_frame, rows, write_files
+from tests.odd_tables import KEMPTEN, message_line, month_line, reading_line
 
 
 @pytest.fixture
@@ -51,12 +53,12 @@ def test_aircraft_per_hour(spark, target, odd_root, feed_in_two_runs):
 
 def test_latest_position(spark, target, odd_root, feed_in_two_runs):
     feed_in_two_runs(odd_tables.MESSAGE_FILES, lambda feed: [flights.stream_latest_position(spark, feed, target)])
-    positions = flights.latest_positions_table(spark, target).read().drop("bucket")
+    positions = flights.latest_positions_table(spark, target).read().drop("logged", "batch_id", "shard")
     assert_matches_sql(positions, odd_root, flights_sql.STREAM_LATEST_POSITION)
 
 
 def test_daily_import(spark, target, odd_root, feed_in_two_runs):
-    feed_in_two_runs(odd_tables.DAILY_FILES, lambda feed: weather.stream_daily_import(spark, feed, target))
+    feed_in_two_runs(odd_tables.DAILY_FILES, lambda feed: [weather.stream_daily_import(spark, feed, target)])
     assert_matches_sql(read_table(spark, target, "daily_obs"), odd_root, deliveries_sql.IMPORT_DAILY_OBS)
     assert spark.read.parquet(quarantine_path(target, "daily_obs")).count() == 9
 
@@ -94,3 +96,33 @@ def test_a_feed_with_an_interval_keeps_running(spark, tmp_path, target):
             assert rows(flights.hourly_counts_table(spark, target).read(), "aircraft_count") == [(count,)]
     finally:
         query.stop()
+
+
+def test_a_large_file_arrives_in_several_splits(spark, tmp_path, target, tiny_splits):
+    feed, splits = Feed(write_files(tmp_path / "arrivals", {"log.txt": ["x" * 99] * 50})), set()
+
+    def take_batch(lines, _):
+        splits.update(rows(lines, "split_start"))
+
+    wait_for(feed.for_each_batch(feed.lines(spark, "message_lines"), take_batch, target, "splits"))
+    assert len(splits) == 5
+
+
+def test_the_last_line_wins_a_tie_across_splits_and_a_replay(spark, tmp_path, target, tiny_splits):
+    log = [message_line("A1", lat=str(n * 37 % 80)) for n in range(80)]
+    source = write_files(tmp_path / "arrivals", {"log.txt": log})
+    for _ in range(2):
+        wait_for(flights.stream_latest_position(spark, Feed(source), target))
+        assert rows(flights.latest_positions_table(spark, target).read(), "lat", "message_count") == [(43.0, 80)]
+        forget_last_commits(target)
+
+
+def test_a_stream_carries_on_an_imported_table_from_a_split_file(spark, tmp_path, target, tiny_splits):
+    import_lines({DailyObservations(): lines_frame(spark, [month_line(KEMPTEN, 1900, 1, "TMAX", range(5))])}, target)
+    lines = [month_line(KEMPTEN, year, 1, "TMAX", [7]) if year != 2017 else "cut" for year in range(2001, 2021)]
+    source = write_files(tmp_path / "arrivals", {f"{KEMPTEN}.dly": lines})
+    for _ in range(2):
+        wait_for(weather.stream_daily_import(spark, Feed(source), target))
+        assert read_table(spark, target, "daily_obs").count() == 5 + 19
+        assert rows(spark.read.parquet(quarantine_path(target, "daily_obs")), "line_no", "line_text") == [(17, "cut")]
+        forget_last_commits(target)

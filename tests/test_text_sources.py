@@ -11,14 +11,6 @@ from tests import odd_tables
 from tests.helpers import numbered, physical_plan, rows, write_files
 
 
-@pytest.fixture
-def tiny_splits(spark):
-    setting = "spark.sql.files.maxPartitionBytes"
-    spark.conf.set(setting, "1000")
-    yield
-    spark.conf.unset(setting)
-
-
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_lines_keep_their_numbers_across_splits(spark, tmp_path, tiny_splits, line_end):
     files = {
@@ -47,7 +39,7 @@ def test_a_source_may_be_a_folder_a_glob_or_a_file(spark, tmp_path):
         )
 
     assert texts(tmp_path) == ["a", "b"]
-    assert texts(tmp_path / "a.*") == ["a", "old"]
+    assert texts(tmp_path / "a.*") == ["a"]
     assert texts(tmp_path / "a.dly.bak") == ["old"]
 
 
@@ -63,9 +55,9 @@ def test_latin_1_umlauts_shift_no_field(spark, tmp_path):
     assert rows(stations, "station_id", "station_name", "state_name") == [(44, "Großenkneten", "Württemberg")]
 
 
-def test_documents_are_whole_and_empty_files_are_listed(spark, tmp_path):
+def test_documents_are_whole_and_empty_files_are_kept(spark, tmp_path):
     source = write_files(tmp_path, {"ä +.txt": ["one", "two"], "empty.txt": []}, "\r\n")
-    assert rows(text.read_documents(spark, source)) == [("ä +.txt", "one\r\ntwo\r\n")]
+    assert sorted(rows(text.read_documents(spark, source))) == [("empty.txt", ""), ("ä +.txt", "one\r\ntwo\r\n")]
     assert sorted(rows(text.read_file_names(spark, source, "text_files"))) == [("empty.txt",), ("ä +.txt",)]
 
 
@@ -79,3 +71,30 @@ def test_an_archive_is_found_by_its_path_or_in_its_folder(spark, odd_root):
     expected = [line for line in odd_tables.TABLES["hourly_lines"] if line[0].startswith("stations_")]
     for source in (odd_root, f"{odd_root}/hourly_lines.parquet"):
         assert sorted(rows(text.read_lines(spark, source, "hourly_lines", "stations_*"))) == expected
+
+
+def test_a_long_file_keeps_its_name_and_numbers(spark, tmp_path):
+    lines = text.scan_lines(spark, write_files(tmp_path, {"long.txt": [f"{n:030d}" for n in range(1, 450_001)]}))
+    assert lines.select(F.spark_partition_id()).distinct().count() > 1
+    for kept, count in ((lines, 450_000), (text.skip_header(lines, 2), 449_998)):
+        counts = kept.groupBy("file_name", F.expr("line_no = bigint(line_text)")).count()
+        assert rows(counts) == [("long.txt", True, count)]
+
+
+@pytest.mark.parametrize("scan", [text.scan_lines, text.scan_documents])
+def test_two_files_of_one_name_are_refused(spark, tmp_path, scan):
+    for day in ("day1", "day2"):
+        write_files(tmp_path / day, {"t.txt": [day]})
+    with pytest.raises(ValueError, match="several files are named t.txt"):
+        scan(spark, str(tmp_path))
+
+
+def test_a_scan_fixes_its_splits_without_changing_the_session(spark, tmp_path):
+    setting = "spark.sql.files.minPartitionNum"
+    lines = text.scan_lines(spark, write_files(tmp_path, {"a.txt": ["x" * 99] * 120_000}), numbered=False)
+    assert spark.conf.get(setting, None) is None
+    spark.conf.set(setting, "1")
+    try:
+        assert lines.select("split_start").distinct().count() > 1
+    finally:
+        spark.conf.unset(setting)
