@@ -1,30 +1,28 @@
 """Air corridors: the busy lanes between places where many flights begin or end.
 
-No two flights are ever compared. One aggregation reduces each flight to its course: its two ends, how far it bends to
-one side of the direct way between them, and how much it wanders. Counting ends on a grid gives the terminals, and
-counting bends between two terminals gives the lanes.
+No two flights are ever compared. Each is reduced to its course: its two ends, and how far it lies to one side of the
+direct way at several fixed fractions of it. Counting ends on a grid gives the terminals. The flights between two
+terminals are then parted by their lane at the first fraction, each part again at the second, and so on.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyalmanac.functions.dates import epoch_second
 from skyalmanac.functions.geo import AXES, grid_cell, point_in_space
 from skyalmanac.operators.tracks import TRACK, points_on_earth
 from skyalmanac.operators.traffic import sent_at
 from skyalmanac.plans.columns import compute_once
 from skyalmanac.plans.grid import with_cells_around
-from skyalmanac.plans.joins import broadcast_if_small
+from skyalmanac.plans.joins import join_lookup
 from skyalmanac.plans.lineage import checkpoint
-from skyalmanac.plans.sessions import session_slots
+from skyalmanac.plans.numbering import number_rows
 
 FLIGHT = [*TRACK, "flight_no"]
-_ROUTE = ["terminal_a", "terminal_b"]
-_AXIS_PAIRS = list(combinations_with_replacement(AXES, 2))
+FRACTIONS = [eighths / 8 for eighths in range(1, 8)]
 
 
 @dataclass(frozen=True)
@@ -36,92 +34,114 @@ class CorridorRules:
     terminal_km: float = 40.0
     """Ends of flights about this close to a busy spot belong to it."""
     lane_km: float = 25.0
-    """A corridor is its busiest lane of this width and the lane on either side."""
+    """At each fraction of the way, a corridor is its busiest lane of this width and the lane on either side."""
     min_flights: int = 3
-    min_share: float = 0.005
-    """A corridor needs ``min_flights`` flights and this share of all flights."""
+    """Flights that a corridor needs, whatever the traffic elsewhere."""
 
 
 class Corridors(NamedTuple):
     corridors: DataFrame
-    """One row per ``corridor_no``, busiest first: its flights, the positions of its ends and its mean bend."""
+    """One row per ``corridor_no``, busiest first: its flights, the positions of its ends and its ``offsets_km``."""
     flights: DataFrame
     """One row per flight, with the ``corridor_no`` it follows, or null."""
 
 
-def _flight_courses(points: DataFrame, max_pause_s: int) -> DataFrame:
-    """Per flight: ``start`` and ``end``, and mean (``bend_km``) and spread (``wander_km``) of its sideways offset."""
-    timed = compute_once(points_on_earth(points), sent_at=sent_at(), point=point_in_space(F.col("lat"), F.col("lon")))
-    point = F.col("point")
-    terms = {"point_count": F.lit(1)} | {axis: point[axis] for axis in AXES}
-    terms |= {one + other: point[one] * point[other] for one, other in _AXIS_PAIRS}
-    in_order = F.struct("sent_at", "line_no", "point")
-    ends = [F.min(in_order).alias("start"), F.max(in_order).alias("end")]
-    sums = [F.sum(term).alias(name) for name, term in terms.items()]
-    slots = session_slots(timed, TRACK, "sent_at", max_pause_s, *ends, *sums)
-    flights = slots.groupBy(*TRACK, F.col("session_no").alias("flight_no")).agg(
-        F.min("start")["point"].alias("start"),
-        F.max("end")["point"].alias("end"),
-        *[F.sum(name).alias(name) for name in terms],
+def _waypoints(points: DataFrame, max_pause_s: int) -> DataFrame:
+    """One ``point`` per track and second, with its ``flight_no``. The calendar bounds a track's seconds."""
+    timed = compute_once(points_on_earth(points), second=epoch_second(sent_at()))
+    seconds = timed.groupBy(*TRACK, "second").agg(
+        F.count("*").alias("point_count"), *[F.min_by(name, "line_no").alias(name) for name in ("lat", "lon")]
     )
+    in_order = Window.partitionBy(*TRACK).orderBy("second")
+    opens = F.coalesce(F.col("second") - F.lag("second").over(in_order) > max_pause_s, F.col("second").isNotNull())
+    marked = seconds.withColumns({"_opens": opens, "point": point_in_space(F.col("lat"), F.col("lon"))})
+    return marked.withColumn("flight_no", F.count_if("_opens").over(in_order))
+
+
+def _flight_courses(points: DataFrame, max_pause_s: int) -> DataFrame:
+    """Per flight: ``start``, ``end``, and its ``offsets_km`` to the left at the fractions of its way."""
+    in_order = Window.partitionBy(*FLIGHT).orderBy("second")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ends = {"start": F.first("point").over(whole), "end": F.last("point").over(whole)}
+    legs = _waypoints(points, max_pause_s).withColumns(ends | {"before": F.lag("point").over(in_order)})
 
-    # A point's offset is its product with the normal of the plane through both ends and the centre of the Earth, so
-    # the sums above give the mean and the variance of the offsets without a second pass over the points.
+    # Sideways is along the normal of the plane through both ends and the centre of the Earth.
     start, end = F.col("start"), F.col("end")
+    way = {axis: end[axis] - start[axis] for axis in AXES}
     normal = {axis: start[one] * end[other] - start[other] * end[one] for axis, one, other in ("xyz", "yzx", "zxy")}
-    square_norm = sum(part * part for part in normal.values())
-    count = F.col("point_count")
-    bend = F.try_divide(sum(normal[axis] * F.col(axis) for axis in AXES), F.sqrt(square_norm) * count)
-    squares = sum((1 if a == b else 2) * normal[a] * normal[b] * F.col(a + b) for a, b in _AXIS_PAIRS)
-    wander = F.sqrt(F.abs(F.try_divide(squares, square_norm * count) - bend * bend))
-    return flights.select(*FLIGHT, "point_count", "start", "end", bend.alias("bend_km"), wander.alias("wander_km"))
+    for name in ("before", "point"):
+        along = sum((F.col(name)[axis] - start[axis]) * way[axis] for axis in AXES)
+        aside = sum(F.col(name)[axis] * normal[axis] for axis in AXES)
+        legs = legs.withColumns(
+            {
+                f"{name}_along": F.try_divide(along, sum(part * part for part in way.values())),
+                f"{name}_aside": F.try_divide(aside, F.sqrt(sum(part * part for part in normal.values()))),
+            }
+        )
 
+    def offset_at(fraction: float) -> Column:
+        share = F.try_divide(fraction - F.col("before_along"), F.col("point_along") - F.col("before_along"))
+        return F.avg(F.when(share.between(0, 1), (1 - share) * F.col("before_aside") + share * F.col("point_aside")))
 
-def _nearest_peaks(counts: DataFrame, within: list[str], with_near: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Map each ``bin`` beside a peak of a histogram to that ``peak``. A peak is a bin busier than its neighbours.
+    offsets = F.array(*map(offset_at, FRACTIONS)).alias("offsets_km")
+    return legs.groupBy(*FLIGHT, *ends).agg(F.sum("point_count").alias("point_count"), offsets)
 
-    ``with_near`` repeats each row for every bin ``_near`` its own.
-    """
 
-    def busiest_around(bins: DataFrame) -> DataFrame:
-        offers = with_near(bins.select(*within, "count", "bin"))
-        best = offers.groupBy(*within, "_near").agg(F.max(F.struct("count", "bin")).alias("_best"))
-        return best.select(*within, "_near", "_best.*")
+def _terminals(counts: DataFrame) -> DataFrame:
+    """Map each ``cell`` beside a peak of the counts to that ``peak``. A peak is a cell busier than its neighbours."""
 
-    peaks = busiest_around(counts).where(F.col("bin") == F.col("_near"))
-    return busiest_around(peaks).select(*within, F.col("_near").alias("bin"), F.col("bin").alias("peak"))
+    def busiest_around(cells: DataFrame) -> DataFrame:
+        offers = with_cells_around(cells.select("count", "cell"), "_near", F.col("cell"), -1, 1)
+        return offers.groupBy("_near").agg(F.max(F.struct("count", "cell")).alias("_best")).select("_near", "_best.*")
+
+    peaks = busiest_around(counts).where(F.col("cell") == F.col("_near"))
+    return busiest_around(peaks).select(F.col("_near").alias("cell"), F.col("cell").alias("peak"))
 
 
 def _with_routes(flights: DataFrame, rules: CorridorRules) -> DataFrame:
-    """Add the two terminals and the lane, all seen in one fixed direction so that return flights agree."""
+    """Add the ``course``: both terminals and the lanes, seen in one fixed direction so that return flights agree."""
     cells = {end: grid_cell(F.col(end), rules.terminal_km) for end in ("start", "end")}
-    counts = flights.select(F.explode(F.array(*cells.values())).alias("bin")).groupBy("bin").count()
-    peaks = _nearest_peaks(counts, [], lambda bins: with_cells_around(bins, "_near", F.col("bin"), -1, 1))
-    terminals = broadcast_if_small(peaks)
+    counts = flights.select(F.explode(F.array(*cells.values())).alias("cell")).groupBy("cell").count()
+    terminals = checkpoint(_terminals(counts))
     for end, cell in cells.items():
-        flights = flights.withColumn("bin", cell).join(terminals.toDF("bin", f"_at_{end}"), "bin", "left")
-
-    is_forward = F.col("_at_start") < F.col("_at_end")
-    is_backward = F.col("_at_start") > F.col("_at_end")
+        at_end = terminals.toDF("cell", f"_at_{end}")
+        flights = join_lookup(flights.withColumn("cell", cell), at_end, "cell", F.struct(FLIGHT), "left")
 
     def oriented(forward: Column, backward: Column) -> Column:
-        return F.when(is_forward, forward).when(is_backward, backward)
+        origin, destination = F.col("_at_start"), F.col("_at_end")
+        return F.when(origin < destination, forward).when(origin > destination, backward)
 
-    bend = oriented(F.col("bend_km"), -F.col("bend_km"))
-    # An even arc spreads about half as far as it bends; a flight that spreads much more holds no course.
-    holds_course = F.col("wander_km") <= rules.lane_km + F.abs(bend) / 2
+    offsets = oriented(F.col("offsets_km"), F.transform(F.reverse("offsets_km"), lambda offset: -offset))
+    route = oriented(F.array("_at_start", "_at_end"), F.array("_at_end", "_at_start"))
+    lanes = F.transform(offsets, lambda offset: F.floor(offset / rules.lane_km + 0.5))
     return flights.select(
         *FLIGHT,
         "point_count",
-        oriented(F.col("_at_start"), F.col("_at_end")).alias("terminal_a"),
-        oriented(F.col("_at_end"), F.col("_at_start")).alias("terminal_b"),
         oriented(F.col("start"), F.col("end")).alias("a"),
         oriented(F.col("end"), F.col("start")).alias("b"),
-        bend.alias("bend_km"),
-        F.when(holds_course, F.floor(bend / rules.lane_km + 0.5)).alias("bin"),
+        offsets.alias("offsets_km"),
+        F.when(route.isNotNull(), F.struct(route.alias("route"), lanes.alias("lanes"))).alias("course"),
     )
 
 
+def _corridor_of_courses(routed: DataFrame) -> DataFrame:
+    """Map each distinct ``course`` that keeps beside a busiest lane at every fraction to that ``corridor``."""
+    courses = routed.dropna(subset="course").groupBy("course").count().withColumn("route", F.col("course.route"))
+    courses, corridor = courses.repartition("route"), ["route"]
+    for step in range(len(FRACTIONS)):
+        across = Window.partitionBy(*corridor).orderBy("_lane")
+        traffic = F.struct(F.sum("count").over(across.rangeBetween(0, 0)), "_lane")
+        is_peak = F.col("_traffic") == F.max("_traffic").over(across.rangeBetween(-1, 1))
+        courses = (
+            courses.withColumn("_lane", F.col("course.lanes")[step])
+            .withColumn("_traffic", traffic)
+            .withColumn("_peak", F.when(is_peak, F.col("_traffic")))
+            .withColumn(f"lane_{step}", F.max("_peak").over(across.rangeBetween(-1, 1))["_lane"])
+        )
+        corridor.append(f"lane_{step}")
+    return courses.dropna(subset=corridor).select("course", F.struct(corridor).alias("corridor"))
+
+
 def _mean_position(end: str) -> list[Column]:
     x, y, z = (F.avg(F.col(end)[axis]) for axis in AXES)
     return [F.degrees(F.atan2(z, F.hypot(x, y))).alias(f"lat_{end}"), F.degrees(F.atan2(y, x)).alias(f"lon_{end}")]
@@ -130,31 +150,18 @@ def _mean_position(end: str) -> list[Column]:
 def flight_corridors(points: DataFrame, rules: CorridorRules = CorridorRules()) -> Corridors:
     """Find the main corridors in track points and say which one each flight follows.
 
-    Tracks are cut into flights by the time of their points; the points without a readable time form flight 0.
+    Tracks are cut into flights by the time of their points. The points without a readable time form flight 0, whose
+    course is unknown.
     """
-    if rules.min_share <= 0:
-        raise ValueError("min_share must be positive")
-    courses = checkpoint(_flight_courses(points, rules.max_pause_s))
-    routed = checkpoint(_with_routes(courses, rules))
-    lane_counts = routed.dropna(subset="bin").groupBy(*_ROUTE, "bin").count()
-    near_lanes = F.explode(F.sequence(F.col("bin") - 1, F.col("bin") + 1))
-    lanes = _nearest_peaks(lane_counts, _ROUTE, lambda bins: bins.withColumn("_near", near_lanes))
-    flights = routed.join(broadcast_if_small(lanes), [*_ROUTE, "bin"], "left")
-
-    corridor = [*_ROUTE, "peak"]
+    routed = checkpoint(_with_routes(checkpoint(_flight_courses(points, rules.max_pause_s)), rules))
+    flights = join_lookup(routed, _corridor_of_courses(routed), "course", F.struct(FLIGHT), "left")
+    offsets = F.array(*[F.avg(F.col("offsets_km")[step]) for step in range(len(FRACTIONS))]).alias("offsets_km")
     busy = (
-        flights.dropna(subset="peak")
-        .groupBy(corridor)
-        .agg(
-            F.count("*").alias("flight_count"),
-            *_mean_position("a"),
-            *_mean_position("b"),
-            F.avg("bend_km").alias("bend_km"),
-        )
-        .where(F.col("flight_count") >= max(rules.min_flights, rules.min_share * courses.count()))
+        flights.dropna(subset="corridor")
+        .groupBy("corridor")
+        .agg(F.count("*").alias("flight_count"), *_mean_position("a"), *_mean_position("b"), offsets)
+        .where(F.col("flight_count") >= rules.min_flights)
     )
-    # At most 1 / min_share corridors are left: few enough for a single window and a broadcast.
-    place = F.row_number().over(Window.orderBy(F.desc("flight_count"), *corridor))
-    main = checkpoint(busy.select(place.alias("corridor_no"), "*"))
-    followed = flights.join(F.broadcast(main.select(*corridor, "corridor_no")), corridor, "left")
-    return Corridors(main.drop(*corridor), followed.select(*FLIGHT, "point_count", "corridor_no"))
+    main = number_rows(busy, [F.desc("flight_count"), "corridor"], "corridor_no")
+    followed = join_lookup(flights, main.select("corridor", "corridor_no"), "corridor", F.struct(FLIGHT), "left")
+    return Corridors(main.drop("corridor"), followed.select(*FLIGHT, "point_count", "corridor_no"))

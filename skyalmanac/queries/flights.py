@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyalmanac.jobs import flights
 from skyalmanac.operators import corridors, sets, simplify, tracks, traffic
+from skyalmanac.plans.joins import join_lookup
 from skyalmanac.plans.lineage import work_folder
 from skyalmanac.plans.numbering import number_rows
 from skyalmanac.sources import aircraft
@@ -71,8 +72,11 @@ def flight_corridors(spark: SparkSession, root: str) -> DataFrame:
     """Every flight with the main corridor that it follows, if any, and where that corridor runs."""
     found = corridors.flight_corridors(aircraft.ingest_track_points(spark, root))
     marked = found.flights.withColumn("follows_corridor", F.col("corridor_no").isNotNull())
+    widest = F.greatest(F.array_max("offsets_km"), -F.array_min("offsets_km"))
     described = found.corridors.withColumnRenamed("flight_count", "corridor_flights")
-    return marked.join(described, "corridor_no", "left").select(*marked.columns, *described.columns[1:])
+    described = described.withColumn("widest_offset_km", widest).drop("offsets_km")
+    joined = join_lookup(marked, described, "corridor_no", F.struct(corridors.FLIGHT), "left")
+    return joined.select(*marked.columns, *described.columns[1:])
 
 
 def _sightings(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -113,4 +117,5 @@ def stream_latest_position(spark: SparkSession, root: str) -> DataFrame:
     """The live table of last known positions once all messages have arrived."""
     target = work_folder(spark, "live-positions")
     wait_for(live.stream_latest_position(spark, Feed(root), target))
-    return live.latest_positions_table(spark, target).read().drop("bucket")
+    positions = live.latest_positions_table(spark, target).read()
+    return positions.select("aircraft", "sent_at", "lat", "lon", "message_count")

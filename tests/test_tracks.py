@@ -137,3 +137,51 @@ def test_corridors_are_found_and_strays_are_marked(spark):
     busiest = found.corridors.where("corridor_no = 1").first()
     assert busiest.flight_count == 12
     assert sorted([busiest.lon_a, busiest.lon_b]) == pytest.approx([2, 14], abs=0.1)
+
+
+def corridor_of_each(spark, courses: dict[str, list[tuple]]) -> dict:
+    """The corridor of each aircraft, which reports the positions of its made-up course a minute apart."""
+    lines = [
+        f"{aircraft},2024/03/31,8:{minute:02d}:00,0,{lat:.4f},{lon:.4f}"
+        for aircraft, course in courses.items()
+        for minute, (lat, lon) in enumerate(course)
+    ]
+    found = flight_corridors(parse_track_points(lines_frame(spark, lines)))
+    return dict(rows(found.flights, "aircraft", "corridor_no"))
+
+
+def test_a_thousand_routes_give_a_thousand_corridors_beside_a_very_busy_one(spark):
+    places = [(-50 + 2.5 * row, -170 + 13 * column) for row in range(40) for column in range(25)]
+    courses = {f"{n}/{k}": [(lat, lon), (lat, lon + 5)] for n, (lat, lon) in enumerate(places) for k in range(3)}
+    found = corridor_of_each(spark, courses | {f"busy/{k}": [(70, 0), (70, 20)] for k in range(3000)})
+    routes = {(aircraft.partition("/")[0], corridor) for aircraft, corridor in found.items()}
+    assert sorted(corridor for _, corridor in routes) == list(range(1, 1002))
+
+
+def test_courses_between_the_same_ends_are_grouped_by_their_shape(spark):
+    shapes = {
+        "s": lambda done: 1.5 * math.sin(2 * math.pi * done),
+        "early dog-leg": lambda done: 2 * min(done / 0.2, (1 - done) / 0.8),
+        "late dog-leg": lambda done: 2 * min(done / 0.8, (1 - done) / 0.2),
+    }
+    courses = {
+        f"{name}/{number}": [(50 + shape(step / 20), 2 + 0.6 * step) for step in range(21)][:: (-1) ** number]
+        for name, shape in shapes.items()
+        for number in range(20)
+    }
+    groups = {(aircraft.partition("/")[0], corridor) for aircraft, corridor in corridor_of_each(spark, courses).items()}
+    assert sorted(corridor for _, corridor in groups) == [1, 2, 3]
+
+
+def test_tracks_are_numbered_from_one_pass_over_their_points(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    track = [("f", 2 * n, "A", 0.0, float(n)) for n in range(1, 51)]
+    points = small_frame(spark, track, POINTS).mapInArrow(count, POINTS)
+    assert sorted(rows(flight_tracks(points, block_lines=7), "point_no", "lat")) == [(n, n) for n in range(1, 51)]
+    assert seen.value == 50
