@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyalmanac.models import language as language_model
 from skyalmanac.operators import language, text
+from skyalmanac.plans.lineage import checkpoint
 from skyalmanac.sources.lexicon import ingest_lexicon
 from skyalmanac.sources.tables import read_table, write_tables
 from skyalmanac.sources.text import read_documents, read_file_names
@@ -12,12 +13,8 @@ from skyalmanac.sources.text import read_documents, read_file_names
 
 def text_report(spark: SparkSession, source: str, target: str, top_n: int = 20) -> dict[str, DataFrame]:
     """Write each file's character and word frequencies, its ``top_n`` of both, and a one-row summary of it."""
-    documents = read_documents(spark, source)
-    frequencies = {
-        "char_frequency": text.char_frequency(documents, per_file=True),
-        "word_frequency": text.word_frequency(documents, per_file=True),
-    }
-    frequencies = write_tables(frequencies, target)
+    chars, words = text.file_frequencies(read_documents(spark, source))
+    frequencies = write_tables({"char_frequency": chars, "word_frequency": words}, target)
     chars, words = frequencies.values()
     derived = {
         "top_chars": text.most_frequent(chars, "char_text", top_n, per_file=True),
@@ -38,7 +35,9 @@ def detect_languages(spark: SparkSession, source: str, lexicon: str, target: str
 def learn_language(spark: SparkSession, root: str, target: str) -> dict[str, DataFrame]:
     """Learn from the labelled ``text_files``; write ``predicted_languages`` of all and the ``language_accuracy``."""
     documents = read_table(spark, root, "text_files").withColumn("split_name", language_model.split_name())
-    model = language_model.fit_language_model(documents.where(F.col("split_name") == "train"))
-    report = write_tables({"predicted_languages": model.predict(documents)}, target)
+    vocabulary = text.doc_vocabulary(documents, keep=["lang_label", "split_name"], store=True)
+    files, is_training = checkpoint(documents.drop("full_text")), F.col("split_name") == "train"
+    model = language_model.fit_language_model(files.where(is_training), vocabulary.where(is_training))
+    report = write_tables({"predicted_languages": model.predict(files, vocabulary)}, target)
     tested = report["predicted_languages"].where(F.col("split_name") == "test")
     return report | write_tables({"language_accuracy": language_model.accuracy(tested)}, target)

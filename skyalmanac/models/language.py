@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyalmanac.operators.language import best_language, score_vocabulary
+from skyalmanac.operators.language import best_language
 from skyalmanac.operators.text import doc_vocabulary
-from skyalmanac.plans.joins import broadcast_if_small
+from skyalmanac.plans.joins import join_lookup
 from skyalmanac.plans.lineage import checkpoint
 
 HELD_OUT_EVERY = 5
@@ -27,9 +27,11 @@ class LanguageModel:
     weights: DataFrame
     commonest: str | None
 
-    def predict(self, documents: DataFrame) -> DataFrame:
-        """The documents without their text, with ``predicted_lang``."""
-        best = best_language(score_vocabulary(doc_vocabulary(documents), self.weights))
+    def predict(self, documents: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
+        """The documents without their text, with ``predicted_lang``. Given their ``vocabulary``, no text is read."""
+        vocabulary = doc_vocabulary(documents) if vocabulary is None else vocabulary
+        matches = join_lookup(vocabulary.select("file_name", "word"), self.weights, "word", salt="file_name")
+        best = best_language(matches.groupBy("file_name", "lang").agg(F.sum("weight").alias("score")))
         others = [name for name in documents.columns if name != "full_text"]
         predicted = F.coalesce("lang", F.lit(self.commonest)).alias("predicted_lang")
         return documents.join(best, "file_name", "left").select(*others, predicted)
@@ -41,17 +43,18 @@ def split_name() -> Column:
     return F.when(F.col("lang_label").isNull(), "unlabelled").otherwise(labelled)
 
 
-def fit_language_model(documents: DataFrame) -> LanguageModel:
-    """Learn from documents with a ``lang_label``."""
+def fit_language_model(documents: DataFrame, vocabulary: DataFrame | None = None) -> LanguageModel:
+    """Learn from documents with a ``lang_label``. Given their ``vocabulary`` with that label, no text is read."""
+    vocabulary = doc_vocabulary(documents, keep=["lang_label"]) if vocabulary is None else vocabulary
     labelled = documents.withColumnRenamed("lang_label", "lang")
-    counts = checkpoint(doc_vocabulary(labelled, keep=["lang"]).groupBy("word", "lang").count())
+    counts = checkpoint(vocabulary.groupBy("word", F.col("lang_label").alias("lang")).count())
     per_language = counts.groupBy("lang").agg(F.sum("count").alias("_in_language"))
     in_all = counts.select(F.sum("count")).scalar()
     overall_share = F.sum("count").over(Window.partitionBy("word")) / in_all
     weight = F.ceil(F.log1p(F.col("count") / F.col("_in_language") / overall_share) * _WEIGHT_SCALE)
     weights = counts.join(per_language, "lang").select("word", "lang", weight.alias("weight"))
     commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").first()
-    return LanguageModel(broadcast_if_small(weights), commonest and commonest.lang)
+    return LanguageModel(checkpoint(weights), commonest and commonest.lang)
 
 
 def accuracy(predicted: DataFrame) -> DataFrame:

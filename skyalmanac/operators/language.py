@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyalmanac.operators.text import doc_vocabulary
-from skyalmanac.plans.joins import broadcast_if_small
+from skyalmanac.functions.strings import is_blank
+from skyalmanac.functions.words import vocabulary_words
+from skyalmanac.operators.text import LONG_TEXT_BYTES, doc_vocabulary, short_texts_and_passages
+from skyalmanac.plans.joins import join_lookup
 from skyalmanac.plans.numbering import top_rows
 
 
@@ -26,9 +28,28 @@ def score_vocabulary(vocabulary: DataFrame, weights: DataFrame) -> DataFrame:
     return match_lexicon(vocabulary, weights).groupBy("file_name", "lang").agg(F.sum("weight").alias("score"))
 
 
-def language_scores(documents: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """How many of each language's entries occur in each file. Repeating a word in a text adds nothing."""
-    return score_vocabulary(doc_vocabulary(documents), lexicon_weights(lexicon))
+def language_scores(documents: DataFrame, lexicon: DataFrame, long_text_bytes: int = LONG_TEXT_BYTES) -> DataFrame:
+    """How many of each language's entries occur in each file. Repeating a word in a text adds nothing.
+
+    The texts are read once. Passages of long ones ride along in the shuffle of the short ones' scores, which deals them
+    out, and are matched after it.
+    """
+    weights = lexicon_weights(lexicon.where(~is_blank(F.col("word"))))
+    is_passage = F.col("passage").isNotNull()
+
+    def matched(rows: DataFrame, text: str) -> DataFrame:
+        # A row without that text passes under a key of its own, which no entry has: entries hold no line feed.
+        words = F.coalesce(vocabulary_words(F.col(text)), F.array(F.concat(F.lit("\n"), "file_name")))
+        return rows.withColumn("word", F.explode(words)).drop(text).join(weights, "word", "left")
+
+    early = matched(short_texts_and_passages(documents.select("file_name", "full_text"), long_text_bytes), "short_text")
+    useful = early.where(F.col("weight").isNotNull() | is_passage)
+    groups = useful.groupBy("file_name", "passage", F.col("lang").alias("_scored"))
+    carried = groups.agg(F.sum("weight").alias("_score"))
+    late = matched(carried, "passage").withColumn("lang", F.coalesce("lang", "_scored")).dropna(subset="lang")
+    matches = F.collect_set(F.struct("word", F.coalesce("weight", "_score").alias("weight")))
+    score = F.aggregate(matches, F.lit(0).cast("long"), lambda total, match: total + match["weight"])
+    return late.groupBy("file_name", "lang").agg(score.alias("score"))
 
 
 def best_language(scores: DataFrame) -> DataFrame:
@@ -63,10 +84,10 @@ def language_confusion(labels: DataFrame, detected: DataFrame) -> DataFrame:
 
 def lexicon_gaps(documents: DataFrame, lexicon: DataFrame, n: int = 20) -> DataFrame:
     """Per language, the ``n`` words found in most of its files that its word list lacks."""
-    detected = detect_language(documents, lexicon).select("file_name", "lang")
+    vocabulary = doc_vocabulary(documents, store=True)
+    detected = best_language(score_vocabulary(vocabulary, lexicon_weights(lexicon))).select("file_name", "lang")
     spread = (
-        doc_vocabulary(documents)
-        .join(broadcast_if_small(detected), "file_name")
+        join_lookup(vocabulary, detected, "file_name", salt="word")
         .groupBy("lang", "word")
         .agg(F.count("*").alias("file_count"))
     )

@@ -1,20 +1,23 @@
 """Character and word statistics of documents, which have a unique ``file_name`` and a ``full_text``.
 
 A character is a Unicode code point other than CR and LF; case matters and nothing is normalised. Counts are made over
-the whole collection, or ``per_file``.
+the whole collection, or ``per_file``. Short texts are counted where they are read; long ones are cut into passages,
+which are dealt out to other tasks.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from skyalmanac.functions.strings import is_blank
 from skyalmanac.functions.words import PLAIN_SEPARATORS, running_words, vocabulary_words
-from skyalmanac.plans.columns import compute_once
+from skyalmanac.plans.columns import let
+from skyalmanac.plans.lineage import stored
 from skyalmanac.plans.numbering import top_rows
 from skyalmanac.plans.parallel import task_count
 
@@ -22,56 +25,87 @@ LONG_TEXT_BYTES = 1_000_000
 _PASSAGES_PER_LONG_TEXT = 10
 
 
-def _short_texts_and_passages(documents: DataFrame, long_text_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The short documents as they are, and the long ones cut between words and dealt out to all cores."""
+def short_texts_and_passages(documents: DataFrame, long_text_bytes: int = LONG_TEXT_BYTES) -> DataFrame:
+    """A row with the ``short_text`` of each short document, and one for each ``passage`` of a long one.
+
+    Passages end between words.
+    """
     is_long = F.octet_length("full_text") > long_text_bytes
     passage = f"(?s).{{1,{math.ceil(long_text_bytes / _PASSAGES_PER_LONG_TEXT)}}}+[^{PLAIN_SEPARATORS}]*+"
-    passages = F.explode(F.regexp_extract_all("full_text", F.lit(passage), 0))
-    cut = documents.where(is_long).withColumn("full_text", passages)
-    return documents.where(~is_long), cut.repartition(task_count(documents.sparkSession))
+    passages = F.explode_outer(F.when(is_long, F.regexp_extract_all("full_text", F.lit(passage), 0)))
+    short = documents.withColumn("short_text", F.when(~is_long, F.col("full_text")))
+    return short.withColumn("passage", passages).drop("full_text")
 
 
-def _passages(documents: DataFrame, long_text_bytes: int) -> DataFrame:
-    short_texts, passages = _short_texts_and_passages(documents, long_text_bytes)
-    return short_texts.unionByName(passages)
+def _dealt_out(pieces: DataFrame, *columns: str) -> DataFrame:
+    return pieces.select(*columns, "passage").dropna(subset="passage").repartition(task_count(pieces.sparkSession))
 
 
-def _count_code_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_code_points(texts: pa.Array) -> pa.Array:
     """Count the code points of each text. A row per character in the JVM takes eight times as long."""
-    for batch in batches:
-        tallies = [
-            np.unique(np.frombuffer(text.as_py().encode("utf-32-le"), np.int32), return_counts=True)
-            for text in batch["full_text"]
-        ]
-        if tallies:
-            code_points, counts = map(np.concatenate, zip(*tallies))
-            alphabet, letters = np.unique(code_points, return_inverse=True)
-            texts = np.repeat(np.arange(len(tallies)), [len(found) for found, _ in tallies])
-            chars = pa.array(map(chr, alphabet), pa.string()).take(letters)
-            files = batch["file_name"].take(texts)
-            yield pa.record_batch({"file_name": files, "char_text": chars, "occurrences": counts})
-
-
-def _add_up(
-    count: Callable[[DataFrame], DataFrame], documents: DataFrame, item: str, long_text_bytes: int
-) -> DataFrame:
-    """Per-file counts from a function that counts within each text. Only those of long texts need a shuffle."""
-    short_texts, passages = _short_texts_and_passages(documents, long_text_bytes)
-    totals = count(passages).groupBy("file_name", item).agg(F.sum("occurrences").alias("occurrences"))
-    return count(short_texts).unionByName(totals)
+    tallies = [
+        np.unique(np.frombuffer((text.as_py() or "").encode("utf-32-le"), np.int32), return_counts=True)
+        for text in texts
+    ]
+    code_points, counts = map(np.concatenate, zip(*tallies))
+    alphabet, letters = np.unique(code_points, return_inverse=True)
+    chars = pa.array(map(chr, alphabet), pa.string()).take(letters)
+    offsets = np.cumsum([0, *(len(found) for found, _ in tallies)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([chars, counts], ["item", "occurrences"]))
+
+
+def _char_tally(text: Column) -> Column:
+    entry = StructType().add("item", StringType()).add("occurrences", LongType())
+    return F.arrow_udf(_count_code_points, ArrayType(entry))(text)
+
+
+def _word_tally(text: Column) -> Column:
+    """Count a text's words within its row, as the runs of its sorted words."""
+
+    def runs(words: Column) -> Column:
+        def between(borders: Column) -> Column:
+            def run(first: Column, index: Column) -> Column:
+                length = (F.get(borders, index + 1) - first).cast("long")
+                return F.struct(F.get(words, first).alias("item"), length.alias("occurrences"))
+
+            return F.transform(borders, run)
+
+        places = F.sequence(F.lit(0), F.array_size(words))
+        return let(F.filter(places, lambda place: ~F.get(words, place).eqNullSafe(F.get(words, place - 1))), between)
+
+    return let(F.sort_array(running_words(text)), runs)
+
 
+def _named(counts: DataFrame, name: str) -> DataFrame:
+    return counts.where(~F.col("item").isin("", "\r", "\n")).withColumnRenamed("item", name)
 
-def _chars_of_each(texts: DataFrame) -> DataFrame:
-    counts = texts.mapInArrow(_count_code_points, "file_name string, char_text string, occurrences bigint")
-    return counts.where(~F.col("char_text").isin("\r", "\n"))
+
+def _per_file(pieces: DataFrame, of_short_text: Column, tally: Callable[[Column], Column]) -> DataFrame:
+    """Each file's counts. Only those of long texts need a shuffle."""
+    in_passages = _dealt_out(pieces, "file_name").select("file_name", F.inline(tally(F.col("passage"))))
+    totals = in_passages.groupBy("file_name", "item").agg(F.sum("occurrences").alias("occurrences"))
+    return pieces.select("file_name", F.inline(of_short_text)).unionByName(totals)
+
+
+def _overall(pieces: DataFrame, unpack: Callable[[Column], list[Column]]) -> DataFrame:
+    """The collection's counts from one scan. ``unpack`` gives a text's rows of ``item`` and ``occurrences``.
+
+    Passages ride along in the shuffle of the short texts' counts, which deals them out, and are counted after it.
+    """
+    occurrences = F.coalesce("occurrences", F.lit(1))
+    early = pieces.select("passage", *unpack(F.col("short_text")))
+    carried = early.groupBy("passage", F.col("item").alias("_counted")).agg(F.sum(occurrences).alias("_times"))
+    late = carried.select("_counted", "_times", *unpack(F.col("passage")))
+    total = F.sum(F.col("_times") * occurrences).alias("occurrences")
+    return late.groupBy(F.coalesce("item", "_counted").alias("item")).agg(total)
 
 
 def char_frequency(documents: DataFrame, per_file: bool = False, long_text_bytes: int = LONG_TEXT_BYTES) -> DataFrame:
     """The ``occurrences`` of every character, ``char_text``."""
+    pieces = short_texts_and_passages(documents, long_text_bytes)
     if per_file:
-        return _add_up(_chars_of_each, documents, "char_text", long_text_bytes)
-    counts = _chars_of_each(_passages(documents, long_text_bytes))
-    return counts.groupBy("char_text").agg(F.sum("occurrences").alias("occurrences"))
+        return _named(_per_file(pieces, _char_tally(F.col("short_text")), _char_tally), "char_text")
+    return _named(_overall(pieces, lambda text: [F.inline_outer(_char_tally(text))]), "char_text")
 
 
 def total_chars(documents: DataFrame) -> DataFrame:
@@ -85,30 +119,24 @@ def distinct_chars(documents: DataFrame) -> DataFrame:
     return char_frequency(documents).agg(F.count("*").alias("distinct_chars"))
 
 
-def _words(documents: DataFrame, long_text_bytes: int) -> DataFrame:
-    words = F.explode(running_words(F.col("full_text"))).alias("word")
-    return _passages(documents, long_text_bytes).select("file_name", words).where(F.col("word") != "")
-
-
-def _words_of_each(texts: DataFrame) -> DataFrame:
-    """Count each text's words within its row, as the runs of its sorted words."""
-    words = compute_once(texts, _words=F.sort_array(running_words(F.col("full_text"))))
-    places = F.sequence(F.lit(0), F.size("_words"))
-    borders = F.filter(places, lambda place: ~F.get("_words", place).eqNullSafe(F.get("_words", place - 1)))
-
-    def run(first: Column, index: Column) -> Column:
-        length = (F.get("_borders", index + 1) - first).cast("long")
-        return F.struct(F.get("_words", first).alias("word"), length.alias("occurrences"))
-
-    runs = compute_once(words, _borders=borders).select("file_name", F.inline(F.transform("_borders", run)))
-    return runs.where(F.col("word") != "")
+def _each_word(text: Column) -> list[Column]:
+    return [F.explode_outer(running_words(text)).alias("item"), F.lit(1).alias("occurrences")]
 
 
 def word_frequency(documents: DataFrame, per_file: bool = False, long_text_bytes: int = LONG_TEXT_BYTES) -> DataFrame:
     """The ``occurrences`` of every lower-case ``word`` between ASCII punctuation and white space."""
+    pieces = short_texts_and_passages(documents, long_text_bytes)
     if per_file:
-        return _add_up(_words_of_each, documents, "word", long_text_bytes)
-    return _words(documents, long_text_bytes).groupBy("word").agg(F.count("*").alias("occurrences"))
+        return _named(_per_file(pieces, _word_tally(F.col("short_text")), _word_tally), "word")
+    return _named(_overall(pieces, _each_word), "word")
+
+
+def file_frequencies(documents: DataFrame, long_text_bytes: int = LONG_TEXT_BYTES) -> tuple[DataFrame, DataFrame]:
+    """Each file's character and word frequencies from one scan, which stores the tallies and the passages."""
+    tallies = {"char_text": _char_tally, "word": _word_tally}
+    early = {name: tally(F.col("short_text")) for name, tally in tallies.items()}
+    pieces = stored(short_texts_and_passages(documents, long_text_bytes).withColumns(early).drop("short_text"))
+    return tuple(_named(_per_file(pieces, F.col(name), tally), name) for name, tally in tallies.items())
 
 
 def most_frequent(frequencies: DataFrame, item: str, n: int, per_file: bool = False) -> DataFrame:
@@ -146,19 +174,21 @@ def text_summary(file_names: DataFrame, chars: DataFrame, words: DataFrame) -> D
 
 
 def doc_vocabulary(
-    documents: DataFrame, keep: Sequence[str] = (), long_text_bytes: int = LONG_TEXT_BYTES
+    documents: DataFrame, keep: Sequence[str] = (), long_text_bytes: int = LONG_TEXT_BYTES, store: bool = False
 ) -> DataFrame:
     """One row per file and distinct ``word``, spelt as in word lists, with the file's ``keep`` columns.
 
-    Only the words of long texts are shuffled.
+    Only the words of long texts are shuffled. With ``store``, the texts are read once now, however often the result is.
     """
+    pieces = short_texts_and_passages(documents, long_text_bytes)
+    pieces = pieces.select("file_name", *keep, "passage", vocabulary_words(F.col("short_text")).alias("_words"))
+    pieces = stored(pieces) if store else pieces
 
-    def words_of(texts: DataFrame) -> DataFrame:
-        words = texts.select("file_name", *keep, F.explode(vocabulary_words(F.col("full_text"))).alias("word"))
-        return words.where(~is_blank(F.col("word")))
+    def each(rows: DataFrame, words: Column) -> DataFrame:
+        return rows.select("file_name", *keep, F.explode_outer(words).alias("word")).where(~is_blank(F.col("word")))
 
-    short_texts, passages = _short_texts_and_passages(documents, long_text_bytes)
-    return words_of(short_texts).unionByName(words_of(passages).distinct())
+    late = each(_dealt_out(pieces, "file_name", *keep), vocabulary_words(F.col("passage")))
+    return each(pieces, F.col("_words")).unionByName(late.distinct())
 
 
 _SKETCH_MERGERS = 256
@@ -175,8 +205,11 @@ def frequent_words(documents: DataFrame, min_share: float = 0.001) -> DataFrame:
     # A sketch that tracks m items errs by less than 3.5 / m of the total.
     tracked, reported = math.ceil(16 / min_share), math.ceil(2 / min_share)
     merger = (F.spark_partition_id() % _SKETCH_MERGERS).alias("_merger")
+    pieces = short_texts_and_passages(documents)
+    texts = pieces.select("short_text").union(_dealt_out(pieces))
     sketches = (
-        _words(documents, LONG_TEXT_BYTES)
+        texts.select(F.explode(running_words(F.col("short_text"))).alias("word"))
+        .where(F.col("word") != "")
         .select("word", merger)
         .groupBy("_merger")
         .agg(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyalmanac.plans.columns import small_frame
-from skyalmanac.plans.joins import broadcast_if_small, join_selection
+from skyalmanac.plans.joins import broadcast_if_small, join_salted, join_selection
 from skyalmanac.plans.lineage import CHECKPOINT_SETTING, shared_folder
 from skyalmanac.plans.numbering import number_rows
 from skyalmanac.plans.parallel import run_together
@@ -113,3 +113,16 @@ def test_rows_are_aggregated_before_their_first_shuffle(spark, sample_root, quer
     plan = physical_plan(query(spark, sample_root))
     assert plan.count("FileScan") == 1
     assert "partial_" in plan.rpartition("Exchange")[2]
+
+
+@pytest.mark.parametrize("query", [texts.word_frequency, texts.char_frequency, texts.language_scores])
+def test_texts_are_scanned_once(spark, sample_root, full_scan_details, query):
+    assert len(re.findall(r"ReadSchema: .*full_text", physical_plan(query(spark, sample_root)))) == 1
+
+
+def test_a_salted_join_spreads_a_hot_key_and_keeps_unmatched_rows(spark, many_partitions, no_automatic_broadcast):
+    facts = spark.range(4000).withColumn("key", F.when(F.col("id") < 3000, 1).when(F.col("id") < 3500, 2))
+    lookup = small_frame(spark, [(1, "hot"), (9, "unused")], "key int, name string")
+    joined = join_salted(facts, lookup, "key", salt="id", how="left")
+    assert set(rows(joined.groupBy("key", "name").count())) == {(1, "hot", 3000), (2, None, 500), (None, None, 500)}
+    assert max(count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())) < 2000

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from skyalmanac.functions import strings
-from skyalmanac.operators import text
+from skyalmanac.operators import language, text
 from skyalmanac.plans.columns import small_frame
 from tests.helpers import rows
 
@@ -39,7 +39,7 @@ def as_counts(frame) -> dict:
 
 @few_examples
 @given(texts=AWKWARD_TEXTS)
-@example(texts=["Don't stop_now", "¿qué?", "a\u00a0b", "ΟΔΟΣ.Α ΟΔΟΣ", "", "x" * 200])
+@example(texts=["Don't stop_now", "¿qué?", "a\u00a0b", "ΟΔΟΣ.Α ΟΔΟΣ", "", "x" * 200, "a b " * 50])
 def test_counts_are_the_same_for_whole_texts_and_for_passages(spark, texts):
     frame, long_text_bytes = documents(spark, texts), 40
 
@@ -51,10 +51,19 @@ def test_counts_are_the_same_for_whole_texts_and_for_passages(spark, texts):
         texts, lambda each: [word.lower() for word in each.translate(NO_PUNCTUATION).split()]
     )
 
+    assert list(map(as_counts, text.file_frequencies(frame, long_text_bytes))) == [as_counts(chars), as_counts(words)]
+    for overall, each_file in ((text.char_frequency, chars), (text.word_frequency, words)):
+        totals = Counter(item for _, item in Counter(as_counts(each_file)).elements())
+        assert dict(rows(overall(frame, long_text_bytes=long_text_bytes))) == totals
+
     def vocabulary(each):
         return {word.lower() for word in re.split("[ \t\r\n]", each.translate(NO_PUNCTUATION)) if word.strip()}
 
     assert Counter(rows(text.doc_vocabulary(frame, long_text_bytes=long_text_bytes))) == per_file(texts, vocabulary)
+    entries = [("a", "one"), ("a", "one"), ("a", "two"), ("b", "two"), ("", "two"), ("stop", "one")]
+    scores = language.language_scores(frame, small_frame(spark, entries, "word string, lang string"), long_text_bytes)
+    expected = per_file(texts, lambda each: [lang for word, lang in entries if word in vocabulary(each)])
+    assert as_counts(scores) == expected
 
 
 @few_examples
