@@ -8,10 +8,25 @@ from skyalmanac.models import frost_risk, missing_tmin
 from skyalmanac.models.climate_zones import climate_zones
 from skyalmanac.operators import climate, frost, stations
 from skyalmanac.plans.columns import small_frame
+from skyalmanac.plans.lineage import stored
 from skyalmanac.sources import storage
 from skyalmanac.sources.daily import Countries
 from skyalmanac.sources.tables import load_tables, read_table, table_path, write_tables
 
+# The reports' series, which are small, and the order in which they are written and returned.
+SERIES_ORDER = {
+    "daily_temperatures": ["station_name", "obs_date"],
+    "seasonal_tmax": ["station_name", "day_of_year"],
+    "yearly_climate": ["station_name", "obs_year"],
+    "frost_histogram": ["frost_days"],
+    "elevation_frost_corr": ["obs_year"],
+    "frost_series": ["station_id", "obs_year"],
+}
+
+
+def _in_order(report: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {name: rows.orderBy(SERIES_ORDER[name]) if name in SERIES_ORDER else rows for name, rows in report.items()}
+
 
 def load_countries(spark: SparkSession, root: str) -> DataFrame:
     """The ``countries`` table, or the raw country list where it has not been imported, as a SQL view."""
@@ -29,7 +44,7 @@ def climate_report(
     All stations of one name are pooled. ``names_without_data`` lists the names that have no series.
     """
     obs, listed = load_tables(spark, root, ["daily_obs", "daily_stations"]).values()
-    pooled, place = stations.station_observations(obs, listed, names), ["station_name"]
+    pooled, place = stored(stations.station_observations(obs, listed, names)), ["station_name"]
     report = {
         "stations_by_name": stations.stations_by_name(listed),
         "stations_per_country": stations.stations_per_country(listed, load_countries(spark, root)),
@@ -38,7 +53,7 @@ def climate_report(
         "seasonal_tmax": climate.smoothed_day_of_year_tmax(pooled, place),
         "yearly_climate": climate.yearly_climate(pooled, place),
     }
-    report = write_tables(report, target)
+    report = _in_order(write_tables(_in_order(report), target))
     wanted = small_frame(spark, zip(dict.fromkeys(names)), "station_name string")
     missing = wanted.join(report["yearly_climate"], place, "left_anti")
     return report | write_tables({"names_without_data": missing}, target)
@@ -68,7 +83,7 @@ def frost_report(
         "fragments_without_stations": wanted.join(found, "fragment", "left_anti"),
         "stations_without_readings": found.join(yearly, "station_id", "left_anti"),
     }
-    return report | write_tables(derived, target)
+    return report | _in_order(write_tables(_in_order(derived), target))
 
 
 def learn_climate_zones(spark: SparkSession, root: str, target: str, zones: int = 5) -> dict[str, DataFrame]:
@@ -80,7 +95,7 @@ def learn_climate_zones(spark: SparkSession, root: str, target: str, zones: int
 def learn_frost_risk(spark: SparkSession, root: str, target: str) -> dict[str, DataFrame]:
     """Fit the frost risk model; write its ``frost_risk`` for the held-out years and its ``frost_risk_errors``."""
     readings, listed = read_table(spark, root, "hourly_obs"), read_table(spark, root, "hourly_stations")
-    examples = frost_risk.frost_examples(readings, listed)
+    examples = stored(frost_risk.frost_examples(readings, listed))
     model = frost_risk.fit_frost_risk(examples.where(~frost_risk.is_held_out()))
     predicted = model.predict(examples.where(frost_risk.is_held_out())).drop(*frost_risk.SITE_RANGES)
     report = write_tables({"frost_risk": predicted}, target)
@@ -89,7 +104,8 @@ def learn_frost_risk(spark: SparkSession, root: str, target: str) -> dict[str, D
 
 def learn_missing_tmin(spark: SparkSession, root: str, target: str) -> dict[str, DataFrame]:
     """Fit the daily range model; write ``estimated_tmin`` for every day that did not train it, and its errors."""
-    days = climate.daily_temperature(read_table(spark, root, "daily_obs")).dropna(subset="tmax_c").drop("day_of_year")
+    temperatures = climate.daily_temperature(read_table(spark, root, "daily_obs"))
+    days = stored(temperatures.dropna(subset="tmax_c").drop("day_of_year"))
     training_days = days.where(missing_tmin.is_training_day())
     model = missing_tmin.fit_range_model(training_days, read_table(spark, root, "daily_stations"))
     report = write_tables({"estimated_tmin": model.predict(days.where(~missing_tmin.is_training_day()))}, target)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyalmanac.operators.climate import PRCP, daily_temperature, value_of
+from skyalmanac.operators.climate import PRCP, TMAX, TMIN, value_of
 from skyalmanac.operators.sets import pair_with_each
 from skyalmanac.plans.days import aggregate_per_day
 from skyalmanac.plans.lineage import checkpoint
@@ -24,18 +24,19 @@ def daily_quality_audit(obs: DataFrame, stations: DataFrame) -> DataFrame:
         highest=("max", value),
         negatives=("sum", F.when(value_of(PRCP) < 0, 1)),
     )
-    observed = keys.groupBy("station_id").agg(
-        F.sum("copies").alias("row_count"),
-        F.sum(F.col("copies") - 1).alias("surplus_rows"),
-        F.count_if(F.col("lowest") < F.col("highest")).alias("conflicting_keys"),
-        F.sum("negatives").alias("negative_precip_rows"),
-    )
-    inverted_days = daily_temperature(obs).where(F.col("tmin_c") > F.col("tmax_c"))
-    inverted = inverted_days.groupBy("station_id").agg(F.count("*").alias("inverted_days"))
-    figures = ["row_count", "surplus_rows", "conflicting_keys", "inverted_days", "negative_precip_rows"]
+    tmin, tmax = (F.max(F.when(F.col("element_code") == element, F.col("highest"))) for element in (TMIN, TMAX))
+    figures = {
+        "row_count": F.sum("copies"),
+        "surplus_rows": F.sum(F.col("copies") - 1),
+        "conflicting_keys": F.count_if(F.col("lowest") < F.col("highest")),
+        "inverted_days": (tmin > tmax).cast("int"),
+        "negative_precip_rows": F.sum("negatives"),
+    }
+    days = keys.groupBy("station_id", "obs_date").agg(*[figure.alias(name) for name, figure in figures.items()])
+    observed = days.groupBy("station_id").agg(*[F.sum(name).alias(name) for name in figures])
     return (
         stations.select("station_id", F.lit(True).alias("is_listed"))
-        .join(observed.join(inverted, "station_id", "left"), "station_id", "full")
+        .join(observed, "station_id", "full")
         .fillna({"is_listed": False} | dict.fromkeys(figures, 0))
         .select("station_id", "is_listed", *figures)
     )

@@ -58,13 +58,13 @@ def station_observations(obs: DataFrame, stations: DataFrame, names: Sequence[st
 
 
 def station_coordinates(stations: DataFrame) -> DataFrame:
-    """``station_id``, ``lon`` and ``lat`` of the stations that can be drawn on a map."""
-    return stations.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select("station_id", "lon", "lat")
+    """``station_id``, ``lon`` and ``lat`` of the stations that can be drawn on a map: none is null or NaN."""
+    return stations.dropna(subset=["lon", "lat"]).select("station_id", "lon", "lat")
 
 
 def max_latitude(stations: DataFrame) -> DataFrame:
-    """One row with the northernmost latitude, ``max_lat``."""
-    return stations.agg(F.max("lat").alias("max_lat"))
+    """One row with the northernmost latitude, ``max_lat``. NaN is no latitude."""
+    return stations.dropna(subset="lat").agg(F.max("lat").alias("max_lat"))
 
 
 def station_duration(stations: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ FROM hourly_stations
 WHERE contains(lower(station_name), 'kempten')
 """
 
-STATION_COORDINATES = "SELECT station_id, lon, lat FROM hourly_stations WHERE lon IS NOT NULL AND lat IS NOT NULL"
+STATION_COORDINATES = "SELECT station_id, lon, lat FROM hourly_stations WHERE NOT isnan(lon) AND NOT isnan(lat)"
 
 STATION_DURATION = """
 SELECT station_id, lon, lat, (year(to_date) - year(from_date))::INTEGER AS duration_years,
@@ -38,7 +38,7 @@ FROM hourly_stations
 WHERE duration_years IS NOT NULL
 """
 
-MAX_LATITUDE = "SELECT max(lat) AS max_lat FROM hourly_stations"
+MAX_LATITUDE = "SELECT max(lat) AS max_lat FROM hourly_stations WHERE NOT isnan(lat)"
 
 
 def _pairs_within(table: str, reach_km: int) -> str:

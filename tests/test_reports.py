@@ -10,6 +10,12 @@ from tests import odd_tables
 from tests.helpers import assert_matches_sql, rows, write_files
 
 
+def assert_in_order(report, **series):
+    for name, step in series.items():
+        keys = rows(report[name], report[name].columns[0], step)
+        assert keys and keys == sorted(keys), name
+
+
 def test_climate_report(spark, odd_root, tmp_path):
     names = ["KEMPTEN", "HOHENPEISSENBERG", "ZUGSPITZE", "POLE"]
     report = weather.climate_report(spark, odd_root, str(tmp_path), names, 2024, "GM")
@@ -19,6 +25,7 @@ def test_climate_report(spark, odd_root, tmp_path):
     assert_matches_sql(report["daily_temperatures"], odd_root, climate_sql.NAMED_STATION_TEMPERATURES)
     summit = report["seasonal_tmax"].where("station_name = 'ZUGSPITZE'").orderBy("day_of_year")
     assert rows(summit, "day_of_year", "smoothed_tmax_c") == [(day, pytest.approx(0.7)) for day in (364, 365, 366)]
+    assert_in_order(report, daily_temperatures="obs_date", seasonal_tmax="day_of_year", yearly_climate="obs_year")
     assert sorted(rows(report["names_without_data"])) == [("HOHENPEISSENBERG",), ("POLE",)]
     assert spark.sql("SELECT * FROM daily_obs JOIN daily_stations USING (station_id)").count() > 0
 
@@ -31,6 +38,7 @@ def test_frost_report(spark, odd_root, tmp_path):
     assert_matches_sql(report["elevation_frost_corr"], odd_root, frost_sql.ELEVATION_FROST_CORR)
     assert_matches_sql(report["frost_series"], odd_root, frost_sql.FROST_REPORT)
     assert_matches_sql(spark.table("daily_frost"), odd_root, frost_sql.DAILY_FROST_FLAGS)
+    assert_in_order(report, frost_histogram="frost_days", elevation_frost_corr="obs_year", frost_series="obs_year")
     assert rows(report["fragments_without_stations"]) == [("%",)]
     assert set(rows(report["stations_without_readings"], "station_id")) == {(4,)}
 
