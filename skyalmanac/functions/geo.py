@@ -53,6 +53,6 @@ def straight_km(point1: Column, point2: Column) -> Column:
     return F.sqrt(sum(step * step for step in steps))
 
 
-def grid_cell(point: Column, side_km: float, shift: float = 0.0) -> Column:
+def grid_cell(point: Column, side_km: float | Column, shift: float = 0.0) -> Column:
     """The cube of a grid that holds a point, after moving the point by ``shift`` sides along every axis."""
     return F.struct(*[F.floor(point[axis] / side_km + shift).alias(axis) for axis in AXES])

@@ -1,10 +1,13 @@
 """Finding and removing level shifts in maximum temperature series by comparison with neighbours.
 
 Weather and climate move all stations of a region together; a move or a new instrument shifts one of them. So each
-station's monthly means are compared with the median anomaly of its region, and a lasting step in the difference is a
-break. The regional medians are then made again from the corrected series, and every station is tested again.
+station's monthly means are compared with the mean anomaly of the others in its region, and a lasting step in the
+difference is a break. The anomalies are then made again from the corrected series, and every station is tested again.
 
-Stations are never paired. The regional median is an aggregation, and the test of one station sees only its own months.
+Where no neighbour reports, the region grows until one does. Distant stations share less of the weather, so the network
+itself shows how much of their anomaly to expect and how much noise is left; noisier months weigh less in the test.
+
+Stations are never paired. A region's anomalies are summed, and the test of one station sees only its own months.
 """
 
 from dataclasses import dataclass
@@ -24,7 +27,11 @@ from skyalmanac.plans.lineage import checkpoint
 
 # Air temperatures beyond these, in tenths of °C, have never been measured on Earth.
 PLAUSIBLE_TMAX = (-900, 600)
-_FIT_COLUMNS = "anomaly_c double, adjustment_c double, is_break boolean"
+# Anomalies count up to this size, so that a faulty month does little to the neighbours.
+_MAX_ANOMALY_C = 6
+# A station's own noise is estimated as if it had so many more months with the noise that the network leads to expect.
+_PRIOR_MONTHS = 24
+_FIT_COLUMNS = "anomaly_c double, adjustment_c double, is_break boolean, is_tested boolean"
 
 
 @dataclass(frozen=True)
@@ -33,14 +40,16 @@ class BreakRules:
 
     min_days: int = 20
     """Days that a monthly mean needs."""
-    region_km: float = 800.0
+    region_km: float = 400.0
     """A station's region holds all stations within half this distance, and none much beyond twice as far."""
-    min_stations: int = 3
-    """Stations that a regional median needs. With two, nobody can tell which one shifted."""
+    doublings: int = 5
+    """In a month in which too few of them report, the region is doubled, up to so many times: to the whole Earth."""
+    min_stations: int = 2
+    """Stations that a region needs. With two, more months are compared, but a shift may be charged to both."""
     min_months: int = 6
     """Compared months on either side of a break."""
-    min_shift_c: float = 0.8
-    min_t_value: float = 6.0
+    min_shift_c: float = 1.0
+    min_t_value: float = 3.0
     """A break is at least ``min_shift_c`` high and this many standard errors."""
     passes: int = 3
 
@@ -63,11 +72,11 @@ def _is_typical(difference: np.ndarray) -> np.ndarray:
     return distance <= 1 + 6 * np.median(distance)
 
 
-def _find_steps(season: np.ndarray, difference: np.ndarray, rules: BreakRules) -> list[int]:
+def _find_steps(season: np.ndarray, difference: np.ndarray, scale: np.ndarray, rules: BreakRules) -> list[int]:
     """The places where a series changes level, beyond a seasonal cycle of its own.
 
     Steps enter a least-squares fit one at a time, the best first, for as long as they are significant. Running sums of
-    the residuals and of the fit's orthonormal basis score all places at once.
+    the residuals and of the fit's orthonormal basis score all places at once. ``scale`` is one over each month's noise.
     """
     count = len(difference)
     places = np.arange(1, count + 1)
@@ -76,48 +85,53 @@ def _find_steps(season: np.ndarray, difference: np.ndarray, rules: BreakRules) -
         is_free = np.abs(places[:, None] - [0, *steps, count]).min(axis=1) >= rules.min_months
         if not is_free.any():
             return steps
-        basis, _ = np.linalg.qr(np.column_stack([season, *[places <= step for step in steps]]))
-        residual = difference - basis @ (basis.T @ difference)
-        leverage = np.maximum(places - (np.cumsum(basis, axis=0) ** 2).sum(axis=1), 1e-9)
-        shift = np.cumsum(residual) / leverage
+        basis, _ = np.linalg.qr(np.column_stack([season, *[places <= step for step in steps]]) * scale[:, None])
+        residual = difference * scale - basis @ (basis.T @ (difference * scale))
+        leverage = np.maximum(np.cumsum(scale**2) - (np.cumsum(basis * scale[:, None], axis=0) ** 2).sum(axis=1), 1e-9)
+        shift = np.cumsum(residual * scale) / leverage
         # Where the stretches before and after cover different seasons, a step cannot be told from the cycle.
-        gain = np.where(is_free & (leverage >= 1), shift * shift * leverage, -1)
+        gain = np.where(is_free & (leverage >= scale.min() ** 2), shift * shift * leverage, -1)
         best = int(gain.argmax())
-        noise = (residual @ residual - gain[best]) / max(count - basis.shape[1] - 1, 1)
+        noise = (residual @ residual - gain[best] + _PRIOR_MONTHS) / (count - basis.shape[1] - 1 + _PRIOR_MONTHS)
         if abs(shift[best]) < rules.min_shift_c or gain[best] < rules.min_t_value**2 * noise:
             return steps
         steps.append(best + 1)
 
 
-def _fit_station(season: np.ndarray, tmax: np.ndarray, regional: np.ndarray, rules: BreakRules) -> tuple:
+def _fit_station(
+    season: np.ndarray, tmax: np.ndarray, regional: np.ndarray, noise: np.ndarray, rules: BreakRules
+) -> tuple:
     """Fit one station's seasonal cycle and breaks to its difference from the region.
 
-    Returns for each month the anomaly that is left, the adjustment, and whether a new level begins.
+    Returns for each month the anomaly that is left, the adjustment, whether a new level begins, and whether enough
+    of the station's months could be compared to look for one.
     """
     months = np.arange(len(tmax))
     used = months[~np.isnan(regional)]
     difference = tmax - np.nan_to_num(regional)
     breaks = months[:0]
-    if len(used) >= 2 * rules.min_months:
+    if is_tested := len(used) >= 2 * rules.min_months:
         cycle = season[used] @ np.linalg.lstsq(season[used], difference[used], rcond=None)[0]
         used = used[_is_typical(difference[used] - cycle)]
-        breaks = used[_find_steps(season[used], difference[used], rules)]
+        scale = 1 / noise[used]
+        breaks = used[_find_steps(season[used], difference[used], scale, rules)]
     else:
-        used = months
+        used, scale = months, np.ones(len(months))
 
     is_before = months[:, None] < breaks
     model = np.column_stack([season, is_before])
-    weights = np.linalg.lstsq(model[used], difference[used], rcond=None)[0]
-    return tmax - model @ weights, 0.0 - is_before @ weights[season.shape[1] :], (months[:, None] == breaks).any(axis=1)
+    weights = np.linalg.lstsq(model[used] * scale[:, None], difference[used] * scale, rcond=None)[0]
+    adjustment = 0.0 - is_before @ weights[season.shape[1] :]
+    return tmax - model @ weights, adjustment, np.isin(months, breaks), np.full(len(months), is_tested)
 
 
 def _fit_stations(rules: BreakRules, months: pa.Table, firsts: np.ndarray) -> pa.Table:
     angle = months["month_start"].to_numpy().astype("datetime64[M]").astype(int) * (2 * np.pi / 12)
     season = np.column_stack([np.ones(len(months)), np.cos(angle), np.sin(angle)])
-    tmax, regional = months["detrended_c"].to_numpy(), months["regional_c"].to_numpy()
-    series = [np.split(values, firsts[1:]) for values in (season, tmax, regional)]
+    columns = [months[name].to_numpy() for name in ("detrended_c", "regional_c", "noise_c")]
+    series = [np.split(values, firsts[1:]) for values in (season, *columns)]
     fits = [_fit_station(*station, rules) for station in zip(*series)]
-    for name, values in zip(("anomaly_c", "adjustment_c", "is_break"), zip(*fits)):
+    for name, values in zip(("anomaly_c", "adjustment_c", "is_break", "is_tested"), zip(*fits)):
         months = months.append_column(name, [np.concatenate(values)])
     return months
 
@@ -143,16 +157,46 @@ def _detrended(months: DataFrame) -> DataFrame:
     return months.withColumn("detrended_c", F.col("tmax_c") - float(slope) * year)
 
 
-def _regional_medians(fitted: DataFrame, min_stations: int) -> DataFrame:
-    """Per region and month, the median anomaly, taken from a histogram in tenths of a degree."""
-    tenths = F.rint(F.col("anomaly_c") * TENTHS).alias("tenths")
-    counts = fitted.dropna(subset="home").groupBy("home", "month_start", tenths).count()
+def _regional_sums(fitted: DataFrame, rules: BreakRules) -> DataFrame:
+    """Per ``spot`` and month, the sum of the anomalies in the smallest region around it that has enough stations.
+
+    The grid and the calendar bound all that is shuffled. A region's ``side`` is counted in spots.
+    """
+    figures = ["region_stations", "region_tenths"]
+    placed = fitted.dropna(subset="spot")
+    spots = placed.groupBy("spot", "month_start").agg(F.count("*").alias("n"), F.sum("tenths").alias("sum"))
+    spots = spots.withColumn("side", F.explode(F.lit([2 << doubling for doubling in range(rules.doublings + 1)])))
     # A region is the eight cubes around a corner of the grid, so each cube belongs to eight regions.
-    shared = with_cells_around(counts, "region", F.col("home"), 0, 1)
-    median = F.percentile("tenths", 0.5, F.col("count")) / TENTHS
-    return shared.groupBy("region", "month_start").agg(
-        F.sum("count").alias("region_stations"), F.when(F.sum("count") >= min_stations, median).alias("regional_c")
+    shared = with_cells_around(spots, "region", grid_cell(F.col("spot"), F.col("side")), 0, 1)
+    key = ["side", "region", "month_start"]
+    regions = shared.groupBy(key).sum("n", "sum").toDF(*key, *figures)
+    nearest = spots.withColumn("region", grid_cell(F.col("spot"), F.col("side"), shift=0.5))
+    offers = nearest.join(regions.where(F.col("region_stations") >= max(rules.min_stations, 2)), key)
+    smallest = [F.min_by(name, "side").alias(name) for name in ["side", *figures]]
+    return offers.groupBy("spot", "month_start").agg(*smallest)
+
+
+def _compared(fitted: DataFrame, rules: BreakRules) -> DataFrame:
+    """Add ``regional_c``, the anomaly that the other stations lead to expect, and the ``noise_c`` that this leaves.
+
+    Both come from a regression over the whole network, for each size of region and for one, two or more neighbours.
+    """
+    limited = F.least(F.greatest("anomaly_c", F.lit(-_MAX_ANOMALY_C)), F.lit(_MAX_ANOMALY_C))
+    fitted = checkpoint(fitted.withColumn("tenths", F.rint(limited * TENTHS)).drop("anomaly_c"))
+    compared = checkpoint(fitted.join(_regional_sums(fitted, rules), ["spot", "month_start"], "left"))
+    compared = compared.withColumn("neighbours", F.least(F.col("region_stations") - 1, F.lit(3)))
+
+    own = F.col("tenths") / TENTHS
+    others = (F.col("region_tenths") / TENTHS - own) / (F.col("region_stations") - 1)
+    share = F.least(F.greatest(F.try_divide(F.sum(own * others), F.sum(others**2)), F.lit(0)), F.lit(1))
+    variance = F.avg(own**2) - 2 * share * F.avg(own * others) + share**2 * F.avg(others**2)
+    noise = F.sqrt(F.greatest(variance, F.lit(TENTHS**-2)))
+    # Three rows for each size of region.
+    kinds = compared.groupBy("side", "neighbours").agg(
+        F.round(share, 2).alias("share"), F.round(noise, 2).alias("noise_c")
     )
+    known = compared.join(F.broadcast(kinds), ["side", "neighbours"], "left")
+    return known.withColumn("regional_c", others * F.col("share"))
 
 
 def homogenize_tmax(obs: DataFrame, stations: DataFrame, rules: BreakRules = BreakRules()) -> DataFrame:
@@ -160,21 +204,16 @@ def homogenize_tmax(obs: DataFrame, stations: DataFrame, rules: BreakRules = Bre
 
     ``adjustment_c`` moves each month to the level of the station's latest stretch, and ``is_break`` marks the first
     month at a new level. ``region_stations`` says how many stations the month was compared with, its own included.
-    A station without a position or without enough neighbours is left as it is.
+    A station without a position or without enough compared months is left as it is, with ``is_tested`` false.
     """
     lat, lon = F.col("lat"), F.col("lon")
-    places = stations.where(is_on_earth(lat, lon)).select(
-        "station_id",
-        grid_cell(point_in_space(lat, lon), rules.region_km).alias("home"),
-        grid_cell(point_in_space(lat, lon), rules.region_km, shift=0.5).alias("region"),
-    )
+    spot = grid_cell(point_in_space(lat, lon), rules.region_km / 2).alias("spot")
+    places = stations.where(is_on_earth(lat, lon)).select("station_id", spot)
     months = _detrended(checkpoint(_monthly_means(obs, rules.min_days).join(places, "station_id", "left")))
     # The first fit has no region to compare with; it only takes out each station's seasonal cycle.
-    fitted = _fit(months.withColumn("regional_c", F.lit(None).cast("double")), rules)
+    fitted = _fit(months.withColumns(dict.fromkeys(["regional_c", "noise_c"], F.lit(None).cast("double"))), rules)
     for _ in range(max(rules.passes, 1)):
-        fitted = checkpoint(fitted.select(*months.columns, "anomaly_c"))
-        medians = _regional_medians(fitted, rules.min_stations)
-        fitted = _fit(fitted.drop("anomaly_c").join(medians, ["region", "month_start"], "left"), rules)
+        fitted = _fit(_compared(fitted.select(*months.columns, "anomaly_c"), rules), rules)
     return fitted.select(
         "station_id",
         "month_start",
@@ -183,12 +222,19 @@ def homogenize_tmax(obs: DataFrame, stations: DataFrame, rules: BreakRules = Bre
         "adjustment_c",
         (F.col("tmax_c") + F.col("adjustment_c")).alias("homogenized_tmax_c"),
         "is_break",
+        "is_tested",
         F.zeroifnull("region_stations").alias("region_stations"),
     )
 
 
 def homogenized_warming_rate(series: DataFrame, min_years: int = 10) -> DataFrame:
-    """Each station's trend in °C per decade, from the outcome of :func:`homogenize_tmax`."""
+    """Each station's trend in °C per decade, from the outcome of :func:`homogenize_tmax`.
+
+    ``is_tested`` and the ``compared_share`` of its months say how far a shift could have been seen.
+    """
+    series = checkpoint(series)
+    compared = (F.col("region_stations") > 0).cast("int")
+    marks = series.groupBy("station_id", "is_tested").agg(F.avg(compared).alias("compared_share"))
     months = series.select(
         "station_id",
         F.year("month_start").alias("obs_year"),
@@ -196,4 +242,4 @@ def homogenized_warming_rate(series: DataFrame, min_years: int = 10) -> DataFram
         F.col("day_count").alias("days"),
         F.col("homogenized_tmax_c").alias("mean_c"),
     )
-    return warming_rate(months, min_years)
+    return warming_rate(months, min_years).join(marks, "station_id")

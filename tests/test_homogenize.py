@@ -15,9 +15,14 @@ from tests.helpers import rows
 from tests.odd_tables import observation
 
 MONTHS = [date(year, month, 1) for year in range(2000, 2012) for month in range(1, 13)]
-SHIFTS = {("GM0", date(2006, 3, 1)): 2.0, ("GM1", date(2003, 7, 1)): -1.5, ("GM1", date(2009, 1, 1)): 2.5}
-STATIONS = "station_id string, lat double, lon double"
 REMOTE, UNLISTED = "AU0", "ZZ0"
+SHIFTS = {
+    ("GM0", date(2006, 3, 1)): 2.0,
+    ("GM1", date(2003, 7, 1)): -1.5,
+    ("GM1", date(2009, 1, 1)): 2.5,
+    (REMOTE, date(2006, 1, 1)): 3.0,
+}
+STATIONS = "station_id string, lat double, lon double"
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +31,7 @@ def homogenized(spark):
     # The whole region warms abruptly in 2005, which is weather and no break.
     weather = {month: rng.gauss(0, 1.5) + 2 * (month.year >= 2005) for month in MONTHS}
     places = {f"GM{number}": (50 + number / 20, 10 + number / 20) for number in range(7)} | {REMOTE: (-30.0, 140.0)}
-    planted = SHIFTS | {(REMOTE, date(2006, 1, 1)): 3.0, (UNLISTED, date(2006, 1, 1)): 3.0}
+    planted = SHIFTS | {(UNLISTED, date(2006, 1, 1)): 3.0}
     obs = []
     for number, station in enumerate([*places, UNLISTED]):
         for month in MONTHS:
@@ -70,10 +75,12 @@ def test_shifted_stations_end_with_the_trend_of_their_neighbours(homogenized):
     assert [rates["GM0"], rates["GM1"]] == pytest.approx([rates["GM5"]] * 2, abs=0.2)
 
 
-def test_stations_without_neighbours_are_kept_as_they_are(series):
-    alone = series[series.station_id.isin([REMOTE, UNLISTED])]
-    assert len(alone) == 2 * len(MONTHS)
-    assert (alone.region_stations < 3).all()
+def test_a_station_without_a_position_is_kept_as_it_is_and_marked(homogenized, series):
+    untested = series[~series.is_tested]
+    assert list(untested.station_id) == [UNLISTED] * len(MONTHS)
+    assert (untested.region_stations == 0).all()
+    marks = rows(homogenized_warming_rate(homogenized), F.col("station_id") == UNLISTED, "is_tested", "compared_share")
+    assert set(marks) == {(True, False, 0), (False, True, 1)}
 
 
 def test_steady_warming_is_no_break_when_many_short_records_begin(spark):
@@ -101,3 +108,20 @@ def test_a_shift_added_to_the_sample_tables_is_taken_out_again(spark, data_dir):
     shifted = obs.withColumn("obs_value", F.col("obs_value") + F.when(is_shifted, 30).otherwise(0))
     repaired = homogenize_tmax(shifted, stations).toPandas().set_index(["station_id", "month_start"]).sort_index()
     assert (repaired.homogenized_tmax_c - original.homogenized_tmax_c).loc[station].abs().mean() < 0.3
+
+
+def test_shifts_all_over_the_sample_network_are_found_with_few_other_breaks(spark, data_dir):
+    obs, stations = (read_table(spark, str(data_dir / "sf0.1"), name) for name in ("daily_obs", "daily_stations"))
+    days = obs.where("element_code = 'TMAX'").groupBy("station_id", F.trunc("obs_date", "month").alias("month"))
+    months = days.agg(F.count_distinct("obs_date").alias("days")).where("days >= 20")
+    records = rows(months.groupBy("station_id").agg(F.sort_array(F.collect_list("month"))))
+    middles = sorted((station, own[len(own) // 2]) for station, own in records if len(own) >= 24)
+    planted, others = dict(middles[::5]), dict(middles).keys() - dict(middles[::5])
+
+    marked = obs.join(small_frame(spark, planted.items(), "station_id string, start date"), "station_id", "left")
+    shifted = marked.withColumn("obs_value", F.expr("obs_value + if(obs_date < start, 20, 0)"))
+    breaks = rows(homogenize_tmax(shifted, stations).where("is_break"), "station_id", "month_start")
+    found = {station for station, month in breaks if station in planted and abs((month - planted[station]).days) <= 184}
+    assert len(found) >= 0.8 * len(planted)
+    # The sample tables have shifts of their own, so this bounds the false breaks from above.
+    assert len(dict(breaks).keys() & others) <= 0.15 * len(others)
