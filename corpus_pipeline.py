@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyalmanac.llm import exact_dedup, mixing, near_dedup, pieces, queries, toxicity
-from skyalmanac.llm.corpus import read_corpus
+from skyalmanac.llm.corpus import read_corpus, whole_text
 from skyalmanac.llm.vocabularies import vocabulary_path
 from skyalmanac.plans.lineage import stored, work_folder
 
@@ -35,9 +35,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its SentencePiece ``ids`` and ``n_tokens``. A null or empty text has none."""
-    encoded = pieces.encode(docs, pieces.PieceModel(vocabulary_path(queries.PIECE_VOCABULARY)))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long")).drop("text")
+    """Replace each row's text by its SentencePiece ``ids`` and ``n_tokens``; a null or empty text has none.
+
+    ``is_lossless`` says whether the ids decode to the text again.
+    """
+    coded = pieces.round_trip(docs, pieces.PieceModel(vocabulary_path(queries.PIECE_VOCABULARY)))
+    figures = {"n_tokens": F.size("ids").cast("long"), "is_lossless": F.col("decoded") == whole_text()}
+    return coded.withColumns(figures).drop("text", "decoded")
 
 
 STAGES = [
