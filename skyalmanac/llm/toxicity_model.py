@@ -9,6 +9,7 @@ counted: how much likelier the word or n-gram is in toxic texts. A training text
 folds, so the network learns how far they hold on new text.
 """
 
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,7 @@ _NETWORK_RATE, _VECTOR_RATE = 0.02, 0.02
 # Noise on the inputs keeps the network from knowing its few toxic windows by heart.
 _INPUT_NOISE = 0.2
 _WINDOWS_AT_ONCE = 512
+_WORDS_AT_ONCE = 20_000
 
 
 class _Words(NamedTuple):
@@ -42,10 +44,15 @@ class _Words(NamedTuple):
     offsets: np.ndarray
 
 
+def _joined(offsets: Iterable[np.ndarray]) -> np.ndarray:
+    return arrays.offsets_of(np.concatenate([np.diff(part) for part in offsets]))
+
+
 def _words(texts: pa.Array) -> _Words:
-    words, offsets = arrays.split_words(*arrays.flat_bytes(pc.utf8_lower(texts)), _WORD_BYTES)
-    coded = pa.concat_arrays([words, pa.array([b""], words.type)]).dictionary_encode()
-    return _Words(coded.dictionary, coded.indices.to_numpy(), offsets)
+    chunks = (arrays.flat_bytes(pc.utf8_lower(texts[chunk])) for chunk in arrays.chunk_slices(texts))
+    words, offsets = zip(*(arrays.split_words(*chunk, _WORD_BYTES) for chunk in chunks))
+    coded = pa.chunked_array([*words, [b""]], pa.large_binary()).dictionary_encode().combine_chunks()
+    return _Words(coded.dictionary, coded.indices.to_numpy(), _joined(offsets))
 
 
 def _windows(words: _Words) -> tuple[np.ndarray, np.ndarray]:
@@ -57,8 +64,11 @@ def _windows(words: _Words) -> tuple[np.ndarray, np.ndarray]:
     return words.sequence[places], arrays.offsets_of(counts)
 
 
-def _features(words: pa.Array) -> list[tuple[pa.Array, np.ndarray]]:
-    """For the word input and the character input: the features of each word, end to end, and their offsets."""
+def _whole_words(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    return words, np.arange(len(words) + 1)
+
+
+def _character_grams(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     space, nothing = pa.scalar(b" ", words.type), pa.scalar(b"", words.type)
     data, offsets = arrays.flat_bytes(pc.binary_join_element_wise(space, words, space, nothing))
     counts = np.maximum(np.diff(offsets) - min(_GRAM_BYTES) + 1, 1)
@@ -66,7 +76,11 @@ def _features(words: pa.Array) -> list[tuple[pa.Array, np.ndarray]]:
     masks = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
     left = np.minimum(np.repeat(offsets[1:], counts) - places, 8)
     grams = (arrays.eight_bytes(np.pad(data, (0, 8)))[places] & masks[left])[:, None] & masks[list(_GRAM_BYTES)]
-    return [(words, np.arange(len(words) + 1)), (pa.array(grams.ravel()), arrays.offsets_of(counts) * len(_GRAM_BYTES))]
+    return pa.array(grams.ravel()), arrays.offsets_of(counts) * len(_GRAM_BYTES)
+
+
+# The two inputs. Each gives the features of words, end to end, and their offsets.
+_INPUTS = (_whole_words, _character_grams)
 
 
 def _rows_in(vocabulary: pa.Array, features: pa.Array) -> np.ndarray:
@@ -94,7 +108,7 @@ class ToxicityModel(NamedTuple):
     def score(self, texts: pa.Array) -> np.ndarray:
         """For each text, the highest probability of being toxic that any of its windows has."""
         words = _words(texts)
-        inputs = zip(self.vocabularies, self.tables, _features(words.distinct))
+        inputs = zip(self.vocabularies, self.tables, (features_of(words.distinct) for features_of in _INPUTS))
         vectors = [_pool(table, _rows_in(known, features), offsets) for known, table, (features, offsets) in inputs]
         windows, offsets = _windows(words)
         worst = np.maximum.reduceat(_logits(self.weights, np.concatenate(vectors), windows), offsets[:-1])
@@ -104,18 +118,35 @@ class ToxicityModel(NamedTuple):
 class _Input:
     """The word input or the character input while it is trained. ``texts_with`` counts by fold, label and word."""
 
-    def __init__(self, features: pa.Array, offsets: np.ndarray, texts_with: np.ndarray, random: np.random.Generator):
-        coded, sizes = features.dictionary_encode(), np.diff(offsets)
-        frequency = np.bincount(coded.indices, np.repeat(texts_with.sum(axis=(0, 1)), sizes))
-        most_frequent = np.argsort(-frequency, kind="stable")[:_MOST_FEATURES]
-        self.vocabulary = coded.dictionary.take(most_frequent[frequency[most_frequent] > 1])
-        self._rows, self._offsets, size = _rows_in(self.vocabulary, features), offsets, len(self.vocabulary) + 1
-
-        counts = np.array([[np.bincount(self._rows, np.repeat(n, sizes), size) for n in fold] for fold in texts_with])
+    def __init__(self, features_of: Callable, words: pa.Array, texts_with: np.ndarray, random: np.random.Generator):
+        blocks = [slice(start, start + _WORDS_AT_ONCE) for start in range(0, len(words), _WORDS_AT_ONCE)]
+        self.vocabulary = self._most_frequent((*features_of(words[block]), texts_with[..., block]) for block in blocks)
+        size = len(self.vocabulary) + 1
+        counts, rows, offsets = np.zeros((_FOLDS, 2, size), np.float32), [], []
+        for block in blocks:
+            features, own_offsets = features_of(words[block])
+            rows.append(_rows_in(self.vocabulary, features))
+            offsets.append(own_offsets)
+            for group in np.ndindex(_FOLDS, 2):
+                counts[group] += np.bincount(rows[-1], np.repeat(texts_with[group][block], np.diff(own_offsets)), size)
+        self._rows, self._offsets = np.concatenate(rows), _joined(offsets)
         self._evidence = np.stack([self._log_odds(counts.sum(axis=0) - own) for own in counts])
-        self.evidence_by_fold = _pool(self._evidence, self._rows, offsets)
+        self.evidence_by_fold = _pool(self._evidence, self._rows, self._offsets)
         self._learned = random.normal(0, 0.01, (_WIDTH - 1, size)).astype(np.float32)
 
+    @staticmethod
+    def _most_frequent(blocks: Iterable[tuple[pa.Array, np.ndarray, np.ndarray]]) -> pa.Array:
+        """The features that get a vector of their own: the most frequent of those seen more than once."""
+        distinct, counts = [], []
+        for features, offsets, texts_with in blocks:
+            coded = features.dictionary_encode()
+            distinct.append(coded.dictionary)
+            counts.append(np.bincount(coded.indices, np.repeat(texts_with.sum(axis=(0, 1)), np.diff(offsets))))
+        coded = pa.concat_arrays(distinct).dictionary_encode()
+        frequency = np.bincount(coded.indices, np.concatenate(counts))
+        order = np.argsort(-frequency, kind="stable")[:_MOST_FEATURES]
+        return coded.dictionary.take(order[frequency[order] > 1])
+
     @staticmethod
     def _log_odds(counts: np.ndarray) -> np.ndarray:
         """How much likelier each feature is in toxic texts, shrunk towards no difference where it is rare."""
@@ -127,7 +158,11 @@ class _Input:
         """The finished vectors of all features."""
         return np.concatenate([self._evidence.mean(axis=0, keepdims=True), self._learned])
 
-    def learned(self, words: np.ndarray):
+    def all_learned(self) -> np.ndarray:
+        """The learned part of all words' vectors."""
+        return _pool(self._learned, self._rows, self._offsets)
+
+    def learned(self, words: np.ndarray) -> tuple[np.ndarray, Callable]:
         """The learned part of some words' vectors, and a function that moves it against a gradient."""
         sizes = self._offsets[words + 1] - self._offsets[words]
         rows = self._rows[arrays.ranges(self._offsets[words], sizes)]
@@ -147,20 +182,19 @@ class _Training:
         self._folds = np.empty(len(toxic), int)
         self._folds[np.argsort(toxic, kind="stable")] = np.arange(len(toxic)) % _FOLDS
         words = _words(texts)
-        self._all_words = np.arange(len(words.distinct))
         self._windows, self._offsets = _windows(words)
 
         texts_with = np.zeros((_FOLDS, 2, len(words.distinct)), np.float32)
         for fold, label, own in zip(self._folds, toxic.astype(int), np.split(words.sequence, words.offsets[1:])):
             texts_with[fold, label, own] += 1
-        self._inputs = [_Input(*features, texts_with, self._random) for features in _features(words.distinct)]
+        self._inputs = [_Input(features_of, words.distinct, texts_with, self._random) for features_of in _INPUTS]
         self._weights = recurrent.initial_weights(_WIDTH * len(self._inputs), _HIDDEN, self._random)
         self._optimiser = recurrent.Adam(self._weights)
 
     def _worst_windows(self, by_network: bool) -> np.ndarray:
         """Each text's worst window: by the network, or before it knows anything, by the counted evidence."""
         owners, scores = arrays.owners_of(self._offsets), np.empty(len(self._windows))
-        learned = [part.learned(self._all_words)[0] for part in self._inputs]
+        learned = [part.all_learned() for part in self._inputs]
         for fold in np.unique(self._folds):
             evidence = [part.evidence_by_fold[fold] for part in self._inputs]
             vectors = np.vstack([lines for pair in zip(evidence, learned) for lines in pair])
