@@ -27,11 +27,14 @@ _HIDDEN = 8
 _MOST_FEATURES = 100_000
 _FOLDS = 10
 _PRIOR_COUNT = 20
-_ROUNDS, _STEPS_PER_ROUND = 3, 70
+_ROUNDS, _STEPS_PER_ROUND = 4, 55
 _TOXIC_PER_STEP, _CLEAN_PER_STEP = 24, 72
+_LEAST_CHANCE = 0.03
 _NETWORK_RATE, _VECTOR_RATE = 0.02, 0.02
 # Noise on the inputs keeps the network from knowing its few toxic windows by heart.
 _INPUT_NOISE = 0.2
+# The share of training windows without the word input, which teaches the network to read unseen words by their letters.
+_WORD_DROPOUT = 0.15
 _WINDOWS_AT_ONCE = 512
 _WORDS_AT_ONCE = 20_000
 
@@ -182,7 +185,7 @@ class _Training:
         self._folds = np.empty(len(toxic), int)
         self._folds[np.argsort(toxic, kind="stable")] = np.arange(len(toxic)) % _FOLDS
         words = _words(texts)
-        self._windows, self._offsets = _windows(words)
+        (self._windows, self._offsets), self._empty_word = _windows(words), words.sequence[-1]
 
         texts_with = np.zeros((_FOLDS, 2, len(words.distinct)), np.float32)
         for fold, label, own in zip(self._folds, toxic.astype(int), np.split(words.sequence, words.offsets[1:])):
@@ -191,8 +194,8 @@ class _Training:
         self._weights = recurrent.initial_weights(_WIDTH * len(self._inputs), _HIDDEN, self._random)
         self._optimiser = recurrent.Adam(self._weights)
 
-    def _worst_windows(self, by_network: bool) -> np.ndarray:
-        """Each text's worst window: by the network, or before it knows anything, by the counted evidence."""
+    def _worst_windows(self, by_network: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's worst window and its logit: by the network or, before it knows anything, by the counts."""
         owners, scores = arrays.owners_of(self._offsets), np.empty(len(self._windows))
         learned = [part.all_learned() for part in self._inputs]
         for fold in np.unique(self._folds):
@@ -201,7 +204,14 @@ class _Training:
             own = self._folds[owners] == fold
             windows = self._windows[own]
             scores[own] = _logits(self._weights, vectors, windows) if by_network else sum(evidence)[windows].max(axis=1)
-        return self._windows[np.lexsort((scores, owners))[self._offsets[1:] - 1]]
+        worst = np.lexsort((scores, owners))[self._offsets[1:] - 1]
+        return self._windows[worst], scores[worst]
+
+    def _varied(self, windows: np.ndarray, clean_windows: np.ndarray) -> np.ndarray:
+        """Fill up half of the windows with clean words and rotate them, so that neither length nor place tells."""
+        filled = np.where(windows == self._empty_word, clean_windows, windows)
+        places = (np.arange(WINDOW_WORDS) + self._random.integers(WINDOW_WORDS, size=(len(windows), 1))) % WINDOW_WORDS
+        return np.where(self._random.random((len(windows), 1)) < 0.5, np.take_along_axis(filled, places, 1), windows)
 
     def _step(self, texts: np.ndarray, windows: np.ndarray, rate: float) -> None:
         words, places = np.unique(windows.T, return_inverse=True)
@@ -209,11 +219,13 @@ class _Training:
         learned, lines = [part.learned(words) for part in self._inputs], []
         for part, (vectors, _) in zip(self._inputs, learned):
             lines += [part.evidence_by_fold[self._folds[texts], windows.T], *vectors[:, places]]
-        inputs = np.stack(lines, axis=1)
+        inputs, has_words = np.stack(lines, axis=1), self._random.random(len(texts)) >= _WORD_DROPOUT
+        inputs[:, :_WIDTH] *= has_words
         inputs += _INPUT_NOISE * self._random.standard_normal(inputs.shape, np.float32)
         logits, backward = recurrent.forward(self._weights, inputs, learn=True)
         gradients, d_inputs = backward((recurrent.sigmoid(logits) - self._toxic[texts]) / len(texts))
         self._optimiser.step(gradients, rate)
+        d_inputs[:, :_WIDTH] *= has_words
         for (_, descend), d_lines in zip(learned, np.split(d_inputs.swapaxes(0, 1), len(learned))):
             descend(np.stack([np.bincount(places.ravel(), line.ravel()) for line in d_lines[1:]]))
 
@@ -223,11 +235,14 @@ class _Training:
         if not len(toxic):
             self._weights["value"][:], self._weights["bias"][:] = 0, -np.log(len(clean) + 1)
         for round_no in range(_ROUNDS if len(toxic) else 0):
-            windows = self._worst_windows(by_network=round_no > 0)
+            windows, logits = self._worst_windows(by_network=round_no > 0)
+            # Clean texts that look toxic are drawn more often.
+            chances = recurrent.sigmoid(logits[clean]) + _LEAST_CHANCE
             for _ in range(_STEPS_PER_ROUND):
-                draws = self._random.choice(toxic, _TOXIC_PER_STEP), self._random.choice(clean, _CLEAN_PER_STEP)
-                texts = np.concatenate([*draws, clean[-1:]])
-                self._step(texts, windows[texts], _NETWORK_RATE * (1 - round_no / _ROUNDS))
+                drawn_clean = self._random.choice(clean, _CLEAN_PER_STEP, p=chances / chances.sum())
+                texts = np.concatenate([self._random.choice(toxic, _TOXIC_PER_STEP), drawn_clean, clean[-1:]])
+                varied = self._varied(windows[texts], windows[self._random.choice(clean, len(texts))])
+                self._step(texts, varied, _NETWORK_RATE * (1 - round_no / _ROUNDS))
         parts = self._inputs
         return ToxicityModel([part.vocabulary for part in parts], [part.table() for part in parts], self._weights)
 
