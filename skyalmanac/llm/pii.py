@@ -115,7 +115,7 @@ def _find(model: SemiCrf, texts: pa.Array) -> tuple[list[list[Span]], list[list[
         added = [span for span in model_spans(model, line) if not is_taken[span[1] : span[2]].any()]
         shift = line_starts[number] - line_starts[first_lines[owner]]
         for found, spans in ((all_strict, strict), (all_spans, strict + added)):
-            found[owner] += [(kind, shift + start, shift + end) for kind, start, end in sorted(spans, key=lambda s: s[1])]
+            found[owner] += sorted(((kind, shift + a, shift + b) for kind, a, b in spans), key=lambda span: span[1])
     return all_strict, all_spans
 
 
@@ -138,6 +138,10 @@ def _masked(text: str, spans: list[Span]) -> str:
 
 
 def redact(documents: DataFrame, model: SemiCrf | None = None) -> DataFrame:
-    """Replace each span in ``text`` by its kind, as in ``<email>``. Overlapping spans become one; null becomes empty."""
+    """Replace each span in ``text`` by its kind, as in ``<email>``. Overlapping spans become one, and null empty."""
     find = partial(_find, model or default_model())
-    return arrays.annotate(documents, lambda texts: ([*map(_masked, texts.to_pylist(), find(texts)[1])],), "text string")
+
+    def mask(texts: pa.Array) -> tuple[list[str]]:
+        return (list(map(_masked, texts.to_pylist(), find(texts)[1])),)
+
+    return arrays.annotate(documents, mask, "text string")

@@ -67,7 +67,10 @@ _FORMATS = {
         ["19##-0%-1#", "1#/0%/19##", "2#.0%.19##", "% {month} 19##", "{month} 1#, 19##"],
     ),
     "address": (["{}", "lives at {}", "ship to {}"], ["{byte} {name} {street}", "%### {name} {name} {street}"]),
-    "name": (["{}", "my name is {}", "Dear {},", "signed {}"], ["{given} {name}", "{title} {name}", "{title} {given} {name}"]),
+    "name": (
+        ["{}", "my name is {}", "Dear {},", "signed {}"],
+        ["{given} {name}", "{title} {name}", "{title} {given} {name}"],
+    ),
     "secret": (
         ["{secret}={}", '{secret} = "{}"', "{secret}: {}", "{word}_{secret}='{}'", "{secret} {}"],
         ["{hex}", "{hex}", "{key}"],
@@ -75,11 +78,13 @@ _FORMATS = {
     "access_key": (["{}", "{}", "id {}"], ["AKIA{capitals}", "AKIA{capitals}", "ghp_{key}", "sk-{key}"]),
 }
 _LOOK_ALIKES = [
-    *"% %# %## %### %#### %##### #.# #.## #.#.# #.##.## v#.# $%#.## %,### %,###,### 1#:## 1#:##:## 19##-20## %#-%#".split(),
+    *["%", "%#", "%##", "%###", "%####", "%#####", "#.#", "#.##", "#.#.#", "#.##.##", "v#.#", "$%#.##", "%,###"],
+    *["%,###,###", "1#:##", "1#:##:##", "19##-20##", "%#-%#"],
     *["Version #.#.", "version %.", "{WORD}-{WORD} #.#.", "20##-0%-1#", "on 1#/0%/20##", "{month} 1#, 20##"],
     *["on % {month} 20##", "(c) 20## {name}", "order %#########", "ISBN 978-#-####-####-#", "page %#", "{word}#"],
     *["{wrong_card}", "{wrong_card}", "{wrong_card}", "{byte}.9##.{byte}.{byte}", "4##.{byte}.{byte}.7##"],
-    *["commit {hex}", "{hex}", "{WORD} {WORD}", "{long_word}", "{name} {name}", "{name} {name} {name}", "{word}={word}"],
+    *["commit {hex}", "{hex}", "{WORD} {WORD}", "{long_word}"],
+    *["{name} {name}", "{name} {name} {name}", "{word}={word}"],
     *["the {secret} {word}", "at {word}. {name}", "{word}.{domain}", "@{word}", "{word} at {word}", "dot {word}"],
     *["% %# %## %", "%.% %.% %#.%", "{name} {street}"],
 ]
@@ -133,7 +138,8 @@ class _Fields:
     def prose(self) -> str:
         """A few words of filler, or none."""
         pick = self._source.choice
-        words = (pick([pick(_COMMON_WORDS), self["word"], self["word"], self["name"]]) for _ in range(pick([0, 1, 2, 4])))
+        count = pick([0, 1, 2, 4])
+        words = (pick([pick(_COMMON_WORDS), self["word"], self["word"], self["name"]]) for _ in range(count))
         return "".join(word + pick(["", "", "", "", ",", "."]) + " " for word in words)
 
 

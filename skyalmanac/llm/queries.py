@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyalmanac.llm import exact_dedup, licenses, mixing, near_dedup, pieces, pii, substring_dedup, token_files, toxicity
+from skyalmanac.llm import (
+    exact_dedup,
+    licenses,
+    mixing,
+    near_dedup,
+    pieces,
+    pii,
+    substring_dedup,
+    token_files,
+    toxicity,
+)
 from skyalmanac.llm.corpus import read_corpus, whole_text
 from skyalmanac.llm.toxicity_model import ToxicityModel
 from skyalmanac.llm.vocabularies import vocabulary_path

@@ -14,7 +14,8 @@ def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
     """Invented words, with a line feed now and then."""
     source = random.Random(seed)
     spelled = str.maketrans("0123456789", "aéiolnrstk")
-    pieces = (str(source.randrange(vocabulary)).translate(spelled) + source.choice(" " * 20 + "\n") for _ in range(words))
+    ends = " " * 20 + "\n"
+    pieces = (str(source.randrange(vocabulary)).translate(spelled) + source.choice(ends) for _ in range(words))
     return "".join(pieces).rstrip()
 
 

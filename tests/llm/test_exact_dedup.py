@@ -12,7 +12,8 @@ from tests.llm.corpora import ODD_TEXTS, documents
 
 def test_nulls_ties_and_repeated_rows(spark, tmp_path):
     long = ODD_TEXTS[-1]
-    corpus = [(1, None), (2, ""), (3, "a"), (3, "a"), (None, "a"), (3, "A"), (None, "b"), (None, "b"), (5, long), (4, long)]
+    corpus = [(1, None), (2, ""), (3, "a"), (3, "a"), (None, "a"), (3, "A")]
+    corpus += [(None, "b"), (None, "b"), (5, long), (4, long)]
     verdicts = deduplicate({"all": documents(spark, corpus)}, DigestIndex(spark, str(tmp_path)))
     found = rows(verdicts, "doc_id", "keep_id", "group_size", "kept", "text_sha256")
     assert Counter(row[:4] for row in found) == Counter(

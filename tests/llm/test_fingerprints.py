@@ -15,7 +15,8 @@ PAIRS = "pair int, old array<bigint>, new array<bigint>, outcome string"
 
 def test_differences_of_any_size_are_recovered_exactly(spark):
     source, pairs = random.Random(4), [(-1, None, None, ""), (-2, None, [0], "")]
-    shapes = [(3000, 2, 1), (5, 2500, 900), (7, 0, 0), *((source.randrange(30), n, source.randrange(30)) for n in range(60))]
+    shapes = [(3000, 2, 1), (5, 2500, 900), (7, 0, 0)]
+    shapes += [(source.randrange(30), removed, source.randrange(30)) for removed in range(60)]
     for number, shape in enumerate(shapes):
         shared, removed, added = ([source.randrange(-(2**63), 2**63) for _ in range(count)] for count in shape)
         pairs.append((number, shared + removed, added + shared, "clashes"))

@@ -16,7 +16,8 @@ from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, documents, prose, sample_text
 
 
 def notices(text):
-    return [(name, round(coverage, 2), text[a:b]) for name, coverage, a, b in LicenseScanner().scan(pa.array([text]))[0]]
+    (found,) = LicenseScanner().scan(pa.array([text]))
+    return [(name, round(coverage, 2), text[start:end]) for name, coverage, start, end in found]
 
 
 @given(st.permutations(range(7)))
@@ -60,7 +61,8 @@ def test_repeated_notices_spellings_and_typography():
 
 def test_odd_rows(spark):
     long = ODD_TEXTS[-1]
-    found = rows(scan_licenses(documents(spark, [*ODD_ROWS, (50, f"{long} All rights reserved.")])), "doc_id", "notices")
+    corpus = [*ODD_ROWS, (50, f"{long} All rights reserved.")]
+    found = rows(scan_licenses(documents(spark, corpus)), "doc_id", "notices")
     assert len(found) == len(ODD_ROWS) + 1
     expected = ("LicenseRef-All-Rights-Reserved", 1, len(long) + 1, len(long) + 20)
     assert [(doc_id, *map(tuple, own)) for doc_id, own in found if own] == [(50, expected)]

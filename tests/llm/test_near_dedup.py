@@ -50,7 +50,8 @@ def variants(seed, count, words, most_edits):
 def test_sets_at_the_threshold_share_a_signature_in_reach(shared, percent, seed):
     source = np.random.default_rng(seed)
     union = shared * 100 // percent
-    tokens, counts = source.integers(-(2**63), 2**63, union), source.choice([2, 40, 5000], union, p=source.dirichlet([0.4] * 3))
+    tokens = source.integers(-(2**63), 2**63, union)
+    counts = source.choice([2, 40, 5000], union, p=source.dirichlet([0.4] * 3))
     split = source.integers(shared, union + 1)
     sides = [np.arange(split), np.r_[:shared, split:union]]
     a, b = (dict(zip(*prefixes.signatures(tokens[side], counts[side], len(side), percent))) for side in sides)
@@ -86,7 +87,8 @@ def test_every_link_between_different_sets_is_listed_once(spark):
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(3, 80)
-    corpus = documents(spark, [(4, text + " more"), (2, text), (2, text), (None, text), (7, "other"), (8, ""), (9, None)])
+    group = [(4, text + " more"), (2, text), (2, text), (None, text)]
+    corpus = documents(spark, [*group, (7, "other"), (8, ""), (9, None)])
     kept = drop_near_duplicates(corpus)
     assert kept.columns == corpus.columns
     assert sorted(rows(kept, "doc_id", "text")) == [(2, text), (7, "other"), (8, ""), (9, None)]

@@ -76,5 +76,8 @@ def test_sample_corpus(spark, sample_root, library):
         return hashlib.sha256(text.encode()).hexdigest()
 
     encoded = {doc_id: library.encode(text) for doc_id, text in sample_texts(sample_root).items()}
-    expected = [(n, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids))) for n, ids in encoded.items()]
+    expected = [
+        (doc_id, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids)))
+        for doc_id, ids in encoded.items()
+    ]
     assert sorted(rows(queries.piece_round_trip(spark, sample_root))) == sorted(expected)

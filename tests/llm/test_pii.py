@@ -30,7 +30,7 @@ def plainly_strict(text):
         ("card", r"[0-9]([ -]?[0-9])+", lambda match: 14 <= len(digits(match)) <= 19 and passes_luhn(digits(match))),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 10 <= len(digits(match)) <= 15),
     ]
-    return [(kind, *m.span()) for kind, pattern, is_valid in rules for m in re.finditer(pattern, text) if is_valid(m[0])]
+    return [(kind, *m.span()) for kind, pattern, holds in rules for m in re.finditer(pattern, text) if holds(m[0])]
 
 
 @settings(max_examples=1000, deadline=None)
@@ -44,7 +44,8 @@ def divisions(tokens, longest, labels):
         yield []
     for length in range(1, min(longest, tokens) + 1):
         for label in range(length > 1, labels):
-            yield from ([*rest, (tokens - length, tokens, label)] for rest in divisions(tokens - length, longest, labels))
+            for earlier in divisions(tokens - length, longest, labels):
+                yield [*earlier, (tokens - length, tokens, label)]
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -79,9 +80,10 @@ def test_redaction(spark):
         "Write to jo.doe@example.org or jo [at] example [dot] org.": "Write to <email> or <email>.",
         "\U0001f600\nAsk Dr. Quibble on (415) 555-0132 today": "\U0001f600\nAsk <name> on <phone> today",
         "so +1 (269) 555-3296 4111111111111111 and": "so <phone> <card> and",
-        "She lives at 12 Madeup Street and uses password=0a1b2c3d4e5f6a7b": "She lives at <address> and uses password=<secret>",
+        "It is at 12 Madeup Street with password=0a1b2c3d4e5f6a7b": "It is at <address> with password=<secret>",
         "x 192.0.2.1@example.org y": "x <email> y",
-        **{text: text for text in ["Version 2.0 of 2024-03-31 costs $19.99.", "order 4111111111111112, at 300.1.2.999"]},
+        "Version 2.0 of 2024-03-31 costs $19.99.": "Version 2.0 of 2024-03-31 costs $19.99.",
+        "order 4111111111111112, at 300.1.2.999": "order 4111111111111112, at 300.1.2.999",
     }
     found = rows(pii.redact(documents(spark, list(enumerate(masked)))), "doc_id", "text")
     assert sorted(found) == list(enumerate(masked.values()))
@@ -92,14 +94,15 @@ def test_odd_rows(spark):
     corpus = [*ODD_ROWS, (50, long + "192.0.2.7"), (51, "x" * 200_000 + "@ " + "9" * 50_000 + ".1.1.1")]
     found = rows(pii.find_personal_data(documents(spark, corpus)), "doc_id", "spans")
     assert len(found) == len(corpus)
-    assert [(doc_id, *map(tuple, spans)) for doc_id, spans in found if spans] == [(50, ("ip", len(long), len(long) + 9))]
+    expected = ("ip", len(long), len(long) + 9)
+    assert [(doc_id, *map(tuple, spans)) for doc_id, spans in found if spans] == [(50, expected)]
 
 
 def test_sample_corpus(spark, sample_root):
     texts = sample_texts(sample_root)
     for doc_id, *counts, digest, spans in rows(queries.personal_data(spark, sample_root)):
         text = texts.pop(doc_id)
-        strict = [f"{kind}:{start}:{end}" for kind, start, end in sorted(plainly_strict(text), key=lambda span: span[1])]
+        strict = [":".join(map(str, span)) for span in sorted(plainly_strict(text), key=lambda span: span[1])]
         assert digest == hashlib.sha256(",".join(strict).encode()).hexdigest()
         assert counts == [sum(span.startswith(kind) for span in strict) for kind in pii.STRICT_KINDS]
         assert set(strict) <= set(spans.split(","))

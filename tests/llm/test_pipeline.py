@@ -52,7 +52,8 @@ def test_each_stage_takes_effect_while_executors_are_lost(spark, sample_root, mo
 
     monkeypatch.setattr(lineage, "_write_and_read", write_and_lose)
     # The insults are made up for the test.
-    planted = [(50, prose(1, 60) + " stupid worthless idiot"), (51, prose(2, 90)), (52, prose(2, 90)), (53, prose(2, 88))]
+    planted = [(50, prose(1, 60) + " stupid worthless idiot")]
+    planted += [(51, prose(2, 90)), (52, prose(2, 90)), (53, prose(2, 88))]
     others = [(n, prose(n, 50), "small") for n in range(100, 120)]
     docs = documents(spark, [*ODD_ROWS, *planted, *others])
     columns, ids = docs.columns, [Counter(doc_id for (doc_id,) in rows(docs, "doc_id"))]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyalmanac.llm import queries, recurrent, toxicity
 from skyalmanac.plans.columns import small_frame
 from skyalmanac.sources.tables import read_table
-from tests.helpers import rows
+from tests.helpers import assert_same_rows, rows
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
 LABELS = "doc_id bigint, toxic int"
@@ -43,7 +43,8 @@ def model(spark):
 
 def test_unseen_forms_are_found_anywhere_in_a_long_text(model):
     clean, passage = prose(1, 30_000), abusive(2, "ish")
-    scores = model.score(pa.array([clean, "", f"{passage} {clean}", f"{clean} {passage} {clean}", f"{clean} {passage}"]))
+    planted = [f"{passage} {clean}", f"{clean} {passage} {clean}", f"{clean} {passage}"]
+    scores = model.score(pa.array([clean, "", *planted]))
     assert (scores >= toxicity.THRESHOLD).tolist() == [False, False, True, True, True]
 
 
@@ -51,7 +52,7 @@ def test_odd_rows_stay_with_all_their_columns(spark, model):
     corpus = documents(spark, [*ODD_ROWS, (50, abusive(3, "")), (None, abusive(4, "s"))])
     kept = toxicity.drop_toxic(corpus, model)
     assert kept.columns == corpus.columns
-    assert sorted(rows(kept, "doc_id", "text", "score"), key=repr) == sorted([(*r, "score") for r in ODD_ROWS], key=repr)
+    assert_same_rows(rows(kept, "doc_id", "text", "score"), [(*row, "score") for row in ODD_ROWS])
 
 
 def test_without_toxic_labels_nothing_is_toxic(spark):
@@ -64,7 +65,8 @@ def test_held_out_labels_change_no_score(spark, data_dir, tmp_path):
     labels = pq.read_table(root / "labels.parquet").to_pandas()
     labels.loc[[zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in labels.doc_id], "toxic"] = 1
     labels.to_parquet(tmp_path / "labels.parquet")
-    pq.write_table(pq.read_table(root / "documents.parquet", columns=["doc_id", "text"]), tmp_path / "documents.parquet")
+    texts = pq.read_table(root / "documents.parquet", columns=["doc_id", "text"])
+    pq.write_table(texts, tmp_path / "documents.parquet")
     first, second = (sorted(rows(queries.toxicity_scores(spark, str(folder)))) for folder in (root, tmp_path))
     assert first == second
 
