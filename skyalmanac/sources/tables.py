@@ -64,7 +64,7 @@ def append_once(rows: DataFrame, path: str, key: str, file_per: Sequence[str] =
     """Append rows to an unpartitioned table, unless rows have been appended to it under this key already.
 
     The files are first written in full to a hidden folder named by the key, and then moved into the table as
-    ``part-<key>-…``. The folder stays as the record, so a call after a stop moves what is left and writes nothing twice.
+    ``part-<key>-…``. The folder stays as the record, so a call after a stop only moves what is left.
     Each task writes a file per value of the ``file_per`` columns, which go into its name instead of its rows.
     """
     spark, stage = rows.sparkSession, f"{path}/{_APPENDS}/{key}"

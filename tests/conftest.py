@@ -14,6 +14,11 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs gain nothing from the optimising compiler, and they start many small processes.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC "
+            "-Djdk.lang.Process.launchMechanism=vfork"
+        ),
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         # Clocks in this zone skip an hour inside the test data, which must change no result.
