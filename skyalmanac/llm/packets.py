@@ -39,7 +39,7 @@ class Packets:
         buckets = (scramble(keys) % np.uint64(self._buckets)).astype(np.min_scalar_type(self._buckets))
         order = np.argsort(buckets, kind="stable")
         offsets = run_offsets(buckets[order])
-        fields = [binaries(records[name].astype(kind, copy=False)[order], offsets) for name, kind in self._types.items()]
+        fields = [binaries(records[name][order].astype(kind), offsets) for name, kind in self._types.items()]
         numbers = pa.array(buckets[order[offsets[:-1]]], pa.int32())
         return pa.record_batch([numbers, *(field.cast(pa.binary()) for field in fields)], ["bucket", *self._types])
 
@@ -51,4 +51,4 @@ class Packets:
             return pa.Table.from_batches([function(records)])
 
         types = self._types
-        return rows.repartition(task_count(rows.sparkSession), "bucket").groupBy("bucket").applyInArrow(apply, schema)
+        return rows.repartitionById(self._buckets, "bucket").groupBy("bucket").applyInArrow(apply, schema)

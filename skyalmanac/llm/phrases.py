@@ -22,17 +22,13 @@ from skyalmanac.llm import arrays
 from skyalmanac.llm.packets import Packets, Records, take
 
 _OPEN, _CONTESTED, _REPEATED = 0, 1, 2
-_PLACE = {"doc_id": "i8", "text_hash": "i8", "start": "i4", "windows": "u2", "state": "u1"}
+_PLACE = {"doc_id": "i8", "piece": "i8", "start": "i4", "windows": "u2", "state": "u1"}
 _PHRASE = {**_PLACE, "anchor": "u4", "digest": "u8"}
 _WINDOWS_AT_ONCE = 1 << 16
 _POSITION_MASK = np.uint64((1 << 20) - 1)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _anchor_bytes(length: int) -> int:
-    return length // 16 * 8
-
-
 def _least_of_each(values: np.ndarray, count: int) -> np.ndarray:
     """The least of every ``count`` consecutive values."""
     span = 1
@@ -42,24 +38,24 @@ def _least_of_each(values: np.ndarray, count: int) -> np.ndarray:
     return values
 
 
-def _parse(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+def _parse(data: np.ndarray, offsets: np.ndarray, length: int, anchor_bytes: int) -> Iterator[tuple]:
     """The starts, window counts, anchors and digests of the phrases of texts laid end to end, a stretch at a time."""
     is_window = np.ones(len(data), bool)
     tails = np.minimum(np.diff(offsets), length - 1)
     is_window[arrays.ranges(offsets[1:] - tails, tails)] = False
     for low in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
         words = arrays.eight_bytes(data[low : low + _WINDOWS_AT_ONCE + length - 1]).copy()
-        hashes = np.zeros(len(words) + 8 - _anchor_bytes(length), np.uint64)
-        for step in range(0, _anchor_bytes(length), 8):
+        hashes = np.zeros(len(words) + 8 - anchor_bytes, np.uint64)
+        for step in [*range(0, anchor_bytes - 8, 8), anchor_bytes - 8]:
             hashes = (hashes + words[step : step + len(hashes)]) * _MULTIPLIER
         ranked = hashes & ~_POSITION_MASK | np.arange(len(hashes), dtype=np.uint64)
-        least = _least_of_each(ranked, length - _anchor_bytes(length) + 1)
+        least = _least_of_each(ranked, length - anchor_bytes + 1)
 
         runs = arrays.run_offsets(least, is_window[low : low + len(least)])
         inside = is_window[low + runs[:-1]]
         starts, windows = runs[:-1][inside], np.diff(runs)[inside]
         digests, last_word = windows.astype(np.uint64) * _MULTIPLIER, starts + windows + length - 9
-        for step in range(0, 2 * length - _anchor_bytes(length), 8):
+        for step in range(0, 2 * length - anchor_bytes, 8):
             digests = arrays.scramble(digests + words[np.minimum(starts + step, last_word)])
         yield low + starts, windows, arrays.scramble(hashes[least[starts] & _POSITION_MASK]), digests
 
@@ -80,20 +76,22 @@ def _judge(phrases: Records) -> None:
 def _distinct_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chunks of sorted documents, without the rows that repeat the one before them in their batch."""
     for batch in batches:
-        firsts = arrays.run_offsets(batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy())[:-1]
+        firsts = arrays.run_offsets(batch["doc_id"].to_numpy(), batch["piece"].to_numpy())[:-1]
         batch = batch.take(firsts) if len(firsts) < len(batch) else batch
         yield from (batch[chunk] for chunk in arrays.chunk_slices(batch["bytes"]))
 
 
-def _post(length: int, packets: Packets, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _post(
+    length: int, anchor_bytes: int, packets: Packets, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Send phrases to their anchors. What a chunk can judge by itself goes elsewhere, so no anchor gets hot."""
     for rows in _distinct_chunks(batches):
         data, offsets = arrays.flat_bytes(rows["bytes"])
         if len(data) < length:
             continue
-        starts, windows, anchors, digests = map(np.concatenate, zip(*_parse(data, offsets, length)))
+        starts, windows, anchors, digests = map(np.concatenate, zip(*_parse(data, offsets, length, anchor_bytes)))
         owners = arrays.owners_of(np.searchsorted(starts, offsets))
-        phrases = {name: rows[name].to_numpy()[owners] for name in ("doc_id", "text_hash")}
+        phrases = {name: rows[name].to_numpy()[owners] for name in ("doc_id", "piece")}
         phrases |= {"start": starts - offsets[owners], "windows": windows, "anchor": anchors, "digest": digests}
         state = phrases["state"] = np.full(len(starts), _OPEN, np.uint8)
         _judge(phrases)
@@ -110,29 +108,30 @@ def _answer(packets: Packets, phrases: Records) -> pa.RecordBatch:
     phrases["state"] = phrases["state"].copy()
     _judge(phrases)
     marked = take(phrases, phrases["state"] != _OPEN)
-    return packets.pack(marked, marked["doc_id"] + marked["text_hash"])
+    return packets.pack(marked, marked["doc_id"] + marked["piece"])
 
 
 def _join_neighbours(marked: Records) -> pa.RecordBatch:
-    marked = take(marked, np.lexsort([marked[name] for name in ("start", "text_hash", "doc_id")]))
+    marked = take(marked, np.lexsort([marked[name] for name in ("start", "piece", "doc_id")]))
+    marked = take(marked, arrays.run_offsets(*marked.values())[:-1])
     before = arrays.offsets_of(marked["windows"])
-    runs = arrays.run_offsets(marked["doc_id"], marked["text_hash"], marked["state"], marked["start"] - before[:-1])
+    runs = arrays.run_offsets(marked["doc_id"], marked["piece"], marked["state"], marked["start"] - before[:-1])
     first = take(marked, runs[:-1])
     lengths = {"windows": np.diff(before[runs]).astype(np.int32), "contested": first.pop("state") == _CONTESTED}
     return pa.record_batch(first | lengths)
 
 
-def marked_windows(texts: DataFrame, length: int) -> DataFrame:
+def marked_windows(texts: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
     """The runs of windows in ``bytes`` that are repeated or ``contested``, as ``start`` and number of ``windows``.
 
-    Documents go by ``doc_id``, which must not be null, and ``text_hash``.
+    Rows go by ``doc_id``, which must not be null, and by ``piece``, which tells apart the texts of one id.
     """
     spark = texts.sparkSession
-    expected = 2 * (texts.agg(F.sum(F.length("bytes"))).first()[0] or 0) // (length - _anchor_bytes(length) + 2)
+    expected = 2 * (texts.agg(F.sum(F.length("bytes"))).first()[0] or 0) // (length - anchor_bytes + 2)
     outward, homeward = Packets(spark, _PHRASE, expected), Packets(spark, _PLACE, expected)
     # A task that is run again must cut the same chunks, as they decide where its phrases go.
-    in_order = texts.sortWithinPartitions("doc_id", "text_hash")
-    posted = in_order.mapInArrow(partial(_post, length, outward), outward.schema)
+    in_order = texts.sortWithinPartitions("doc_id", "piece")
+    posted = in_order.mapInArrow(partial(_post, length, anchor_bytes, outward), outward.schema)
     marked = outward.for_each_bucket(posted, partial(_answer, homeward), homeward.schema)
-    schema = "doc_id long, text_hash long, start int, windows int, contested boolean"
-    return homeward.for_each_bucket(marked, _join_neighbours, schema).distinct()
+    schema = "doc_id long, piece long, start int, windows int, contested boolean"
+    return homeward.for_each_bucket(marked, _join_neighbours, schema)

@@ -1,65 +1,75 @@
 """Removing every long byte string that an earlier document has too.
 
-Sorting all suffixes of a corpus would shuffle some thirty times its size in each round. :mod:`skyalmanac.llm.phrases`
-first settles the text that is plainly unique or plainly repeated, and :mod:`skyalmanac.llm.suffix_sort` decides the
-rest, position by position.
+:mod:`skyalmanac.llm.suffix_sort` finds the strings by prefix doubling. Sorting all suffixes of a corpus shuffles some
+twenty times its text in each round, so :mod:`skyalmanac.llm.phrases` first takes out what needs no sorting: phrases
+that can match nothing, and verbatim copies of a phrase. That changes no result.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyalmanac.llm import arrays, phrases, suffix_sort
 from skyalmanac.llm.corpus import document_id, text_hash, whole_text
 from skyalmanac.plans.columns import unused_name
-from skyalmanac.plans.lineage import release_shuffles, stored
+from skyalmanac.plans.lineage import prompt_shuffle_cleanup, stored
 
 MIN_BYTES = 50
 _STRETCH_WINDOWS = 1 << (suffix_sort.OFFSET_BITS - 1)
-_DOCUMENT = ["doc_id", "text_hash"]
+_TEXT = ["doc_id", "piece"]
 
 
 def _stretches(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """The bytes under runs of windows, in numbered stretches of bounded length."""
     stop = F.col("start") + F.col("windows")
-    pieces = runs.withColumn("at", F.explode(F.sequence("start", stop - 1, F.lit(_STRETCH_WINDOWS))))
+    parts = runs.withColumn("at", F.explode(F.sequence("start", stop - 1, F.lit(_STRETCH_WINDOWS))))
     size = (F.least(stop - F.col("at"), F.lit(_STRETCH_WINDOWS)) + length - 1).alias("size")
-    wanted = stored(pieces.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("at", size)).alias("pieces")))
+    wanted = stored(parts.groupBy(*_TEXT).agg(F.collect_list(F.struct("at", size)).alias("parts")))
 
-    def extract(piece):
-        content = F.substr("bytes", piece["at"] + 1, piece["size"])
-        return F.struct(piece["at"].alias("start"), content.alias("bytes"))
+    def extract(part: Column) -> Column:
+        content = F.substr("bytes", part["at"] + 1, part["size"])
+        return F.struct(part["at"].alias("start"), content.alias("bytes"))
 
-    extracted = texts.join(wanted, _DOCUMENT).select(*_DOCUMENT, F.inline(F.transform("pieces", extract))).distinct()
+    extracted = texts.join(wanted, _TEXT).select(*_TEXT, F.inline(F.transform("parts", extract))).distinct()
     return stored(extracted.withColumn("stretch", F.monotonically_increasing_id()))
 
 
-def repeated_windows(documents: DataFrame, length: int = MIN_BYTES) -> DataFrame:
+def _repeated_runs(texts: DataFrame, length: int, anchors: Sequence[int]) -> DataFrame:
+    """The runs of windows, by ``start`` and number of ``windows``, that a document with a smaller id has too."""
+    if anchors:
+        marked = stored(phrases.marked_windows(texts, length, anchors[0]))
+    else:
+        whole = {"start": F.lit(0), "windows": F.length("bytes") - length + 1, "contested": F.lit(True)}
+        marked = texts.withColumns(whole).where(F.col("windows") > 0).drop("bytes").distinct()
+    stretches = _stretches(texts, marked.where("contested"), length)
+
+    inner = stretches.select("doc_id", F.col("stretch").alias("piece"), "bytes")
+    if anchors[1:]:
+        found = _repeated_runs(inner, length, anchors[1:]).drop("doc_id")
+    else:
+        found = suffix_sort.repeated_starts(inner, length).withColumn("windows", F.lit(1))
+    decided = found.toDF("stretch", "offset", "windows").join(stretches, "stretch")
+    placed = decided.select(*_TEXT, (F.col("start") + F.col("offset")).alias("start"), "windows")
+    return marked.where(~F.col("contested")).drop("contested").unionByName(placed)
+
+
+def repeated_windows(documents: DataFrame, length: int = MIN_BYTES, anchors: Sequence[int] | None = None) -> DataFrame:
     """A stored table of where strings of ``length`` bytes begin that also begin in a document with a smaller id.
 
-    Each document that has any gets a row: ``doc_id``, ``text_hash``, and ``runs`` of so many ``windows`` from ``start``.
+    Each document that has any gets a row: ``doc_id``, ``text_hash``, and ``runs`` of ``start`` and ``windows``.
+    ``anchors`` are the anchor lengths of the passes that narrow the text down; with none, every suffix is sorted.
     """
-    if not 16 <= length <= _STRETCH_WINDOWS // 2:
-        raise ValueError(f"the length must be 16 to {_STRETCH_WINDOWS // 2} bytes")
-    spark = documents.sparkSession
-    texts = documents.select(document_id(), text_hash(), whole_text().cast("binary").alias("bytes"))
-    texts = texts.where(F.col("doc_id").isNotNull())
-    marked = stored(phrases.marked_windows(texts, length))
-    release_shuffles(spark)
-
-    stretches = _stretches(texts, marked.where("contested"), length)
-    offset = F.pmod("position", F.lit(1 << suffix_sort.OFFSET_BITS)).cast("int")
-    decided = (
-        suffix_sort.repeated_positions(stretches.select("stretch", "doc_id", "bytes"), length)
-        .groupBy(F.shiftrightunsigned("position", suffix_sort.OFFSET_BITS).alias("stretch"))
-        .agg(F.collect_list(offset).alias("offsets"))
-        .join(stretches, "stretch")
-    )
-    single = F.transform("offsets", lambda at: F.struct((F.col("start") + at).alias("start"), F.lit(1).alias("windows")))
-    plain = marked.where(~F.col("contested")).select(*_DOCUMENT, F.array(F.struct("start", "windows")).alias("runs"))
-    runs = plain.union(decided.select(*_DOCUMENT, single))
-    return stored(runs.groupBy(*_DOCUMENT).agg(F.flatten(F.collect_list("runs")).alias("runs")))
+    anchors = (length // 2, length - 4) if anchors is None else anchors
+    if not 16 <= length <= _STRETCH_WINDOWS // 2 or not all(8 <= anchor <= length for anchor in anchors):
+        raise ValueError(f"the length must be 16 to {_STRETCH_WINDOWS // 2} bytes, and anchors from 8 up to that")
+    texts = documents.select(document_id(), text_hash().alias("piece"), whole_text().cast("binary").alias("bytes"))
+    with prompt_shuffle_cleanup(documents.sparkSession):
+        runs = _repeated_runs(texts.where(F.col("doc_id").isNotNull()), length, anchors)
+        each = runs.groupBy("doc_id", F.col("piece").alias("text_hash"))
+        return stored(each.agg(F.collect_list(F.struct("start", "windows")).alias("runs")))
 
 
 def _cut(length: int, rows: pa.StructArray) -> tuple:
@@ -81,7 +91,7 @@ def _cut(length: int, rows: pa.StructArray) -> tuple:
     return np.diff(removed_before), arrays.lists(spans, first_spans), arrays.binaries(kept, offsets - removed_before)
 
 
-def remove_repeats(documents: DataFrame, length: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = MIN_BYTES, anchors: Sequence[int] | None = None) -> DataFrame:
     """Remove each byte under a string of ``length`` UTF-8 bytes that also begins in a document with a smaller id.
 
     Strings are judged on the input and never cross documents. Repeats inside a document, or between rows of one id,
@@ -91,8 +101,7 @@ def remove_repeats(documents: DataFrame, length: int = MIN_BYTES) -> DataFrame:
     inside a character, which ``make_valid_utf8`` mends.
     """
     name = unused_name(documents, "repeats")
-    repeats = repeated_windows(documents, length).select(F.struct("*").alias(name))
-    release_shuffles(documents.sparkSession)
+    repeats = repeated_windows(documents, length, anchors).select(F.struct("*").alias(name))
     found = F.col(name)
     joined = documents.join(repeats, (document_id() == found["doc_id"]) & (text_hash() == found["text_hash"]), "left")
     source = F.struct(whole_text().cast("binary").alias("bytes"), F.coalesce(found["runs"], F.array()).alias("runs"))

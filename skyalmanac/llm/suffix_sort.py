@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from skyalmanac.llm import arrays
 from skyalmanac.llm.packets import Packets, Records, take
 from skyalmanac.plans.batches import in_chunks
-from skyalmanac.plans.lineage import release_shuffles, stored
+from skyalmanac.plans.lineage import stored
 from skyalmanac.plans.parallel import task_count
 
 OFFSET_BITS = 11
@@ -41,17 +41,33 @@ def _pair_up(offset: int, suffixes: Records) -> pa.RecordBatch:
     return pa.record_batch(take(pairs, positions[further] == positions + offset))
 
 
-def _first_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _later_offsets(length: int) -> list[int]:
+    """The offsets of the rounds after the first. Each doubles the ranked prefix, but the last stops at ``length``."""
+    offsets, known = [], 2 * _FIRST_RANK_BYTES
+    while known < length:
+        offsets.append(min(known, length - known))
+        known += offsets[-1]
+    return offsets
+
+
+def _first_pairs(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of the first round, for the positions whose rank some string of ``length`` bytes is built from."""
+    steps = {0}
+    for offset in _later_offsets(length):
+        steps |= {step + offset for step in steps}
     for rows in (batch[chunk] for batch in batches for chunk in arrays.chunk_slices(batch["bytes"], _ROWS_PER_CHUNK)):
         data, offsets = arrays.flat_bytes(rows["bytes"])
-        counts = np.diff(offsets) - 2 * _FIRST_RANK_BYTES + 1
-        ranks, places = arrays.eight_bytes(data).byteswap().view(np.int64), arrays.ranges(offsets[:-1], counts)
+        is_needed, starts = np.zeros(len(data), bool), arrays.ranges(offsets[:-1], np.diff(offsets) - length + 1)
+        for step in steps:
+            is_needed[starts + step] = True
+        ranks, places = arrays.eight_bytes(data).byteswap().view(np.int64), np.flatnonzero(is_needed)
+        owners = arrays.owners_of(offsets)[places]
         yield pa.record_batch(
             {
                 "rank": ranks[places],
                 "next_rank": ranks[places + _FIRST_RANK_BYTES],
-                "doc_id": np.repeat(rows["doc_id"].to_numpy(), counts),
-                "position": arrays.ranges(rows["stretch"].to_numpy() << OFFSET_BITS, counts),
+                "doc_id": rows["doc_id"].to_numpy()[owners],
+                "position": (rows["piece"].to_numpy()[owners] << OFFSET_BITS) + places - offsets[owners],
             }
         )
 
@@ -86,25 +102,23 @@ def _last_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(take(suffixes, suffixes["later"] | (suffixes["rank"] < 0))).drop_columns("next_rank")
 
 
-def repeated_positions(stretches: DataFrame, length: int) -> DataFrame:
-    """Each ``position`` at which ``length`` bytes begin that also lie in a stretch with a smaller ``doc_id``.
+def repeated_starts(stretches: DataFrame, length: int) -> DataFrame:
+    """Each ``piece`` and ``start`` at which ``length`` bytes begin that also lie in a stretch with a smaller id.
 
-    ``stretches`` is a stored table of ``stretch``, ``doc_id`` and ``bytes``. Each has at least ``length`` bytes, and
-    fewer than the offset bits can count.
+    ``stretches`` is a stored table of ``doc_id``, a number ``piece``, and ``bytes``. Each has at least ``length``
+    bytes, and fewer than the offset bits can count.
     """
     spark = stretches.sparkSession
     suffixes = stretches.agg(F.sum(F.length("bytes"))).first()[0] or 0
     packets, tasks = Packets(spark, _RANKED, suffixes), max(task_count(spark), suffixes // _ROWS_PER_TASK)
 
     def sort(pairs: DataFrame) -> DataFrame:
-        release_shuffles(spark)
         return pairs.repartitionByRange(tasks, *pairs.columns).sortWithinPartitions(*pairs.columns)
 
-    pairs, known = stretches.mapInArrow(_first_pairs, _PAIRS), 2 * _FIRST_RANK_BYTES
-    while known < length:
+    pairs = stretches.mapInArrow(partial(_first_pairs, length), _PAIRS)
+    for offset in _later_offsets(length):
         ranked = stored(sort(pairs).mapInArrow(partial(_pack_ranks, packets), packets.schema))
-        offset = min(known, length - known)
-        pairs, known = packets.for_each_bucket(ranked, partial(_pair_up, offset), _PAIRS), known + offset
+        pairs = packets.for_each_bucket(ranked, partial(_pair_up, offset), _PAIRS)
         if ranked.isEmpty():
             break
 
@@ -112,4 +126,5 @@ def repeated_positions(stretches: DataFrame, length: int) -> DataFrame:
     # What is still open is one document for each chunk that a run touches.
     first_doc = F.min("doc_id").over(Window.partitionBy("rank"))
     settled = ranked.where(~F.col("later")).withColumn("later", F.col("doc_id") > first_doc)
-    return ranked.union(settled).where("later").select("position")
+    piece, start = F.shiftrightunsigned("position", OFFSET_BITS), F.pmod("position", F.lit(1 << OFFSET_BITS))
+    return ranked.union(settled).where("later").select(piece.alias("piece"), start.cast("int").alias("start"))

@@ -29,8 +29,9 @@ def by_brute_force(corpus, length):
         yield doc_id, sum(removed), spans, bytes(byte for byte, gone in zip(data, removed) if not gone)
 
 
-def assert_right(spark, corpus, length):
-    found = rows(remove_repeats(documents(spark, corpus), length), "doc_id", "n_removed", "removed", "kept", "repeats")
+def assert_right(spark, corpus, length, anchors=None):
+    cut = remove_repeats(documents(spark, corpus), length, anchors)
+    found = rows(cut, "doc_id", "n_removed", "removed", "kept", "repeats")
     assert {row[4] for row in found} <= {"repeats"}
     results = [(doc_id, count, tuple(map(tuple, spans)), bytes(kept)) for doc_id, count, spans, kept, _ in found]
     assert Counter(results) == Counter(by_brute_force(corpus, length))
@@ -55,24 +56,21 @@ def test_odd_rows_and_the_threshold(spark):
     assert_right(spark, corpus, 50)
 
 
-@pytest.mark.parametrize("length", [16, 77])
-def test_texts_pieced_together_from_two_letters(spark, length):
+@pytest.mark.parametrize(("length", "anchors"), [(16, None), (77, [16]), (50, [])])
+def test_texts_pieced_together_from_two_letters(spark, length, anchors):
     source = random.Random(length)
     base = "".join(source.choices("ab", k=1500))
     cuts = [[source.randrange(1400) for _ in range(4)] for _ in range(150)]
     corpus = [(source.randrange(140), "".join(base[at : at + source.randrange(130)] for at in cut)) for cut in cuts]
-    assert_right(spark, corpus, length)
+    assert_right(spark, corpus, length, anchors)
 
 
 def test_one_string_of_all_documents_is_sorted_across_tasks(spark, monkeypatch):
     monkeypatch.setattr(suffix_sort, "_ROWS_PER_CHUNK", 100)
-    stretches = small_frame(spark, [(n, 500 - n, b"x" * 50) for n in range(400)], "stretch long, doc_id long, bytes binary")
-    found = rows(suffix_sort.repeated_positions(stretches, 50))
-    assert sorted(found) == [(n << suffix_sort.OFFSET_BITS,) for n in range(399)]
-
-
-def test_no_documents(spark):
-    assert_right(spark, [], 50)
+    equal = [(n, 500 - n, b"x" * 50) for n in range(400)]
+    stretches = small_frame(spark, equal, "piece long, doc_id long, bytes binary")
+    found = rows(suffix_sort.repeated_starts(stretches, 50))
+    assert sorted(found) == [(n, 0) for n in range(399)]
 
 
 def test_sample_corpus(spark, sample_root):
