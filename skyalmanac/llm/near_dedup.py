@@ -21,7 +21,7 @@ from skyalmanac.llm import arrays, prefixes, shingles
 from skyalmanac.llm.corpus import keep_once
 from skyalmanac.operators.components import connected_components, lowest_reachable
 from skyalmanac.plans.joins import join_salted
-from skyalmanac.plans.lineage import release_shuffles, stored
+from skyalmanac.plans.lineage import prompt_shuffle_cleanup, stored, stored_meanwhile
 from skyalmanac.plans.parallel import task_count
 
 SHINGLE_WORDS = 5
@@ -50,13 +50,11 @@ def _sign(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 def _signed_sets(documents: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
     """The distinct sets that share enough to have a partner: ``set_id``, ``size``, ``tokens`` and ``prefix``."""
-    sizes = rows.groupBy("set_id").agg(F.max("size").alias("size"))
-    sets = shingles.shared_tokens(documents, rows, width).join(sizes, "set_id")
-    hopeful = sets.where(F.size("tokens").cast("long") * 100 >= F.col("size") * percent)
+    hopeful = shingles.shared_tokens(documents, rows, width, percent)
     schema = "set_id long, size long, tokens array<long>, prefix array<struct<signature: long, reach: long>>"
-    signed = stored(hopeful.mapInArrow(partial(_sign, percent), schema))
-    release_shuffles(documents.sparkSession)
-    return signed
+    with prompt_shuffle_cleanup(documents.sparkSession), stored_meanwhile(hopeful) as sets:
+        dealt_out = sets.repartition(task_count(sets.sparkSession), "set_id")
+        return stored(dealt_out.mapInArrow(partial(_sign, percent), schema))
 
 
 def _members(sets: DataFrame) -> DataFrame:
@@ -78,7 +76,8 @@ def _pivot_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     pairs = stored(pairs.where(F.col("set_id") != F.col("b")).distinct()).join(sets.drop("prefix"), "set_id")
     pairs = join_salted(pairs, sets.drop("prefix").toDF("b", "b_size", "b_tokens"), "b", salt="set_id")
     shared = F.size(F.array_intersect("tokens", "b_tokens")).cast("long")
-    return pairs.where(_is_similar(shared, F.col("size"), F.col("b_size"), percent)).select("set_id", "b").toDF("a", "b")
+    links = pairs.where(_is_similar(shared, F.col("size"), F.col("b_size"), percent))
+    return links.select(F.col("set_id").alias("a"), "b")
 
 
 def _tiles(members: DataFrame, sets: DataFrame, block_tokens: int) -> DataFrame:

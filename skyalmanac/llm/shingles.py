@@ -24,6 +24,7 @@ from skyalmanac.plans.lineage import stored
 HOT_COUNT = 4096
 _MOST_HOT_TOKENS = 1 << 18
 _COMMON_IN_CHUNK = 3
+_ENTRY = {"token": "i8", "set_id": "i8"}
 _WORD_BYTES = ~arrays.byte_class(b" \t\n\v\f\r")
 
 
@@ -61,7 +62,7 @@ def _take_census(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         counted = pa.StructArray.from_arrays([tokens[runs[common]], np.diff(runs)[common]], ["token", "count"])
         on_first_row = arrays.lists(counted, np.append(0, np.full(len(rows), len(common))))
         sets = {"set_id": pa.array(set_ids, mask=np.diff(offsets) == 0), "size": np.diff(offsets)}
-        yield pa.record_batch({"doc_id": rows["doc_id"], "text_hash": rows["text_hash"], **sets, "common": on_first_row})
+        yield pa.record_batch({name: rows[name] for name in ("doc_id", "text_hash")} | sets | {"common": on_first_row})
 
 
 def census(documents: DataFrame, width: int) -> DataFrame:
@@ -98,8 +99,8 @@ def _post(width: int, packets: Packets, hot: Broadcast, batches: Iterator[pa.Rec
         yield packets.pack(entries, np.where(_is_among(entries["token"], hot), entries["set_id"], entries["token"]))
 
 
-def _count(hot: Broadcast, entries: Records) -> pa.RecordBatch:
-    """The shared tokens of a bucket with their counts, in a row for each set."""
+def _count(packets: Packets, hot: Broadcast, entries: Records) -> pa.RecordBatch:
+    """Send the shared tokens of a bucket, with their counts, home to their sets."""
     may_be_shared = _is_among(entries["token"], hot)
     may_be_shared[arrays.recurring(entries["token"])] = True
     entries = take(entries, may_be_shared)
@@ -109,21 +110,40 @@ def _count(hot: Broadcast, entries: Records) -> pa.RecordBatch:
     entries["count"] = np.where(_is_among(entries["token"], hot), HOT_COUNT, np.repeat(counts, counts))
     entries = take(entries, entries["count"] > 1)
     entries = take(entries, np.argsort(entries["set_id"]))
+    return packets.pack(entries, entries["set_id"])
+
+
+def _post_sizes(packets: Packets, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send each set's size home too, as a token with the count 0."""
+    for batch in batches:
+        set_ids, sizes = batch["set_id"].to_numpy(), batch["size"].to_numpy()
+        yield packets.pack({"set_id": set_ids, "token": sizes, "count": np.zeros_like(sizes)}, set_ids)
+
+
+def _assemble(percent: int, entries: Records) -> pa.RecordBatch:
+    entries = take(entries, np.lexsort((entries["count"] > 0, entries["set_id"])))
     sets = arrays.run_offsets(entries["set_id"])
-    tokens, counts = arrays.lists(entries["token"], sets), arrays.lists(entries["count"].astype(np.int32), sets)
-    return pa.record_batch({"set_id": entries["set_id"][sets[:-1]], "tokens": tokens, "counts": counts})
+    heads, shared = sets[:-1], np.diff(sets) - 1
+    is_enough = 100 * shared >= percent * entries["token"][heads]
+    heads, shared = heads[is_enough], shared[is_enough]
+    own, offsets = take(entries, arrays.ranges(heads + 1, shared)), arrays.offsets_of(shared)
+    lists = {"tokens": arrays.lists(own["token"], offsets), "counts": arrays.lists(own["count"], offsets)}
+    return pa.record_batch({"set_id": entries["set_id"][heads], "size": entries["token"][heads], **lists})
 
 
-def shared_tokens(documents: DataFrame, rows: DataFrame, width: int) -> DataFrame:
-    """For each ``set_id`` of a :func:`census`, its ``tokens`` that other sets have too, and their ``counts``.
+def shared_tokens(documents: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """The sets of a :func:`census` that share at least ``percent`` of their tokens with all the others together.
 
-    Hot tokens are listed without being counted again, all with the count :data:`HOT_COUNT`.
+    Each has its ``set_id``, ``size``, shared ``tokens`` and their ``counts``. Hot tokens are listed without being
+    counted again, all with the count :data:`HOT_COUNT`.
     """
-    spark = documents.sparkSession
+    spark, total = documents.sparkSession, rows.agg(F.sum("size")).first()[0] or 0
     hot = spark.sparkContext.broadcast(_hot_tokens(rows))
-    packets = Packets(spark, {"token": "i8", "set_id": "i8"}, rows.agg(F.sum("size")).first()[0] or 0)
+    outward, homeward = Packets(spark, _ENTRY, total), Packets(spark, _ENTRY | {"count": "i4"}, total)
     texts = documents.select(whole_text().cast("binary").alias("text"))
-    posted = texts.mapInArrow(partial(_post, width, packets, hot), packets.schema)
-    parts = packets.for_each_bucket(posted, partial(_count, hot), "set_id long, tokens array<long>, counts array<int>")
-    gathered = parts.groupBy("set_id").agg(F.collect_list(F.struct("tokens", "counts")).alias("parts"))
-    return gathered.select("set_id", *[F.flatten(f"parts.{name}").alias(name) for name in ("tokens", "counts")])
+    posted = texts.mapInArrow(partial(_post, width, outward, hot), outward.schema)
+    counted = outward.for_each_bucket(posted, partial(_count, homeward, hot), homeward.schema)
+    sets = rows.select("set_id", "size").dropna().distinct()
+    sizes = sets.mapInArrow(partial(_post_sizes, homeward), homeward.schema)
+    schema = "set_id long, size long, tokens array<long>, counts array<int>"
+    return homeward.for_each_bucket(counted.union(sizes), partial(_assemble, percent), schema)
