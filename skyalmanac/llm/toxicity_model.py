@@ -20,16 +20,18 @@ from skyalmanac.llm import arrays, recurrent
 
 WINDOW_WORDS = 96
 WINDOW_STRIDE = 80
-_GRAM_BYTES = (4, 6, 8)
+# Shorter n-grams would find insults inside harmless words that the training texts lack.
+_GRAM_BYTES = (6, 8)
 _WORD_BYTES = arrays.byte_class(b"abcdefghijklmnopqrstuvwxyz0123456789*@$" + bytes(range(128, 256)))
 _WIDTH = 4
 _HIDDEN = 8
 _MOST_FEATURES = 100_000
 _FOLDS = 10
 _PRIOR_COUNT = 20
-_ROUNDS, _STEPS_PER_ROUND = 4, 55
+_EPOCHS, _STEPS_PER_EPOCH = 5, 55
 _TOXIC_PER_STEP, _CLEAN_PER_STEP = 24, 72
-_LEAST_CHANCE = 0.03
+# A text is drawn in proportion to its error plus this.
+_TOXIC_CHANCE, _CLEAN_CHANCE = 0.3, 0.05
 _NETWORK_RATE, _VECTOR_RATE = 0.02, 0.02
 # Noise on the inputs keeps the network from knowing its few toxic windows by heart.
 _INPUT_NOISE = 0.2
@@ -207,6 +209,9 @@ class _Training:
         worst = np.lexsort((scores, owners))[self._offsets[1:] - 1]
         return self._windows[worst], scores[worst]
 
+    def _draw(self, texts: np.ndarray, chances: np.ndarray, count: int) -> np.ndarray:
+        return self._random.choice(texts, count, p=chances[texts] / chances[texts].sum())
+
     def _varied(self, windows: np.ndarray, clean_windows: np.ndarray) -> np.ndarray:
         """Fill up half of the windows with clean words and rotate them, so that neither length nor place tells."""
         filled = np.where(windows == self._empty_word, clean_windows, windows)
@@ -234,15 +239,15 @@ class _Training:
         toxic, clean = np.flatnonzero(self._toxic), np.flatnonzero(~self._toxic)
         if not len(toxic):
             self._weights["value"][:], self._weights["bias"][:] = 0, -np.log(len(clean) + 1)
-        for round_no in range(_ROUNDS if len(toxic) else 0):
-            windows, logits = self._worst_windows(by_network=round_no > 0)
-            # Clean texts that look toxic are drawn more often.
-            chances = recurrent.sigmoid(logits[clean]) + _LEAST_CHANCE
-            for _ in range(_STEPS_PER_ROUND):
-                drawn_clean = self._random.choice(clean, _CLEAN_PER_STEP, p=chances / chances.sum())
-                texts = np.concatenate([self._random.choice(toxic, _TOXIC_PER_STEP), drawn_clean, clean[-1:]])
+        for epoch in range(_EPOCHS if len(toxic) else 0):
+            windows, logits = self._worst_windows(by_network=epoch > 0)
+            errors = np.abs(recurrent.sigmoid(logits) - self._toxic)
+            for _ in range(_STEPS_PER_EPOCH):
+                some_toxic = self._draw(toxic, errors + _TOXIC_CHANCE, _TOXIC_PER_STEP)
+                some_clean = self._draw(clean, errors + _CLEAN_CHANCE, _CLEAN_PER_STEP)
+                texts = np.concatenate([some_toxic, some_clean, clean[-1:]])
                 varied = self._varied(windows[texts], windows[self._random.choice(clean, len(texts))])
-                self._step(texts, varied, _NETWORK_RATE * (1 - round_no / _ROUNDS))
+                self._step(texts, varied, _NETWORK_RATE * (1 - epoch / _EPOCHS))
         parts = self._inputs
         return ToxicityModel([part.vocabulary for part in parts], [part.table() for part in parts], self._weights)
 

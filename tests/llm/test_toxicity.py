@@ -48,6 +48,10 @@ def test_unseen_forms_are_found_anywhere_in_a_long_text(model):
     assert (scores >= toxicity.THRESHOLD).tolist() == [False, False, True, True, True]
 
 
+def test_a_few_letters_of_an_insult_do_not_make_a_word_toxic(model):
+    assert model.score(pa.array([f"{prose(5, 20)} ground abnak wuzl apux {prose(6, 20)}"]))[0] < toxicity.THRESHOLD
+
+
 def test_odd_rows_stay_with_all_their_columns(spark, model):
     corpus = documents(spark, [*ODD_ROWS, (50, abusive(3, "")), (None, abusive(4, "s"))])
     kept = toxicity.drop_toxic(corpus, model)
