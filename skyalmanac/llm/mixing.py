@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyalmanac.llm.corpus import document_id, whole_text
-from skyalmanac.plans.columns import small_frame, unused_name
+from skyalmanac.plans.columns import unused_name
 from skyalmanac.plans.joins import broadcast_if_small
 from skyalmanac.plans.lineage import checkpoint, stored
 from skyalmanac.plans.numbering import number_rows
@@ -42,8 +42,11 @@ def measure(documents: DataFrame, seed: int = 0, size: Column | None = None) ->
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
-        given = small_frame(sources.sparkSession, weights.items(), "source string, weight double")
-        return sources.join(given.select(_origin().alias("origin"), "weight"), "origin", "left").fillna({"weight": 0})
+        named = {source: float(weight) for source, weight in weights.items() if source is not None}
+        lookup = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values()))).cast("map<string, double>")
+        source = F.col("origin.source")
+        weight = F.when(source.isNull(), float(weights.get(None, 0))).otherwise(F.try_element_at(lookup, source))
+        return sources.withColumn("weight", F.coalesce(weight, F.lit(0.0)))
     cycle = F.lit([float(weight) for weight in weights])
     ranked = number_rows(sources, [F.col("origin.source").asc_nulls_last()], "rank")
     return ranked.withColumn("weight", F.get(cycle, ((F.col("rank") - 1) % len(weights)).cast("int"))).drop("rank")

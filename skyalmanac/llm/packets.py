@@ -16,6 +16,8 @@ from skyalmanac.plans.parallel import task_count
 Records = dict[str, np.ndarray]
 
 RECORDS_PER_BUCKET = 1_500_000
+# Beyond so many times the session's shuffle partitions, a task takes several buckets, one after the other.
+_MOST_WAVES = 8
 
 
 def take(records: Records, chosen: np.ndarray) -> Records:
@@ -50,5 +52,5 @@ class Packets:
             records = {name: flat_bytes(packets[name].combine_chunks())[0].view(kind) for name, kind in types.items()}
             return pa.Table.from_batches([function(records)])
 
-        types = self._types
-        return rows.repartitionById(self._buckets, "bucket").groupBy("bucket").applyInArrow(apply, schema)
+        types, tasks = self._types, min(self._buckets, _MOST_WAVES * task_count(rows.sparkSession))
+        return rows.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(apply, schema)

@@ -1,7 +1,7 @@
 """Removing every long byte string that an earlier document has too.
 
 :mod:`skyalmanac.llm.suffix_sort` finds the strings by prefix doubling. Sorting all suffixes of a corpus shuffles some
-twenty times its text in each round, so :mod:`skyalmanac.llm.phrases` first takes out what needs no sorting: phrases
+twenty times its text in each step, so :mod:`skyalmanac.llm.phrases` first takes out what needs no sorting: phrases
 that can match nothing, and verbatim copies of a phrase. That changes no result.
 """
 

@@ -1,8 +1,8 @@
 """Finding repeated strings by distributed prefix doubling (Manber and Myers, 1993), with discarding.
 
-A suffix begins with its first eight bytes as its rank. In each round, Spark sorts the pairs of a position's rank and
+A suffix begins with its first eight bytes as its rank. In each step, Spark sorts the pairs of a position's rank and
 the rank a growing offset further on, and equal pairs get one new rank, which stands for a prefix up to twice as long.
-A suffix whose rank no other document has is unique for good and leaves the sort. The rounds end when none is left, or
+A suffix whose rank no other document has is unique for good and leaves the sort. The steps end when none is left, or
 when the ranks stand for the threshold length.
 
 A ``position`` is a stretch's number in the high bits and a byte offset in the low :data:`OFFSET_BITS`.
@@ -42,7 +42,7 @@ def _pair_up(offset: int, suffixes: Records) -> pa.RecordBatch:
 
 
 def _later_offsets(length: int) -> list[int]:
-    """The offsets of the rounds after the first. Each doubles the ranked prefix, but the last stops at ``length``."""
+    """The offsets of the steps after the first. Each doubles the ranked prefix, but the last stops at ``length``."""
     offsets, known = [], 2 * _FIRST_RANK_BYTES
     while known < length:
         offsets.append(min(known, length - known))
@@ -51,15 +51,15 @@ def _later_offsets(length: int) -> list[int]:
 
 
 def _first_pairs(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs of the first round, for the positions whose rank some string of ``length`` bytes is built from."""
-    steps = {0}
+    """The pairs of the first step, for the positions whose rank some string of ``length`` bytes is built from."""
+    distances = {0}
     for offset in _later_offsets(length):
-        steps |= {step + offset for step in steps}
+        distances |= {distance + offset for distance in distances}
     for rows in (batch[chunk] for batch in batches for chunk in arrays.chunk_slices(batch["bytes"], _ROWS_PER_CHUNK)):
         data, offsets = arrays.flat_bytes(rows["bytes"])
         is_needed, starts = np.zeros(len(data), bool), arrays.ranges(offsets[:-1], np.diff(offsets) - length + 1)
-        for step in steps:
-            is_needed[starts + step] = True
+        for distance in distances:
+            is_needed[starts + distance] = True
         ranks, places = arrays.eight_bytes(data).byteswap().view(np.int64), np.flatnonzero(is_needed)
         owners = arrays.owners_of(offsets)[places]
         yield pa.record_batch(
