@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 written to the shared folder and read again, so a lost executor costs at most part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from skyalmanac.llm import exact_dedup, mixing, near_dedup, pieces, queries, tox
 from skyalmanac.llm.corpus import read_corpus, whole_text
 from skyalmanac.llm.vocabularies import vocabulary_path
 from skyalmanac.plans.lineage import stored, work_folder
+from skyalmanac.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a folder's documents and labels into a tokenized training mix.")
+    parser.add_argument("folder")
+    parser.add_argument("target", help="a new path for the Parquet table of the mix")
+    args = parser.parse_args()
+    run(build_session(), args.folder).write.parquet(args.target)
