@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import Literal, NamedTuple, get_args
 
 from pyspark.sql import DataFrame, Observation
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skyalmanac.plans.joins import BROADCAST_ROWS
 from skyalmanac.plans.lineage import stored_meanwhile
+from skyalmanac.plans.parallel import meanwhile
 from skyalmanac.sources.formats import LineFormat
 from skyalmanac.sources.tables import table_path, write_table
 from skyalmanac.sources.text import SPLIT, number_lines
@@ -74,6 +76,18 @@ def judged(lines: DataFrame, line_format: LineFormat) -> Iterator[JudgedLines]:
         yield JudgedLines(*parts, LineCounts(**observation.get))
 
 
+def _reported_fault(counts: LineCounts, line_format: LineFormat, path: str) -> DeliveryError | None:
+    """Log and return what is wrong with a delivery, if anything."""
+    fault = None
+    if not counts.lines_read:
+        fault = MissingInputError(f"no lines for {line_format.table} in files named {line_format.files}")
+        logger.warning("%s", fault)
+    elif counts.rejected_lines:
+        fault = MalformedLinesError(f"{counts.rejected_lines} of {counts.lines_read} lines are malformed; see {path}")
+        logger.info("%s", fault)
+    return fault
+
+
 @contextmanager
 def checked(lines: DataFrame, line_format: LineFormat, path: str, on_error: OnError) -> Iterator[JudgedLines]:
     """Judge a delivery's lines, write the malformed ones to ``path``, and warn if it has no lines at all.
@@ -83,16 +97,11 @@ def checked(lines: DataFrame, line_format: LineFormat, path: str, on_error: OnEr
     if on_error not in get_args(OnError):
         raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
     with judged(lines, line_format) as outcome:
-        write_table(outcome.rejected.select("file_name", "line_no", "line_text").hint("rebalance"), path)
-        read, _, rejected = outcome.counts
-        fault = None
-        if not read:
-            fault = MissingInputError(f"no lines for {line_format.table} in files named {line_format.files}")
-        elif rejected:
-            fault = MalformedLinesError(f"{rejected} of {read} lines are malformed; see {path}")
-        if fault:
-            logger.log(logging.INFO if read else logging.WARNING, "%s", fault)
-        if not fault or on_error == "quarantine":
-            yield outcome
-            return
-    raise fault
+        fault = _reported_fault(outcome.counts, line_format, path)
+        must_stop = fault is not None and on_error == "fail"
+        rejected = outcome.rejected.select("file_name", "line_no", "line_text").hint("rebalance")
+        with meanwhile(lines.sparkSession, partial(write_table, rejected, path)):
+            if not must_stop:
+                yield outcome
+    if must_stop:
+        raise fault

@@ -56,14 +56,6 @@ def stored_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(rows, path)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Free the disk that finished shuffles hold, before the next large one begins.
-
-    Spark drops a shuffle's files once its plan is garbage, but by default looks for that only every half hour.
-    """
-    spark._jvm.System.gc()
-
-
 @contextmanager
 def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     """Within the block, free the disk that a query's shuffles hold as soon as it ends.

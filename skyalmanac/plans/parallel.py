@@ -1,7 +1,8 @@
 """Keeping all cores busy: numbers of tasks, and independent actions submitted side by side."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -28,3 +29,12 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[None]:
+    """Run an action beside the block, and wait for it at the block's end."""
+    with ThreadPoolExecutor(1) as pool:
+        future = pool.submit(inheritable_thread_target(spark)(action))
+        yield
+        future.result()

@@ -1,6 +1,7 @@
 """Reading, replacing and appending to Parquet tables."""
 
 import re
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
@@ -13,7 +14,7 @@ from skyalmanac.sources.schemas import SCHEMAS
 # What Spark leaves in a table's folder: data files, partition folders and hidden bookkeeping.
 _TABLE_ENTRY = re.compile(r"part-.*\.parquet|\w+=.*|[._].*")
 _APPENDS = "_appends"
-_WRITTEN = "_WRITTEN"
+_WRITTEN = "_WRITTEN_"
 
 
 def table_path(root: str, name: str) -> str:
@@ -70,9 +71,12 @@ def append_once(rows: DataFrame, path: str, key: str, file_per: Sequence[str] =
     spark, stage = rows.sparkSession, f"{path}/{_APPENDS}/{key}"
     if storage.entry_names(spark, path, "{*=*,_spark_metadata}"):
         raise FileExistsError(f"{path} is partitioned or belongs to a file sink, so readers would miss appended rows")
-    if not storage.exists(spark, f"{stage}/{_WRITTEN}"):
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*file_per).parquet(stage)
-        storage.touch(spark, f"{stage}/{_WRITTEN}")
+    if mark := storage.any_entry(spark, stage, _WRITTEN):
+        attempt = mark.removeprefix(_WRITTEN)
+    else:
+        attempt = uuid.uuid4().hex
+        rows.write.partitionBy(*file_per).parquet(f"{stage}/{attempt}")
+        storage.touch(spark, f"{stage}/{_WRITTEN}{attempt}")
 
     def publish(folder: str, prefix: str) -> None:
         for name in storage.entry_names(spark, folder, "{*=*,part-*}"):
@@ -81,4 +85,4 @@ def append_once(rows: DataFrame, path: str, key: str, file_per: Sequence[str] =
             else:
                 storage.move(spark, f"{folder}/{name}", f"{path}/{name.replace('part', prefix, 1)}")
 
-    publish(stage, f"part-{key}")
+    publish(f"{stage}/{attempt}", f"part-{key}")
