@@ -29,14 +29,17 @@ from skyalmanac.sources import storage
 
 TOKENS_PER_FILE = 2 << 20
 _MANIFEST = "file string, start bigint, n_tokens bigint"
-_SPACES = arrays.byte_class(b" \t\n\r")
+_ONE_KIND_OF_SPACE = bytes.maketrans(b"\t\n\r", b"   ")
 _LETTERS = arrays.byte_class(bytes(range(ord("a"), ord("z") + 1)))
-_STOPS = arrays.byte_class(b".,")
-_WORDS_PER_CALL = 1000
+_WORDS_PER_CALL = 250
 _PROBE = "It's a probe,  of\nword ends. 12, é."
 _LOOKUP_BLOCK_BITS = 18
 
 
+def _is_plain(word: str) -> bool:
+    return word.lstrip(" ").isalpha()
+
+
 class TextEncoder:
     """A vocabulary of the tokenizers library, applied to whole texts without special tokens.
 
@@ -47,6 +50,9 @@ class TextEncoder:
     def __init__(self, path: str | Path, by_word: bool = False):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._cache = SegmentCache() if by_word else None
+        word_end, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if word_end and token.endswith(word_end)]] = True
         probe = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         if self.encode(pa.array([_PROBE]))[0].tolist() != probe:
             raise ValueError(f"{path} cannot be applied word by word")
@@ -59,14 +65,22 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    def _encode_some(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words, and how many each has."""
+        if self._ends_word.any() and all(map(_is_plain, words)):
+            # Every such word has a word end. If none has two, those divide the ids of one text, which is much faster.
+            ids = np.array(self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids)
+            if len(ends := np.flatnonzero(self._ends_word[ids])) == len(words):
+                return ids, np.diff(ends, prepend=-1)
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, int), np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
+
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [], []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-        return np.array(ids, np.int32), arrays.offsets_of(np.concatenate(counts))
+        order = np.argsort(list(map(_is_plain, words)))
+        calls = np.array_split(np.array(words, object)[order], len(words) // _WORDS_PER_CALL + 1)
+        ids, counts = map(np.concatenate, zip(*(self._encode_some(some.tolist()) for some in calls)))
+        back = np.argsort(order)
+        return ids[arrays.ranges(arrays.offsets_of(counts)[back], counts[back])], arrays.offsets_of(counts[back])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, end to end, and their offsets."""
@@ -74,9 +88,10 @@ class TextEncoder:
             each = [np.array(self._tokenizer.encode(text, add_special_tokens=False).ids) for text in texts.to_pylist()]
             return np.concatenate(each).astype(np.int32), arrays.offsets_of(list(map(len, each)))
         data, offsets = arrays.flat_bytes(texts)
-        is_space = _SPACES.take(data)
-        is_seam = is_space.copy()
-        is_seam[1:] |= is_space[:-1] | _LETTERS.take(data[:-1]) & _STOPS.take(data[1:])
+        data = np.frombuffer(data.tobytes().translate(_ONE_KIND_OF_SPACE), np.uint8)
+        is_seam = data == ord(" ")
+        stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+        is_seam[stops] = _LETTERS[data[stops - 1]]
         words, first_words = arrays.cut(data, offsets, is_seam)
         ids, first_ids = self._cache.encode(words, self._encode_words)
         return ids, first_ids[first_words]
