@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyalmanac.llm.corpus import document_id, keep_once, text_hash, whole_text
 from skyalmanac.plans.joins import join_salted
-from skyalmanac.plans.lineage import stored
+from skyalmanac.plans.lineage import stored, stored_meanwhile
 from skyalmanac.plans.parallel import task_count
 from skyalmanac.sources import storage
 
@@ -51,10 +51,11 @@ class DigestIndex:
         return digests.join(self.entries(), "digest", "left_anti")
 
     def append(self, digests: DataFrame, delivery: str) -> None:
-        """Enter each new ``digest`` with its largest ``doc_id``. Doing so again, as after a stop, adds nothing twice."""
-        groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
-        entries = self.unseen(groups).withColumn("first_delivery", F.lit(delivery))
-        entries.repartition(self.buckets, "digest").write.insertInto(self._table)
+        """Enter each new ``digest`` with its largest ``doc_id``. A second call, as after a stop, adds nothing twice."""
+        # Unless the groups are stored, Spark may move the join below them, where all copies of a text meet in one task.
+        with stored_meanwhile(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))) as groups:
+            entries = self.unseen(groups).withColumn("first_delivery", F.lit(delivery))
+            entries.repartition(self.buckets, "digest").write.insertInto(self._table)
 
 
 def _digests(documents: DataFrame, delivery: str) -> DataFrame:
