@@ -7,7 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyalmanac.jobs import appends, flights, imports, integers, merges, texts, weather
+from skyalmanac.jobs import appends, flights, imports, inspection, integers, merges, texts, weather
 from skyalmanac.jobs.quarantine import DeliveryError
 from skyalmanac.queries.catalog import all_queries
 from skyalmanac.session import build_session
@@ -52,6 +52,12 @@ def archive(spark: SparkSession, args: Arguments) -> Output:
     return imports.archive_files(spark, args.source, args.target, args.name, args.encoding).groupBy("file_name").count()
 
 
+def check_delivery(spark: SparkSession, args: Arguments) -> Output:
+    """List the absent, unrecognised and faulty files of a delivery; with --on-error fail, stop on absent ones."""
+    formats = [_adjusted(each, args) for each in inspection.WEATHER_FORMATS]
+    return inspection.check_delivery(spark, args.source, formats, args.on_error == "fail").where("verdict <> 'ok'")
+
+
 def import_daily(spark: SparkSession, args: Arguments) -> Output:
     """Import countries, stations, inventory and observations of a daily weather delivery."""
     formats = [_adjusted(each, args) for each in imports.DAILY_FORMATS]
@@ -102,6 +108,11 @@ def merge(spark: SparkSession, args: Arguments) -> Output:
     return merge_delivery(spark, args.source, args.target, args.on_error, _adjusted(line_format, args))
 
 
+def screen(spark: SparkSession, args: Arguments) -> Output:
+    """Split the stored daily observations into a clean table and one of suspect values."""
+    return weather.screen_daily_obs(spark, args.root, args.target)
+
+
 def climate_report(spark: SparkSession, args: Arguments) -> Output:
     """Write station lists and the climate series of named places."""
     return weather.climate_report(spark, args.root, args.target, args.names, args.year, args.country)
@@ -200,6 +211,7 @@ def build_parser() -> argparse.ArgumentParser:
     added.add_argument("--name", choices=ARCHIVES, required=True)
     added.add_argument("--encoding", default=UTF8)
 
+    command(check_delivery, "source", is_delivery=True)
     for run in (import_daily, import_hourly, import_whole_files):
         command(run, "source", "target", is_delivery=True)
     added = command(import_listed, "source", "target", is_delivery=True)
@@ -211,6 +223,8 @@ def build_parser() -> argparse.ArgumentParser:
     added.add_argument("--table", choices=MERGES, required=True)
     added.add_argument("--start-from", metavar="ROOT", help="first replace the table by the rows imported under ROOT")
 
+    command(screen, "root", "target")
+
     added = command(climate_report, "root", "target")
     added.add_argument("--names", nargs="+", required=True)
     added.add_argument("--year", type=int, required=True)

@@ -22,9 +22,14 @@ def running_words(text: Column) -> Column:
     return F.split(_lower_by_word(text), rf"[\p{{Punct}}{WHITE_SPACE}]+")
 
 
-def vocabulary_words(text: Column) -> Column:
-    """The distinct pieces between plain separators, as word lists spell them. Pieces may be blank.
+def plain_words(text: Column) -> Column:
+    """The pieces between plain separators, as word lists spell them. Pieces may be blank.
 
     Rarer white space, such as a no-break space, stays inside its word.
     """
-    return F.array_distinct(F.split(_lower_by_word(text), f"[{PLAIN_SEPARATORS}]+"))
+    return F.split(_lower_by_word(text), f"[{PLAIN_SEPARATORS}]+")
+
+
+def vocabulary_words(text: Column) -> Column:
+    """The distinct :func:`plain_words`."""
+    return F.array_distinct(plain_words(text))

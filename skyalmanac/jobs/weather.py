@@ -3,14 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyalmanac.models import frost_risk, missing_tmin
 from skyalmanac.models.climate_zones import climate_zones
-from skyalmanac.operators import climate, frost, stations
+from skyalmanac.operators import climate, extremes, frost, stations
+from skyalmanac.operators.merges import with_station_codes
 from skyalmanac.plans.columns import small_frame
 from skyalmanac.plans.lineage import stored
 from skyalmanac.sources import storage
 from skyalmanac.sources.daily import Countries
+from skyalmanac.sources.schemas import column_names
 from skyalmanac.sources.tables import load_tables, read_table, table_path, write_tables
 
 # The reports' series, which are small, and the order in which they are written and returned.
@@ -86,6 +89,15 @@ def frost_report(
     return report | _in_order(write_tables(_in_order(derived), target))
 
 
+def screen_daily_obs(spark: SparkSession, root: str, target: str) -> dict[str, DataFrame]:
+    """Split the observations into ``clean_daily_obs``, with the usual columns, and ``flagged_daily_obs``."""
+    screened = stored(extremes.screen_daily_obs(read_table(spark, root, "daily_obs")))
+    is_ok, day = F.col("quality_flag") == "ok", F.col("obs_date")
+    parts = {"obs_year": F.year(day), "obs_month": F.month(day), "obs_day": F.dayofmonth(day)}
+    clean = with_station_codes(screened.where(is_ok)).withColumns(parts).select(column_names("daily_obs"))
+    return write_tables({"clean_daily_obs": clean, "flagged_daily_obs": screened.where(~is_ok)}, target)
+
+
 def learn_climate_zones(spark: SparkSession, root: str, target: str, zones: int = 5) -> dict[str, DataFrame]:
     """Write ``station_zones`` and ``zone_centres``."""
     learned = climate_zones(read_table(spark, root, "daily_obs"), zones)

@@ -144,7 +144,7 @@ def yearly_climate(obs: DataFrame, by: Sequence[str] = PER_STATION) -> DataFrame
     return years.select(*by, "obs_year", "precip_mm", "avg_tmax_c", "avg_tmin_c", trend, "tmin_tmax_corr")
 
 
-def _monthly_tmax(obs: DataFrame, by: Sequence[str]) -> DataFrame:
+def monthly_tmax(obs: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per year and month: the number of ``days`` with a maximum temperature and their mean, ``mean_c``."""
     return (
         daily_tmax(obs, by)
@@ -176,7 +176,7 @@ def warming_rate(months: DataFrame, min_years: int = 10) -> DataFrame:
 
 def station_warming_rate(obs: DataFrame, min_years: int = 10) -> DataFrame:
     """The :func:`warming_rate` of the daily maximum, for stations with values in at least ``min_years`` years."""
-    return warming_rate(_monthly_tmax(obs, PER_STATION), min_years)
+    return warming_rate(monthly_tmax(obs, PER_STATION), min_years)
 
 
 def country_temperature_anomaly(obs: DataFrame, min_days: int = 20, min_months: int = 2) -> DataFrame:
@@ -186,7 +186,7 @@ def country_temperature_anomaly(obs: DataFrame, min_days: int = 20, min_months:
     moving the result. A monthly mean needs ``min_days`` days and a normal ``min_months`` monthly means.
     """
     station = ("country_code", "station_id")
-    months = _monthly_tmax(obs, station).where(F.col("days") >= min_days).repartition(*station)
+    months = monthly_tmax(obs, station).where(F.col("days") >= min_days).repartition(*station)
     same_month = Window.partitionBy(*station, "obs_month")
     normal = F.when(F.count("*").over(same_month) >= min_months, F.avg("mean_c").over(same_month))
     departures = months.withColumn("departure_c", F.col("mean_c") - normal).where(F.col("departure_c").isNotNull())

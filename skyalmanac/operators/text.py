@@ -25,16 +25,17 @@ LONG_TEXT_BYTES = 1_000_000
 _PASSAGES_PER_LONG_TEXT = 10
 
 
-def short_texts_and_passages(documents: DataFrame, long_text_bytes: int = LONG_TEXT_BYTES) -> DataFrame:
-    """A row with the ``short_text`` of each short document, and one for each ``passage`` of a long one.
-
-    Passages end between words.
-    """
-    is_long = F.octet_length("full_text") > long_text_bytes
+def passages_of(text: Column, long_text_bytes: int) -> Column:
+    """The passages of a long text, which end between words; null for a short text."""
     passage = f"(?s).{{1,{math.ceil(long_text_bytes / _PASSAGES_PER_LONG_TEXT)}}}+[^{PLAIN_SEPARATORS}]*+"
-    passages = F.explode_outer(F.when(is_long, F.regexp_extract_all("full_text", F.lit(passage), 0)))
-    short = documents.withColumn("short_text", F.when(~is_long, F.col("full_text")))
-    return short.withColumn("passage", passages).drop("full_text")
+    return F.when(F.octet_length(text) > long_text_bytes, F.regexp_extract_all(text, F.lit(passage), 0))
+
+
+def short_texts_and_passages(documents: DataFrame, long_text_bytes: int = LONG_TEXT_BYTES) -> DataFrame:
+    """A row with the ``short_text`` of each short document, and one for each ``passage`` of a long one."""
+    text = F.col("full_text")
+    short = documents.withColumn("short_text", F.when(F.octet_length(text) <= long_text_bytes, text))
+    return short.withColumn("passage", F.explode_outer(passages_of(text, long_text_bytes))).drop("full_text")
 
 
 def _dealt_out(pieces: DataFrame, *columns: str) -> DataFrame:

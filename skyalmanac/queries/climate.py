@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyalmanac.jobs import weather
-from skyalmanac.operators import audits, climate, homogenize, stations
+from skyalmanac.operators import audits, climate, extremes, homogenize, interpolation, stations
 from skyalmanac.plans.lineage import work_folder
 from skyalmanac.sources.tables import read_table
 
@@ -102,3 +102,19 @@ def climate_zones(spark: SparkSession, root: str) -> DataFrame:
 def learn_missing_tmin(spark: SparkSession, root: str) -> DataFrame:
     """Estimated minimum temperatures for the days that lack one and for held-out days."""
     return weather.learn_missing_tmin(spark, root, work_folder(spark, "missing-tmin"))["estimated_tmin"]
+
+
+def screen_daily_obs(spark: SparkSession, root: str) -> DataFrame:
+    """Split the observations into a clean table and a quarantine, and return every value with its flag."""
+    clean, flagged = weather.screen_daily_obs(spark, root, work_folder(spark, "screening")).values()
+    return flagged.unionByName(clean, allowMissingColumns=True).select(flagged.columns).fillna({"quality_flag": "ok"})
+
+
+def climate_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Every station's yearly hot days, warm spells, heaviest precipitation and longest dry spell."""
+    return extremes.climate_extremes(_obs(spark, root))
+
+
+def temperature_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly maps of maximum temperature on a one-degree world grid."""
+    return interpolation.temperature_grid(_obs(spark, root), read_table(spark, root, "daily_stations"))

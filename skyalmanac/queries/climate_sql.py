@@ -1,6 +1,6 @@
 """The results of ``climate`` in DuckDB's SQL."""
 
-from skyalmanac.queries.lines_sql import correlation
+from skyalmanac.queries.lines_sql import ON_EARTH, correlation, great_circle_km
 from skyalmanac.queries.stations_sql import STATIONS_NAMED
 
 _YEAR = "year(obs_date)::INTEGER AS obs_year"
@@ -139,3 +139,67 @@ FROM (SELECT station_id FROM daily_stations UNION SELECT station_id FROM daily_o
 LEFT JOIN keys USING (station_id) LEFT JOIN inverted USING (station_id)
 GROUP BY station_id
 """
+
+SCREEN_DAILY_OBS = """
+WITH days AS (
+    SELECT *, element_code IN ('TMAX', 'TMIN', 'TAVG') AS is_temperature,
+        obs_value <> lag(obs_value) OVER (PARTITION BY station_id, element_code ORDER BY obs_date) AS moves,
+        abs(obs_value - median(obs_value) OVER (PARTITION BY station_id, element_code, month(obs_date))) AS distance
+    FROM (SELECT station_id, obs_date, element_code, max(obs_value) AS obs_value FROM daily_obs GROUP BY ALL)
+), runs AS (
+    SELECT *, count(*) FILTER (moves) OVER (PARTITION BY station_id, element_code ORDER BY obs_date) AS run FROM days
+)
+SELECT station_id, obs_date, element_code, obs_value, CASE
+    WHEN is_temperature AND obs_value NOT BETWEEN -900 AND 600 THEN 'impossible'
+    WHEN element_code IN ('PRCP', 'SNWD') AND obs_value < 0 THEN 'impossible'
+    WHEN is_temperature AND count(*) OVER (PARTITION BY station_id, element_code, run) >= 20 THEN 'stuck'
+    WHEN is_temperature AND count(*) OVER season >= 20
+        AND distance > 7 * greatest(median(distance) OVER season, 10) THEN 'outlier'
+    WHEN element_code IN ('TMAX', 'TMIN') AND max(obs_value) FILTER (element_code = 'TMIN') OVER same_day
+        > max(obs_value) FILTER (element_code = 'TMAX') OVER same_day THEN 'inverted'
+    ELSE 'ok' END AS quality_flag
+FROM runs
+WINDOW season AS (PARTITION BY station_id, element_code, month(obs_date)),
+    same_day AS (PARTITION BY station_id, obs_date)
+"""
+
+CLIMATE_EXTREMES = f"""
+WITH days AS (
+    SELECT station_id, obs_date, {_YEAR}, max(obs_value) FILTER (element_code = 'TMAX') AS tmax,
+        max(obs_value) FILTER (element_code = 'PRCP') AS prcp
+    FROM daily_obs WHERE element_code IN ('TMAX', 'PRCP') GROUP BY ALL
+), marked AS (
+    SELECT *, (tmax > quantile_disc(tmax, 0.9) OVER (PARTITION BY station_id, month(obs_date)))::INTEGER AS hot,
+        CASE WHEN count(prcp) OVER five = 5 THEN sum(prcp) OVER five END AS total,
+        obs_date - (count(*) FILTER (prcp < 10) OVER (PARTITION BY station_id ORDER BY obs_date))::INTEGER AS spell
+    FROM days
+    WINDOW five AS (PARTITION BY station_id ORDER BY obs_date RANGE INTERVAL 4 DAYS PRECEDING)
+), counted AS (
+    SELECT *, sum(hot) OVER (PARTITION BY station_id ORDER BY obs_date RANGE INTERVAL 5 DAYS PRECEDING) AS hot_of_six,
+        sum((prcp < 10)::INTEGER) OVER (PARTITION BY station_id, obs_year, spell) AS dry_days
+    FROM marked
+), spells AS (
+    SELECT *, 6 = max(hot_of_six) OVER (
+        PARTITION BY station_id ORDER BY obs_date RANGE BETWEEN CURRENT ROW AND INTERVAL 5 DAYS FOLLOWING
+    ) AS is_in_spell
+    FROM counted
+)
+SELECT station_id, obs_year, sum(hot)::INTEGER AS hot_days, sum(hot * is_in_spell::INTEGER)::INTEGER AS warm_spell_days,
+    max(prcp) / 10 AS max_1day_mm, max(total) / 10 AS max_5day_mm, max(dry_days)::INTEGER AS longest_dry_days
+FROM spells GROUP BY ALL
+"""
+
+TEMPERATURE_GRID = f"""
+WITH months AS (
+    SELECT station_id, {_YEAR}, month(obs_date)::INTEGER AS obs_month, avg(tmax_c) AS mean_c
+    FROM ({_extremes("station_id", "daily_obs")}) GROUP BY ALL HAVING count(tmax_c) >= 20
+), reach AS (
+    SELECT station_id, y::INTEGER AS cell_lat, x::INTEGER AS cell_lon,
+        {great_circle_km("lat", "lon", "(y + 0.5)", "(x + 0.5)")} AS km
+    FROM daily_stations, range(-90, 90) AS ys(y), range(-180, 180) AS xs(x)
+    WHERE {ON_EARTH} AND y BETWEEN lat - 2 AND lat + 2 AND km <= 100
+)
+SELECT obs_year, obs_month, cell_lat, cell_lon, count(*) AS station_count,
+    sum(mean_c / greatest(km, 1) ** 2) / sum(1 / greatest(km, 1) ** 2) AS tmax_c
+FROM months JOIN reach USING (station_id) GROUP BY ALL
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyalmanac.jobs import appends, imports, merges
+from skyalmanac.jobs import appends, imports, inspection, merges
 from skyalmanac.operators import audits, stations
 from skyalmanac.operators.merges import OBSERVATION_KEY, READING_KEY, STATION_DETAILS
 from skyalmanac.plans.lineage import work_folder
@@ -85,6 +85,11 @@ def stations_without_files(spark: SparkSession, root: str) -> DataFrame:
     return stations.stations_without_files(read_table(spark, root, "daily_stations"), file_names)
 
 
+def check_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """A verdict on every file that the deliveries have or should have."""
+    return inspection.check_delivery(spark, root)
+
+
 def inventory_audit(spark: SparkSession, root: str) -> DataFrame:
     """The delivery's inventory against the years that its station files really cover."""
     files = DailyObservations()

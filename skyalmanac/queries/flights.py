@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyalmanac.jobs import flights
-from skyalmanac.operators import corridors, sets, simplify, tracks, traffic
+from skyalmanac.operators import corridors, sets, simplify, states, tracks, traffic
 from skyalmanac.plans.joins import join_lookup
 from skyalmanac.plans.lineage import work_folder
 from skyalmanac.plans.numbering import number_rows
@@ -53,6 +53,16 @@ def airspace_density(spark: SparkSession, root: str) -> DataFrame:
     return traffic.airspace_density(aircraft.ingest_messages(spark, root))
 
 
+def aircraft_states(spark: SparkSession, root: str) -> DataFrame:
+    """Every position with the aircraft's latest call sign, altitude, speed and heading."""
+    return states.aircraft_states(aircraft.ingest_detailed_messages(spark, root))
+
+
+def aircraft_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Every occasion on which two airborne aircraft passed within ten nautical miles."""
+    return states.aircraft_encounters(aircraft.ingest_detailed_messages(spark, root))
+
+
 def flight_tracks(spark: SparkSession, root: str) -> DataFrame:
     """The numbered points of every aircraft's track in every file."""
     return flights.assemble_tracks(spark, root, work_folder(spark, "flight-tracks"))["flight_tracks"]

@@ -81,3 +81,37 @@ SELECT 'tracks', aircraft FROM ({_FROM_TRACKS}) WHERE aircraft NOT IN ({_FROM_ME
 """
 
 UNION_ALL = f"{TRACK_POINTS} UNION ALL SELECT file_name, line_no, aircraft, lat, lon FROM ({POSITION_MESSAGES})"
+
+
+def _latest_report(name: str) -> str:
+    return f"coalesce({name}, arg_max({name}, (sent_at, file_name, line_no)) OVER recent) AS {name}"
+
+
+AIRCRAFT_STATES = f"""
+SELECT file_name, line_no, aircraft, sent_at, lat, lon,
+    {", ".join(map(_latest_report, ("call_sign", "feet", "knots", "heading")))}
+FROM ({MESSAGES})
+WHERE regexp_full_match(msg_type, '[1-8]') AND aircraft <> '' AND sent_at IS NOT NULL
+WINDOW recent AS (PARTITION BY aircraft ORDER BY sent_at RANGE INTERVAL 1800 SECONDS PRECEDING)
+QUALIFY msg_type IN ('2', '3') AND {ON_EARTH}
+"""
+
+AIRCRAFT_ENCOUNTERS = f"""
+WITH points AS MATERIALIZED (
+    SELECT translate(aircraft, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS address,
+        sent_at, lat, lon, feet
+    FROM ({POSITION_MESSAGES}) WHERE msg_type = '3' AND sent_at IS NOT NULL AND feet IS NOT NULL AND {ON_EARTH}
+), contacts AS (
+    SELECT a.address AS aircraft_a, b.address AS aircraft_b, least(a.sent_at, b.sent_at) AS moment,
+        {great_circle_km("a.lat", "a.lon", "b.lat", "b.lon")} AS km, abs(a.feet - b.feet) AS vertical
+    FROM points a JOIN points b ON b.sent_at BETWEEN a.sent_at - INTERVAL 60 SECONDS AND a.sent_at + INTERVAL 60 SECONDS
+    WHERE a.address < b.address AND km <= 18.52
+), marked AS (
+    SELECT *, date_diff('second', lag(moment) OVER (PARTITION BY aircraft_a, aircraft_b ORDER BY moment), moment) AS gap
+    FROM contacts
+)
+SELECT aircraft_a, aircraft_b, min(moment) AS first_contact, max(moment) AS last_contact,
+    min(km) AS min_distance_km, min(vertical) AS min_vertical_feet
+FROM (FROM marked SELECT *, count(*) FILTER (gap > 1800) OVER (PARTITION BY aircraft_a, aircraft_b ORDER BY moment) n)
+GROUP BY aircraft_a, aircraft_b, n
+"""

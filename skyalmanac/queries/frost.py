@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyalmanac.functions.dates import in_year
 from skyalmanac.jobs import weather
-from skyalmanac.operators import audits, frost
+from skyalmanac.operators import audits, frost, interpolation
 from skyalmanac.plans.lineage import work_folder
 from skyalmanac.sources.tables import read_table
 
@@ -76,3 +76,8 @@ def station_year_grid(spark: SparkSession, root: str) -> DataFrame:
 def learn_frost_risk(spark: SparkSession, root: str) -> DataFrame:
     """The learned chance of frost on every day of the held-out years, beside what happened."""
     return weather.learn_frost_risk(spark, root, work_folder(spark, "frost-risk"))["frost_risk"]
+
+
+def regular_hourly_series(spark: SparkSession, root: str) -> DataFrame:
+    """Every station's temperature hour by hour, with gaps of up to twelve hours filled and marked."""
+    return interpolation.regular_hourly_series(_readings(spark, root))

@@ -80,3 +80,18 @@ SELECT station_id, obs_year, coalesce(n, 0) AS reading_count
 FROM (SELECT station_id, unnest((SELECT list(DISTINCT obs_year) FROM counts)) AS obs_year FROM hourly_stations)
 LEFT JOIN counts USING (station_id, obs_year)
 """
+
+REGULAR_HOURLY_SERIES = """
+WITH best AS (
+    SELECT station_id, obs_date + to_hours(obs_hour) AS moment, temp_c AS value
+    FROM hourly_obs WHERE isfinite(temp_c) AND temp_c <> -999
+    QUALIFY row_number() OVER (PARTITION BY station_id, moment ORDER BY quality DESC NULLS LAST, temp_c DESC) = 1
+), steps AS (
+    SELECT *, date_diff('hour', moment, lead(moment) OVER series) AS gap, lead(value) OVER series - value AS rise
+    FROM best WINDOW series AS (PARTITION BY station_id ORDER BY moment)
+)
+SELECT station_id, moment AS obs_time, value AS temp_c, false AS is_filled FROM best
+UNION ALL
+SELECT station_id, moment + to_hours(n), value + rise * n / gap, true
+FROM (SELECT *, unnest(range(1, gap)) AS n FROM steps WHERE gap <= 12)
+"""

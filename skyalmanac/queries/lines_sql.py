@@ -99,6 +99,8 @@ WHERE regexp_full_match(stamp, '[0-9]{{10}}') AND obs_date IS NOT NULL AND obs_h
 
 MESSAGES = rf"""
 SELECT file_name, line_no, f[2] AS msg_type, f[5] AS aircraft, f[7] AS date_text, f[8] AS time_text,
+    nullif(f[11], '') AS call_sign, {decimal("f[12]")} AS feet,
+    {decimal("f[13]")} AS knots, {decimal("f[14]")} AS heading,
     {decimal("f[15]")} AS lat, {decimal("f[16]")} AS lon,
     {real_date("date_text", "[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}", "%Y/%m/%d")} AS sent_date,
     CASE WHEN contains(time_text, ':') THEN split_part(time_text, ':', 1) ELSE time_text[1:2] END AS hour_text,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyalmanac.jobs import texts
-from skyalmanac.operators import language, text
+from skyalmanac.operators import language, passages, text
 from skyalmanac.plans.lineage import work_folder
 from skyalmanac.sources.lexicon import ingest_lexicon
 from skyalmanac.sources.tables import read_table
@@ -103,6 +103,11 @@ def lexicon_gaps(spark: SparkSession, root: str) -> DataFrame:
     return language.lexicon_gaps(read_documents(spark, root), ingest_lexicon(spark, root))
 
 
+def language_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every file cut into passages of one language."""
+    return passages.language_passages(read_documents(spark, root), ingest_lexicon(spark, root))
+
+
 def learn_language(spark: SparkSession, root: str) -> DataFrame:
     """Every file's language according to a model learned from the labelled files."""
     report = texts.learn_language(spark, root, work_folder(spark, "language-model"))

@@ -9,6 +9,7 @@ from skyalmanac.sources.text import read_lines
 
 # Field numbers, from 1. A message needs its first eight fields and a track point its first six.
 MESSAGE_FIELDS = {"msg_type": 2, "aircraft": 5, "date_text": 7, "time_text": 8, "lat": 15, "lon": 16}
+DETAIL_FIELDS = {"call_sign": 11, "feet": 12, "knots": 13, "heading": 14}
 REQUIRED_MESSAGE_FIELDS = 8
 TRACK_FIELDS = {"aircraft": 1, "date_text": 2, "time_text": 3, "lat": 5, "lon": 6}
 
@@ -50,6 +51,14 @@ def ingest_messages(spark: SparkSession, source: str) -> DataFrame:
     return parse_messages(read_lines(spark, source, "message_lines"))
 
 
+def ingest_detailed_messages(spark: SparkSession, source: str) -> DataFrame:
+    """The messages with ``call_sign``, ``feet``, ``knots`` and ``heading``, each null where it is not reported."""
+    fields = {name: comma_field(F.col("line_text"), number) for name, number in DETAIL_FIELDS.items()}
+    call_sign = F.nullif(strip(fields.pop("call_sign")), F.lit(""))
+    details = {"call_sign": call_sign} | {name: parse_decimal(field) for name, field in fields.items()}
+    return parse_messages(read_lines(spark, source, "message_lines").withColumns(details))
+
+
 def ingest_track_points(spark: SparkSession, source: str) -> DataFrame:
     """The points in a file, glob, folder or archive of track files."""
     return parse_track_points(read_lines(spark, source, "track_lines"))

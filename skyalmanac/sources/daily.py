@@ -36,6 +36,9 @@ class Countries(LineFormat):
 
     files: str = "*countries*"
 
+    def expected_name(self) -> str:
+        return self.files.strip("*")
+
     def is_well_formed(self) -> Column:
         return F.col("line_text").rlike(rf"\A[^{WHITE_SPACE}]{{2}}")
 

@@ -46,6 +46,10 @@ class LineFormat(ABC):
         data = F.when(self.is_header(), "header").when(self.is_well_formed(), "accepted")
         return data.when(is_blank(F.col("line_text")), "blank").otherwise("rejected")
 
+    def expected_name(self) -> str:
+        """What to call these files when there are none."""
+        return self.files
+
     def field(self, name: str) -> Column:
         """The characters of a fixed-width field."""
         return characters(F.col("line_text"), *self.layout[name])

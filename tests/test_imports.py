@@ -7,16 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from skyalmanac.jobs import appends, imports
+from skyalmanac.jobs import appends, imports, inspection
 from skyalmanac.jobs.quarantine import MalformedLinesError, MissingInputError, judged, quarantine_path
 from skyalmanac.plans.columns import small_frame
 from skyalmanac.queries import deliveries_sql as sql
 from skyalmanac.sources import storage
 from skyalmanac.sources.daily import Countries, DailyObservations
-from skyalmanac.sources.hourly import HourlyReadings, HourlyStations
+from skyalmanac.sources.hourly import READING_HEADER, HourlyReadings, HourlyStations
 from skyalmanac.sources.tables import read_table
 from tests import odd_tables
-from tests.helpers import Stop, assert_matches_sql, lines_frame, rows, write_files
+from tests.helpers import Stop, assert_matches_sql, lines_frame, rows, run_sql, write_files
 from tests.odd_tables import KEMPTEN, month_line, reading_line
 
 
@@ -229,3 +229,42 @@ def test_an_import_reads_each_line_once_with_all_tasks_of_its_scan(spark, target
     assert len(list(Path(quarantine_path(target, "countries")).glob("part-*"))) == 1
     with judged(lines, Countries()) as outcome:
         assert outcome.accepted.select(F.input_file_name()).distinct().count() == tasks
+
+
+def test_a_delivery_is_checked_file_by_file(spark, tmp_path, caplog):
+    good = month_line(KEMPTEN, 2024, 1, "TMAX", [1])
+    files = {
+        "stations-a.txt": [f"{station}  47.7200   10.3300  705.0" for station in (KEMPTEN, "ZZ000000001")],
+        f"{KEMPTEN}.dly": [good, "", "cut", good],
+        "empty.dly": [],
+        "notes.txt": ["hello"],
+        "produkt_a.txt": [READING_HEADER, reading_line(1, 2024010100, "1.5")],
+    }
+    source = write_files(tmp_path, files)
+    assert set(rows(inspection.check_delivery(spark, source))) == {
+        ("catalog_lines", "stations-a.txt", 2, 0, "ok"),
+        ("daily_lines", f"{KEMPTEN}.dly", 2, 1, "damaged"),
+        ("daily_lines", "empty.dly", 0, 0, "unusable"),
+        ("hourly_lines", "produkt_a.txt", 1, 0, "ok"),
+        (None, "notes.txt", None, None, "unrecognised"),
+        ("country_lines", "countries", None, None, "absent"),
+        ("catalog_lines", "inventory-*", None, None, "absent"),
+        ("hourly_lines", "stations_*", None, None, "absent"),
+        ("daily_lines", "ZZ000000001.dly", None, None, "absent"),
+    }
+    assert "4 expected inputs are absent" in caplog.text and "ZZ000000001.dly" in caplog.text
+    with pytest.raises(MissingInputError, match="inventory"):
+        inspection.check_delivery(spark, source, require_all=True)
+
+
+def test_the_check_of_an_archive_counts_lines_as_its_import_does(spark, odd_root):
+    report = inspection.check_delivery(spark, odd_root)
+    _, accounts = run_sql(odd_root, sql.IMPORT_DAILY_ARCHIVE)
+    expected = sum(read - blank - bad for _, read, blank, bad, _ in accounts), sum(account[3] for account in accounts)
+    assert rows(report.where("source_table <> 'hourly_lines'").groupBy().sum("good_lines", "bad_lines")) == [expected]
+    strays = rows(report.where("verdict = 'unrecognised' AND source_table = 'daily_lines'"), "file_name")
+    assert sorted(strays) == sorted((name,) for name in odd_tables.DAILY_FILES if not name.endswith(".dly"))
+
+
+def test_an_archive_without_file_names_is_checked_as_one_file(spark, sample_root):
+    assert rows(inspection.check_delivery(spark, sample_root, [Countries()]), "file_name") == [("countries",)]

@@ -4,6 +4,7 @@ import importlib
 
 import pytest
 
+from skyalmanac.queries import deliveries
 from skyalmanac.queries.catalog import all_queries
 from tests.helpers import assert_matches_sql, physical_plan
 
@@ -25,4 +26,4 @@ def test_query(spark, request, query, sql, tables):
     if sql:
         assert_matches_sql(result, root, sql)
     else:
-        assert bool(result.collect()) == (tables != "empty_root")
+        assert bool(result.collect()) == (tables != "empty_root" or query is deliveries.check_delivery)

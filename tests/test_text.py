@@ -1,15 +1,18 @@
 """Tokenizers, counts and field parsers against short models in plain Python."""
 
+import random
 import re
 import string
 from collections import Counter
+from itertools import groupby, product
 
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from skyalmanac.functions import strings
-from skyalmanac.operators import language, text
+from skyalmanac.operators import language, passages, text
 from skyalmanac.plans.columns import small_frame
 from tests.helpers import rows
 
@@ -92,3 +95,24 @@ def test_only_plain_numbers_are_numbers(spark):
     line = F.col("full_text")
     parsed = rows(documents(spark, [*numbers, *others]), strings.parse_integer(line), strings.parse_decimal(line))
     assert parsed == [*numbers.values(), *[(None, None)] * len(others)]
+
+
+@pytest.mark.parametrize("long_text_bytes", [1000, 40])
+def test_passages_follow_the_best_of_all_assignments(spark, long_text_bytes):
+    source, entries = random.Random(2), [("a", "x"), ("a", "x"), ("b", "y"), ("c", "z"), ("bc", "y"), ("bc", "z")]
+    texts = [source.choices(["a", "b", "c", "bc", "none"], k=number % 9) for number in range(120)]
+
+    def best_passages(words):
+        def loss(langs):
+            return sum(a != b for a, b in zip(langs, langs[1:])) - sum(pair in entries for pair in zip(words, langs))
+
+        best = min(product("xyz", repeat=len(words)), key=loss)
+        for lang, run in groupby(range(len(words)), best.__getitem__) if loss(best) else ():
+            places = list(run)
+            yield places[0] + 1, places[-1] + 1, lang, sum((words[place], lang) in entries for place in places)
+
+    frame = documents(spark, ["?" * 40 + " ".join(words).upper() + " \u00a0" for words in texts])
+    lexicon = small_frame(spark, entries, "word string, lang string")
+    found = passages.language_passages(frame, lexicon, penalty=1, long_text_bytes=long_text_bytes)
+    expected = [(str(number), *passage) for number, words in enumerate(texts) for passage in best_passages(words)]
+    assert sorted(rows(found)) == sorted(expected)
