@@ -28,6 +28,7 @@ class DigestIndex:
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+        folder = storage.qualified(spark, folder)
         marks = storage.entry_names(spark, folder, f"{_BUCKETS_MARK}*")
         self.buckets = int(marks[0].removeprefix(_BUCKETS_MARK)) if marks else buckets or task_count(spark)
         storage.touch(spark, f"{folder}/{_BUCKETS_MARK}{self.buckets}")

@@ -28,7 +28,7 @@ TRAINING_EXAMPLES = 4000
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 _CUE_WORDS = [*map(str.title, TITLES + GIVEN_NAMES), "dot", "sk", f"(?i:{'|'.join(SECRET_WORDS)})"]
-_CUE = re.compile(rf"[0-9@]|AKIA|ghp_|(?:\b|_)(?:{'|'.join(_CUE_WORDS)})\b", re.ASCII)
+_CUE = re.compile(rf"[0-9@]|[\[(]at[\])]|AKIA|ghp_|(?:\b|_)(?:{'|'.join(_CUE_WORDS)})\b", re.ASCII)
 _CHUNK = re.compile(r"\S+")
 _CHUNKS_AROUND_CUE = 5
 

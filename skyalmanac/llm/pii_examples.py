@@ -62,7 +62,7 @@ _FORMATS = {
     ),
     "ssn": (["{}", "SSN {}", "social security number: {}"], ["###-##-####"]),
     "iban": (["{}", "IBAN {}", "account {}"], ["{country}## #### #### #### #### ##", "{country}" + "#" * 20]),
-    "birth_date": (
+    "birthdate": (
         ["born {}", "born on {}", "date of birth: {}", "DOB {}"],
         ["19##-0%-1#", "1#/0%/19##", "2#.0%.19##", "% {month} 19##", "{month} 1#, 19##"],
     ),
@@ -75,7 +75,7 @@ _FORMATS = {
         ["{secret}={}", '{secret} = "{}"', "{secret}: {}", "{word}_{secret}='{}'", "{secret} {}"],
         ["{hex}", "{hex}", "{key}"],
     ),
-    "access_key": (["{}", "{}", "id {}"], ["AKIA{capitals}", "AKIA{capitals}", "ghp_{key}", "sk-{key}"]),
+    "key": (["{}", "{}", "id {}"], ["AKIA{capitals}", "AKIA{capitals}", "ghp_{key}", "sk-{key}"]),
 }
 _LOOK_ALIKES = [
     *["%", "%#", "%##", "%###", "%####", "%#####", "#.#", "#.##", "#.#.#", "#.##.##", "v#.#", "$%#.##", "%,###"],
@@ -107,12 +107,12 @@ class _Fields:
             "title": lambda: pick(TITLES).title() + pick([".", ""]),
             "street": lambda: pick(STREET_WORDS).title(),
             "month": lambda: pick(MONTHS).title(),
-            "secret": lambda: pick(SECRET_WORDS),
+            "secret": lambda: pick([str.lower, str.lower, str.upper, str.title])(pick(SECRET_WORDS)),
             "domain": lambda: pick(["com", "com", "org", "net", "edu", "de", "fr", "io"]),
             "country": lambda: pick(["DE", "FR", "GB", "ES", "NL"]),
             "byte": lambda: str(count(1, pick([9, 99, 255, 255]))),
             "quad": lambda: self._run("0123456789abcdef", 4),
-            "hex": lambda: self._run("0123456789abcdef", count(12, 40)),
+            "hex": lambda: self._run(string.digits + pick(["abcdef", "abcdef", "ABCDEF"]), count(12, 40)),
             "key": lambda: self._run(string.ascii_letters + string.digits * 2, count(12, 36)),
             "capitals": lambda: self._run(string.ascii_uppercase + pick(["234567", "234567", ""]), 16),
             "card": lambda: self._card(0),

@@ -106,6 +106,6 @@ def test_sample_corpus(spark, sample_root):
         assert digest == hashlib.sha256(",".join(strict).encode()).hexdigest()
         assert counts == [sum(span.startswith(kind) for span in strict) for kind in pii.STRICT_KINDS]
         assert set(strict) <= set(spans.split(","))
-        assert spans.count("secret") == len(re.findall("password=|token = ", text))
+        assert spans.count("secret") == len(re.findall("(?i)password=|token = ", text))
         assert not spans or re.search("[0-9]{3}|[@=]|[0-9][.][0-9]+[.][0-9]", text)
     assert not texts
