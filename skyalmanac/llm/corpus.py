@@ -38,7 +38,8 @@ def keep_once(documents: DataFrame, chosen: DataFrame) -> DataFrame:
 
     Rows that repeat id and text are reduced to one before the shuffle; which one does not depend on their order.
     """
-    key = F.struct(document_id(), text_hash())
+    # Were the two keys to differ even in nullability, Spark would shuffle the texts a second time.
+    key = F.struct(document_id(), text_hash()).cast("struct<doc_id: bigint, text_hash: bigint>")
     rows = documents.select(key.alias("key"), F.struct("*").alias("row"))
     tie_break = F.xxhash64(F.col("row").dropFields("text").cast("string"))
     single = rows.groupBy("key").agg(F.min_by("row", tie_break).alias("row"))
