@@ -126,6 +126,8 @@ class _Input:
     def __init__(self, features_of: Callable, words: pa.Array, texts_with: np.ndarray, random: np.random.Generator):
         blocks = [slice(start, start + _WORDS_AT_ONCE) for start in range(0, len(words), _WORDS_AT_ONCE)]
         self.vocabulary = self._most_frequent((*features_of(words[block]), texts_with[..., block]) for block in blocks)
+        # Arrow would keep the memory of its hash tables, which is several times that of the texts, for good.
+        pa.default_memory_pool().release_unused()
         size = len(self.vocabulary) + 1
         counts, rows, offsets = np.zeros((_FOLDS, 2, size), np.float32), [], []
         for block in blocks:
