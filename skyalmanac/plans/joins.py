@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyalmanac.plans.columns import small_frame
+from skyalmanac.plans.columns import small_frame, unused_name
 from skyalmanac.plans.lineage import checkpoint
 from skyalmanac.plans.parallel import task_count
 
@@ -39,10 +39,10 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: str, salt: Column | str
 
     A row of ``lookup`` is copied only for the salts that occur with its key. ``rows`` is read twice.
     """
-    salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt), F.lit(salts)))
-    copies = salted.select(key, "_salt").distinct().join(lookup, key)
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    salts, name = _SALTS_PER_TASK * task_count(rows.sparkSession), unused_name(rows, "_salt")
+    salted = rows.withColumn(name, F.pmod(F.xxhash64(salt), F.lit(salts)))
+    copies = salted.select(key, name).distinct().join(lookup, key)
+    return salted.join(copies, [key, name], how).drop(name)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, salt: Column | str, how: str = "inner") -> DataFrame:
