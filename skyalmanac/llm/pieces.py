@@ -2,17 +2,20 @@
 
 A text begins as single characters. An agenda holds every two neighbours that together are a piece of the vocabulary,
 best score first and leftmost among equals; merging the top pair puts its new neighbours on the agenda. A character
-that is no piece falls back to its bytes.
+that is no piece falls back to its bytes or, where the vocabulary has none, is unknown. User-defined pieces are matched
+first and take part in no merge.
 
 No merge can cross two bytes that stand side by side in no piece. Texts are cut at all such places, roughly into words,
 and each distinct segment is merged once and then checked against the sentencepiece library.
 """
 
+import re
 from collections.abc import Iterator
 from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +30,9 @@ from skyalmanac.llm.vocabularies import SegmentCache
 SPACE_MARK = "▁"
 
 # Field numbers and values of the model file, a protocol buffer.
-_PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
-_PIECE_KIND, _USER_DEFINED, _UNUSED = 3, 4, 5
-_MODEL_TYPE, _BPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK = 3, 2, 24, 35
+_PIECES, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
+_PIECE_TEXT, _PIECE_KIND, _USER_DEFINED, _UNUSED = 1, 3, 4, 5
+_MODEL_TYPE, _BPE, _SPACE_AS_SUFFIX = 3, 2, 24
 _CHARACTER_MAP, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 
 # Python's stand-ins for bytes that are no UTF-8; the library gives a replacement character for each.
@@ -65,28 +68,56 @@ def _decoded(raw: bytes) -> str:
         return raw.decode(errors="surrogateescape").translate(_REPLACE_STRAY_BYTES)
 
 
-def _require_supported(model: bytes) -> None:
+class _Rules(NamedTuple):
+    """What a model asks for besides its merges."""
+
+    adds_space: bool
+    trims_spaces: bool
+    maps_characters: bool
+    user_defined: list[str]
+
+
+def _read_rules(model: bytes) -> _Rules:
     parts = list(_fields(model))
-    trainer, normalizer = (dict(_fields(dict(parts).get(part, b""))) for part in (_TRAINER, _NORMALIZER))
-    kinds = {dict(_fields(piece)).get(_PIECE_KIND) for number, piece in parts if number == _PIECES}
+    trainer, normalizer, denormalizer = (
+        dict(_fields(b"".join(part for number, part in parts if number == wanted)))
+        for wanted in (_TRAINER, _NORMALIZER, _DENORMALIZER)
+    )
+    entries = [dict(_fields(part)) for number, part in parts if number == _PIECES]
     needs = {
         "merges (BPE)": trainer.get(_MODEL_TYPE) == _BPE,
-        "byte fallback": trainer.get(_BYTE_FALLBACK),
-        "no normalisation": not normalizer.get(_CHARACTER_MAP) and not normalizer.get(_REMOVE_EXTRA_SPACES, 1),
         "space marks in front of words": normalizer.get(_ESCAPE_SPACES, 1) and not trainer.get(_SPACE_AS_SUFFIX),
-        "a space mark in front of the text": normalizer.get(_ADD_DUMMY_PREFIX, 1),
-        "no user-defined or unused pieces": not kinds & {_USER_DEFINED, _UNUSED},
+        "no unused pieces": all(entry.get(_PIECE_KIND) != _UNUSED for entry in entries),
+        "no denormalisation": not denormalizer.get(_CHARACTER_MAP),
     }
     if lacking := [need for need, is_met in needs.items() if not is_met]:
         raise ValueError(f"the SentencePiece model must have {', '.join(lacking)}")
+    user_defined = [entry[_PIECE_TEXT].decode() for entry in entries if entry.get(_PIECE_KIND) == _USER_DEFINED]
+    return _Rules(
+        adds_space=bool(normalizer.get(_ADD_DUMMY_PREFIX, 1)),
+        trims_spaces=bool(normalizer.get(_REMOVE_EXTRA_SPACES, 1)),
+        maps_characters=bool(normalizer.get(_CHARACTER_MAP)),
+        user_defined=[piece.replace(SPACE_MARK, " ") for piece in user_defined],
+    )
+
+
+def _without_runs(ids: np.ndarray, offsets: np.ndarray, repeated: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids and their offsets, with each run of one id within a list reduced to its first."""
+    is_repeat = np.append(ids == repeated, False)
+    is_repeat[1:] &= ids == repeated
+    is_repeat[offsets] = False
+    return ids[~is_repeat[:-1]], offsets - np.searchsorted(np.flatnonzero(is_repeat), offsets)
 
 
 class PieceModel:
-    """A vocabulary that encodes and decodes Arrow arrays. Models that normalise their input are refused."""
+    """A merge-type vocabulary that encodes and decodes Arrow arrays.
+
+    Where a model normalises its input, such as to NFKC, the library applies that table before the merges.
+    """
 
     def __init__(self, path: str | Path):
         self._model = Path(path).read_bytes()
-        _require_supported(self._model)
+        self._rules = _read_rules(self._model)
         library = SentencePieceProcessor(model_proto=self._model)
         self._ids, self._costs, self._byte_ids, surfaces = {}, {}, {}, []
         for number in range(len(library)):
@@ -101,6 +132,9 @@ class PieceModel:
                 surfaces.append(piece.encode())
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._opens_word = {number for piece, number in self._ids.items() if piece.startswith(" ")}
+        self._unknown = library.unk_id()
+        longest_first = "|".join(map(re.escape, sorted(self._rules.user_defined, key=len, reverse=True)))
+        self._user_defined = re.compile(f"({longest_first})") if longest_first else None
 
         self._is_seam = np.ones((256, 256), bool)
         self._is_seam[:, 0x80:0xC0] = False
@@ -108,11 +142,15 @@ class PieceModel:
         self._is_seam[tuple(zip(*neighbours))] = False
         self._cache = SegmentCache()
 
+    @cached_property
+    def _library(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self._model)
+
     @cached_property
     def _segment_library(self) -> SentencePieceProcessor:
-        """The library without its leading space mark. A field appended to a protocol buffer overrides the first."""
-        no_prefix = bytes([_NORMALIZER << 3 | 2, 2, _ADD_DUMMY_PREFIX << 3, 0])
-        return SentencePieceProcessor(model_proto=self._model + no_prefix)
+        """The library, taking its input as it is. A field appended to a protocol buffer overrides the first."""
+        off = bytes([_CHARACTER_MAP << 3 | 2, 0, _ADD_DUMMY_PREFIX << 3, 0, _REMOVE_EXTRA_SPACES << 3, 0])
+        return SentencePieceProcessor(model_proto=self._model + bytes([_NORMALIZER << 3 | 2, len(off)]) + off)
 
     def merge(self, segment: str) -> list[int]:
         """The ids of a segment. A symbol goes by its start; ``ends`` has its end, or 0 once it is merged away."""
@@ -136,44 +174,74 @@ class PieceModel:
             symbol, start = segment[start : ends[start]], ends[start]
             if (number := self._ids.get(symbol)) is not None:
                 ids.append(number)
-            else:
+            elif self._byte_ids:
                 ids += [self._byte_ids[byte] for byte in symbol.replace(" ", SPACE_MARK).encode()]
+            elif ids[-1:] != [self._unknown]:
+                ids.append(self._unknown)
         return ids
 
+    def _merge_around_user_defined(self, segment: str) -> list[int]:
+        parts = enumerate(self._user_defined.split(segment))
+        return list(chain.from_iterable([self._ids[part]] if at % 2 else self.merge(part) for at, part in parts))
+
     def _merge_checked(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        merged = list(map(self.merge, segments))
+        merged = list(map(self._merge_around_user_defined if self._user_defined else self.merge, segments))
         expected = self._segment_library.encode(segments, num_threads=1)
         if merged != expected:
             segment = next(segment for segment, a, b in zip(segments, merged, expected) if a != b)
             raise RuntimeError(f"the sentencepiece library encodes {segment[:80]!r} differently")
         return np.fromiter(chain.from_iterable(merged), np.int32), offsets_of(list(map(len, merged)))
 
+    def _normalised(self, texts: pa.Array) -> pa.Array:
+        """The texts as the merges see them, with spaces for space marks."""
+        if self._rules.maps_characters or self._rules.trims_spaces:
+            marked = pa.array(self._library.normalize(texts.to_pylist()), texts.type)
+            return pc.replace_substring(marked, SPACE_MARK, " ")
+        texts = pc.replace_substring(texts, SPACE_MARK, " ")
+        if self._rules.adds_space:
+            return pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
+        return texts
+
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text, without begin or end ids."""
-        spaced = pc.utf8_replace_slice(pc.replace_substring(texts, SPACE_MARK, " "), 0, 0, " ")
-        data, offsets = flat_bytes(pc.if_else(pc.equal(texts, ""), texts, spaced))
+        """The ids of each text, without begin or end ids. A run of unknown characters is one unknown id."""
+        data, offsets = flat_bytes(self._normalised(texts))
         is_seam = np.ones(len(data), bool)
         is_seam[1:] = self._is_seam.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         segments, first_segments = cut(data, offsets, is_seam)
         ids, first_ids = self._cache.encode(segments, self._merge_checked)
-        return lists(ids, first_ids[first_segments])
+        offsets = first_ids[first_segments]
+        return lists(ids, offsets) if self._byte_ids else lists(*_without_runs(ids, offsets, self._unknown))
+
+    def _text_start(self, ids: np.ndarray, offsets: np.ndarray) -> int:
+        """Where a text begins among the bytes of its pieces, after the spaces that the model adds or trims."""
+        if not self._rules.adds_space and not self._rules.trims_spaces:
+            return offsets[0]
+        for number, start, end in zip(ids, offsets, offsets[1:]):
+            opens_word = number in self._opens_word
+            if start + (opens_word and self._rules.trims_spaces) < end:
+                return start + opens_word
+        return offsets[-1]
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids. Control ids give nothing; an id outside the vocabulary is an error."""
         ids, first_ids = id_lists.flatten().to_numpy(), offsets_of(id_lists.value_lengths().to_numpy())
         data, offsets = flat_bytes(self._surfaces.take(ids))
-        borders = offsets[first_ids]
-        first_visible = np.searchsorted(offsets, borders, "right") - 1
         # The bytes on the two sides of a control id never form one character.
         controls = np.flatnonzero(np.diff(offsets) == 0)
         breaks = np.split(offsets[controls], np.searchsorted(controls, first_ids[1:]))
         texts = []
-        for start, end, first, own_breaks in zip(borders, borders[1:], first_visible, breaks):
-            start += start < end and ids[first] in self._opens_word
-            cuts = [start, *own_breaks[own_breaks > start], end]
+        for first, stop, own_breaks in zip(first_ids, first_ids[1:], breaks):
+            start = self._text_start(ids[first:stop], offsets[first : stop + 1])
+            cuts = [start, *own_breaks[own_breaks > start], offsets[stop]]
             texts.append("".join(_decoded(data[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])))
         return pa.array(texts, pa.string())
 
+    def matches_library(self, texts: pa.Array) -> list[bool]:
+        """For each whole text, whether the library gives the same ids and decodes them to the same text."""
+        ids, expected = self.encode(texts), self._library.encode(texts.to_pylist(), num_threads=1)
+        found = zip(ids.to_pylist(), self.decode(ids).to_pylist())
+        return [own == (theirs, self._library.decode(theirs)) for own, theirs in zip(found, expected)]
+
 
 def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
     """Add the ``ids`` of each row's whole text. A null or empty text has none."""
@@ -194,3 +262,8 @@ def round_trip(documents: DataFrame, model: PieceModel) -> DataFrame:
         return ids, model.decode(ids)
 
     return annotate(documents, both, "ids array<int>, decoded string")
+
+
+def compare_with_library(documents: DataFrame, model: PieceModel) -> DataFrame:
+    """Add whether each row's whole text ``matches_library``, to try out a new vocabulary. A null text is empty."""
+    return annotate(documents, lambda texts: (model.matches_library(texts),), "matches_library boolean")

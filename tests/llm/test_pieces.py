@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from skyalmanac.llm import pieces, queries
 from skyalmanac.llm.vocabularies import SegmentCache, vocabulary_path
@@ -45,6 +45,75 @@ def test_any_ids_are_decoded_like_the_library(model, library, ids):
     assert model.decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist() == [library.decode(each) for each in ids]
 
 
+def field(number: int, content: bytes) -> bytes:
+    """A field of a protocol buffer that holds bytes."""
+    size, digits = len(content), []
+    while size > 0x7F:
+        size, digits = size >> 7, [*digits, size & 0x7F | 0x80]
+    return bytes([number << 3 | 2, *digits, size]) + content
+
+
+def without_byte_fallback(model: bytes) -> bytes:
+    parts = [(n, part) for n, part in pieces._fields(model) if n != 1 or dict(pieces._fields(part)).get(3) != 6]
+    return b"".join(field(*part) for part in parts) + field(2, b"\x98\x02\x00")
+
+
+def with_user_defined(model: bytes) -> bytes:
+    added = ["<tag>", "<tag><tag>", "\n\n", "e▁t", "▁=-"]
+    return model + b"".join(field(1, field(1, piece.encode()) + b"\x18\x04") for piece in added)
+
+
+def trimming(model: bytes) -> bytes:
+    return model + field(3, b"\x20\x01")
+
+
+def without_first_space(model: bytes) -> bytes:
+    return model + field(3, b"\x18\x00")
+
+
+def with_nfkc(model: bytes) -> bytes:
+    normalizer = dict(pieces._fields(SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()))[3]
+    return model + field(3, field(2, dict(pieces._fields(normalizer))[2]))
+
+
+def with_usual_settings(model: bytes) -> bytes:
+    return with_nfkc(trimming(with_user_defined(without_byte_fallback(model))))
+
+
+@pytest.fixture(
+    scope="module",
+    params=[without_byte_fallback, with_user_defined, trimming, without_first_space, with_nfkc, with_usual_settings],
+)
+def variant(request, path, tmp_path_factory):
+    """The vocabulary under other settings, and the library with the same."""
+    changed = tmp_path_factory.mktemp("variant") / "changed.model"
+    changed.write_bytes(request.param(path.read_bytes()))
+    return pieces.PieceModel(changed), SentencePieceProcessor(model_file=str(changed))
+
+
+FRAGMENTS = st.lists(st.sampled_from([*"  ▁\n\t=-aeth1éﬁ①\u0301\u3000\U0001f9a4\U00013000", "<tag>", "<ta", "the"]))
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    texts=st.lists(st.text() | FRAGMENTS.map("".join), min_size=1, max_size=4),
+    spelled=st.lists(st.lists(st.sampled_from(["<unk>", "<s>", "▁", "▁▁", "▁the", "a", "<0x20>", "<0xC3>", "▁=-"]))),
+)
+def test_vocabularies_with_other_settings(variant, texts, spelled):
+    model, library = variant
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+    ids = [*library.encode(texts), *map(library.piece_to_id, spelled)]
+    assert model.decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist() == [library.decode(each) for each in ids]
+
+
+def test_whole_texts_are_compared_with_the_library(spark, path):
+    corpus = documents(spark, [(1, "the end"), (2, "a"), (3, None), (4, "")])
+    damaged = pieces.PieceModel(path)
+    damaged._is_seam[ord("t"), ord("h")] = True
+    compared = pieces.compare_with_library(corpus, damaged)
+    assert sorted(rows(compared, "doc_id", "matches_library")) == [(1, False), (2, True), (3, True), (4, True)]
+
+
 def test_a_disagreement_with_the_library_is_an_error(path):
     damaged = pieces.PieceModel(path)
     del damaged._costs[" the"]
