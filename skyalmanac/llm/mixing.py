@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyalmanac.llm.corpus import document_id, whole_text
 from skyalmanac.plans.columns import unused_name
-from skyalmanac.plans.joins import broadcast_if_small
+from skyalmanac.plans.joins import broadcast_if_small, join_lookup
 from skyalmanac.plans.lineage import checkpoint, stored
 from skyalmanac.plans.numbering import number_rows
 
@@ -121,10 +121,14 @@ def plan_mix(measured: DataFrame, weights: Weights, budgets: Sequence[float], ma
     return plan.select("origin.source", "budget", "source_size", "target", "passes", "threshold")
 
 
-def _join_plan(rows: DataFrame, plan: DataFrame, budget: float, name: str) -> DataFrame:
-    """The rows with their source's line of the plan as the struct ``name``."""
-    lines = plan.where(F.col("budget") == budget).select(F.struct(_origin().alias("origin"), "*").alias(name))
-    return rows.join(broadcast_if_small(lines), _origin() == F.col(name)["origin"])
+def _join_plan(rows: DataFrame, plan: DataFrame, budget: float, name: str, draw: Column) -> DataFrame:
+    """The rows with their source's line of the plan as the struct ``name``.
+
+    With too many sources to broadcast, as when they are web hosts, each source's rows are dealt out by their draw.
+    """
+    key = unused_name(rows, "origin")
+    lines = plan.where(F.col("budget") == budget).select(_origin().alias(key), F.struct("*").alias(name))
+    return join_lookup(rows.withColumn(key, _origin()), lines, key, salt=draw).drop(key)
 
 
 def _copies(line: Column, draw: Column) -> Column:
@@ -134,7 +138,7 @@ def _copies(line: Column, draw: Column) -> Column:
 def count_copies(measured: DataFrame, plan: DataFrame, budget: float) -> DataFrame:
     """Add to each measured row its source's ``source_size`` and ``target``, and the ``copies`` that the mix takes."""
     copies = _copies(F.col("line"), F.col("draw")).alias("copies")
-    planned = _join_plan(measured, plan, budget, "line")
+    planned = _join_plan(measured, plan, budget, "line", F.col("draw"))
     return planned.select(*measured.columns, "line.source_size", "line.target", copies)
 
 
@@ -143,4 +147,4 @@ def mix_sources(documents: DataFrame, weights: Weights, budget: float, max_repea
     plan = plan_mix(measure(documents, seed), weights, [budget], max_repeats)
     line, copy = unused_name(documents, "line"), unused_name(documents, "copy")
     repeated = F.explode(F.array_repeat(F.lit(0), _copies(F.col(line), _draw(seed))))
-    return _join_plan(documents, plan, budget, line).withColumn(copy, repeated).drop(line, copy)
+    return _join_plan(documents, plan, budget, line, _draw(seed)).withColumn(copy, repeated).drop(line, copy)

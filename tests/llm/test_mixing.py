@@ -4,8 +4,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyalmanac.llm import mixing, queries
+from skyalmanac.plans import joins
+from skyalmanac.session import unless_set
 from tests.helpers import rows
 from tests.llm.corpora import ODD_TEXTS, documents, sample_texts
 
@@ -44,6 +47,18 @@ def test_the_mix_keeps_all_columns_and_ignores_partitioning(spark):
     assert Counter(name for _, name in first.elements()) == {"odd": 2 * len(ODD_TEXTS) + 4, "plain": 100}
 
 
+def test_a_hot_source_is_spread_when_the_plan_is_too_large_to_broadcast(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    corpus = documents(spark, [(n, "two words", None if n % 10 else f"host {n}") for n in range(3000)])
+    corpus = corpus.withColumns({"origin": F.lit("own"), "_salt": F.lit("own")})
+    with unless_set(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mix = mixing.mix_sources(corpus, [1], 3.0, max_repeats=2)
+        found = mix.withColumn("task", F.spark_partition_id()).collect()
+    assert mix.columns == corpus.columns
+    assert Counter(row[:-1] for row in found) == dict.fromkeys(rows(corpus), 2)
+    assert max(Counter(row.task for row in found).values()) < len(found) / 2
+
+
 def test_negative_weights_are_refused(spark):
     with pytest.raises(ValueError, match="weights"):
         mixing.plan_mix(documents(spark, []), [-1], [1.0], max_repeats=1)
