@@ -28,10 +28,14 @@ _DIGEST_BITS = 64
 _ENTRIES = "array<struct<digest: bigint, sign: int>>"
 
 
+def _lines(text: Column) -> Column:
+    return F.split(F.replace(F.coalesce(text, F.lit("")), F.lit("\r\n"), F.lit("\n")), "\n")
+
+
 def paragraph_digests(text: Column) -> Column:
     """The distinct 64-bit digests of a text's paragraphs, which are its lines that are not blank. Null has none."""
-    lines = F.split(F.replace(F.coalesce(text, F.lit("")), F.lit("\r\n"), F.lit("\n")), "\n")
-    return F.array_distinct(F.transform(F.filter(lines, lambda line: line.rlike(r"\S")), lambda line: F.xxhash64(line)))
+    paragraphs = F.filter(_lines(text), lambda line: line.rlike(r"\S"))
+    return F.array_distinct(F.transform(paragraphs, lambda paragraph: F.xxhash64(paragraph)))
 
 
 def _checksum(digest: Column) -> Column:
@@ -179,3 +183,21 @@ def compare_versions(pairs: DataFrame) -> DataFrame:
     shared = F.try_divide(F.col("paragraphs") - F.size("removed"), F.col("paragraphs") + F.size("added"))
     whole = reduce(DataFrame.unionByName, solved).groupBy("pair").agg(*changes, *totals)
     return whole.select("pair", "removed", "added", "cells", F.coalesce(shared, F.lit(1.0)).alias("likeness"))
+
+
+def changed_paragraphs(versions: DataFrame) -> DataFrame:
+    """The paragraphs that only one of ``old_text`` and ``new_text`` has, for each ``pair``, a unique key.
+
+    Returns ``pair``, the ``change`` (``removed`` or ``added``), the ``paragraph`` and its ``line_no`` in its own
+    version, from 1. A paragraph that only moved is no change, a changed one is listed wherever it stands, and a null
+    text is empty. A null key is a key like any other. Other input columns are ignored.
+    """
+    keyed = versions.select(F.struct("pair").alias("pair"), "old_text", "new_text")
+    digests = {side: paragraph_digests(F.col(f"{side}_text")) for side in ("old", "new")}
+    recovered = compare_versions(keyed.withColumns(digests)).unpivot("pair", ["removed", "added"], "change", "digests")
+    wanted = recovered.select("pair", "change", F.explode("digests").alias("digest"))
+
+    texts = keyed.toDF("pair", "removed", "added").unpivot("pair", ["removed", "added"], "change", "text")
+    lines = texts.select("pair", "change", F.posexplode(_lines(F.col("text"))).alias("place", "paragraph"))
+    changed = lines.withColumn("digest", F.xxhash64("paragraph")).join(wanted, wanted.columns, "left_semi")
+    return changed.select("pair.pair", "change", "paragraph", (F.col("place") + 1).alias("line_no"))

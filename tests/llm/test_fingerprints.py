@@ -1,6 +1,7 @@
 """Recovered paragraph differences against plain set differences."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,3 +48,19 @@ def test_odd_rows(spark):
 
 def test_no_pairs(spark):
     assert fingerprints.compare_versions(small_frame(spark, [], PAIRS)).isEmpty()
+
+
+def test_recovered_digests_lead_back_to_their_paragraphs(spark):
+    long_text = [f"line {number}" for number in range(300)]
+    versions = [
+        (1, "kept\nold\n\nmoved\nold", "moved\r\nkept\nnew", "clashes"),
+        (2, None, "", "clashes"),
+        (None, None, "first words", "clashes"),
+        (4, "\n".join(long_text), "\n".join(long_text[::3]), "clashes"),
+    ]
+    frame = small_frame(spark, versions, "pair int, old_text string, new_text string, change string")
+    expected = [(1, "removed", "old", 2), (1, "removed", "old", 5), (1, "added", "new", 3)]
+    expected += [(None, "added", "first words", 1)]
+    expected += [(4, "removed", line, place + 1) for place, line in enumerate(long_text) if place % 3]
+    assert Counter(rows(fingerprints.changed_paragraphs(frame))) == Counter(expected)
+    assert fingerprints.changed_paragraphs(frame.limit(0)).isEmpty()
