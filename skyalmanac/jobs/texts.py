@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from skyalmanac.models import language as language_model
 from skyalmanac.operators import language, text
-from skyalmanac.plans.lineage import checkpoint
 from skyalmanac.sources.lexicon import ingest_lexicon
 from skyalmanac.sources.tables import read_table, write_tables
 from skyalmanac.sources.text import read_documents, read_file_names
@@ -35,8 +34,8 @@ def detect_languages(spark: SparkSession, source: str, lexicon: str, target: str
 def learn_language(spark: SparkSession, root: str, target: str) -> dict[str, DataFrame]:
     """Learn from the labelled ``text_files``; write ``predicted_languages`` of all and the ``language_accuracy``."""
     documents = read_table(spark, root, "text_files").withColumn("split_name", language_model.split_name())
-    vocabulary = text.doc_vocabulary(documents, keep=["lang_label", "split_name"], store=True)
-    files, is_training = checkpoint(documents.drop("full_text")), F.col("split_name") == "train"
+    files, vocabulary = text.files_and_vocabulary(documents, keep=["lang_label", "split_name"])
+    is_training = F.col("split_name") == "train"
     model = language_model.fit_language_model(files.where(is_training), vocabulary.where(is_training))
     report = write_tables({"predicted_languages": model.predict(files, vocabulary)}, target)
     tested = report["predicted_languages"].where(F.col("split_name") == "test")

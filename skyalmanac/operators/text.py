@@ -23,6 +23,7 @@ from skyalmanac.plans.parallel import task_count
 
 LONG_TEXT_BYTES = 1_000_000
 _PASSAGES_PER_LONG_TEXT = 10
+_NOT_COUNTED = ["", "\r", "\n"]
 
 
 def passages_of(text: Column, long_text_bytes: int) -> Column:
@@ -78,7 +79,7 @@ def _word_tally(text: Column) -> Column:
 
 
 def _named(counts: DataFrame, name: str) -> DataFrame:
-    return counts.where(~F.col("item").isin("", "\r", "\n")).withColumnRenamed("item", name)
+    return counts.where(~F.col("item").isin(_NOT_COUNTED)).withColumnRenamed("item", name)
 
 
 def _per_file(pieces: DataFrame, of_short_text: Column, tally: Callable[[Column], Column]) -> DataFrame:
@@ -145,14 +146,39 @@ def most_frequent(frequencies: DataFrame, item: str, n: int, per_file: bool = Fa
     return top_rows(frequencies, [F.desc("occurrences"), item], n, ["file_name"] if per_file else [])
 
 
-def top_chars(documents: DataFrame, n: int = 20, per_file: bool = False) -> DataFrame:
+def _contenders(pieces: DataFrame, tally: Callable[[Column], Column], n: int) -> DataFrame:
+    """From one scan, the counts that can be among a file's first ``n``.
+
+    A short text's list is cut within its row, and rides along in the shuffle that deals out the passages.
+    """
+    counted = F.filter(tally(F.col("short_text")), lambda entry: ~entry["item"].isin(_NOT_COUNTED))
+    ranked = F.sort_array(F.transform(counted, lambda entry: F.struct(-entry["occurrences"], entry.alias("entry"))))
+    early = pieces.select("file_name", "passage", F.slice(ranked, 1, n)["entry"].alias("_leading"))
+    entries = F.when(F.col("passage").isNull(), F.col("_leading")).otherwise(tally(F.col("passage")))
+    late = early.repartition(task_count(pieces.sparkSession)).select("file_name", F.inline(entries))
+    return late.groupBy("file_name", "item").agg(F.sum("occurrences").alias("occurrences"))
+
+
+def top_chars(
+    documents: DataFrame, n: int = 20, per_file: bool = False, long_text_bytes: int = LONG_TEXT_BYTES
+) -> DataFrame:
     """The ``n`` most frequent characters."""
-    return most_frequent(char_frequency(documents, per_file), "char_text", n, per_file)
+    if per_file:
+        counts = _named(_contenders(short_texts_and_passages(documents, long_text_bytes), _char_tally, n), "char_text")
+    else:
+        counts = char_frequency(documents, long_text_bytes=long_text_bytes)
+    return most_frequent(counts, "char_text", n, per_file)
 
 
-def top_words(documents: DataFrame, n: int = 20, per_file: bool = False) -> DataFrame:
+def top_words(
+    documents: DataFrame, n: int = 20, per_file: bool = False, long_text_bytes: int = LONG_TEXT_BYTES
+) -> DataFrame:
     """The ``n`` most frequent words."""
-    return most_frequent(word_frequency(documents, per_file), "word", n, per_file)
+    if per_file:
+        counts = _named(_contenders(short_texts_and_passages(documents, long_text_bytes), _word_tally, n), "word")
+    else:
+        counts = word_frequency(documents, long_text_bytes=long_text_bytes)
+    return most_frequent(counts, "word", n, per_file)
 
 
 def text_summary(file_names: DataFrame, chars: DataFrame, words: DataFrame) -> DataFrame:
@@ -174,6 +200,19 @@ def text_summary(file_names: DataFrame, chars: DataFrame, words: DataFrame) -> D
     )
 
 
+def _words_and_passages(documents: DataFrame, keep: Sequence[str], long_text_bytes: int) -> DataFrame:
+    pieces = short_texts_and_passages(documents, long_text_bytes)
+    return pieces.select("file_name", *keep, "passage", vocabulary_words(F.col("short_text")).alias("_words"))
+
+
+def _vocabulary(pieces: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def each(rows: DataFrame, words: Column) -> DataFrame:
+        return rows.select("file_name", *keep, F.explode_outer(words).alias("word")).where(~is_blank(F.col("word")))
+
+    late = each(_dealt_out(pieces, "file_name", *keep), vocabulary_words(F.col("passage")))
+    return each(pieces, F.col("_words")).unionByName(late.distinct())
+
+
 def doc_vocabulary(
     documents: DataFrame, keep: Sequence[str] = (), long_text_bytes: int = LONG_TEXT_BYTES, store: bool = False
 ) -> DataFrame:
@@ -181,22 +220,23 @@ def doc_vocabulary(
 
     Only the words of long texts are shuffled. With ``store``, the texts are read once now, however often the result is.
     """
-    pieces = short_texts_and_passages(documents, long_text_bytes)
-    pieces = pieces.select("file_name", *keep, "passage", vocabulary_words(F.col("short_text")).alias("_words"))
-    pieces = stored(pieces) if store else pieces
+    pieces = _words_and_passages(documents, keep, long_text_bytes)
+    return _vocabulary(stored(pieces) if store else pieces, keep)
 
-    def each(rows: DataFrame, words: Column) -> DataFrame:
-        return rows.select("file_name", *keep, F.explode_outer(words).alias("word")).where(~is_blank(F.col("word")))
 
-    late = each(_dealt_out(pieces, "file_name", *keep), vocabulary_words(F.col("passage")))
-    return each(pieces, F.col("_words")).unionByName(late.distinct())
+def files_and_vocabulary(
+    documents: DataFrame, keep: Sequence[str], long_text_bytes: int = LONG_TEXT_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """Every file, wordless ones too, with its ``keep`` columns, and the :func:`doc_vocabulary`, from one scan."""
+    pieces = stored(_words_and_passages(documents, keep, long_text_bytes))
+    return pieces.select("file_name", *keep).distinct(), _vocabulary(pieces, keep)
 
 
 _SKETCH_MERGERS = 256
 
 
 def frequent_words(documents: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """The words that make up at least ``min_share`` of all words, found in one pass and in bounded memory.
+    """The words that make up at least ``min_share`` of all words, found in bounded memory.
 
     Each task keeps a frequent-items sketch and the sketches are merged in two levels; no word is shuffled. A count is
     off by at most a quarter of ``min_share`` times ``total_words``, so words down to half that share may appear too.

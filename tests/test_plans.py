@@ -115,7 +115,16 @@ def test_rows_are_aggregated_before_their_first_shuffle(spark, sample_root, quer
     assert "partial_" in plan.rpartition("Exchange")[2]
 
 
-@pytest.mark.parametrize("query", [texts.word_frequency, texts.char_frequency, texts.language_scores])
+@pytest.mark.parametrize(
+    "query",
+    [
+        texts.word_frequency,
+        texts.char_frequency,
+        texts.language_scores,
+        texts.top_words_per_file,
+        texts.top_chars_per_file,
+    ],
+)
 def test_texts_are_scanned_once(spark, sample_root, full_scan_details, query):
     assert len(re.findall(r"ReadSchema: .*full_text", physical_plan(query(spark, sample_root)))) == 1
 

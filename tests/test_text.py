@@ -116,3 +116,21 @@ def test_passages_follow_the_best_of_all_assignments(spark, long_text_bytes):
     found = passages.language_passages(frame, lexicon, penalty=1, long_text_bytes=long_text_bytes)
     expected = [(str(number), *passage) for number, words in enumerate(texts) for passage in best_passages(words)]
     assert sorted(rows(found)) == sorted(expected)
+
+
+@pytest.fixture
+def long_and_short(spark):
+    texts = [("a", "b a c\n" * 40 + "ä z " * 41), ("b", "\n\n\nä z. y y x"), ("empty", ""), ("null", None)]
+    return small_frame(spark, texts, "file_name string, full_text string")
+
+
+def test_top_lists_of_long_and_short_files(long_and_short):
+    words, chars = (top(long_and_short, 2, True, long_text_bytes=50) for top in (text.top_words, text.top_chars))
+    assert sorted(rows(words)) == [("a", 1, "z", 41), ("a", 2, "ä", 41), ("b", 1, "y", 2), ("b", 2, "x", 1)]
+    assert sorted(rows(chars)) == [("a", 1, " ", 162), ("a", 2, "z", 41), ("b", 1, " ", 4), ("b", 2, "y", 2)]
+
+
+def test_files_are_listed_once_beside_their_vocabulary(long_and_short):
+    files, vocabulary = text.files_and_vocabulary(long_and_short, keep=[], long_text_bytes=50)
+    assert sorted(rows(files)) == [("a",), ("b",), ("empty",), ("null",)]
+    assert sorted(rows(vocabulary)) == [*(("a", word) for word in "abczä"), *(("b", word) for word in "xyzä")]
