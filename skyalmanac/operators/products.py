@@ -31,12 +31,18 @@ def _product_of_powers(bases: pd.Series, exponents: pd.Series) -> pd.Series:
 
 
 def _multiply_groups(powers: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Reduce rows of ``digits``, ``exponent`` and ``factor_count`` to one such row per group."""
+    """Reduce rows of ``digits``, ``exponent`` and ``factor_count`` to one such row per group.
+
+    A lone factor, such as the product of a group's only shard, is not sent to Python.
+    """
     listed = powers.groupBy(*by).agg(
         F.coalesce(F.sum("factor_count"), F.lit(0)).alias("factor_count"),
         F.collect_list(F.when(F.col("digits").isNotNull(), F.struct("digits", "exponent"))).alias("_powers"),
     )
-    digits = _product_of_powers("_powers.digits", "_powers.exponent").alias("digits")
+    is_lone = F.col("_powers.exponent") == F.array(F.lit(1))
+    unsettled = F.when(is_lone, F.array()).otherwise(F.col("_powers"))
+    product = _product_of_powers(unsettled["digits"], unsettled["exponent"])
+    digits = F.when(is_lone, F.get("_powers.digits", 0)).otherwise(product).alias("digits")
     return listed.select(*by, "factor_count", digits, F.lit(1).alias("exponent"))
 
 
