@@ -24,10 +24,11 @@ from skyalmanac.llm.semi_crf import SemiCrf
 
 Span = tuple[str, int, int]
 
-TRAINING_EXAMPLES = 4000
+TRAINING_EXAMPLES = 5000
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 _CUE_WORDS = [*map(str.title, TITLES + GIVEN_NAMES), "dot", "sk", f"(?i:{'|'.join(SECRET_WORDS)})"]
+_CUE_WORDS += ["Author", "Dear", "Regards", "Sincerely", "[Mm]y name is", "[Ww]ritten by"]
 _CUE = re.compile(rf"[0-9@]|[\[(]at[\])]|AKIA|ghp_|(?:\b|_)(?:{'|'.join(_CUE_WORDS)})\b", re.ASCII)
 _CHUNK = re.compile(r"\S+")
 _CHUNKS_AROUND_CUE = 5
@@ -82,7 +83,7 @@ def train(examples: Iterable[Example]) -> SemiCrf:
 
 @cache
 def default_model() -> SemiCrf:
-    """The model trained on made-up sentences, which takes a few seconds once."""
+    """The model trained on made-up sentences, once in each process that asks for it."""
     return train(made_up_examples(TRAINING_EXAMPLES))
 
 

@@ -68,8 +68,8 @@ _FORMATS = {
     ),
     "address": (["{}", "lives at {}", "ship to {}"], ["{byte} {name} {street}", "%### {name} {name} {street}"]),
     "name": (
-        ["{}", "my name is {}", "Dear {},", "signed {}"],
-        ["{given} {name}", "{title} {name}", "{title} {given} {name}"],
+        ["{}", "{}", "my name is {}", "Dear {},", "signed {}", "(c) 20## {}", "19##-20## {}"],
+        ["{given} {surnames}", "{given} {surnames}", "{title} {name}", "{title} {given} {name}", "{title} {person}"],
     ),
     "secret": (
         ["{secret}={}", '{secret} = "{}"', "{secret}: {}", "{word}_{secret}='{}'", "{secret} {}"],
@@ -77,6 +77,11 @@ _FORMATS = {
     ),
     "key": (["{}", "{}", "id {}"], ["AKIA{capitals}", "AKIA{capitals}", "ghp_{key}", "sk-{key}"]),
 }
+# Phrases in which capitalised words are a name, whether or not a list has them.
+_INTRODUCTIONS = ["my name is {}", "My name is {}", "Dear {},", "Author: {}", "Regards, {}", "Sincerely, {}"]
+_INTRODUCTIONS += ["written by {}", "Written by {}"]
+# What stands before a name that is followed by its email in angle brackets.
+_BEFORE_MAILBOX = ["", "", "From: ", "{name}: ", "{name}-{name}: ", "20## ", "19##-20##, ", "(C) 20## ", "by "]
 _LOOK_ALIKES = [
     *["%", "%#", "%##", "%###", "%####", "%#####", "#.#", "#.##", "#.#.#", "#.##.##", "v#.#", "$%#.##", "%,###"],
     *["%,###,###", "1#:##", "1#:##:##", "19##-20##", "%#-%#"],
@@ -87,6 +92,8 @@ _LOOK_ALIKES = [
     *["{name} {name}", "{name} {name} {name}", "{word}={word}"],
     *["the {secret} {word}", "at {word}. {name}", "{word}.{domain}", "@{word}", "{word} at {word}", "dot {word}"],
     *["% %# %## %", "%.% %.% %#.%", "{name} {street}"],
+    *["{identifier}", "{identifier}", "{identifier}", "{word}/{identifier}", "0x{quad}{quad}", "0b10#1#01"],
+    *["{name} {name} <https://{word}.{domain}>", "the name is {word}", "{name}: {name} {name}"],
 ]
 _COMMON_WORDS = "the of and to in is it that for on with as at by from this be or are was de la der und le".split()
 KINDS = tuple(_FORMATS)
@@ -103,6 +110,10 @@ class _Fields:
             "WORD": lambda: self["word"].upper(),
             "long_word": lambda: self._run(string.ascii_uppercase, count(16, 24)),
             "name": lambda: self["word"].title(),
+            "surnames": lambda: pick(["", "", "", f"{self['name']} ", f"{self['name'][0]}. "]) + self["name"],
+            "person": lambda: f"{self['name']} {self['surnames']}",
+            "stem": lambda: self[pick(["word", "word", "name", "WORD"])][:7],
+            "identifier": lambda: self["stem"] + str(count(1, pick([9, 99, 9999]))) + pick(["", self["stem"]]),
             "given": lambda: pick(GIVEN_NAMES).title(),
             "title": lambda: pick(TITLES).title() + pick([".", ""]),
             "street": lambda: pick(STREET_WORDS).title(),
@@ -143,21 +154,34 @@ class _Fields:
         return "".join(word + pick(["", "", "", "", ",", "."]) + " " for word in words)
 
 
+def _parts(source: random.Random, kind: str | None) -> list[tuple[str | None, str]]:
+    """The templates of one phrase, each with its kind of entity or none."""
+    if not kind:
+        return [(None, source.choice(_LOOK_ALIKES))]
+    phrases, formats = _FORMATS[kind]
+    if kind == "name":
+        way = source.choice(["listed", "introduced", "mailbox"])
+        if way == "mailbox":
+            name, email = source.choice(["{person}"] * 3 + formats[:1]), source.choice(_FORMATS["email"][1][:4])
+            return [(None, source.choice(_BEFORE_MAILBOX)), (kind, name), (None, " <"), ("email", email), (None, ">")]
+        if way == "introduced":
+            phrases, formats = _INTRODUCTIONS, ["{person}"]
+    before, after = source.choice(phrases).split("{}")
+    return [(None, before), (kind, source.choice(formats)), (None, after)]
+
+
 def made_up_examples(count: int, seed: int = 0) -> Iterator[Example]:
     """Sentences, each with its entities as (kind, start, end)."""
     source = random.Random(seed)
     fields = _Fields(source)
-    weights = [len(formats) + 4 for _, formats in _FORMATS.values()]
+    weights = [len(formats) + 4 + 2 * len(_INTRODUCTIONS) * (kind == "name") for kind, (_, formats) in _FORMATS.items()]
     for _ in range(count):
         text, entities = fields.prose(), []
-        for kind in source.choices([*KINDS, None], [*weights, 0.7 * sum(weights)], k=source.randint(1, 3)):
-            if kind:
-                before, after = source.choice(_FORMATS[kind][0]).split("{}")
-                text += fields.fill(before)
-                value = fields.fill(source.choice(_FORMATS[kind][1]))
-                entities.append((kind, len(text), len(text) + len(value)))
-                text += value + after
-            else:
-                text += fields.fill(source.choice(_LOOK_ALIKES))
+        for chosen in source.choices([*KINDS, None], [*weights, 0.7 * sum(weights)], k=source.randint(1, 3)):
+            for kind, template in _parts(source, chosen):
+                value = fields.fill(template)
+                if kind:
+                    entities.append((kind, len(text), len(text) + len(value)))
+                text += value
             text += source.choice(["", "", "", ",", "."]) + " " + fields.prose()
         yield text.rstrip(), entities

@@ -40,6 +40,7 @@ _WORD_CLASSES = {
 _TOKEN = re.compile(r"[^\W_]+|\S")
 _DIGIT = re.compile("[0-9]")
 _HEX = re.compile("[0-9a-f]+")
+_MAILBOX = re.compile(r"<[\w.%+-]+@")
 # What a digit adds to a Luhn sum in every second place.
 _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 _TOKENS_PER_BLOCK = 256
@@ -85,7 +86,7 @@ class Tokens:
 
     def _attributes(self, place: int) -> tuple[int, ...]:
         if not 0 <= place < len(self.starts):
-            return 0, 0, 0, 1, 0, 0, 0, 0, 0, 0
+            return 0, 0, 0, 1, 0, 0, 0, 0, 0, 0, 0
         token = self._text[self.starts[place] : self.ends[place]]
         spaced = place == 0 or self.starts[place] > self.ends[place - 1]
         digits = list(map(int, _DIGIT.findall(token)))
@@ -94,11 +95,13 @@ class Tokens:
         marks = (token in ("@", "at")) + 32 * (token in (".", "dot")) + 32**2 * (token == ":")
         marks += 32**3 * ((token in "([") - (token in ")]"))
         names = (crc32(name.encode()) for name in _describe(token))
-        return *names, spaced, len(digits), luhn_sum(digits), luhn_sum([*digits, 0]), is_large, is_word, marks
+        luhn_sums = luhn_sum(digits), luhn_sum([*digits, 0])
+        opens_mailbox = token == "<" and bool(_MAILBOX.match(self._text, self.starts[place]))
+        return *names, spaced, len(digits), *luhn_sums, is_large, is_word, marks, opens_mailbox
 
     def _features(self, first: int, stop: int) -> np.ndarray:
         table = np.array([self._attributes(place) for place in range(first - _MARGIN, stop + 2)], np.int64).T
-        word, fine, coarse, spaced, digits, luhn_even, luhn_odd, is_large, is_word, marks = table
+        word, fine, coarse, spaced, digits, luhn_even, luhn_odd, is_large, is_word, marks, opens_mailbox = table
         end = np.arange(stop - first)[:, None] + _MARGIN
         start = end - np.arange(MAX_ENTITY_TOKENS)
 
@@ -116,12 +119,15 @@ class Tokens:
         outline, spaces = pattern(coarse), total(spaced) - spaced[start]
         digit_count, has_words = total(digits), total(is_word) > 0
         cue = word[np.maximum.accumulate(np.arange(len(word)) * is_word)][start - 1]
+        before_mailbox = opens_mailbox[end + 1]
         features = [
             pattern(fine),
             outline,
             _combine(outline, total(is_large) > 0),
             _combine(outline, cue),
             _combine(outline, word[start]),
+            _combine(outline, before_mailbox),
+            _combine(coarse[start - 1], coarse[start], coarse[end], before_mailbox),
             _combine(digit_count, has_words, coarse[start], coarse[end]),
             _combine(digit_count // 7, passes_luhn, has_words, end - start),
             _combine(pattern(fine), passes_luhn),

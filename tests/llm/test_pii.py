@@ -82,6 +82,9 @@ def test_redaction(spark):
         "so +1 (269) 555-3296 4111111111111111 and": "so <phone> <card> and",
         "It is at 12 Madeup Street with password=0a1b2c3d4e5f6a7b": "It is at <address> with password=<secret>",
         "x 192.0.2.1@example.org y": "x <email> y",
+        "From: Zorbel Q. Vantrip <zv@example.org>": "From: <name> <<email>>",
+        "Hello, my name is Oolan Brisk and this is mine.": "Hello, my name is <name> and this is mine.",
+        "It calls base64url in Gtk3Window.": "It calls base64url in Gtk3Window.",
         "Version 2.0 of 2024-03-31 costs $19.99.": "Version 2.0 of 2024-03-31 costs $19.99.",
         "order 4111111111111112, at 300.1.2.999": "order 4111111111111112, at 300.1.2.999",
     }
