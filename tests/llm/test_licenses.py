@@ -54,6 +54,24 @@ def test_edited_notices_are_found_and_shuffled_ones_are_not():
     assert notices(" ".join(sorted(words))) == notices("Released under the Frob License") == []
 
 
+@pytest.mark.parametrize(
+    ("name", "text"),
+    [
+        ("Apache-2.0", "      Apache License\n   Version 2.0, January 2004\n\nTERMS AND CONDITIONS FOR USE"),
+        ("GPL-2.0", "// SPDX-License-Identifier: GPL-2.0-or-later\n#include <stdio.h>"),
+        ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007"),
+        (
+            "LGPL-2.0",
+            " * This library is free software; you can redistribute it and/or modify it under the terms of the GNU\n"
+            " * Library General Public License as published by the Free Software Foundation; either version 2 of\n"
+            " * the License, or (at your option) any later version.",
+        ),
+    ],
+)
+def test_headings_tags_and_comment_blocks(name, text):
+    assert [found[0] for found in notices(text)] == [name]
+
+
 def test_repeated_notices_spellings_and_typography():
     notice = "Licenced under the “MIT Licence"
     assert notices(f"\U0001f600 {notice}”. " * 3) == [("MIT", 1, notice)] * 3
