@@ -125,15 +125,21 @@ def _intersections(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     return shared
 
 
-def _verified(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each tile, the labels at the two ends of its links."""
+def _compared(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
+    """For each tile, the labels of its two blocks and a matrix that has each of their links once."""
     for batch in batches:
         for left, right, same in zip(batch["left"], batch["right"], batch["same"].to_pylist()):
             (labels, sizes, tokens), (others, other_sizes, other_tokens) = left.values.flatten(), right.values.flatten()
             shared = _intersections(tokens, other_tokens)
             is_link = _is_similar(shared, sizes.to_numpy()[:, None], other_sizes.to_numpy(), percent)
-            rows, columns = np.nonzero(np.triu(is_link, 1) if same else is_link)
-            yield labels.to_numpy()[rows], others.to_numpy()[columns]
+            yield labels, others, np.triu(is_link, 1) if same else is_link
+
+
+def _verified(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each tile, the labels at the two ends of its links."""
+    for labels, others, is_link in _compared(percent, batches):
+        rows, columns = np.nonzero(is_link)
+        yield labels.to_numpy()[rows], others.to_numpy()[columns]
 
 
 def _spanning_links(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,6 +152,13 @@ def _all_links(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     return (pa.record_batch({"a": a, "b": b}) for a, b in _verified(percent, batches))
 
 
+def _linked_rows(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each set of a tile, how many rows its links there lead to. Labels hold ``set_id`` and ``copies``."""
+    for left, right, is_link in _compared(percent, batches):
+        for own, other, links in ((left, right, is_link), (right, left, is_link.T)):
+            yield pa.record_batch({"set_id": own.field("set_id"), "n_links": links @ other.field("copies").to_numpy()})
+
+
 def _labels(sets: DataFrame, percent: int, block_tokens: int) -> DataFrame:
     """A ``label`` for each ``set_id``, shared by all the sets that links connect."""
 
@@ -223,6 +236,26 @@ def similar_sets(
     return rows.select("doc_id", "set_id"), links
 
 
+def link_counts(
+    documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT, block_tokens: int = BLOCK_TOKENS
+) -> DataFrame:
+    """Each row's ``doc_id`` and ``n_links``: the other rows that it links to, copies and repeated rows included.
+
+    A null or wordless text has none. Links are counted inside the tiles and never listed, but a family of variants
+    is compared block against block, which :func:`near_duplicate_groups` can mostly spare itself.
+    """
+    rows = _census(documents, width, percent)
+    sets = _signed_sets(documents, rows, width, percent)
+    copies = rows.groupBy("set_id").agg(F.count("*").alias("copies"))
+    labels = copies.select("set_id", F.struct("set_id", "copies").alias("label"), F.lit(True).alias("apart"))
+    tiles = _tiles(_members(sets).join(labels, "set_id"), sets, block_tokens)
+    to_others = tiles.mapInArrow(partial(_linked_rows, percent), "set_id long, n_links long")
+    to_copies = copies.select("set_id", F.col("copies") - 1)
+    totals = to_others.union(to_copies).groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
+    counted = join_salted(rows, totals, "set_id", _precedence(), "left")
+    return counted.select("doc_id", "n_links").fillna({"n_links": 0})
+
+
 def drop_near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """One row of each of the :func:`near_duplicate_groups`, that with the smallest id, with all its columns."""
     return keep_once(documents, near_duplicate_groups(documents, width, percent).where("kept"))

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skyalmanac.llm import prefixes, queries, queries_sql, shingles
-from skyalmanac.llm.near_dedup import drop_near_duplicates, near_duplicate_groups, similar_sets
+from skyalmanac.llm.near_dedup import drop_near_duplicates, link_counts, near_duplicate_groups, similar_sets
 from tests.helpers import assert_matches_sql, rows
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, documents, prose
 
@@ -85,6 +85,15 @@ def test_every_link_between_different_sets_is_listed_once(spark):
     assert sorted(tuple(sorted(link)) for link in rows(links)) == expected
 
 
+def test_links_are_counted_for_every_row(spark):
+    texts = [prose(seed % 200, 4 + seed % 5, vocabulary=14) for seed in range(250)]
+    corpus = [*enumerate(texts), (0, texts[0]), (None, texts[1]), (300, None), (301, ""), (302, "all by itself")]
+    sets = [shingle_set(text, 1) for _, text in corpus]
+    expected = [sum(is_linked(own, other, 60) for other in sets) - bool(own) for own in sets]
+    counted = link_counts(documents(spark, corpus), width=1, percent=60, block_tokens=4000)
+    assert Counter(rows(counted)) == Counter((doc_id, count) for (doc_id, _), count in zip(corpus, expected))
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(3, 80)
     group = [(4, text + " more"), (2, text), (2, text), (None, text)]
