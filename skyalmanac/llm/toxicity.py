@@ -2,6 +2,7 @@
 
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +45,11 @@ def train(
         texts = documents.select(text_hash(), "text").join(F.broadcast(sample), "text_hash")
         examples = texts.select("text_hash", valid_text().alias("text"), "toxic").distinct().toArrow()
     examples = examples.sort_by("text_hash")
-    return fit(examples["text"].combine_chunks(), examples["toxic"].to_numpy(), seed)
+    model = fit(examples["text"].combine_chunks(), examples["toxic"].to_numpy(), seed)
+    # Arrow would hold on to the memory of the sample and its words for the rest of the job.
+    del examples
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
