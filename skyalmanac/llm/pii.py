@@ -4,13 +4,15 @@ Strict patterns find well-formed emails, IP addresses, card numbers and internat
 model (:mod:`skyalmanac.llm.semi_crf`) adds what they miss: spelled-out emails, local phone formats, numbers that run
 into each other, names, addresses, account numbers and credentials.
 
-Every entity holds or follows a *cue*, such as a digit or a title. Whole texts are searched for cues, and the model
-judges every segment around each of them.
+The model judges every segment of every line. Its dynamic program passes over a token only where the weights prove
+that no entity can hold it, so the outcome is that of decoding each line in full.
 """
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from functools import cache, partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from skyalmanac.llm import arrays
 from skyalmanac.llm.pii_examples import KINDS, Example, made_up_examples
-from skyalmanac.llm.pii_features import GIVEN_NAMES, MAX_ENTITY_TOKENS, SECRET_WORDS, TITLES, Tokens, luhn_sum
+from skyalmanac.llm.pii_features import MAX_ENTITY_TOKENS, Tokens, luhn_sum
 from skyalmanac.llm.semi_crf import SemiCrf
 
 Span = tuple[str, int, int]
@@ -27,12 +29,6 @@ Span = tuple[str, int, int]
 TRAINING_EXAMPLES = 5000
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
-_CUE_WORDS = [*map(str.title, TITLES + GIVEN_NAMES), "dot", "sk", f"(?i:{'|'.join(SECRET_WORDS)})"]
-_CUE_WORDS += ["Author", "Dear", "Regards", "Sincerely", "[Mm]y name is", "[Ww]ritten by"]
-_CUE = re.compile(rf"[0-9@]|[\[(]at[\])]|AKIA|ghp_|(?:\b|_)(?:{'|'.join(_CUE_WORDS)})\b", re.ASCII)
-_CHUNK = re.compile(r"\S+")
-_CHUNKS_AROUND_CUE = 5
-
 
 def _digits(match: str) -> list[int]:
     return [int(character) for character in match if character.isdigit()]
@@ -54,6 +50,7 @@ _STRICT = {
     "phone": (re.compile(r"\+[0-9][ ().0-9-]+([0-9])"), lambda match: 10 <= len(_digits(match)) <= 15),
 }
 STRICT_KINDS = tuple(_STRICT)
+_IN_EVERY_STRICT_MATCH = "[0-9@]"
 
 
 def strict_spans(text: str) -> list[Span]:
@@ -87,36 +84,35 @@ def default_model() -> SemiCrf:
     return train(made_up_examples(TRAINING_EXAMPLES))
 
 
-def _regions(line: str) -> Iterator[tuple[int, int]]:
-    """The stretches of a line that lie within a few space-separated chunks of a cue."""
-    starts, ends = np.fromiter((chunk.span() for chunk in _CHUNK.finditer(line)), (np.int64, 2)).T
-    cued = np.unique(np.searchsorted(ends, np.fromiter((cue.end() for cue in _CUE.finditer(line)), np.int64)))
-    for near in np.split(cued, np.flatnonzero(np.diff(cued) > 2 * _CHUNKS_AROUND_CUE) + 1) if len(cued) else ():
-        yield starts[max(near[0] - _CHUNKS_AROUND_CUE, 0)], ends[min(near[-1] + _CHUNKS_AROUND_CUE, len(ends) - 1)]
-
+def model_spans(model: SemiCrf, text: str, known: dict[str, bytes] | None = None) -> Iterator[Span]:
+    """The entities of the best division of each line of a text. ``known`` is the cache of :class:`Tokens`."""
+    tokens = Tokens(text, known)
+    contested = np.flatnonzero(tokens.contested(model))
+    scores = model.token_scores(tokens.feature_blocks(contested))
+    runs = arrays.run_offsets(contested - np.arange(len(contested)), arrays.offsets_of(tokens.ends_line)[contested])
+    for first, size in zip(contested[runs[:-1]].tolist(), np.diff(runs).tolist()):
+        for start, stop, label in model.divide(islice(scores, size), not tokens.ends_line[first + size - 1]):
+            yield KINDS[label - 1], int(tokens.starts[first + start]), int(tokens.ends[first + stop - 1])
 
-def model_spans(model: SemiCrf, line: str) -> Iterator[Span]:
-    """The entities that the model finds in a line."""
-    for begin, end in _regions(line):
-        tokens = Tokens(line[begin:end])
-        for start, stop, label in model.decode(tokens.feature_blocks()):
-            yield KINDS[label - 1], int(begin + tokens.starts[start]), int(begin + tokens.ends[stop - 1])
 
-
-def _find(model: SemiCrf, texts: pa.Array) -> tuple[list[list[Span]], list[list[Span]]]:
+def _find(model: SemiCrf, known: dict[str, bytes], texts: pa.Array) -> tuple[list[list[Span]], list[list[Span]]]:
     by_text = pc.split_pattern(texts, "\n")
-    lines, first_lines = by_text.flatten(), by_text.offsets.to_numpy()
-    line_starts, owners = arrays.offsets_of(pc.utf8_length(lines).to_numpy() + 1), arrays.owners_of(first_lines)
+    lines, joined = by_text.flatten(), "\n".join(texts.to_pylist())
+    line_starts = arrays.offsets_of(pc.utf8_length(lines).to_numpy() + 1)
+    text_starts = line_starts[by_text.offsets.to_numpy()].tolist()
+    strict, is_taken = [], np.zeros(len(joined), bool)
+    for number in pc.indices_nonzero(pc.match_substring_regex(lines, _IN_EVERY_STRICT_MATCH)).to_pylist():
+        shift = int(line_starts[number])
+        strict += [(kind, shift + start, shift + end) for kind, start, end in strict_spans(lines[number].as_py())]
+    for _, start, end in strict:
+        is_taken[start:end] = True
+    added = [span for span in model_spans(model, joined, known) if not is_taken[span[1] : span[2]].any()]
+
     all_strict, all_spans = [[] for _ in range(len(texts))], [[] for _ in range(len(texts))]
-    for number in pc.indices_nonzero(pc.match_substring_regex(lines, _CUE.pattern)).to_pylist():
-        line, owner = lines[number].as_py(), owners[number]
-        strict, is_taken = strict_spans(line), np.zeros(len(line), bool)
-        for _, start, end in strict:
-            is_taken[start:end] = True
-        added = [span for span in model_spans(model, line) if not is_taken[span[1] : span[2]].any()]
-        shift = line_starts[number] - line_starts[first_lines[owner]]
-        for found, spans in ((all_strict, strict), (all_spans, strict + added)):
-            found[owner] += sorted(((kind, shift + a, shift + b) for kind, a, b in spans), key=lambda span: span[1])
+    for found, spans in ((all_strict, strict), (all_spans, strict + added)):
+        for kind, start, end in sorted(spans, key=lambda span: span[1]):
+            owner = bisect_right(text_starts, start) - 1
+            found[owner].append((kind, start - text_starts[owner], end - text_starts[owner]))
     return all_strict, all_spans
 
 
@@ -126,7 +122,8 @@ def find_personal_data(documents: DataFrame, model: SemiCrf | None = None) -> Da
     Spans are ordered by start, and an end is exclusive. The model's spans stay only where they overlap no strict one.
     No span crosses a line feed. A null or empty text has no spans.
     """
-    return arrays.annotate(documents, partial(_find, model or default_model()), f"strict_spans {SPANS}, spans {SPANS}")
+    find = partial(_find, model or default_model(), {})
+    return arrays.annotate(documents, find, f"strict_spans {SPANS}, spans {SPANS}")
 
 
 def _masked(text: str, spans: list[Span]) -> str:
@@ -140,7 +137,7 @@ def _masked(text: str, spans: list[Span]) -> str:
 
 def redact(documents: DataFrame, model: SemiCrf | None = None) -> DataFrame:
     """Replace each span in ``text`` by its kind, as in ``<email>``. Overlapping spans become one, and null empty."""
-    find = partial(_find, model or default_model())
+    find = partial(_find, model or default_model(), {})
 
     def mask(texts: pa.Array) -> tuple[list[str]]:
         return (list(map(_masked, texts.to_pylist(), find(texts)[1])),)

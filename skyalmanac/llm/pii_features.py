@@ -1,15 +1,17 @@
 """Tokens, and the whole-span features by which candidate segments are judged to be personal data."""
 
 import re
+import struct
 from collections.abc import Iterator
 from functools import reduce
 from itertools import groupby
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 
-from skyalmanac.llm.arrays import offsets_of, scramble
-from skyalmanac.llm.semi_crf import FEATURE_BITS
+from skyalmanac.llm.arrays import binaries, offsets_of, ranges, scramble
+from skyalmanac.llm.semi_crf import FEATURE_BITS, SemiCrf
 
 MAX_ENTITY_TOKENS = 16
 
@@ -37,14 +39,21 @@ _WORD_CLASSES = {
     }.items()
     for word in words
 }
-_TOKEN = re.compile(r"[^\W_]+|\S")
 _DIGIT = re.compile("[0-9]")
 _HEX = re.compile("[0-9a-f]+")
 _MAILBOX = re.compile(r"<[\w.%+-]+@")
 # What a digit adds to a Luhn sum in every second place.
 _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 _TOKENS_PER_BLOCK = 256
-_MARGIN = MAX_ENTITY_TOKENS + 2
+_TOKENS_PER_SCREENING = 1 << 16
+_MOST_KNOWN_TOKENS = 1 << 18
+_LONGEST_KNOWN_TOKEN = 32
+# Features look this many tokens beyond a segment.
+_CONTEXT = 2
+_MARGIN = MAX_ENTITY_TOKENS + _CONTEXT
+_FEATURES = 19
+_ATTRIBUTES = "9q"
+_PLACE_FACTORS = scramble(np.arange(1, MAX_ENTITY_TOKENS + 1)).view(np.int64)
 
 
 def luhn_sum(digits: list[int]) -> int:
@@ -72,74 +81,224 @@ def _combine(*values: np.ndarray) -> np.ndarray:
     return reduce(lambda mixed, value: mixed * 1_000_000_007 + value, values)
 
 
+def _attributes(token: str) -> bytes:
+    """A token's word, the seven values that make up its *form*, and whether it counts as a word."""
+    digits = list(map(int, _DIGIT.findall(token)))
+    is_large = len(digits) == len(token) and (len(token) > 3 or int(token) > 255)
+    is_word = token.isalnum() and not (len(token) <= 4 and _HEX.fullmatch(token)) and not token.isdigit()
+    marks = (token in ("@", "at")) + 32 * (token in (".", "dot")) + 32**2 * (token == ":")
+    marks += 32**3 * ((token in "([") - (token in ")]"))
+    names = (crc32(name.encode()) for name in _describe(token))
+    luhn_sums = (luhn_sum(digits), luhn_sum([*digits, 0])) if digits else (0, 0)
+    return struct.pack(_ATTRIBUTES, *names, len(digits), *luhn_sums, is_large, marks, is_word)
+
+
+def _numbered(values: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each value, the same for equal ones, and one place of each number."""
+    encoded = (pa.array(values) if isinstance(values, np.ndarray) else values).dictionary_encode()
+    numbers, places = encoded.indices.to_numpy().astype(np.intp), np.empty(len(encoded.dictionary), np.intp)
+    places[numbers] = np.arange(len(numbers))
+    return numbers, places
+
+
+def _row(number: int | np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where the table of weights has these values of a feature: the top bits of SplitMix64, computed in place."""
+    rows = (keys * _FEATURES + number).view(np.uint64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        rows ^= rows >> np.uint64(shift)
+        rows *= np.uint64(factor)
+    rows >>= np.uint64(64 - FEATURE_BITS)
+    return rows.view(np.int64)
+
+
+def _best_entity(scores: np.ndarray) -> np.ndarray:
+    """Each row's highest score, that of the outside label apart."""
+    return reduce(np.maximum, scores.T[1:])
+
+
+class _Window:
+    """Tokens side by side, and the features of segments from ``start`` to ``end`` inclusive, by their number."""
+
+    def __init__(self, attributes: np.ndarray, spaced: np.ndarray, cue: np.ndarray, opens_mailbox: np.ndarray):
+        self.word, fine, self.coarse, digits, luhn_even, luhn_odd, is_large, marks, self.is_word = attributes
+        self.spaced, self.cue, self.opens_mailbox = spaced.astype(np.int64), cue, opens_mailbox
+        self.shapes = 2 * np.stack([fine, self.coarse]) + spaced
+        self._odd_so_far = np.cumsum(digits) & 1
+        luhn = [np.where(self._odd_so_far == parity, luhn_even, luhn_odd) for parity in (0, 1)]
+        self._sums = list(map(offsets_of, (spaced, digits, self.is_word, is_large, marks, *luhn)))
+
+    def of_form(self, start: np.ndarray, end: np.ndarray, pattern: np.ndarray, outline: np.ndarray) -> dict:
+        """Those fixed by the forms of a segment's tokens and by whether a mailbox follows, whatever the words are."""
+        spaces, digit_count, words, large, marks, *luhn = (sums[1:][end] - sums[start] for sums in self._sums)
+        passes_luhn = np.where(self._odd_so_far[end], luhn[1], luhn[0]) % 10 == 0
+        spaces, has_words = spaces - self.spaced[start], words > 0
+        return {
+            0: pattern,
+            1: outline,
+            2: _combine(outline, large > 0),
+            5: _combine(outline, self.opens_mailbox[end + 1]),
+            7: _combine(digit_count, has_words, self.coarse[start], self.coarse[end]),
+            8: _combine(digit_count // 7, passes_luhn, has_words, end - start),
+            9: _combine(pattern, passes_luhn),
+            10: _combine(marks, np.minimum(spaces, 1), has_words),
+            11: _combine(marks, spaces),
+        }
+
+    def of_start(self, start: np.ndarray, is_long: np.ndarray | bool) -> dict:
+        return {
+            12: _combine(self.word[start], is_long),
+            14: _combine(self.word[start - 2], self.word[start - 1]),
+            16: _combine(self.coarse[start - 1], self.spaced[start], self.coarse[start]),
+        }
+
+    def of_end(self, end: np.ndarray, is_long: np.ndarray | bool) -> dict:
+        return {
+            13: _combine(self.word[end], self.coarse[end - 1] * is_long),
+            17: _combine(self.coarse[end], self.spaced[end + 1], self.coarse[end + 1]),
+        }
+
+    def of_both_ends(self, start: np.ndarray, end: np.ndarray) -> dict:
+        coarse, spaced, before = self.coarse, self.spaced, start - 1
+        return {
+            6: _combine(coarse[before], coarse[start], coarse[end], self.opens_mailbox[end + 1]),
+            15: _combine(self.cue[before], coarse[start], coarse[end]),
+            18: _combine(spaced[start] * 2 | spaced[before], spaced[end + 1] * 2 | spaced[end + 2]),
+        }
+
+    def ending(self, end: np.ndarray) -> np.ndarray:
+        """All that :meth:`of_both_ends` sees of an end, as one number."""
+        return 8 * self.coarse[end] + 4 * self.opens_mailbox[end + 1] + 2 * self.spaced[end + 1] + self.spaced[end + 2]
+
+    def of_cue(self, start: np.ndarray, outline: np.ndarray) -> dict:
+        return {3: _combine(outline, self.cue[start - 1])}
+
+    def of_first_word(self, start: np.ndarray, outline: np.ndarray) -> dict:
+        return {4: _combine(outline, self.word[start])}
+
+    def features(self, start: np.ndarray, end: np.ndarray, pattern: np.ndarray, outline: np.ndarray) -> np.ndarray:
+        """The rows of all features, along a further axis."""
+        found = self.of_start(start, end > start) | self.of_end(end, end > start) | self.of_both_ends(start, end)
+        found |= self.of_cue(start, outline) | self.of_first_word(start, outline)
+        found |= self.of_form(start, end, pattern, outline)
+        keys = np.stack(np.broadcast_arrays(*(found[number] for number in range(_FEATURES))), axis=-1)
+        return _row(np.arange(_FEATURES), keys)
+
+
 class Tokens:
-    """The runs of letters and digits in a text, and its other characters apart from white space, one by one."""
-
-    def __init__(self, text: str):
-        self._text = text
-        self.starts, self.ends = np.fromiter((found.span() for found in _TOKEN.finditer(text)), (np.int64, 2)).T
-
-    def feature_blocks(self) -> Iterator[np.ndarray]:
-        """The features of all candidate segments, for a bounded number of end tokens at a time."""
-        for first in range(0, len(self.starts), _TOKENS_PER_BLOCK):
-            yield self._features(first, min(first + _TOKENS_PER_BLOCK, len(self.starts)))
-
-    def _attributes(self, place: int) -> tuple[int, ...]:
-        if not 0 <= place < len(self.starts):
-            return 0, 0, 0, 1, 0, 0, 0, 0, 0, 0, 0
-        token = self._text[self.starts[place] : self.ends[place]]
-        spaced = place == 0 or self.starts[place] > self.ends[place - 1]
-        digits = list(map(int, _DIGIT.findall(token)))
-        is_large = len(digits) == len(token) and (len(token) > 3 or int(token) > 255)
-        is_word = token.isalnum() and not (len(token) <= 4 and _HEX.fullmatch(token)) and not token.isdigit()
-        marks = (token in ("@", "at")) + 32 * (token in (".", "dot")) + 32**2 * (token == ":")
-        marks += 32**3 * ((token in "([") - (token in ")]"))
-        names = (crc32(name.encode()) for name in _describe(token))
-        luhn_sums = luhn_sum(digits), luhn_sum([*digits, 0])
-        opens_mailbox = token == "<" and bool(_MAILBOX.match(self._text, self.starts[place]))
-        return *names, spaced, len(digits), *luhn_sums, is_large, is_word, marks, opens_mailbox
-
-    def _features(self, first: int, stop: int) -> np.ndarray:
-        table = np.array([self._attributes(place) for place in range(first - _MARGIN, stop + 2)], np.int64).T
-        word, fine, coarse, spaced, digits, luhn_even, luhn_odd, is_large, is_word, marks, opens_mailbox = table
-        end = np.arange(stop - first)[:, None] + _MARGIN
-        start = end - np.arange(MAX_ENTITY_TOKENS)
-
-        def total(values: np.ndarray) -> np.ndarray:
-            sums = offsets_of(values)
-            return sums[end + 1] - sums[start]
-
-        def pattern(shapes: np.ndarray) -> np.ndarray:
-            places = scramble(np.arange(1, MAX_ENTITY_TOKENS + 1)).view(np.int64)
-            return np.cumsum((2 * shapes + spaced)[start] * places, axis=1) - spaced[start] * places
-
-        odd_so_far = np.cumsum(digits) % 2
-        luhn = [total(np.where(odd_so_far == parity, luhn_even, luhn_odd)) for parity in (0, 1)]
-        passes_luhn = np.where(odd_so_far[end], luhn[1], luhn[0]) % 10 == 0
-        outline, spaces = pattern(coarse), total(spaced) - spaced[start]
-        digit_count, has_words = total(digits), total(is_word) > 0
-        cue = word[np.maximum.accumulate(np.arange(len(word)) * is_word)][start - 1]
-        before_mailbox = opens_mailbox[end + 1]
-        features = [
-            pattern(fine),
-            outline,
-            _combine(outline, total(is_large) > 0),
-            _combine(outline, cue),
-            _combine(outline, word[start]),
-            _combine(outline, before_mailbox),
-            _combine(coarse[start - 1], coarse[start], coarse[end], before_mailbox),
-            _combine(digit_count, has_words, coarse[start], coarse[end]),
-            _combine(digit_count // 7, passes_luhn, has_words, end - start),
-            _combine(pattern(fine), passes_luhn),
-            _combine(total(marks), np.minimum(spaces, 1), has_words),
-            _combine(total(marks), spaces),
-            _combine(word[start], end > start),
-            _combine(word[end], coarse[end - 1] * (end > start)),
-            _combine(word[start - 2], word[start - 1]),
-            _combine(cue, coarse[start], coarse[end]),
-            _combine(coarse[start - 1], spaced[start], coarse[start]),
-            _combine(coarse[end], spaced[end + 1], coarse[end + 1]),
-            _combine(spaced[start] * 2 | spaced[start - 1], spaced[end + 1] * 2 | spaced[end + 2]),
-        ]
-        keys = np.stack(np.broadcast_arrays(*features), axis=2) * len(features) + np.arange(len(features))
-        return (scramble(keys) >> np.uint64(64 - FEATURE_BITS)).astype(np.intp)
+    """The runs of letters and digits in a text, and its other characters apart from white space, one by one.
+
+    Blank slots lie between the lines, so no feature sees another line. ``known`` keeps the attributes of tokens from
+    one text to the next.
+    """
+
+    def __init__(self, text: str, known: dict[str, bytes] | None = None):
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        alphabet = np.arange(codes.max(initial=0) + 1, dtype=np.uint32).view("U1")
+        is_alnum, is_visible = np.char.isalnum(alphabet).take(codes), ~np.char.isspace(alphabet).take(codes)
+        goes_on = np.zeros(len(codes) + 1, bool)
+        goes_on[1:-1] = is_alnum[1:] & is_alnum[:-1]
+        self.starts = np.flatnonzero(is_visible & ~goes_on[:-1])
+        self.ends = np.flatnonzero(is_visible & ~goes_on[1:]) + 1
+
+        numbers, places = _numbered(binaries(codes[is_visible], offsets_of(self.ends - self.starts)))
+        distinct = [text[start:end] for start, end in zip(self.starts[places].tolist(), self.ends[places].tolist())]
+        known = {} if known is None else known
+        packed = [known.get(token) or known.setdefault(token, _attributes(token)) for token in distinct]
+        if len(known) > _MOST_KNOWN_TOKENS:
+            known.clear()
+        for number in np.flatnonzero(self.ends[places] - self.starts[places] > _LONGEST_KNOWN_TOKEN):
+            known.pop(distinct[number], None)
+        blank = bytes(struct.calcsize(_ATTRIBUTES))
+        table = np.frombuffer(b"".join([blank, *packed]), np.int64).reshape(len(packed) + 1, -1)
+        self._forms, _ = _numbered(binaries(table[:, 1:-1].ravel(), np.arange(len(table) + 1) * (table.shape[1] - 2)))
+        self._table = table.T.copy()
+
+        opens_line = np.zeros(len(numbers) + 1, bool)
+        opens_line[np.searchsorted(self.starts, np.flatnonzero(codes == ord("\n")))] = opens_line[[0, -1]] = True
+        self.ends_line = opens_line[1:]
+        self._slots = _MARGIN + np.arange(len(numbers)) + _CONTEXT * np.cumsum(opens_line[:-1])
+        size = self._slots.max(initial=0) + 1 + _CONTEXT
+        self._numbers = np.zeros(size, np.intp)
+        self._spaced, self._opens_mailbox = np.ones(size, bool), np.zeros(size, bool)
+        self._numbers[self._slots] = numbers + 1
+        self._spaced[self._slots[1:]] = self.starts[1:] > self.ends[:-1]
+        mailboxes = np.fromiter((found.start() for found in _MAILBOX.finditer(text)), np.int64)
+        self._opens_mailbox[self._slots[np.searchsorted(self.starts, mailboxes)]] = True
+        word, *_, is_word = self._table
+        is_cue = (is_word > 0)[self._numbers] | (self._numbers == 0)
+        self._cues = word[self._numbers[np.maximum.accumulate(np.arange(size) * is_cue)]]
+
+    def _window(self, slots: np.ndarray) -> _Window:
+        attributes = self._table.take(self._numbers[slots], axis=1)
+        return _Window(attributes, self._spaced[slots], self._cues[slots], self._opens_mailbox[slots])
+
+    def feature_blocks(self, chosen: np.ndarray | slice = slice(None)) -> Iterator[np.ndarray]:
+        """The features of all candidate segments that end in the chosen tokens, a bounded number of those at a time."""
+        slots, around = self._slots[chosen], np.arange(-_MARGIN, _CONTEXT + 1)
+        for first in range(0, len(slots), _TOKENS_PER_BLOCK):
+            block = slots[first : first + _TOKENS_PER_BLOCK, None]
+            window = self._window((block + around).ravel())
+            end = np.arange(len(block))[:, None] * len(around) + _MARGIN
+            start = end - np.arange(MAX_ENTITY_TOKENS)
+            sums = np.cumsum(window.shapes[:, start] * _PLACE_FACTORS, axis=2)
+            yield window.features(start, end, *(sums - window.spaced[start] * _PLACE_FACTORS))
+
+    def contested(self, model: SemiCrf) -> np.ndarray:
+        """Whether each token lies in a segment that reaches the model's hurdles. Others are provably in no entity."""
+        is_contested, ceilings = np.zeros(len(self._numbers), bool), _best_entity(model.weights)
+        for first in range(_MARGIN, len(is_contested) - _CONTEXT, _TOKENS_PER_SCREENING):
+            slots = np.arange(first - _MARGIN, min(first + _TOKENS_PER_SCREENING + _CONTEXT, len(is_contested)))
+            for starts, length in self._contenders(slots, model, ceilings):
+                is_contested[ranges(slots[starts], np.full(len(starts), length))] = True
+        return is_contested[self._slots]
+
+    def _contenders(self, slots: np.ndarray, model: SemiCrf, ceilings: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+        """For each length, the starts of the segments that reach a hurdle.
+
+        Segments of one form share half their features, which are weighed once. Each other feature counts with its
+        ceiling, its highest weight for any entity. Only segments whose score, so bounded, suffices are scored exactly.
+        """
+
+        def at_most(features: dict) -> np.ndarray:
+            return reduce(np.add, (ceilings.take(_row(*feature)) for feature in features.items()))
+
+        window, is_token = self._window(slots), self._numbers[slots] > 0
+        token_forms, is_word = 4 * self._forms[self._numbers[slots]] + 2 * window.spaced, window.is_word > 0
+        every, ends = np.arange(len(slots)), np.arange(_MARGIN, len(slots) - _CONTEXT)
+
+        # A frequent ending is paired with all starts once, the others with one start for each length.
+        endings, samples = _numbered(window.ending(ends))
+        is_frequent = np.bincount(endings) * MAX_ENTITY_TOKENS > len(ends)
+        paired = [at_most(window.of_both_ends(every, end)) for end in ends[samples[is_frequent], None]]
+        paired = np.concatenate([np.zeros(len(slots), np.float32), *paired])
+        pairings = (np.cumsum(is_frequent) * is_frequent)[endings] * len(slots) + ends
+        rare = np.flatnonzero(~is_frequent[endings])
+
+        forms, samples = _numbered(window.opens_mailbox[ends + 1])
+        sums, base, top = np.zeros((2, len(samples)), np.int64), token_forms.max() + 2, ceilings.max()
+        in_line, has_words = np.ones(len(ends), bool), np.zeros(len(ends), bool)
+        for back, hurdles in enumerate(model.hurdles(MAX_ENTITY_TOKENS).astype(np.float32)):
+            starts, factor = slice(_MARGIN - back, len(slots) - _CONTEXT - back), _PLACE_FACTORS[back]
+            in_line &= is_token[starts]
+            has_words |= is_word[starts]
+            shorter, (forms, samples) = forms, _numbered(forms * base + token_forms[starts] + has_words)
+            end = ends[samples]
+            sums = sums.take(shorter[samples], axis=1) + window.shapes.take(end - back, axis=1) * factor
+            pattern, outline = sums - window.spaced[end - back] * factor
+            leads = np.tile(-hurdles, (len(samples), 1))
+            for feature in window.of_form(end - back, end, pattern, outline).items():
+                leads += model.weights.take(_row(*feature), axis=0)
+
+            if back < 2:
+                at_start, at_end = at_most(window.of_start(every, back > 0)), at_most(window.of_end(ends, back > 0))
+            bounds = _best_entity(leads).take(forms) + at_start[starts] + at_end + paired.take(pairings - back)
+            bounds[rare] += at_most(window.of_both_ends(rare + starts.start, rare + _MARGIN))
+            left = np.flatnonzero(in_line & (bounds >= -2 * top))
+            bounds = bounds[left] + at_most(window.of_cue(left + starts.start, outline[forms[left]]))
+            hopeful = np.flatnonzero(bounds >= -top)
+            left = left[hopeful]
+            left = left[bounds[hopeful] + at_most(window.of_first_word(left + starts.start, outline[forms[left]])) >= 0]
+            if len(left):
+                rows = window.features(left + starts.start, left + _MARGIN, pattern[forms[left]], outline[forms[left]])
+                exact = model.weights.take(rows.T, axis=0).sum(axis=0) - hurdles
+                yield left[_best_entity(exact) >= 0] + starts.start, back + 1

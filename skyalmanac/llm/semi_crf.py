@@ -7,7 +7,8 @@ segments have a bounded length, so dynamic programming chooses boundaries and la
 Features come as an array (end token, length - 1, feature) of rows in the table of weights.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 
@@ -17,6 +18,8 @@ FEATURE_BITS = 18
 _IMPOSSIBLE = -1e9
 _NEGLIGIBLE = 1e-3
 _RATE = 0.3
+# Far more than sums of the same weights in another order can differ by.
+_ROUNDING = 1e-2
 
 
 def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
@@ -36,27 +39,41 @@ class SemiCrf:
         scores[:, 0, 0], scores[:, 1:, 0] = 0, _IMPOSSIBLE
         return scores
 
+    def hurdles(self, longest: int) -> np.ndarray:
+        """The score that an entity needs to be in a best division, as (length - 1, label).
+
+        Below it, putting the entity's tokens outside scores more, whatever label comes before it and after it, if any.
+        """
+        moves = self.transitions
+        entering, leaving = (moves - moves[:, :1]).max(axis=0), (moves - moves[0]).max(axis=1, initial=0)
+        return np.arange(longest)[:, None] * moves[0, 0] - entering - leaving - _ROUNDING
+
+    def token_scores(self, blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+        """The scores of blocks of features, one end token after the other."""
+        return chain.from_iterable(map(self.scores, blocks))
+
     def decode(self, blocks: Iterable[np.ndarray]) -> list[Segment]:
         """The entities of the best division of a sequence whose features come in consecutive blocks of end tokens."""
-        entering, lengths, previous_labels = None, [], []
-        for scores in map(self.scores, blocks):
+        return self.divide(self.token_scores(blocks))
+
+    def divide(self, token_scores: Iterable[np.ndarray], outside_follows: bool = False) -> list[Segment]:
+        """The entities of the best division of tokens that begin a sequence or follow a token that is outside."""
+        entering, choices = None, bytearray()
+        for candidates in token_scores:
             if entering is None:
-                entering = np.full(scores.shape[1:], _IMPOSSIBLE)
+                entering = np.full(candidates.shape, _IMPOSSIBLE)
                 entering[0] = self.transitions[0]
-            length, previous = np.empty((2, len(scores), len(self.transitions)), np.uint8)
-            for end, candidates in enumerate(scores):
-                options = entering + candidates
-                length[end], best = options.argmax(axis=0) + 1, options.max(axis=0)
-                onward = best[:, None] + self.transitions
-                entering[1:] = entering[:-1]
-                previous[end], entering[0] = onward.argmax(axis=0), onward.max(axis=0)
-            lengths.append(length)
-            previous_labels.append(previous)
-        if not lengths:
+            options = entering + candidates
+            best = options.max(axis=0)
+            onward = best[:, None] + self.transitions
+            entering[1:] = entering[:-1]
+            entering[0] = onward.max(axis=0)
+            choices += np.array([options.argmax(axis=0) + 1, onward.argmax(axis=0)], np.uint8).tobytes()
+        if not choices:
             return []
 
-        length, previous = np.concatenate(lengths), np.concatenate(previous_labels)
-        stop, label, entities = len(length), int(best.argmax()), []
+        length, previous = np.frombuffer(choices, np.uint8).reshape(-1, 2, len(best)).swapaxes(0, 1)
+        stop, label, entities = len(length), int((onward[:, 0] if outside_follows else best).argmax()), []
         while stop:
             start = stop - int(length[stop - 1, label])
             if label:

@@ -10,8 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skyalmanac.llm import pii, queries
-from skyalmanac.llm.pii_examples import made_up_examples
+from skyalmanac.llm import pii, pii_features, queries
+from skyalmanac.llm.pii_examples import KINDS, made_up_examples
+from skyalmanac.llm.pii_features import Tokens
 from skyalmanac.llm.semi_crf import SemiCrf
 from tests.helpers import rows
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, documents, sample_texts
@@ -92,6 +93,41 @@ def test_redaction(spark):
     assert sorted(found) == list(enumerate(masked.values()))
 
 
+def test_names_are_found_without_a_listed_word_nearby(spark):
+    # The name is made up for the test.
+    forms = ["Best regards, {}", "Yours sincerely, {}", "author: {}", "page 7 of it is as it was and so on, author: {}"]
+    forms += ["first line\n\nBest regards, {}\nlast line"]
+    corpus = documents(spark, [(doc_id, form.format("Oolan Brisk")) for doc_id, form in enumerate(forms)])
+    assert sorted(rows(pii.redact(corpus), "doc_id", "text")) == list(enumerate(f.format("<name>") for f in forms))
+
+
+def decoded_in_full(model, lines):
+    shift = 0
+    for line in lines:
+        tokens = Tokens(line)
+        for start, stop, label in model.decode(tokens.feature_blocks()):
+            yield KINDS[label - 1], shift + tokens.starts[start], shift + tokens.ends[stop - 1]
+        shift += len(line) + 1
+
+
+@pytest.mark.parametrize("noise", [0, 0.2, 0.6])
+def test_the_bounds_lose_nothing_against_decoding_every_line_in_full(noise, monkeypatch):
+    monkeypatch.setattr(pii_features, "_TOKENS_PER_SCREENING", 500)
+    source, trained, model = np.random.default_rng(0), pii.default_model(), SemiCrf(len(KINDS) + 1)
+    model.weights[:] = source.normal(trained.weights, noise)
+    model.transitions[:] = source.normal(trained.transitions, noise)
+    lines = [text for text, _ in made_up_examples(200, seed=2)]
+    lines += ["", " ".join(lines[:60]), " \t", "x"]
+    assert list(pii.model_spans(model, "\n".join(lines))) == list(decoded_in_full(model, lines))
+
+
+@settings(deadline=None)
+@given(st.text())
+def test_tokens_are_runs_of_letters_and_digits_or_single_marks(text):
+    tokens = Tokens(text)
+    assert list(zip(tokens.starts, tokens.ends)) == [found.span() for found in re.finditer(r"[^\W_]+|\S", text)]
+
+
 def test_odd_rows(spark):
     long = ODD_TEXTS[-1].replace("\n", " ") + " "
     corpus = [*ODD_ROWS, (50, long + "192.0.2.7"), (51, "x" * 200_000 + "@ " + "9" * 50_000 + ".1.1.1")]
