@@ -80,10 +80,13 @@ class LicenseScanner:
 
     def _matches(self, words: np.ndarray, template: _Template) -> Iterator[_Match]:
         size = len(template.words)
-        step, known_before = -(-size // 2), arrays.offsets_of(np.isin(words, template.distinct))
-        starts = np.arange(0, len(words), step)
-        known = known_before[np.minimum(starts + 2 * size, len(words))] - known_before[starts]
-        stretches = [(start, start + 2 * size) for start in starts[known >= template.needed].tolist()]
+        known_before = arrays.offsets_of(np.isin(words, template.distinct))
+        # Stretches slide word by word, cut off at the text's ends. One is new when a known word enters or leaves.
+        padded = np.pad(known_before, 2 * size, "edge")
+        passed, reached = padded[: -2 * size], padded[2 * size :]
+        is_new = np.diff(passed + reached, prepend=0) > 0
+        stops = np.flatnonzero(is_new & (reached - passed >= template.needed))
+        stretches = [(max(stop - 2 * size, 0), stop) for stop in stops.tolist()]
         while stretches:
             start, stop = stretches.pop()
             if not template.could_match(np.bincount(words[start:stop], minlength=self._size)):

@@ -54,6 +54,14 @@ def test_edited_notices_are_found_and_shuffled_ones_are_not():
     assert notices(" ".join(sorted(words))) == notices("Released under the Frob License") == []
 
 
+@pytest.mark.parametrize("before", range(12))
+@pytest.mark.parametrize("after", [0, 12])
+def test_a_notice_spread_over_twice_its_length_is_found_at_every_offset(before, after):
+    # The edited notice and the filler are made up for the test.
+    notice = "Licensed under the terms and conditions of the MIT License"
+    assert notices("word " * before + notice + " word" * after) == [("MIT", 1, notice)]
+
+
 @pytest.mark.parametrize(
     ("name", "text"),
     [
