@@ -153,10 +153,34 @@ def _all_links(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _linked_rows(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each set of a tile, how many rows its links there lead to. Labels hold ``set_id`` and ``copies``."""
+    """For each linked set of a tile, how many rows its links there lead to, and the lowest set that they connect it to.
+
+    Labels hold ``set_id`` and ``copies``.
+    """
     for left, right, is_link in _compared(percent, batches):
-        for own, other, links in ((left, right, is_link), (right, left, is_link.T)):
-            yield pa.record_batch({"set_id": own.field("set_id"), "n_links": links @ other.field("copies").to_numpy()})
+        rows, columns = np.nonzero(is_link)
+        if not len(rows):
+            continue
+        ids, copies = (field.to_numpy() for field in pa.concat_arrays([left, right]).flatten())
+        counts = np.concatenate([is_link @ copies[len(left) :], copies[: len(left)] @ is_link])
+        distinct, nodes = np.unique(ids, return_inverse=True)
+        roots = distinct[lowest_reachable(nodes[rows], nodes[len(left) + columns], len(distinct))][nodes]
+        yield pa.record_batch({"set_id": ids, "n_links": counts, "root": roots}).filter(counts > 0)
+
+
+def _tile_links(documents: DataFrame, rows: DataFrame, width: int, percent: int, block_tokens: int) -> DataFrame:
+    """Verify every candidate pair. Returns ``set_id``, ``n_links`` and ``root`` for each tile and its linked sets."""
+    sets = _signed_sets(documents, rows, width, percent)
+    copies = rows.groupBy("set_id").agg(F.count("*").alias("copies"))
+    labels = copies.select("set_id", F.struct("set_id", "copies").alias("label"), F.lit(True).alias("apart"))
+    tiles = _tiles(_members(sets).join(labels, "set_id"), sets, block_tokens)
+    return tiles.mapInArrow(partial(_linked_rows, percent), "set_id long, n_links long, root long")
+
+
+def _link_totals(rows: DataFrame, tile_links: DataFrame) -> DataFrame:
+    """The ``n_links`` of a row of each ``set_id``: those to other sets, and those to its own copies."""
+    to_copies = rows.groupBy("set_id").agg(F.count("*") - 1)
+    return tile_links.drop("root").union(to_copies).groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
 
 
 def _labels(sets: DataFrame, percent: int, block_tokens: int) -> DataFrame:
@@ -245,17 +269,29 @@ def link_counts(
     is compared block against block, which :func:`near_duplicate_groups` can mostly spare itself.
     """
     rows = _census(documents, width, percent)
-    sets = _signed_sets(documents, rows, width, percent)
-    copies = rows.groupBy("set_id").agg(F.count("*").alias("copies"))
-    labels = copies.select("set_id", F.struct("set_id", "copies").alias("label"), F.lit(True).alias("apart"))
-    tiles = _tiles(_members(sets).join(labels, "set_id"), sets, block_tokens)
-    to_others = tiles.mapInArrow(partial(_linked_rows, percent), "set_id long, n_links long")
-    to_copies = copies.select("set_id", F.col("copies") - 1)
-    totals = to_others.union(to_copies).groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
+    totals = _link_totals(rows, _tile_links(documents, rows, width, percent, block_tokens))
     counted = join_salted(rows, totals, "set_id", _precedence(), "left")
     return counted.select("doc_id", "n_links").fillna({"n_links": 0})
 
 
+def groups_with_link_counts(
+    documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT, block_tokens: int = BLOCK_TOKENS
+) -> DataFrame:
+    """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, from one pass over the whole join.
+
+    The groups are those of :func:`near_duplicate_groups`, and the counts those of :func:`link_counts`.
+    """
+    rows = _census(documents, width, percent)
+    links = stored(_tile_links(documents, rows, width, percent, block_tokens))
+    labels = connected_components(links.select("set_id", "root").toDF("a", "b")).toDF("set_id", "label")
+    sets = rows.groupBy("set_id").agg(F.min("doc_id").alias("first")).join(_link_totals(rows, links), "set_id")
+    sets = stored(sets.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id")))
+    leaders = join_salted(sets, sets.groupBy("label").agg(F.min("first").alias("leader")), "label", salt="set_id")
+    led = join_salted(rows, leaders.select("set_id", "leader", "n_links"), "set_id", _precedence(), "left")
+    component_id = F.coalesce("leader", "doc_id").alias("component_id")
+    return led.select("doc_id", F.col("size").alias("n_shingles"), component_id, "n_links").fillna({"n_links": 0})
+
+
 def drop_near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """One row of each of the :func:`near_duplicate_groups`, that with the smallest id, with all its columns."""
     return keep_once(documents, near_duplicate_groups(documents, width, percent).where("kept"))

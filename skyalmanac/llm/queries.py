@@ -80,9 +80,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's group under a Jaccard similarity of 0.75 between sets of five-word shingles."""
-    groups = near_dedup.near_duplicate_groups(read_corpus(spark, sf_dir))
-    return groups.select("doc_id", "n_shingles", "component_id")
+    """Each document's group and number of links under a Jaccard similarity of 0.75 between five-word shingle sets."""
+    return near_dedup.groups_with_link_counts(read_corpus(spark, sf_dir))
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

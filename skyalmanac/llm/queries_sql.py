@@ -28,6 +28,9 @@ WITH RECURSIVE words AS (
     SELECT doc_id, doc_id AS other FROM documents
     UNION
     SELECT doc_id, b FROM reachable JOIN links ON a = other
+), counts AS (
+    SELECT a AS doc_id, count(*) AS others FROM links WHERE a <> b GROUP BY a
 )
-SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reachable USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, min(other) AS component_id, coalesce(others, 0) AS n_links
+FROM sizes JOIN reachable USING (doc_id) LEFT JOIN counts USING (doc_id) GROUP BY ALL
 """

@@ -9,7 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skyalmanac.llm import prefixes, queries, queries_sql, shingles
-from skyalmanac.llm.near_dedup import drop_near_duplicates, link_counts, near_duplicate_groups, similar_sets
+from skyalmanac.llm.near_dedup import (
+    drop_near_duplicates,
+    groups_with_link_counts,
+    link_counts,
+    near_duplicate_groups,
+    similar_sets,
+)
 from tests.helpers import assert_matches_sql, rows
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, documents, prose
 
@@ -94,6 +100,15 @@ def test_links_are_counted_for_every_row(spark):
     assert Counter(rows(counted)) == Counter((doc_id, count) for (doc_id, _), count in zip(corpus, expected))
 
 
+def test_groups_come_with_all_links_inside_a_family(spark):
+    corpus = [*enumerate(variants(1, 120, 90, 3)), (300, None), (301, ""), (302, "all by itself"), (None, "no id")]
+    corpus += [corpus[0], (None, corpus[1][1])]
+    sets = [shingle_set(text, 5) for _, text in corpus]
+    counts = [sum(is_linked(own, other, 75) for other in sets) - bool(own) for own in sets]
+    found = groups_with_link_counts(documents(spark, corpus), block_tokens=4000)
+    assert Counter(rows(found)) == Counter((*row, count) for row, count in zip(by_brute_force(corpus), counts))
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(3, 80)
     group = [(4, text + " more"), (2, text), (2, text), (None, text)]
