@@ -129,6 +129,8 @@ def _compared(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple
     """For each tile, the labels of its two blocks and a matrix that has each of their links once."""
     for batch in batches:
         for left, right, same in zip(batch["left"], batch["right"], batch["same"].to_pylist()):
+            # The sides are collected apart, each in any order, and half a matrix has every pair only if they agree.
+            right = left if same else right
             (labels, sizes, tokens), (others, other_sizes, other_tokens) = left.values.flatten(), right.values.flatten()
             shared = _intersections(tokens, other_tokens)
             is_link = _is_similar(shared, sizes.to_numpy()[:, None], other_sizes.to_numpy(), percent)

@@ -5,10 +5,12 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from skyalmanac.llm import prefixes, queries, queries_sql, shingles
+from skyalmanac.llm import near_dedup, prefixes, queries, queries_sql, shingles
 from skyalmanac.llm.near_dedup import (
     drop_near_duplicates,
     groups_with_link_counts,
@@ -109,6 +111,19 @@ def test_groups_come_with_all_links_inside_a_family(spark):
     assert Counter(rows(found)) == Counter((*row, count) for row, count in zip(by_brute_force(corpus), counts))
 
 
+@pytest.fixture
+def reordered_blocks(monkeypatch):
+    """Deliver one side of each tile in another order, as a shuffle between executors may."""
+    tiles = near_dedup._tiles
+    monkeypatch.setattr(near_dedup, "_tiles", lambda *args: tiles(*args).withColumn("right", F.reverse("right")))
+
+
+def test_links_do_not_depend_on_the_order_within_a_block(spark, reordered_blocks):
+    corpus = list(enumerate(prose(seed, 60) + ending for seed in range(10) for ending in ("", " more")))
+    found = groups_with_link_counts(documents(spark, corpus))
+    assert Counter(rows(found)) == Counter((*row, 1) for row in by_brute_force(corpus))
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(3, 80)
     group = [(4, text + " more"), (2, text), (2, text), (None, text)]
