@@ -5,12 +5,17 @@ solved in parts, on many tasks: each part reports its best *option* for every fi
 may follow it, and only those summaries meet.
 """
 
+from collections.abc import Callable
 from functools import cache, partial
 from itertools import accumulate, groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from skyalmanac.functions.strings import is_blank
 from skyalmanac.functions.words import plain_words
@@ -25,14 +30,12 @@ _OPTIONS = f"array<struct<following: int, score: bigint, runs: {_RUNS}>>"
 _PASSAGES = "array<struct<first_word: bigint, last_word: bigint, lang: string, hit_count: bigint>>"
 
 
-def _options(languages: int, penalty: int, words: int, hits: list, is_whole: bool) -> list[tuple]:
+def _options(languages: int, penalty: int, masks: list[int], is_whole: bool) -> list[tuple]:
     """The options of a part, in the order in which ties between them are broken.
 
     A *state* says how far each language at a word falls short of the best. There are few, so their steps are cached.
     """
-    every, masks = range(languages), [0] * words
-    for place, mask in hits:
-        masks[place] = mask
+    every = range(languages)
 
     @cache
     def step_back(state: tuple, mask: int) -> tuple[tuple, int]:
@@ -62,21 +65,28 @@ def _options(languages: int, penalty: int, words: int, hits: list, is_whole: boo
     return [(following, score, runs(path)) for path, following, score in sorted(found, key=itemgetter(0))]
 
 
-def _best_passages(names: list[str], parts: list) -> list[tuple]:
+def _part_options(languages: int, penalty: int, part: pa.StructScalar) -> list[tuple]:
+    hits, masks = part["hits"].values, np.zeros(part["words"].as_py(), np.int64)
+    masks[hits.field("place").to_numpy()] = hits.field("mask").to_numpy()
+    return _options(languages, penalty, masks.tolist(), not part["part"].is_valid)
+
+
+def _best_passages(names: list[str], parts: pa.ListScalar) -> list[tuple]:
     """Chain the options of a text's parts, from the last to the first, and join the runs of the best chain."""
     onward = dict.fromkeys([None, *range(len(names))], (0, None))
-    for _, options in sorted(parts, key=itemgetter(0), reverse=True):
+    for part in sorted(parts, key=lambda part: part["part"].as_py(), reverse=True):
         best = {}
-        for following, score, runs in options:
-            total, first = score + onward[following][0], runs[0][1]
+        for following, score, runs in zip(*part["options"].values.flatten()):
+            later_score, later_runs = onward[following.as_py()]
+            total, first = score.as_py() + later_score, runs[0]["lang"].as_py()
             if first not in best or total > best[first][0]:
-                best[first] = total, (runs, onward[following][1])
+                best[first] = total, (runs, later_runs)
         onward = best
 
     passages, done, (_, chain) = [], 0, max(onward.values(), key=itemgetter(0))
     while chain:
         runs, chain = chain
-        for words, lang, hits in runs:
+        for words, lang, hits in map(dict.values, runs.as_py()):
             first_word, done = done + 1, done + words
             if passages and passages[-1][2] == names[lang]:
                 first_word, _, _, earlier_hits = passages.pop()
@@ -85,6 +95,17 @@ def _best_passages(names: list[str], parts: list) -> list[tuple]:
     return passages if any(hits for *_, hits in passages) else []
 
 
+def _row_by_row(function: Callable[[pa.Scalar], list], schema: str, source: Column) -> Column:
+    """Apply a function to a column whose batch stays in Arrow, so only one row at a time becomes Python objects."""
+    result = DataType.fromDDL(schema)
+    kind = to_arrow_type(result)
+
+    def apply(values: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([], kind), *(pa.array([function(value)], kind) for value in values)])
+
+    return F.arrow_udf(apply, result)(source)
+
+
 def language_passages(
     documents: DataFrame, lexicon: DataFrame, penalty: int = 5, long_text_bytes: int = LONG_TEXT_BYTES
 ) -> DataFrame:
@@ -107,8 +128,9 @@ def language_passages(
     matched = join_lookup(words, masks, "word", F.struct(_PART), "left")
     hits = F.collect_list(F.when(F.col("mask").isNotNull(), F.struct("place", "mask"))).alias("hits")
 
-    options = F.udf(partial(_options, len(names), penalty), _OPTIONS, useArrow=True)("words", "hits", F.isnull("part"))
+    solve = partial(_part_options, len(names), penalty)
+    options = _row_by_row(solve, _OPTIONS, F.struct("part", "words", "hits")).alias("options")
     solved = matched.groupBy(_PART).agg(hits).select("file_name", F.struct("part", options).alias("solved"))
-    passages = F.udf(partial(_best_passages, names), _PASSAGES, useArrow=True)("parts")
+    passages = _row_by_row(partial(_best_passages, names), _PASSAGES, F.col("parts"))
     files = solved.groupBy("file_name").agg(F.collect_list("solved").alias("parts"))
     return files.select("file_name", F.inline(passages))

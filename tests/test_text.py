@@ -3,9 +3,12 @@
 import random
 import re
 import string
+import tracemalloc
 from collections import Counter
+from functools import partial
 from itertools import groupby, product
 
+import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -118,6 +121,24 @@ def test_passages_follow_the_best_of_all_assignments(spark, long_text_bytes):
     assert sorted(rows(found)) == sorted(expected)
 
 
+def test_a_batch_of_texts_takes_no_more_python_memory_than_one(spark, monkeypatch):
+    monkeypatch.setattr(F, "arrow_udf", lambda function, _: function)
+    part = {"part": None, "words": 3000, "hits": [{"place": at, "mask": 1 << at // 1000} for at in range(3000)]}
+
+    def peak(texts):
+        batch = pa.array([part] * texts)
+        tracemalloc.start()
+        try:
+            solved = passages._row_by_row(partial(passages._part_options, 3, 5), passages._OPTIONS, batch)
+            assert solved.flatten().field("score").to_pylist() == [2990] * texts
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    _, one, many = map(peak, (1, 1, 40))
+    assert many < 2 * one
+
+
 @pytest.fixture
 def long_and_short(spark):
     texts = [("a", "b a c\n" * 40 + "ä z " * 41), ("b", "\n\n\nä z. y y x"), ("empty", ""), ("null", None)]
