@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyalmanac.operators.climate import PRCP, TENTHS, TMAX, TMIN, only, value_of
-from skyalmanac.plans.days import aggregate_per_day
+from skyalmanac.plans.days import aggregate_per_day, daily_series
 
 TEMPERATURES = (TMAX, TMIN, "TAVG")
 AMOUNTS = (PRCP, "SNWD")
@@ -39,7 +39,7 @@ def screen_daily_obs(obs: DataFrame) -> DataFrame:
     its maximum; or else ``ok``. Every test sees all rows, flagged or not.
     """
     value, element = F.col("obs_value"), F.col("element_code")
-    rows = aggregate_per_day(obs, ["station_id", "element_code"], obs_value=("max", value)).repartition("station_id")
+    rows = daily_series(obs, ["station_id", "element_code"], obs_value=("max", value))
     row_no = F.row_number().over(Window.partitionBy("station_id", "element_code").orderBy("obs_date"))
     season = Window.partitionBy("station_id", "element_code", F.month("obs_date"))
     day = Window.partitionBy("station_id", "obs_date")

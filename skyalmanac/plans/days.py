@@ -5,12 +5,16 @@ of the rows that grouping by date would. A *packed month* has ``month_start`` an
 where a day has no value.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyalmanac.plans.parallel import task_count
+
 MAX_DAYS = 31
+# Every window over a series keeps its own sorted copy of a task's rows.
+SERIES_ROWS_PER_TASK = 500_000
 _WEEK = 7
 
 
@@ -19,11 +23,7 @@ def for_each_day(expression: str, days: int = MAX_DAYS) -> Column:
     return F.expr(f"array({', '.join(expression.format(day=day) for day in range(1, days + 1))})")
 
 
-def aggregate_per_day(rows: DataFrame, by: Sequence[str], **aggregates: tuple[str, Column]) -> DataFrame:
-    """Group by ``by`` and ``obs_date``, a week to a shuffled row. Dates on which every aggregate is null are left out.
-
-    Each aggregate is the name of a SQL function, such as ``max``, and the column that it takes.
-    """
+def _pack_weeks(rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, tuple[str, Column]]) -> DataFrame:
     days = rows.select(
         *by,
         "obs_date",
@@ -33,12 +33,33 @@ def aggregate_per_day(rows: DataFrame, by: Sequence[str], **aggregates: tuple[st
     fields = ", ".join(
         f"{function}(if(_day = {{day}}, {name}, null)) AS {name}" for name, (function, _) in aggregates.items()
     )
-    weeks = days.groupBy(*by, F.date_sub("obs_date", F.col("_day") - 1).alias("_week_start")).agg(
+    return days.groupBy(*by, F.date_sub("obs_date", F.col("_day") - 1).alias("_week_start")).agg(
         for_each_day(f"struct({fields})", _WEEK).alias("_days")
     )
+
+
+def _unpack_weeks(weeks: DataFrame, by: Sequence[str], names: list[str]) -> DataFrame:
     unpacked = weeks.select(*by, "_week_start", F.posexplode_outer("_days").alias("_days_before", "_values"))
     obs_date = F.date_add("_week_start", "_days_before").alias("obs_date")
-    return unpacked.select(*by, obs_date, "_values.*").dropna(how="all", subset=list(aggregates))
+    return unpacked.select(*by, obs_date, "_values.*").dropna(how="all", subset=names)
+
+
+def aggregate_per_day(rows: DataFrame, by: Sequence[str], **aggregates: tuple[str, Column]) -> DataFrame:
+    """Group by ``by`` and ``obs_date``, a week to a shuffled row. Dates on which every aggregate is null are left out.
+
+    Each aggregate is the name of a SQL function, such as ``max``, and the column that it takes.
+    """
+    return _unpack_weeks(_pack_weeks(rows, by, aggregates), by, list(aggregates))
+
+
+def daily_series(rows: DataFrame, by: Sequence[str], **aggregates: tuple[str, Column]) -> DataFrame:
+    """Like :func:`aggregate_per_day`, with all days that agree in the first column of ``by`` in one task.
+
+    The number of tasks follows the number of rows. Shuffled bytes would mislead, since series compress manyfold.
+    """
+    count = rows.count()
+    tasks = max(task_count(rows.sparkSession), count // SERIES_ROWS_PER_TASK + 1)
+    return _unpack_weeks(_pack_weeks(rows, by, aggregates).repartition(tasks, by[0]), by, list(aggregates))
 
 
 def pack_months(obs: DataFrame, by: Sequence[str]) -> DataFrame:
