@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyalmanac.operators.climate import PRCP, TENTHS, TMAX, TMIN, only, value_of
-from skyalmanac.plans.days import aggregate_per_day, daily_series
+from skyalmanac.plans.days import daily_series
 
 TEMPERATURES = (TMAX, TMIN, "TAVG")
 AMOUNTS = (PRCP, "SNWD")
@@ -67,7 +67,7 @@ def climate_extremes(obs: DataFrame) -> DataFrame:
     totals may cross New Year; dry spells may not. A figure is null in a year without its element.
     """
     highest = {"tmax": ("max", value_of(TMAX)), "prcp": ("max", value_of(PRCP))}
-    days = aggregate_per_day(only(obs, TMAX, PRCP), ["station_id"], **highest).repartition("station_id")
+    days = daily_series(only(obs, TMAX, PRCP), ["station_id"], **highest)
     day_no, season = F.unix_date("obs_date"), Window.partitionBy("station_id", F.month("obs_date"))
     cooler = F.when(F.col("tmax").isNotNull(), F.rank().over(season.orderBy(F.asc_nulls_last("tmax"))) - 1)
     recent = Window.partitionBy("station_id").orderBy(day_no).rangeBetween(1 - WET_SPELL_DAYS, 0)

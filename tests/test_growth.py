@@ -1,5 +1,7 @@
 """What a task holds of a growing archive of daily observations."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from skyalmanac.operators import extremes
 from skyalmanac.plans import days
 from skyalmanac.queries import climate_sql
 from skyalmanac.sources.tables import read_table
-from tests.helpers import assert_matches_sql, rows
+from tests.helpers import assert_matches_sql, physical_plan, rows
 
 STATIONS, DAYS = 300, 100
 
@@ -31,3 +33,11 @@ def test_screening_takes_more_tasks_for_more_rows(spark, archive, monkeypatch):
     screened = extremes.screen_daily_obs(read_table(spark, archive, "daily_obs"))
     assert max(count for _, count in rows(screened.groupBy(F.spark_partition_id()).count())) < 2500
     assert_matches_sql(screened, archive, climate_sql.SCREEN_DAILY_OBS)
+
+
+def test_extremes_take_more_tasks_for_more_rows(spark, archive, monkeypatch):
+    monkeypatch.setattr(days, "SERIES_ROWS_PER_TASK", 1000, raising=False)
+    report = extremes.climate_extremes(read_table(spark, archive, "daily_obs"))
+    tasks = re.search(r"hashpartitioning\(station_id#\d+, (\d+)\), REPARTITION_BY_NUM", physical_plan(report))
+    assert tasks and int(tasks[1]) >= STATIONS * DAYS / 1000
+    assert_matches_sql(report, archive, climate_sql.CLIMATE_EXTREMES)
