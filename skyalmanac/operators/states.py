@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyalmanac.functions.dates import epoch_second
-from skyalmanac.functions.geo import great_circle_km, grid_cell, is_on_earth, point_in_space
+from skyalmanac.functions.geo import AXES, great_circle_km, grid_cell, is_on_earth, point_in_space
 from skyalmanac.operators.traffic import POSITION_TYPES, sent_at
 from skyalmanac.plans.columns import compute_once
-from skyalmanac.plans.grid import with_cells_around
 from skyalmanac.plans.joins import join_salted
 from skyalmanac.plans.lineage import stored
 from skyalmanac.plans.sessions import session_slots
@@ -18,6 +17,8 @@ from skyalmanac.sources.aircraft import DETAIL_FIELDS
 MESSAGE_TYPES = tuple("12345678")
 AIRBORNE_TYPE = "3"
 _AGES_PER_BLOCK = 12
+_CUBES_PER_CELL = 4
+_POINTS_PER_ROW = 256
 
 
 def _timed(messages: DataFrame, *types: str) -> DataFrame:
@@ -54,13 +55,31 @@ def aircraft_states(messages: DataFrame, max_age_s: int = 1800) -> DataFrame:
     return states.select("file_name", "line_no", "aircraft", "sent_at", "lat", "lon", *details)
 
 
+def _neighbours(presences: DataFrame) -> DataFrame:
+    """Each pair of different aircraft's presences in touching cubes and slots, once, with the points of both."""
+    offers = presences.toDF("one", "one_points")
+    for axis in AXES:
+        reached = (F.floor((F.col("one.cube")[axis] + step) / _CUBES_PER_CELL) for step in (-1, 1))
+        offers = offers.withColumn(axis, F.explode(F.sequence(*reached)))
+    offers = offers.withColumn("slot", F.explode(F.array("one.slot", F.col("one.slot") + 1)))
+    cell = grid_cell(F.col("other.cube"), _CUBES_PER_CELL)
+    homes = presences.toDF("other", "other_points").select("*", "other.slot", *[cell[a].alias(a) for a in AXES])
+
+    one, other = F.col("one.aircraft"), F.col("other.aircraft")
+    is_new_pair = F.when(F.col("one.slot") == F.col("slot"), one < other).otherwise(one != other)
+    cubes_apart = F.greatest(*[F.abs(F.col("one.cube")[axis] - F.col("other.cube")[axis]) for axis in AXES])
+    # Both sides grow with the log, and are far larger in memory than stored, so neither may be broadcast.
+    return offers.join(homes.hint("merge"), ["slot", *AXES]).where((cubes_apart <= 1) & is_new_pair)
+
+
 def aircraft_encounters(
     messages: DataFrame, within_km: float = 18.52, within_s: int = 60, max_pause_s: int = 1800
 ) -> DataFrame:
     """Every occasion on which two airborne aircraft were close in place and time, with their least separations.
 
-    A *presence* is one aircraft in one cube of a grid during one slot of time. Only presences are offered to their
-    neighbourhood, and only those of different aircraft have their points compared. Addresses count in upper case.
+    A *presence* is one aircraft in one cube of a grid during one slot of time. Presences are offered to their
+    neighbourhood with their points, so those of different aircraft are compared where they meet and no candidate pair
+    is shuffled. Addresses count in upper case.
     """
     lat, lon = F.col("lat"), F.col("lon")
     presence = F.struct(
@@ -70,19 +89,13 @@ def aircraft_encounters(
     )
     airborne = _timed(messages, AIRBORNE_TYPE).where(is_on_earth(lat, lon)).dropna(subset="feet")
     point = F.struct("second", "sent_at", "lat", "lon", "feet")
-    points = stored(airborne.select(presence.alias("presence"), point.alias("point")).distinct())
-
-    # All cubes around one lie in the eight double cubes at the nearest corner of their grid.
-    presences = points.select("presence").distinct()
-    offers = with_cells_around(presences.toDF("one"), "cell", grid_cell(F.col("one.cube"), 2, shift=0.5), -1, 0)
-    offers = offers.withColumn("slot", F.explode(F.array("one.slot", F.col("one.slot") + 1)))
-    homes = presences.toDF("other").select("other", "other.slot", grid_cell(F.col("other.cube"), 2).alias("cell"))
-    one, other = F.col("one.aircraft"), F.col("other.aircraft")
-    is_new_pair = F.when(F.col("one.slot") == F.col("slot"), one < other).otherwise(one != other)
-    near = offers.join(homes, ["slot", "cell"]).where(is_new_pair)
+    points = airborne.select(presence.alias("presence"), point.alias("point")).distinct()
+    part = F.ceil(F.row_number().over(Window.partitionBy("presence").orderBy("point.second")) / _POINTS_PER_ROW)
+    presences = points.withColumn("part", part).groupBy("presence", "part").agg(F.collect_list("point").alias("points"))
+    near = _neighbours(stored(presences.drop("part")))
 
-    a, b = F.col("a"), F.col("b")
-    pairs = near.join(points.toDF("one", "a"), "one").join(points.toDF("other", "b"), "other")
+    a, b, one, other = map(F.col, ("a", "b", "one.aircraft", "other.aircraft"))
+    pairs = near.withColumn("a", F.explode("one_points")).withColumn("b", F.explode("other_points"))
     contacts = pairs.where(F.abs(a.second - b.second) <= within_s).select(
         F.least(one, other).alias("aircraft_a"),
         F.greatest(one, other).alias("aircraft_b"),
