@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyalmanac.operators.climate import PRCP, TMAX, TMIN, value_of
 from skyalmanac.operators.sets import pair_with_each
-from skyalmanac.plans.days import aggregate_per_day
+from skyalmanac.plans.days import daily_series
 from skyalmanac.plans.lineage import checkpoint
 
 
@@ -16,7 +16,7 @@ def daily_quality_audit(obs: DataFrame, stations: DataFrame) -> DataFrame:
     and on ``inverted_days`` the minimum temperature exceeds the maximum.
     """
     value = F.col("obs_value")
-    keys = aggregate_per_day(
+    keys = daily_series(
         obs,
         ["station_id", "element_code"],
         copies=("sum", F.lit(1)),

@@ -10,9 +10,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyalmanac.plans.lineage import in_tasks
 from skyalmanac.plans.parallel import task_count
 
 MAX_DAYS = 31
+# A task holds all the weeks of the rows that it reads.
+PACKED_ROWS_PER_TASK = 2_000_000
 # Every window over a series keeps its own sorted copy of a task's rows.
 SERIES_ROWS_PER_TASK = 500_000
 _WEEK = 7
@@ -23,7 +26,9 @@ def for_each_day(expression: str, days: int = MAX_DAYS) -> Column:
     return F.expr(f"array({', '.join(expression.format(day=day) for day in range(1, days + 1))})")
 
 
-def _pack_weeks(rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, tuple[str, Column]]) -> DataFrame:
+def _pack_weeks(
+    rows: DataFrame, count: int, by: Sequence[str], aggregates: Mapping[str, tuple[str, Column]]
+) -> DataFrame:
     days = rows.select(
         *by,
         "obs_date",
@@ -33,9 +38,10 @@ def _pack_weeks(rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, tup
     fields = ", ".join(
         f"{function}(if(_day = {{day}}, {name}, null)) AS {name}" for name, (function, _) in aggregates.items()
     )
-    return days.groupBy(*by, F.date_sub("obs_date", F.col("_day") - 1).alias("_week_start")).agg(
+    weeks = days.groupBy(*by, F.date_sub("obs_date", F.col("_day") - 1).alias("_week_start")).agg(
         for_each_day(f"struct({fields})", _WEEK).alias("_days")
     )
+    return in_tasks(weeks, count // PACKED_ROWS_PER_TASK + 1)
 
 
 def _unpack_weeks(weeks: DataFrame, by: Sequence[str], names: list[str]) -> DataFrame:
@@ -49,7 +55,7 @@ def aggregate_per_day(rows: DataFrame, by: Sequence[str], **aggregates: tuple[st
 
     Each aggregate is the name of a SQL function, such as ``max``, and the column that it takes.
     """
-    return _unpack_weeks(_pack_weeks(rows, by, aggregates), by, list(aggregates))
+    return _unpack_weeks(_pack_weeks(rows, rows.count(), by, aggregates), by, list(aggregates))
 
 
 def daily_series(rows: DataFrame, by: Sequence[str], **aggregates: tuple[str, Column]) -> DataFrame:
@@ -59,7 +65,7 @@ def daily_series(rows: DataFrame, by: Sequence[str], **aggregates: tuple[str, Co
     """
     count = rows.count()
     tasks = max(task_count(rows.sparkSession), count // SERIES_ROWS_PER_TASK + 1)
-    return _unpack_weeks(_pack_weeks(rows, by, aggregates).repartition(tasks, by[0]), by, list(aggregates))
+    return _unpack_weeks(_pack_weeks(rows, count, by, aggregates).repartition(tasks, by[0]), by, list(aggregates))
 
 
 def pack_months(obs: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -12,6 +12,11 @@ from skyalmanac.session import unless_set
 from skyalmanac.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_TASK_SETTINGS = (
+    "spark.sql.files.minPartitionNum",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+    "spark.sql.adaptive.coalescePartitions.minPartitionNum",
+)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,6 +43,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def in_tasks(rows: DataFrame, tasks: int) -> DataFrame:
+    """A :func:`checkpoint` whose scans and shuffles are cut into about so many tasks, however few their bytes.
+
+    Spark makes a task for each core by itself. Where that is enough, the rows are left to be computed later.
+    """
+    spark = rows.sparkSession
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return rows
+    with unless_set(spark, dict.fromkeys(_TASK_SETTINGS, str(tasks))):
+        return checkpoint(rows)
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     # Small row groups keep the writers' buffers small and let many tasks read one file.
     rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")

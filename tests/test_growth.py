@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from skyalmanac.operators import extremes
 from skyalmanac.plans import days
-from skyalmanac.queries import climate_sql
+from skyalmanac.queries import climate, climate_sql
+from skyalmanac.session import unless_set
 from skyalmanac.sources.tables import read_table
 from tests.helpers import assert_matches_sql, physical_plan, rows
 
@@ -41,3 +42,24 @@ def test_extremes_take_more_tasks_for_more_rows(spark, archive, monkeypatch):
     tasks = re.search(r"hashpartitioning\(station_id#\d+, (\d+)\), REPARTITION_BY_NUM", physical_plan(report))
     assert tasks and int(tasks[1]) >= STATIONS * DAYS / 1000
     assert_matches_sql(report, archive, climate_sql.CLIMATE_EXTREMES)
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (climate.daily_quality_audit, climate_sql.DAILY_QUALITY_AUDIT),
+        (climate.daily_temperatures, climate_sql.DAILY_TEMPERATURES),
+    ],
+    ids=["audit", "temperatures"],
+)
+def test_a_small_file_of_many_rows_is_read_in_many_tasks(spark, archive, monkeypatch, query, sql):
+    context, settings = spark.sparkContext, spark.conf.getAll
+    tasks, tracker = 2 * context.defaultParallelism + 8, context.statusTracker()
+    monkeypatch.setattr(days, "PACKED_ROWS_PER_TASK", STATIONS * DAYS // tasks, raising=False)
+    earlier = set(tracker.getJobIdsForGroup(context.getLocalProperty("spark.jobGroup.id")))
+    with unless_set(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        assert_matches_sql(query(spark, archive), archive, sql)
+    jobs = set(tracker.getJobIdsForGroup(context.getLocalProperty("spark.jobGroup.id"))) - earlier
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) >= tasks
+    assert spark.conf.getAll == settings
