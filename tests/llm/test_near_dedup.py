@@ -124,6 +124,17 @@ def test_links_do_not_depend_on_the_order_within_a_block(spark, reordered_blocks
     assert Counter(rows(found)) == Counter((*row, 1) for row in by_brute_force(corpus))
 
 
+def test_near_copies_join_a_large_group_of_copies(spark, reordered_blocks, monkeypatch):
+    monkeypatch.setattr(shingles, "HOT_COUNT", 60)
+    monkeypatch.setattr(prefixes, "COMBINE_FROM", (8, 60))
+    words = prose(5, 60).split()
+    # Each edit is linked with the original only, so no other link makes up for a lost one.
+    edits = [" ".join([*words[:at], "changed", *words[at + 1 :]]) for at in range(5, 55, 5)]
+    corpus = documents(spark, list(enumerate([" ".join(words)] * 200 + edits)))
+    found = rows(groups_with_link_counts(corpus), "doc_id", "component_id", "n_links")
+    assert sorted(found) == [(doc_id, 0, 209 if doc_id < 200 else 200) for doc_id in range(210)]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(3, 80)
     group = [(4, text + " more"), (2, text), (2, text), (None, text)]
