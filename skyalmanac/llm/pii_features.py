@@ -129,7 +129,7 @@ class _Window:
 
     def of_form(self, start: np.ndarray, end: np.ndarray, pattern: np.ndarray, outline: np.ndarray) -> dict:
         """Those fixed by the forms of a segment's tokens and by whether a mailbox follows, whatever the words are."""
-        spaces, digit_count, words, large, marks, *luhn = (sums[1:][end] - sums[start] for sums in self._sums)
+        spaces, digit_count, words, large, marks, *luhn = (sums[1:].take(end) - sums.take(start) for sums in self._sums)
         passes_luhn = np.where(self._odd_so_far[end], luhn[1], luhn[0]) % 10 == 0
         spaces, has_words = spaces - self.spaced[start], words > 0
         return {
@@ -158,13 +158,22 @@ class _Window:
         }
 
     def of_both_ends(self, start: np.ndarray, end: np.ndarray) -> dict:
+        """Each is the sum of a term for the start and a term for the end."""
+        closing = self.end_terms(end)
+        return {number: term + closing[number] for number, term in self.start_terms(start).items()}
+
+    def start_terms(self, start: np.ndarray) -> dict:
         coarse, spaced, before = self.coarse, self.spaced, start - 1
         return {
-            6: _combine(coarse[before], coarse[start], coarse[end], self.opens_mailbox[end + 1]),
-            15: _combine(self.cue[before], coarse[start], coarse[end]),
-            18: _combine(spaced[start] * 2 | spaced[before], spaced[end + 1] * 2 | spaced[end + 2]),
+            6: _combine(coarse[before], coarse[start], 0, 0),
+            15: _combine(self.cue[before], coarse[start], 0),
+            18: _combine(spaced[start] * 2 | spaced[before], 0),
         }
 
+    def end_terms(self, end: np.ndarray) -> dict:
+        coarse, spaced = self.coarse[end], self.spaced
+        return {6: _combine(coarse, self.opens_mailbox[end + 1]), 15: coarse, 18: spaced[end + 1] * 2 | spaced[end + 2]}
+
     def ending(self, end: np.ndarray) -> np.ndarray:
         """All that :meth:`of_both_ends` sees of an end, as one number."""
         return 8 * self.coarse[end] + 4 * self.opens_mailbox[end + 1] + 2 * self.spaced[end + 1] + self.spaced[end + 2]
@@ -269,10 +278,12 @@ class Tokens:
         # A frequent ending is paired with all starts once, the others with one start for each length.
         endings, samples = _numbered(window.ending(ends))
         is_frequent = np.bincount(endings) * MAX_ENTITY_TOKENS > len(ends)
-        paired = [at_most(window.of_both_ends(every, end)) for end in ends[samples[is_frequent], None]]
+        opening, frequent = window.start_terms(every), map(window.end_terms, ends[samples[is_frequent], None])
+        paired = [at_most({key: opening[key] + term for key, term in terms.items()}) for terms in frequent]
         paired = np.concatenate([np.zeros(len(slots), np.float32), *paired])
         pairings = (np.cumsum(is_frequent) * is_frequent)[endings] * len(slots) + ends
-        rare = np.flatnonzero(~is_frequent[endings])
+        rare = np.flatnonzero(~is_frequent[endings] & is_token[ends])
+        closing = window.end_terms(ends[rare])
 
         forms, samples = _numbered(window.opens_mailbox[ends + 1])
         sums, base, top = np.zeros((2, len(samples)), np.int64), token_forms.max() + 2, ceilings.max()
@@ -281,7 +292,8 @@ class Tokens:
             starts, factor = slice(_MARGIN - back, len(slots) - _CONTEXT - back), _PLACE_FACTORS[back]
             in_line &= is_token[starts]
             has_words |= is_word[starts]
-            shorter, (forms, samples) = forms, _numbered(forms * base + token_forms[starts] + has_words)
+            # Stretches that leave their line are no segments, so one form does for them all.
+            shorter, (forms, samples) = forms, _numbered((forms * base + token_forms[starts] + has_words + 1) * in_line)
             end = ends[samples]
             sums = sums.take(shorter[samples], axis=1) + window.shapes.take(end - back, axis=1) * factor
             pattern, outline = sums - window.spaced[end - back] * factor
@@ -292,7 +304,7 @@ class Tokens:
             if back < 2:
                 at_start, at_end = at_most(window.of_start(every, back > 0)), at_most(window.of_end(ends, back > 0))
             bounds = _best_entity(leads).take(forms) + at_start[starts] + at_end + paired.take(pairings - back)
-            bounds[rare] += at_most(window.of_both_ends(rare + starts.start, rare + _MARGIN))
+            bounds[rare] += at_most({key: opening[key][starts].take(rare) + term for key, term in closing.items()})
             left = np.flatnonzero(in_line & (bounds >= -2 * top))
             bounds = bounds[left] + at_most(window.of_cue(left + starts.start, outline[forms[left]]))
             hopeful = np.flatnonzero(bounds >= -top)

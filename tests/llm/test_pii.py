@@ -121,6 +121,20 @@ def test_the_bounds_lose_nothing_against_decoding_every_line_in_full(noise, monk
     assert list(pii.model_spans(model, "\n".join(lines))) == list(decoded_in_full(model, lines))
 
 
+def test_stretches_across_lines_are_not_weighed(monkeypatch):
+    source, weighed, of_form = np.random.default_rng(0), [], pii_features._Window.of_form
+    model = SemiCrf(len(KINDS) + 1)
+    model.weights[:] = -1
+
+    def counted(window, start, *others):
+        weighed.append(len(start))
+        return of_form(window, start, *others)
+
+    monkeypatch.setattr(pii_features._Window, "of_form", counted)
+    assert not Tokens("\n".join(source.choice(["word", "Word", "7", "-"], 2000))).contested(model).any()
+    assert sum(weighed) < 50
+
+
 @settings(deadline=None)
 @given(st.text())
 def test_tokens_are_runs_of_letters_and_digits_or_single_marks(text):
