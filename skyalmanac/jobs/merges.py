merge_daily_delivery: write unpacked days without sorting them

Symptom: Storing and merging daily observations spilled to disk, already at 12 million rows.
Evidence: Both table writes sorted by shard after a few MB of packed months had become a row per day; their largest tasks held 386 and 453 MB, and the second write spilled 34 MB.
Fix: A task now writes straight to one open file per shard, and there is a task per million observations, so that each meets few shards at any table size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1630 -> 1565 s, shuffle 2.00 -> 2.05 GB, spill 2.98 -> 0.00 GB, read 1.91 -> 1.71 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 906 -> 102 MB; at 6 GB of input CPU 6116 -> 6538 s, shuffle 12.38 -> 12.89 GB, spill 20.46 -> 0.00 GB, read 11.87 -> 10.35 GB, longest task 163 -> 58 s, peak JVM execution memory of a task 1040 -> 587 MB; with hot keys, at 1 GB of input CPU 1419 -> 1462 s, shuffle 1.99 -> 2.07 GB, spill 2.28 -> 0.00 GB, read 1.84 -> 1.73 GB, longest task 27 -> 35 s, peak JVM execution memory of a task 906 -> 102 MB.

@@ -23,6 +23,9 @@ from skyalmanac.sources.schemas import SCHEMAS
 from skyalmanac.sources.shards import SHARD, Sharding
 from skyalmanac.sources.tables import table_path
 
+# A task aggregates and joins its observations as packed months.
+OBSERVATIONS_PER_TASK = 1_000_000
+
 
 def _table(spark: SparkSession, target: str, name: str, note: str) -> PartitionedTable:
     """A declared table plus what each merge notes in the rows that it writes, under its own ``merge_id``."""
@@ -41,10 +44,12 @@ def _merge(
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     note: str,
     if_untouched: str,
+    count: int = 0,
 ) -> DataFrame:
     """Merge and return the whole table. In partitions that were not rewritten, ``note`` reads ``if_untouched``."""
     merge_id, sharding = time.time_ns(), table.sharding()
-    table.merge(_placed(changes, sharding), lambda stored, new: _placed(combine(stored, new), sharding, merge_id))
+    placed = _placed(changes, sharding)
+    table.merge(placed, lambda stored, new: _placed(combine(stored, new), sharding, merge_id), count)
     return table.read().withColumn(note, F.when(F.col("merge_id") == merge_id, F.col(note)).otherwise(if_untouched))
 
 
@@ -54,24 +59,25 @@ def _apply_delivery(
     target: str,
     line_format: LineFormat,
     on_error: OnError,
-    apply: Callable[[DataFrame], DataFrame],
+    apply: Callable[[DataFrame, int], DataFrame],
 ) -> DataFrame:
-    """Quarantine a delivery's malformed lines and hand the well-formed ones to ``apply``."""
+    """Quarantine a delivery's malformed lines and hand the well-formed ones, and the number of all, to ``apply``."""
     lines = line_format.read(spark, source, numbered=False)
     with checked(lines, line_format, quarantine_path(target, line_format.table), on_error) as outcome:
-        return apply(outcome.accepted)
+        return apply(outcome.accepted, outcome.counts.lines_read)
 
 
 def _daily_obs(spark: SparkSession, target: str) -> PartitionedTable:
     """Observations are shuffled and staged as packed months."""
     table = _table(spark, target, "daily_obs", "change_kind")
-    return replace(table, unpack=merges.merged_observations)
+    return replace(table, unpack=merges.merged_observations, rows_per_task=OBSERVATIONS_PER_TASK)
 
 
 def store_daily_obs(obs: DataFrame, target: str, sharding: Sharding | None = None) -> None:
     """Write observations as the table ``daily_obs``, with one row per key."""
-    months = _placed(merges.pair_months(obs), sharding or Sharding.for_rows(obs.count()))
-    _daily_obs(obs.sparkSession, target).replace(months)
+    count = obs.count()
+    months = _placed(merges.pair_months(obs), sharding or Sharding.for_rows(count))
+    _daily_obs(obs.sparkSession, target).replace(months, count)
 
 
 def merge_daily_delivery(
@@ -83,9 +89,10 @@ def merge_daily_delivery(
 ) -> DataFrame:
     """Upsert station files into ``daily_obs`` and return that table, with each row's ``change_kind``."""
 
-    def upsert(lines: DataFrame) -> DataFrame:
+    def upsert(lines: DataFrame, line_count: int) -> DataFrame:
         months = merges.last_delivered_months(line_format.months(lines))
-        return _merge(_daily_obs(spark, target), months, merges.pair_months, "change_kind", if_untouched="unchanged")
+        table, days = _daily_obs(spark, target), line_count * line_format.days
+        return _merge(table, months, merges.pair_months, "change_kind", if_untouched="unchanged", count=days)
 
     return _apply_delivery(spark, source, target, line_format, on_error, upsert)
 
@@ -110,7 +117,7 @@ def merge_station_list(
 ) -> DataFrame:
     """Upsert station lists into ``daily_stations`` and return that table, with each row's ``change_kind``."""
 
-    def upsert(lines: DataFrame) -> DataFrame:
+    def upsert(lines: DataFrame, _: int) -> DataFrame:
         latest = merges.last_delivered(line_format.convert(lines), ["station_id"], merges.STATION_DETAILS)
         return _merge(
             _daily_stations(spark, target),
@@ -142,7 +149,7 @@ def merge_hourly_delivery(
 ) -> DataFrame:
     """Merge reading files into ``hourly_obs`` and return that table, with each reading's ``origin``."""
 
-    def upsert(lines: DataFrame) -> DataFrame:
+    def upsert(lines: DataFrame, _: int) -> DataFrame:
         readings = line_format.table_rows(lines)
         return _merge(_hourly_obs(spark, target), readings, merges.best_readings, "origin", if_untouched="stored")
 
@@ -179,7 +186,7 @@ def refresh_frost_days(
         united = frost.combine_calendars(both, F.max("frost_days_before").alias("frost_days_before"))
         return frost.with_day_counts(united)
 
-    def update(lines: DataFrame) -> DataFrame:
+    def update(lines: DataFrame, _: int) -> DataFrame:
         table.merge(frost.frost_calendars(line_format.table_rows(lines)), unite)
         return table.read()
 

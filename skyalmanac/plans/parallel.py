@@ -24,6 +24,17 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS, default)))
 
 
+def task_settings(spark: SparkSession, tasks: int) -> dict[str, str]:
+    """Settings that cut scans and shuffles into about so many tasks, but never into fewer than Spark would make."""
+    tasks = max(tasks, spark.sparkContext.defaultParallelism)
+    partitions = max(tasks, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    return {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": str(tasks),
+    }
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
     """Run the actions at once, under the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyalmanac.plans.columns import small_frame
+from skyalmanac.plans.parallel import task_settings
+from skyalmanac.session import unless_set
 from skyalmanac.sources import storage
 from skyalmanac.sources.shards import SHARD, Sharding
 from skyalmanac.sources.tables import write_table
 
 _PIECES_PER_CORE = 8
+# A task keeps a file open for each partition that it meets. Only if it meets this many does it sort its other rows.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "24"}
 _STAGED = "_staged"
 _READY = "_READY_"
 _PUBLISHED = "_PUBLISHED"
@@ -28,6 +33,10 @@ class PartitionedTable:
     published, the next merge publishes them again before it does anything else.
 
     Rows may be given in a compact form, which ``unpack`` turns into the table's rows only as they are written.
+
+    Spark sizes tasks by compressed bytes and sorts all rows of a task before it writes them to partitions. A table
+    whose rows compress manyfold should set ``rows_per_task``: its tasks then follow the number of rows, so that each
+    meets few partitions, and write to those without sorting.
     """
 
     spark: SparkSession
@@ -35,6 +44,7 @@ class PartitionedTable:
     schema: str
     partition_by: str
     unpack: Callable[[DataFrame], DataFrame] | None = None
+    rows_per_task: int | None = None
 
     def read(self, partitions: Sequence[int | str] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions; none if they have not been written yet."""
@@ -50,9 +60,10 @@ class PartitionedTable:
         folder = storage.any_entry(self.spark, self.path, f"{SHARD}=")
         return Sharding.named(folder.partition("=")[2]) if folder else if_new
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        write_table(self._unpacked(self._arranged(rows)), self.path, [self.partition_by])
+    def replace(self, rows: DataFrame, count: int = 0) -> None:
+        """Make ``rows`` the whole content of the table. ``count`` is about how many rows they are made from."""
+        with self._sized_for(lambda: count):
+            write_table(self._unpacked(self._arranged(rows)), self.path, [self.partition_by])
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Write rows, without a shuffle, as the whole content of their partitions. Other partitions stay."""
@@ -62,20 +73,26 @@ class PartitionedTable:
         writer = self._unpacked(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.partition_by).parquet(self.path)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine(their stored rows, changes)``."""
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], count: int = 0) -> None:
+        """Replace the partitions that ``changes`` touch by ``combine(their stored rows, changes)``.
+
+        ``count`` is about how many rows of the table the changes stand for.
+        """
         self.recover()
-        changes.persist()
         try:
-            touched = [value for (value,) in changes.select(self.partition_by).distinct().collect()]
+            with self._sized_for(lambda: count):
+                changes.persist()
+                touched = [value for (value,) in changes.select(self.partition_by).distinct().collect()]
             if not touched:
                 return
             ways = math.ceil(_PIECES_PER_CORE * self.spark.sparkContext.defaultParallelism / len(touched))
-            merged = self._arranged(combine(self.read(touched), changes), ways)
-            if self._existing(self._folders(touched)):
-                self._stage_and_publish(merged)
-            else:
-                self.overwrite_partitions(merged)
+            stored = self.read(touched)
+            with self._sized_for(lambda: stored.count() + count):
+                merged = self._arranged(combine(stored, changes), ways)
+                if self._existing(self._folders(touched)):
+                    self._stage_and_publish(merged)
+                else:
+                    self.overwrite_partitions(merged)
         finally:
             changes.unpersist()
 
@@ -89,7 +106,9 @@ class PartitionedTable:
             stage = f"{self.path}/{_STAGED}/{name}"
             is_ready = storage.entry_names(self.spark, stage, f"{_READY}*")
             if is_ready and not storage.exists(self.spark, f"{stage}/{_PUBLISHED}"):
-                self.overwrite_partitions(self.spark.read.parquet(stage))
+                staged = self.spark.read.parquet(stage)
+                with self._sized_for(self._unpacked(staged).count):
+                    self.overwrite_partitions(staged)
                 storage.touch(self.spark, f"{stage}/{_PUBLISHED}")
 
     def _stage_and_publish(self, rows: DataFrame) -> None:
@@ -100,6 +119,13 @@ class PartitionedTable:
                 storage.touch(self.spark, mark)
                 self.overwrite_partitions(self.spark.read.schema(rows.schema).parquet(stage))
 
+    def _sized_for(self, count: Callable[[], int]) -> AbstractContextManager:
+        """The settings for work on ``count()`` rows. Without ``rows_per_task``, nothing is set or counted."""
+        if self.rows_per_task is None:
+            return nullcontext()
+        tasks = math.ceil(count() / self.rows_per_task)
+        return unless_set(self.spark, task_settings(self.spark, tasks) | _UNSORTED_WRITES)
+
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
