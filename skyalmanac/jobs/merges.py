@@ -7,7 +7,9 @@ stop, and can be repeated without harm. Merged tables keep the columns of import
 
 import time
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from skyalmanac.functions.strings import strip
 from skyalmanac.jobs.quarantine import OnError, checked, quarantine_path
 from skyalmanac.operators import frost, merges
+from skyalmanac.session import unless_set
 from skyalmanac.sources.daily import DailyObservations, DailyStations
 from skyalmanac.sources.formats import LineFormat
 from skyalmanac.sources.hourly import HourlyReadings
@@ -25,6 +28,8 @@ from skyalmanac.sources.tables import table_path
 
 # A task aggregates and joins its observations as packed months.
 OBSERVATIONS_PER_TASK = 1_000_000
+# A task sorts all its readings to rank them, both before and after the shuffle.
+READINGS_PER_TASK = 500_000
 
 
 def _table(spark: SparkSession, target: str, name: str, note: str) -> PartitionedTable:
@@ -45,11 +50,12 @@ def _merge(
     note: str,
     if_untouched: str,
     count: int = 0,
+    is_arranged: bool = False,
 ) -> DataFrame:
     """Merge and return the whole table. In partitions that were not rewritten, ``note`` reads ``if_untouched``."""
     merge_id, sharding = time.time_ns(), table.sharding()
     placed = _placed(changes, sharding)
-    table.merge(placed, lambda stored, new: _placed(combine(stored, new), sharding, merge_id), count)
+    table.merge(placed, lambda stored, new: _placed(combine(stored, new), sharding, merge_id), count, is_arranged)
     return table.read().withColumn(note, F.when(F.col("merge_id") == merge_id, F.col(note)).otherwise(if_untouched))
 
 
@@ -131,13 +137,20 @@ def merge_station_list(
 
 
 def _hourly_obs(spark: SparkSession, target: str) -> PartitionedTable:
-    return _table(spark, target, "hourly_obs", "origin")
+    return replace(_table(spark, target, "hourly_obs", "origin"), rows_per_task=READINGS_PER_TASK)
+
+
+def _task_sized_row_groups(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, write row groups of one task's readings at most, since no later scan can be cut finer."""
+    return unless_set(spark, {"parquet.block.row.count.limit": str(READINGS_PER_TASK)})
 
 
 def store_hourly_obs(readings: DataFrame, target: str, sharding: Sharding | None = None) -> None:
     """Write readings as the table ``hourly_obs``, with the best reading of each hour."""
-    best = _placed(merges.best_readings(readings), sharding or Sharding.for_rows(readings.count()))
-    _hourly_obs(readings.sparkSession, target).replace(best)
+    spark, count = readings.sparkSession, readings.count()
+    best = _placed(merges.best_readings(readings), sharding or Sharding.for_rows(count))
+    with _task_sized_row_groups(spark):
+        _hourly_obs(spark, target).replace(best, count)
 
 
 def merge_hourly_delivery(
@@ -149,11 +162,13 @@ def merge_hourly_delivery(
 ) -> DataFrame:
     """Merge reading files into ``hourly_obs`` and return that table, with each reading's ``origin``."""
 
-    def upsert(lines: DataFrame, _: int) -> DataFrame:
+    def upsert(lines: DataFrame, line_count: int) -> DataFrame:
         readings = line_format.table_rows(lines)
-        return _merge(_hourly_obs(spark, target), readings, merges.best_readings, "origin", if_untouched="stored")
+        table, best = _hourly_obs(spark, target), partial(merges.best_readings, partition=[SHARD])
+        return _merge(table, readings, best, "origin", if_untouched="stored", count=line_count, is_arranged=True)
 
-    return _apply_delivery(spark, source, target, line_format, on_error, upsert)
+    with _task_sized_row_groups(spark):
+        return _apply_delivery(spark, source, target, line_format, on_error, upsert)
 
 
 def _frost_days(spark: SparkSession, target: str) -> PartitionedTable:

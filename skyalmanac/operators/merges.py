@@ -1,5 +1,7 @@
 """The rules by which delivered rows and stored rows become one table. Applying a delivery twice changes no value."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,19 +80,30 @@ def merge_stations(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return both.withColumn("_now", F.coalesce("_new", "_old")).select("station_id", "_now.*", change_kind)
 
 
-def best_readings(stored: DataFrame, delivered: DataFrame | None = None) -> DataFrame:
+def best_readings(stored: DataFrame, delivered: DataFrame | None = None, partition: Sequence[str] = ()) -> DataFrame:
     """One reading per station and hour, with its ``origin``: stored or delivered.
 
     The highest quality level wins, then a delivered reading, then the higher temperature, then the higher humidity.
     Missing values become null and rank lowest. Losers are dropped in every task before the shuffle.
+
+    If ``stored`` is a merged table, name the columns that give each reading's ``partition``, which must follow from
+    its key. Such a table has no losers to drop, so it is shuffled unsorted, once, into ranges that can be written as
+    they are. Only the delivery is ranked beforehand.
     """
+    key = [*READING_KEY, *partition]
+    ranking = [F.desc("quality"), (F.col("origin") == "delivered").desc(), F.desc("temp_c"), F.desc("humidity")]
 
     def cleaned(readings: DataFrame, origin: str) -> DataFrame:
         measurements = [measured(F.col(name)).alias(name) for name in ("temp_c", "humidity")]
-        return readings.select(*READING_KEY, "quality", *measurements, F.lit(origin).alias("origin"))
+        return readings.select(*key, "quality", *measurements, F.lit(origin).alias("origin"))
+
+    def best(readings: DataFrame) -> DataFrame:
+        return top_rows(readings, ranking, 1, key).drop("list_no")
 
     candidates = cleaned(stored, "stored")
     if delivered is not None:
-        candidates = candidates.unionByName(cleaned(delivered, "delivered"))
-    ranking = [F.desc("quality"), (F.col("origin") == "delivered").desc(), F.desc("temp_c"), F.desc("humidity")]
-    return top_rows(candidates, ranking, 1, READING_KEY).drop("list_no").withColumn("obs_year", F.year("obs_date"))
+        new = cleaned(delivered, "delivered")
+        candidates = candidates.unionByName(best(new) if partition else new)
+    if partition:
+        candidates = candidates.repartitionByRange(*partition, "station_id", "obs_date")
+    return best(candidates).withColumn("obs_year", F.year("obs_date"))

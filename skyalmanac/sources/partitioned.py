@@ -73,10 +73,17 @@ class PartitionedTable:
         writer = self._unpacked(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.partition_by).parquet(self.path)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], count: int = 0) -> None:
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        count: int = 0,
+        is_arranged: bool = False,
+    ) -> None:
         """Replace the partitions that ``changes`` touch by ``combine(their stored rows, changes)``.
 
-        ``count`` is about how many rows of the table the changes stand for.
+        ``count`` is about how many rows of the table the changes stand for. ``is_arranged`` says that ``combine``
+        leaves each partition's rows together, which spares them another shuffle.
         """
         self.recover()
         try:
@@ -88,7 +95,8 @@ class PartitionedTable:
             ways = math.ceil(_PIECES_PER_CORE * self.spark.sparkContext.defaultParallelism / len(touched))
             stored = self.read(touched)
             with self._sized_for(lambda: stored.count() + count):
-                merged = self._arranged(combine(stored, changes), ways)
+                combined = combine(stored, changes)
+                merged = combined if is_arranged else self._arranged(combined, ways)
                 if self._existing(self._folders(touched)):
                     self._stage_and_publish(merged)
                 else:

@@ -1,24 +1,43 @@
 """What a task holds while a growing table is stored and merged into. All rows are made up for the tests."""
 
+import re
 from datetime import date
 from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from skyalmanac.jobs import merges
+from skyalmanac.operators import merges as rules
+from skyalmanac.plans.columns import small_frame
+from skyalmanac.plans.numbering import top_rows
 from skyalmanac.queries import deliveries, deliveries_sql
+from skyalmanac.session import unless_set
 from skyalmanac.sources.partitioned import PartitionedTable
+from skyalmanac.sources.schemas import SCHEMAS
 from skyalmanac.sources.shards import SHARD
 from skyalmanac.sources.tables import read_table
-from tests.helpers import Stop, assert_matches_sql, assert_same_rows, numbered, rows
-from tests.odd_tables import KEMPTEN, month_line, observation, write_tables
+from tests.helpers import Stop, assert_matches_sql, assert_same_rows, numbered, physical_plan, rows
+from tests.odd_tables import KEMPTEN, NAN, month_line, observation, reading, reading_line, write_tables
 
 STATIONS, YEARS = range(40), range(1900, 2020, 10)
 
 
-def test_days_are_written_without_being_sorted(spark, tmp_path, many_partitions, monkeypatch):
+@pytest.fixture
+def tiny_tasks_allowed(spark):
+    """Lift the least sizes of scan and shuffle tasks, which large tables exceed anyway."""
+    least_sizes = ("spark.sql.files.openCostInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    with unless_set(spark, dict.fromkeys(least_sizes, "1")):
+        yield
+
+
+def largest_task(frame) -> int:
+    return max(count for _, count in rows(frame.groupBy(F.spark_partition_id()).count()))
+
+
+def test_days_are_written_without_being_sorted(spark, tmp_path, tiny_tasks_allowed, monkeypatch):
     months = [(f"GM{station:09d}", year) for station, year in product(STATIONS, YEARS)]
     stored = [observation(station, date(year, 1, day), "TMAX", 1) for station, year in months for day in range(1, 32)]
     lines = numbered({"all.dly": [month_line(station, year, 1, "TMAX", [1, 2]) for station, year in months]})
@@ -61,3 +80,60 @@ def test_odd_observations_outlast_a_stopped_merge(spark, tmp_path, monkeypatch):
     expected = [(KEMPTEN, first, "TMAX", 6), (KEMPTEN, second, "TMAX", 7)]
     expected += [(KEMPTEN, first, None, 3), (None, first, "TMAX", 2)]
     assert_same_rows(rows(merged, "station_id", "obs_date", "element_code", "obs_value"), expected)
+
+
+def test_readings_are_ranked_in_more_tasks_for_more_rows(spark, tmp_path, tiny_tasks_allowed, monkeypatch):
+    per_task, tasks = 200, 8 * spark.sparkContext.defaultParallelism
+    stations = range(per_task * tasks)
+    lines = numbered({"produkt.txt": [reading_line(station, "2024010100", "2.0") for station in stations]})
+    stored = [reading(station, date(2024, 1, 1), station % 2, 1.0) for station in stations]
+    root = write_tables(tmp_path, {"hourly_obs": stored, "hourly_lines": lines})
+    pq.write_table(pq.read_table(f"{root}/hourly_obs.parquet"), f"{root}/hourly_obs.parquet", row_group_size=per_task)
+    write, ranked, largest_sorts, plans = DataFrameWriter.parquet, [], [], []
+
+    def note_candidates(candidates, *ranking):
+        ranked.append(candidates)
+        return top_rows(candidates, *ranking)
+
+    def note_tasks(writer, path, **options):
+        if "obs_hour" in writer._df.columns and ranked:
+            plans.append(physical_plan(writer._df))
+            largest_sorts.extend(largest_task(candidates) for candidates in ranked)
+            ranked.clear()
+        write(writer, path, **options)
+
+    monkeypatch.setattr(rules, "top_rows", note_candidates)
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_tasks)
+    monkeypatch.setattr(merges, "READINGS_PER_TASK", per_task, raising=False)
+    settings = spark.conf.getAll
+    assert_matches_sql(deliveries.merge_hourly_delivery(spark, root), root, deliveries_sql.MERGE_HOURLY_DELIVERY)
+    storing, merging = plans
+    assert max(largest_sorts) <= 3 * per_task
+    assert re.search(rf"hashpartitioning\(station_id.*, {tasks}\)", storing)
+    assert merging.partition("Union")[0].count("Exchange") == 1
+    assert spark.conf.getAll == settings
+
+
+def test_a_much_repeated_reading_is_dropped_before_it_is_shuffled(spark, many_partitions):
+    def readings(stations):
+        records = [reading(station, date(2024, 1, 1), 0, float(place)) for place, station in enumerate(stations)]
+        return small_frame(spark, records, SCHEMAS["hourly_obs"]).withColumn(SHARD, F.col("station_id") % 2)
+
+    best = rules.best_readings(readings(range(1000)), readings([7] * 5000), [SHARD])
+    assert "Partial" in physical_plan(best).rpartition("Exchange")[2]
+    assert rows(best.where("origin = 'delivered'"), "station_id", "temp_c") == [(7, 4999.0)]
+    assert best.count() == 1000 and largest_task(best) < 250
+
+
+def test_null_keys_and_repeats_give_one_reading_each(spark, tmp_path, monkeypatch):
+    day = date(2024, 1, 1)
+    stored = [reading(station, day, hour, 1.0) for station, hour in product((1, 1, None), (0, None))]
+    stored += [reading(None, day, 0, 9.0, quality=None), reading(2, day, 0, NAN, 5), reading(2, day, 0, -999.0, 5)]
+    delivered = [reading_line(station, "2024010100", "0.5") for station in (1, 1, 2)]
+    lines = numbered({"produkt.txt": [*delivered, "", None]})
+    root = write_tables(tmp_path, {"hourly_obs": stored, "hourly_lines": lines})
+    monkeypatch.setattr(merges, "READINGS_PER_TASK", 1, raising=False)
+    expected = [(1, 0, 0.5, "delivered"), (2, 0, None, "stored")]
+    expected += [(station, hour, 1.0, "stored") for station, hour in ((1, None), (None, 0), (None, None))]
+    merged = deliveries.merge_hourly_delivery(spark, root)
+    assert_same_rows(rows(merged, "station_id", "obs_hour", "temp_c", "origin"), expected)
