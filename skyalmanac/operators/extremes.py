climate_extremes: pass over each station's days fewer times

Symptom: The yearly report of extremes took 951 CPU seconds per GB of observations.
Evidence: Every day went through six sorts and seven windows, and ordering the report ran that stage a second time to find its ranges; the two runs took 29 of 33 CPU seconds.
Fix: Five-day totals and dry spells share one sort by date, hot days take one more, and only hot days go on to the warm spell windows; the yearly rows are shuffled before they are ordered, so the days are worked on once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 898 -> 459 s, shuffle 0.71 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 319 -> 289 MB; at 6 GB of input CPU 3836 -> 1811 s, shuffle 4.69 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 2.48 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 403 -> 306 MB; with hot keys, at 1 GB of input CPU 1048 -> 513 s, shuffle 0.71 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 319 -> 288 MB.

@@ -60,6 +60,34 @@ def screen_daily_obs(obs: DataFrame) -> DataFrame:
     return rows.select("station_id", "obs_date", "element_code", "obs_value", flag.alias("quality_flag"))
 
 
+def _with_precipitation_spells(days: DataFrame) -> DataFrame:
+    """Add what ends on each day: the five-day total ``wet_spell``, and ``dry_spell``, the year's dry days in a row."""
+    series, prcp = Window.partitionBy("station_id").orderBy("obs_date"), F.col("prcp")
+
+    def has_days_before(count: int) -> Column:
+        return F.datediff("obs_date", F.lag("obs_date", count).over(series)) == count
+
+    earlier = [F.lag(prcp, back).over(series) for back in range(1, WET_SPELL_DAYS)]
+    follows_dry_day = has_days_before(1) & (earlier[0] < DRY_BELOW) & (F.dayofyear("obs_date") > 1)
+    days = days.withColumns(
+        {
+            "wet_spell": F.when(has_days_before(len(earlier)), sum(earlier, prcp.cast("long"))),
+            "_start": F.when(follows_dry_day, None).otherwise(F.col("obs_date")),
+        }
+    )
+    start = F.max("_start").over(series.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    dry_spell = (prcp < DRY_BELOW).cast("int") * (F.datediff("obs_date", start) + 1)
+    return days.withColumn("dry_spell", dry_spell).drop("_start")
+
+
+def _is_hot() -> Column:
+    """Whether enough of the station's days in this calendar month are cooler; null without ``tmax``."""
+    season = Window.partitionBy("station_id", "obs_month").orderBy(F.asc_nulls_last("tmax"))
+    cooler = F.when(F.col("tmax").isNotNull(), F.rank().over(season) - 1)
+    measured = F.count("tmax").over(season.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return 100 * cooler >= HOT_PERCENTILE * measured
+
+
 def climate_extremes(obs: DataFrame) -> DataFrame:
     """Per station and year, in that order: hot days, warm spells, the heaviest rain and the longest dry spell.
 
@@ -68,23 +96,19 @@ def climate_extremes(obs: DataFrame) -> DataFrame:
     """
     highest = {"tmax": ("max", value_of(TMAX)), "prcp": ("max", value_of(PRCP))}
     days = daily_series(only(obs, TMAX, PRCP), ["station_id"], **highest)
-    day_no, season = F.unix_date("obs_date"), Window.partitionBy("station_id", F.month("obs_date"))
-    cooler = F.when(F.col("tmax").isNotNull(), F.rank().over(season.orderBy(F.asc_nulls_last("tmax"))) - 1)
-    recent = Window.partitionBy("station_id").orderBy(day_no).rangeBetween(1 - WET_SPELL_DAYS, 0)
-    days = days.withColumns(
-        {
-            "obs_year": F.year("obs_date"),
-            "hot": (100 * cooler >= HOT_PERCENTILE * F.count("tmax").over(season)).cast("int"),
-            "dry": (F.col("prcp") < DRY_BELOW).cast("int"),
-            "wet_spell": F.when(F.count("prcp").over(recent) == WET_SPELL_DAYS, F.sum("prcp").over(recent)),
-        }
+    days = _with_precipitation_spells(days).withColumn("obs_month", F.month("obs_date"))
+    days = days.withColumns({"obs_year": F.year("obs_date"), "hot": _is_hot().cast("int")})
+    # Only hot days can be in a warm spell, so all other days of a year become one row without a date.
+    parts = days.groupBy("station_id", "obs_year", F.when(F.col("hot") == 1, F.col("obs_date")).alias("obs_date")).agg(
+        *[F.max(name).alias(name) for name in ("hot", "prcp", "wet_spell", "dry_spell")]
     )
-    days = _with_run_length(_with_run_length(days, "hot_run", day_no, "hot"), "dry_run", day_no, "obs_year", "dry")
-    years = days.groupBy("station_id", "obs_year").agg(
+    parts = _with_run_length(parts, "hot_run", F.unix_date("obs_date"), "hot")
+    years = parts.groupBy("station_id", "obs_year").agg(
         F.sum("hot").cast("int").alias("hot_days"),
         F.sum(F.col("hot") * (F.col("hot_run") >= WARM_SPELL_DAYS).cast("int")).cast("int").alias("warm_spell_days"),
         (F.max("prcp") / TENTHS).alias("max_1day_mm"),
         (F.max("wet_spell") / TENTHS).alias("max_5day_mm"),
-        F.max(F.col("dry") * F.col("dry_run")).cast("int").alias("longest_dry_days"),
+        F.max("dry_spell").alias("longest_dry_days"),
     )
-    return years.orderBy("station_id", "obs_year")
+    # A sort reads its input twice, first to find its ranges. Shuffling the years spares the days a second pass.
+    return years.hint("rebalance", "station_id", "obs_year").orderBy("station_id", "obs_year")
